@@ -1,0 +1,63 @@
+"""The ten published tables: what each is made from, how, and in which stage of a rebuild."""
+
+from collections.abc import Callable
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+
+from courtside.operators import leaderboards
+from courtside.operators.classification import event_features
+from courtside.operators.cleaning import enriched_plays
+from courtside.operators.clutch import clutch_events
+from courtside.operators.eras import era_summary
+from courtside.operators.player_stats import player_rankings, player_stats
+from courtside.settings import PUBLISHED_RULES, Rules
+from courtside.sources.archive import Sources
+
+
+class Recipe(NamedTuple):
+    """How a table is made from its parent table, or from the sources if it has none."""
+
+    stage: int
+    parent: str | None
+    make: Callable[[DataFrame | Sources, Rules], DataFrame]
+
+
+# Parents come before their children.
+PUBLISHED_TABLES = {
+    "cleaned_plays": Recipe(1, None, lambda sources, rules: enriched_plays(sources, rules.missing_margin)),
+    "classified_events": Recipe(1, "cleaned_plays", lambda plays, rules: event_features(plays, rules.null_safe_text)),
+    "clutch_events": Recipe(2, "classified_events", lambda plays, rules: clutch_events(plays, window=rules.window)),
+    "player_clutch_stats": Recipe(3, "clutch_events", lambda clutch, _: player_stats(clutch)),
+    "clutch_player_rankings": Recipe(4, "player_clutch_stats", lambda stats, _: player_rankings(stats)),
+    "top_clutch_scorers": Recipe(
+        4,
+        "clutch_player_rankings",
+        lambda ranked, rules: leaderboards.top_scorers(ranked, rules.list_length),
+    ),
+    "top_clutch_fg_pct": Recipe(
+        4,
+        "clutch_player_rankings",
+        lambda ranked, rules: leaderboards.top_fg_pct(ranked, rules.list_length, rules.shooters),
+    ),
+    "high_usage_low_eff": Recipe(
+        4,
+        "clutch_player_rankings",
+        lambda ranked, rules: leaderboards.high_usage_low_efficiency(ranked, rules.list_length, rules.high_usage),
+    ),
+    "low_usage_high_eff": Recipe(
+        4,
+        "clutch_player_rankings",
+        lambda ranked, rules: leaderboards.low_usage_high_efficiency(ranked, rules.list_length, rules.low_usage),
+    ),
+    "era_bias_summary": Recipe(4, "clutch_events", lambda clutch, _: era_summary(clutch)),
+}
+
+
+def derive_table(sources: Sources, name: str, rules: Rules = PUBLISHED_RULES) -> DataFrame:
+    """One published table straight from the sources, as a single plan that stores nothing on the way.
+
+    Spark moves the clutch filter below the joins and reads only the columns that the table needs.
+    """
+    recipe = PUBLISHED_TABLES[name]
+    return recipe.make(derive_table(sources, recipe.parent, rules) if recipe.parent else sources, rules)

@@ -1,0 +1,95 @@
+"""Strict ingest of delivered play files, each of which has a header of its own.
+
+Spark's CSV reader binds all files to one header, repairs stray quotes silently and has no line numbers. Here
+every line is checked against its own file's header and kept with its position, so a supplier can be told
+exactly what was refused.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from courtside.operators.cleaning import clean_plays
+from courtside.sources import schemas
+from courtside.sources.csv_files import BYTE_ORDER_MARK, typed_field
+from courtside.sources.discovery import PLAYS_FILE, file_name
+from courtside.sources.scratch import materialize
+from courtside.sources.warehouse import Warehouse
+
+LINE_COLUMNS = ("file_path", "line_no", "status")
+
+_NEEDED = schemas.required(schemas.PLAYS)
+
+# The next field and its comma: wholly quoted with inner quotes doubled, or free of quotes and commas.
+# Possessive quantifiers keep the match linear, and off the stack, for fields of any length.
+_NEXT_FIELD = r'\G("(?:[^"]++|"")*+"|[^",]*+),'
+
+_LINES_PER_CHUNK = 1_000
+
+
+def read_delivered_plays(spark: SparkSession, root: str) -> DataFrame:
+    """``file_path`` and ``file_text`` of every play file below a folder."""
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=PLAYS_FILE)
+    return reader.load(root).select(F.col("path").alias("file_path"), F.col("content").cast("string").alias("file_text"))
+
+
+def _fields(line: Column) -> Column:
+    """The fields of a line, still quoted; null if they do not account for the whole line."""
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD))
+    return F.when(F.array_join(fields, ",") == line, fields)
+
+
+def _unquoted(field: Column) -> Column:
+    inner = F.substr(field, F.lit(2), F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
+def _column_positions(names: Column) -> Column:
+    """Where each needed column stands in a header, from 1; null unless each is there exactly once."""
+    needed = F.lit(list(_NEEDED))
+    once_each = F.forall(needed, lambda wanted: F.size(F.filter(names, lambda name: name == wanted)) == 1)
+    return F.when(once_each, F.transform(needed, lambda wanted: F.array_position(names, wanted).cast("int")))
+
+
+def _data_lines(files: DataFrame) -> DataFrame:
+    """The non-empty lines after each header, with that header's layout. Long files are spread over tasks."""
+    text = F.regexp_replace("file_text", f"^{BYTE_ORDER_MARK}", "")
+    names = F.transform(_fields(F.col("lines")[0]), lambda name: F.lower(_unquoted(name)))
+    return (
+        files.where(file_name(F.col("file_path")) == PLAYS_FILE)
+        .select("file_path", F.split(text, r"\r?\n").alias("lines"))
+        .withColumn("names", names)
+        .withColumns({"positions": _column_positions(F.col("names")), "width": F.size("names")})
+        .select("file_path", "positions", "width", F.posexplode("lines").alias("offset", "raw_line"))
+        .where((F.col("offset") > 0) & (F.col("raw_line") != ""))
+        .withColumn("line_no", F.col("offset").cast("bigint") + 1)
+        .repartition("file_path", F.floor(F.col("line_no") / _LINES_PER_CHUNK))
+    )
+
+
+def parse_deliveries(files: DataFrame) -> DataFrame:
+    """One row per data line: its position, its status, its raw text and, if ``ok``, the cleaned play."""
+    status = (
+        F.when(F.col("positions").isNull(), "bad_header")
+        .when(F.size("fields") == F.col("width"), "ok")
+        .otherwise("bad_line")
+    )
+    lines = _data_lines(files).withColumn("fields", _fields(F.col("raw_line"))).withColumn("status", status)
+    accepted = F.col("status") == "ok"
+    texts = F.transform("positions", lambda position: _unquoted(F.element_at("fields", position)))
+    raw_plays = lines.withColumn("texts", F.when(accepted, texts)).withColumns(
+        {name: typed_field(F.col("texts")[index], _NEEDED[name]) for index, name in enumerate(_NEEDED)}
+    )
+    plays = clean_plays(raw_plays, *LINE_COLUMNS, "raw_line")
+    return plays.withColumn("score_margin", F.when(accepted, F.col("score_margin")))
+
+
+def ingest_deliveries(files: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Store good lines as ``delivered_plays`` and the others, with their text, as ``quarantined_lines``.
+
+    Returns all stored lines with their status; the play columns of a refused line are null.
+    """
+    refused = F.col("status") != "ok"
+    lines = materialize(parse_deliveries(files).withColumn("raw_line", F.when(refused, F.col("raw_line"))))
+    plays = warehouse.write_table("delivered_plays", lines.where(~refused).drop("raw_line"))
+    quarantined = warehouse.write_table("quarantined_lines", lines.where(refused).select(*LINE_COLUMNS, "raw_line"))
+    return plays.unionByName(quarantined.drop("raw_line"), allowMissingColumns=True)

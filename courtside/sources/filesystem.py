@@ -1,0 +1,38 @@
+"""The few questions about folders that Spark's readers cannot answer, for any Hadoop file system."""
+
+from pyspark.sql import SparkSession
+
+# Spark writes this file last, once every task of a write has committed.
+_COMMIT_MARKER = "_SUCCESS"
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def committed_at(spark: SparkSession, folder: str) -> int | None:
+    """When the write of a table folder completed, in epoch milliseconds; ``None`` if it never did."""
+    file_system, marker = _locate(spark, f"{folder}/{_COMMIT_MARKER}")
+    return file_system.getFileStatus(marker).getModificationTime() if file_system.exists(marker) else None
+
+
+def committed_children(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the subfolders whose write completed."""
+    file_system, pattern = _locate(spark, f"{folder}/*/{_COMMIT_MARKER}")
+    return [marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or ()]
+
+
+def make_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Create a new folder that goes away when the application ends."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        raise FileExistsError(path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)

@@ -1,0 +1,37 @@
+"""Working space on shared storage, for intermediate tables that must survive the loss of an executor."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from courtside.sources.filesystem import make_temporary_folder
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if spark.sparkContext.master.partition("[")[0] == "local":
+        return tempfile.gettempdir()
+    raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder below ``spark.checkpoint.dir`` that lasts as long as the application."""
+    folder = f"{_shared_folder(spark)}/courtside-{uuid.uuid4().hex}"
+    make_temporary_folder(spark, folder)
+    return folder
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into a scratch table and return a scan of it.
+
+    This cuts the lineage like a checkpoint. Unlike one, it lets readers prune columns and tells the planner
+    the true size, so the result is broadcast exactly when it is small enough.
+    """
+    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
