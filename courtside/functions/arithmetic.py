@@ -39,7 +39,7 @@ def sum_where(condition: Column, value: Column) -> Column:
 
 def sums(*columns: str) -> list[Column]:
     """Aggregates: the total of each column, under the column's own name."""
-    return [F.sum(column).alias(column) for column in columns]
+    return [F.expr(f"sum({column}) AS {column}") for column in columns]
 
 
 def distinct_sketch(value: Column) -> Column:

@@ -16,9 +16,13 @@ def blank_to_null(text: Column) -> Column:
 
 
 def canonical_game_id(text: Column) -> Column:
-    """A numeric id without its padding, so that ids padded differently still join."""
-    unpadded = F.ltrim(text, F.lit("0"))
-    return F.when(~text.rlike(_DIGITS), blank_to_null(text)).when(unpadded == "", "0").otherwise(unpadded)
+    """A numeric id without its padding, so that ids padded differently still join. Empty text is null.
+
+    The closing default is never reached. It shows the planner that only empty text gives null, so the null
+    test that it puts before every join does not parse the id a second time.
+    """
+    unpadded = F.greatest(F.ltrim(text, F.lit("0")), F.lit("0"))
+    return F.when(text != "", F.coalesce(F.when(text.rlike(_DIGITS), unpadded), text, F.lit("")))
 
 
 def parse_integer(text: Column) -> Column:

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from courtside import codes
 from courtside.functions.arithmetic import indicator
+from courtside.functions.reuse import built_once
 from courtside.settings import CLUTCH, FINAL_STRETCH_SECONDS, ClutchWindow
 
 
+@built_once
 def in_window(margin: str, window: ClutchWindow = CLUTCH) -> Column:
     """Whether ``period``, ``seconds_left`` and the named margin column lie in the clutch window."""
     late = F.col("period").isin(*window.periods)

@@ -2,12 +2,13 @@
 
 import operator
 import re
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from courtside.functions.reuse import built_once
+
 DESCRIPTIONS = ("homedescription", "visitordescription")
 
 # What a description contains, in lower case, when it reports each kind of action.
@@ -24,7 +25,8 @@ KEYWORDS = {
 _DISTANCE = r"(?<![0-9])([0-9]{1,2})'"
 
 
-def mentions(keyword: str, columns: Sequence[str] = DESCRIPTIONS, null_safe: bool = False) -> Column:
+@built_once
+def mentions(keyword: str, columns: tuple[str, ...] = DESCRIPTIONS, null_safe: bool = False) -> Column:
     """Whether any of the columns contains the keyword, in any case, even inside a word.
 
     Without a hit, a null column leaves the answer unknown (null), unless ``null_safe`` counts it as empty.
@@ -33,12 +35,14 @@ def mentions(keyword: str, columns: Sequence[str] = DESCRIPTIONS, null_safe: boo
     return found.eqNullSafe(True) if null_safe else found
 
 
-def mentions_word(word: str, columns: Sequence[str] = DESCRIPTIONS) -> Column:
+@built_once
+def mentions_word(word: str, columns: tuple[str, ...] = DESCRIPTIONS) -> Column:
     """Whether any of the columns holds the word with no ASCII letter or digit beside it. Never null."""
     pattern = f"(?i)(?<![a-z0-9]){re.escape(word)}(?![a-z0-9])"
     return reduce(operator.or_, (F.col(column).rlike(pattern) for column in columns)).eqNullSafe(True)
 
 
-def shot_distance(columns: Sequence[str] = DESCRIPTIONS) -> Column:
+@built_once
+def shot_distance(columns: tuple[str, ...] = DESCRIPTIONS) -> Column:
     """The first distance in feet that the columns give; null if none does."""
     return F.coalesce(*(F.regexp_extract(column, _DISTANCE, 1).try_cast("int") for column in columns))

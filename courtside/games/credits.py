@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from courtside import codes
 from courtside.functions.arithmetic import indicator
+from courtside.functions.reuse import built_once
 from courtside.functions.situations import acting_side, is_player, person_or_null, shot_value
 from courtside.functions.text import KEYWORDS, mentions, mentions_word, shot_distance
 
@@ -25,35 +26,40 @@ def _has_code(*event_codes: int) -> Column:
     return F.col("eventmsgtype").isin(*event_codes)
 
 
+@built_once
+def _from_text() -> dict[str, Column]:
+    shot = _has_code(codes.MADE_SHOT, codes.MISSED_SHOT)
+    return {
+        "three_pt": indicator(shot & mentions(KEYWORDS["three"])),
+        "ftm": indicator(_has_code(codes.FREE_THROW) & ~mentions_word(KEYWORDS["miss"])),
+        "feet": F.when(shot, shot_distance()),
+    }
+
+
+@built_once
+def _from_codes() -> dict[str, Column]:
+    person_type, scored = F.col("person1type"), _has_code(codes.MADE_SHOT)
+    return {
+        "side": acting_side(person_type),
+        "player_id": F.when(is_player(person_type), person_or_null(F.col("player1_id"))),
+        "fga": indicator(_has_code(codes.MADE_SHOT, codes.MISSED_SHOT)),
+        "fgm": indicator(scored),
+        "fta": indicator(_has_code(codes.FREE_THROW)),
+        "rebound": indicator(_has_code(codes.REBOUND)),
+        "turnover": indicator(_has_code(codes.TURNOVER)),
+        "foul": indicator(_has_code(codes.FOUL)),
+        "points": shot_value(scored, F.col("three_pt") == 1, F.col("ftm") == 1),
+    } | {role: F.when(_has_code(code), person_or_null(F.col(who))) for role, (code, who) in _OTHER_ROLES.items()}
+
+
 def read_descriptions(plays: DataFrame) -> DataFrame:
     """Add ``three_pt``, ``ftm`` and ``feet``, the facts that only the text gives, so no shuffle carries text."""
-    shot = _has_code(codes.MADE_SHOT, codes.MISSED_SHOT)
-    return plays.withColumns(
-        {
-            "three_pt": indicator(shot & mentions(KEYWORDS["three"])),
-            "ftm": indicator(_has_code(codes.FREE_THROW) & ~mentions_word(KEYWORDS["miss"])),
-            "feet": F.when(shot, shot_distance()),
-        }
-    )
+    return plays.withColumns(_from_text())
 
 
 def credit_plays(plays: DataFrame) -> DataFrame:
     """Add the remaining credit columns to plays that went through ``read_descriptions``."""
-    person_type, scored = F.col("person1type"), _has_code(codes.MADE_SHOT)
-    return plays.withColumns(
-        {
-            "side": acting_side(person_type),
-            "player_id": F.when(is_player(person_type), person_or_null(F.col("player1_id"))),
-            "fga": indicator(_has_code(codes.MADE_SHOT, codes.MISSED_SHOT)),
-            "fgm": indicator(scored),
-            "fta": indicator(_has_code(codes.FREE_THROW)),
-            "rebound": indicator(_has_code(codes.REBOUND)),
-            "turnover": indicator(_has_code(codes.TURNOVER)),
-            "foul": indicator(_has_code(codes.FOUL)),
-            "points": shot_value(scored, F.col("three_pt") == 1, F.col("ftm") == 1),
-        }
-        | {role: F.when(_has_code(code), person_or_null(F.col(who))) for role, (code, who) in _OTHER_ROLES.items()}
-    )
+    return plays.withColumns(_from_codes())
 
 
 def possessions_used() -> Column:

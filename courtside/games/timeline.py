@@ -1,17 +1,16 @@
 """The accepted plays of each game in order, with the score carried from play to play."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtside.functions.arithmetic import sums
+from courtside.functions.parsing import canonical_game_id
 from courtside.functions.situations import in_window, play_order
 from courtside.games.credits import credit_plays, read_descriptions
 from courtside.operators.cleaning import standardize_plays
 from courtside.quality.register import game_register
 from courtside.quality.validation import sound_plays, with_clock_and_version
-from courtside.scaling.groups import per_group
+from courtside.scaling.groups import GroupJob, per_group
 from courtside.scaling.scans import Scan, previous_known, running_count
 from courtside.sources.archive import read_source
 
@@ -42,22 +41,24 @@ def order_plays(plays: DataFrame, scan: Scan) -> DataFrame:
     ).withColumn("clutch", in_window("margin_before"))
 
 
-@dataclass(frozen=True)
 class GameLog:
-    """Standardized plays and the game register: the input of every corrected analysis."""
-
-    plays: DataFrame
-    register: DataFrame
+    """The raw plays and the register of their games: the input of every corrected analysis."""
 
-    @classmethod
-    def from_sources(cls, raw_plays: DataFrame, raw_games: DataFrame) -> "GameLog":
-        return cls(standardize_plays(raw_plays), game_register(raw_games))
+    def __init__(self, raw_plays: DataFrame, raw_games: DataFrame):
+        self._raw_plays = raw_plays
+        self.register = game_register(raw_games)
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "GameLog":
-        return cls.from_sources(read_source(spark, data_dir, "play_by_play"), read_source(spark, data_dir, "games"))
+        return cls(read_source(spark, data_dir, "play_by_play"), read_source(spark, data_dir, "games"))
+
+    def _game_sizes(self) -> DataFrame:
+        """Rows per game. Counting the ids as written first means parsing one id per game instead of per play."""
+        written = self._raw_plays.groupBy("game_id").count()
+        sizes = written.groupBy(canonical_game_id(F.col("game_id")).alias("game_id")).agg(*sums("count"))
+        return sizes.where("game_id IS NOT NULL")
 
-    def per_game(self, job: Callable[[DataFrame, Scan], DataFrame]) -> DataFrame:
+    def per_game(self, job: GroupJob) -> DataFrame:
         """Run a job that follows the credited plays of each game in order.
 
         Validation, ordering and the job share a single shuffle by game. Games too large for one task are
@@ -68,7 +69,8 @@ class GameLog:
             timeline = order_plays(sound_plays(plays), scan).join(self.register, "game_id")
             return job(credit_plays(timeline), scan)
 
-        return per_group(read_descriptions(with_clock_and_version(self.plays)), "game_id", replay)
+        plays = read_descriptions(with_clock_and_version(standardize_plays(self._raw_plays)))
+        return per_group(plays, "game_id", replay, self._game_sizes())
 
     def credited(self) -> DataFrame:
         """Each accepted play with its own columns, the timeline's, its credits and its game's register row."""

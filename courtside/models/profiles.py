@@ -31,5 +31,7 @@ def archetypes(profiles: DataFrame, groups: int = 5, starts: int = 3) -> DataFra
     if points.isEmpty():
         return points.withColumn("archetype", F.lit(0)).drop("features")
     with cached(points):
-        fits = [KMeans(k=groups, seed=seed, maxIter=100, predictionCol="archetype").fit(points) for seed in range(starts)]
+        # The block solver fails when there are fewer distinct profiles than groups.
+        k_means = KMeans(k=groups, maxIter=100, solver="row", predictionCol="archetype")
+        fits = [k_means.setSeed(seed).fit(points) for seed in range(starts)]
     return min(fits, key=lambda fit: fit.summary.trainingCost).transform(points).drop("features")

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside.functions.parsing import blank_to_null, canonical_game_id, clock_seconds, parse_margin
+from courtside.functions.reuse import built_once
 from courtside.functions.situations import play_order
 from courtside.scaling.groups import per_group
 from courtside.scaling.scans import Scan, last_known
@@ -15,23 +16,30 @@ GAME_COLUMNS = ("game_id", "season_id", "game_date", "team_id_home", "team_id_aw
 PLAYER_COLUMNS = ("person_id", "player_name_full")
 
 
-def standardize_plays(raw: DataFrame, *keep: str) -> DataFrame:
-    """The ``keep`` columns and the 13 play columns, with ``score_margin`` null where the log gives none."""
-    rewritten = {
+@built_once
+def _play_values() -> dict[str, Column]:
+    return {
         "game_id": canonical_game_id(F.col("game_id")),
         "time_remaining": blank_to_null(F.col("pctimestring")),
         "score_margin": parse_margin(F.col("scoremargin")),
         "homedescription": blank_to_null(F.col("homedescription")),
         "visitordescription": blank_to_null(F.col("visitordescription")),
     }
-    return raw.withColumns(rewritten).select(*keep, *CLEAN_PLAYS)
+
+
+@built_once
+def _game_values() -> dict[str, Column]:
+    return {"game_id": canonical_game_id(F.col("game_id")), "season_id": blank_to_null(F.col("season_id"))}
+
+
+def standardize_plays(raw: DataFrame, *keep: str) -> DataFrame:
+    """The ``keep`` columns and the 13 play columns, with ``score_margin`` null where the log gives none."""
+    return raw.withColumns(_play_values()).select(*keep, *CLEAN_PLAYS)
 
 
 def standardize_games(raw: DataFrame) -> DataFrame:
     """Every game row, with its id in joinable form and empty text as null."""
-    return raw.withColumns(
-        {"game_id": canonical_game_id(F.col("game_id")), "season_id": blank_to_null(F.col("season_id"))}
-    )
+    return raw.withColumns(_game_values())
 
 
 def standardize_players(raw: DataFrame) -> DataFrame:

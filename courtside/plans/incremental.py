@@ -2,19 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtside.functions.arithmetic import sum_where, sums
+from courtside.functions.reuse import built_once
 from courtside.operators import feed
 from courtside.operators.clutch import clutch_events_of
-from courtside.operators.player_stats import (
-    PLAYER,
-    TOTALS,
-    attributed_events,
-    player_totals,
-    stats_from_totals,
-    with_season_year,
-)
+from courtside.operators.player_stats import PLAYER, TOTALS, attributed_events, stats_from_totals, with_season_year
 from courtside.scaling.groups import key_filter
 from courtside.sources.batches import INITIAL, BatchFolders, KeyedTable
 from courtside.sources.schemas import CLUTCH_EVENTS, PLAY_KEY
@@ -24,6 +19,18 @@ _KNOWN = {total: f"{total}_known" for total in TOTALS}
 _COUNTERS = ("clutch_games_played", *TOTALS, *_KNOWN.values())
 
 
+@built_once
+def _changes_within_game() -> list[Column]:
+    """Aggregates: by how much each counter of a player moves when their rows in one game change."""
+    before, after = F.col("before").cast("int"), F.col("after").cast("int")
+    changes = [(F.max(after) - F.max(before)).alias("clutch_games_played")]
+    for total, column in TOTALS.items():
+        value = F.col(column)
+        changes.append(sum_where(value.isNotNull(), (after - before) * value).alias(total))
+        changes.append(sum_where(value.isNotNull(), after - before).alias(_KNOWN[total]))
+    return changes
+
+
 class ClutchTable:
     """Classified clutch plays below ``folder``. A batch classifies only the plays that it carries."""
 
@@ -46,13 +53,15 @@ class ClutchTable:
     def read(self) -> DataFrame:
         return self._events.read().select(*CLUTCH_EVENTS)
 
-    def difference(self, batch: int) -> DataFrame:
-        """All rows of the games that a batch touched: before it with ``sign`` -1, after it with +1."""
+    def batches(self) -> list[int]:
+        """The batches that have been applied, in order."""
+        return self._events.batches()
+
+    def touched_games(self, batch: int) -> DataFrame:
+        """The rows of the games that a batch touched, marked as present ``before`` it and ``after`` it."""
         if batch == INITIAL:
-            return self._events.read(INITIAL).withColumn("sign", F.lit(1))
-        touched = key_filter(self._events.changed_keys(batch), "game_id")
-        before = self._events.read(batch - 1, touched).withColumn("sign", F.lit(-1))
-        return before.unionByName(self._events.read(batch, touched).withColumn("sign", F.lit(1)))
+            return self._events.read(INITIAL).withColumns({"before": F.lit(False), "after": F.lit(True)})
+        return self._events.compare(batch, key_filter(self._events.changed_keys(batch), "game_id"))
 
 
 class PlayerStatsTable:
@@ -71,12 +80,16 @@ class PlayerStatsTable:
     def start_from(self, clutch_events: DataFrame) -> None:
         """Store the clutch plays of the archive and their statistics, unless that has been done already."""
         self._clutch.start_from(clutch_events)
-        self._update_totals(INITIAL)
+        if not self._totals.has(INITIAL):
+            self._update_totals(INITIAL)
 
     def apply(self, messages: DataFrame, batch: int) -> None:
-        """Bring the clutch table and the statistics up to date with one batch of raw messages."""
+        """Merge one batch of raw messages, and count it and any batch that a stopped run left uncounted."""
         self._clutch.apply(messages, batch)
-        self._update_totals(batch)
+        counted = max(self._totals.numbers(), default=INITIAL)
+        for pending in self._clutch.batches():
+            if pending > counted:
+                self._update_totals(pending)
 
     def read(self) -> DataFrame:
         """The current statistics."""
@@ -90,15 +103,11 @@ class PlayerStatsTable:
         return compared.select(*current.columns, F.col("initial").isNull().alias("changed"))
 
     def _update_totals(self, batch: int) -> None:
-        if self._totals.has(batch):
-            return
-        events = with_season_year(attributed_events(self._clutch.difference(batch)))
-        known = [F.count(column).alias(_KNOWN[total]) for total, column in TOTALS.items()]
-        previous = self._totals.latest(batch - 1).withColumn("sign", F.lit(1))
-        terms = player_totals(events, (*self._by, "sign"), known).unionByName(previous)
-        totals = terms.groupBy(*self._by).agg(*(F.expr(f"sum(sign * {name}) AS {name}") for name in _COUNTERS))
-        self._totals.write(batch, totals.where(F.col("clutch_games_played") > 0))
+        events = with_season_year(attributed_events(self._clutch.touched_games(batch)))
+        changes = events.groupBy(*self._by, "game_id").agg(*_changes_within_game()).drop("game_id")
+        totals = changes.unionByName(self._totals.latest(batch - 1)).groupBy(*self._by).agg(*sums(*_COUNTERS))
+        self._totals.write(batch, totals.where("clutch_games_played > 0"))
 
     def _statistics(self, totals: DataFrame) -> DataFrame:
-        nullable = {total: F.when(F.col(known) > 0, F.col(total)) for total, known in _KNOWN.items()}
+        nullable = {total: F.expr(f"IF({known} > 0, {total}, NULL)") for total, known in _KNOWN.items()}
         return stats_from_totals(totals.withColumns(nullable), self._by)

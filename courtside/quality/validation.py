@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside.functions.parsing import clock_seconds
+from courtside.functions.reuse import built_once
 from courtside.functions.situations import period_length
 from courtside.sources.schemas import CLEAN_PLAYS, PLAY_KEY
 from courtside.sources.scratch import materialize
@@ -23,13 +24,19 @@ class Verdicts(NamedTuple):
     rejected: DataFrame
 
 
-def version_id() -> Column:
-    """A 64-bit digest that tells the versions of one play apart, so their texts need not be shuffled.
-
-    The hash skips nulls, so each column also says whether it is null.
-    """
+@built_once
+def _clock_and_version() -> dict[str, Column]:
+    """The hash skips nulls, so each column also says whether it is null."""
     content = [F.col(name) for name in CLEAN_PLAYS if name not in PLAY_KEY]
-    return F.xxhash64(*content, *(column.isNull() for column in content))
+    return {
+        "seconds_left": clock_seconds(F.col("time_remaining")),
+        "version_id": F.xxhash64(*content, *(column.isNull() for column in content)),
+    }
+
+
+def with_clock_and_version(plays: DataFrame) -> DataFrame:
+    """Add ``seconds_left``, and a 64-bit ``version_id`` that tells the versions of one play apart without text."""
+    return plays.withColumns(_clock_and_version())
 
 
 def has_several_versions() -> Column:
@@ -37,12 +44,13 @@ def has_several_versions() -> Column:
     return F.min("version_id") != F.max("version_id")
 
 
-def _defect(game_is_known: Column) -> Column:
+@built_once
+def _defect(check_game: bool) -> Column:
     """The first reason for which the row cannot be placed on its own; null if there is none."""
     period = F.col("period")
     requirements = {
         "missing_key": F.col("game_id").isNotNull() & F.col("eventnum").isNotNull(),
-        "unknown_game": game_is_known,
+        "unknown_game": F.col("game_is_known") if check_game else F.lit(True),
         "bad_period": period >= 1,
         "bad_clock": F.col("seconds_left") <= period_length(period),
         "missing_code": F.col("eventmsgtype").isNotNull(),
@@ -50,20 +58,20 @@ def _defect(game_is_known: Column) -> Column:
     return F.coalesce(*(F.when(~met.eqNullSafe(True), reason) for reason, met in requirements.items()))
 
 
-def with_clock_and_version(plays: DataFrame) -> DataFrame:
-    """Add the ``seconds_left`` and ``version_id`` that ``sound_plays`` judges by."""
-    return plays.withColumns({"seconds_left": clock_seconds(F.col("time_remaining")), "version_id": version_id()})
-
-
 def sound_plays(plays: DataFrame) -> DataFrame:
-    """Each play that is free of defects and rivals, once. Whether its game is known is left to the caller."""
-    content = [name for name in plays.columns if name not in (*PLAY_KEY, "version_id")]
+    """Of plays with clock and version, each that is free of defects and rivals, once and without its text.
+
+    Whether the game is known is left to the caller. Defective rows are grouped apart rather than filtered out
+    first, since the planner would copy the parsing of the clock into such a filter.
+    """
+    content = [name for name, data_type in plays.dtypes if name not in PLAY_KEY and data_type != "string"]
+    accepted = F.bool_and("sound") & ~has_several_versions()
     return (
-        plays.where(_defect(game_is_known=F.lit(True)).isNull())
-        .groupBy(*PLAY_KEY)
-        .agg(has_several_versions().alias("contested"), *(F.min(name).alias(name) for name in content))
-        .where(~F.col("contested"))
-        .drop("contested")
+        plays.withColumn("sound", _defect(check_game=False).isNull())
+        .groupBy(*PLAY_KEY, "sound")
+        .agg(accepted.alias("accepted"), *(F.expr(f"min({name}) AS {name}") for name in content))
+        .where("accepted")
+        .drop("sound", "accepted", "version_id")
     )
 
 
@@ -73,7 +81,7 @@ def judge_plays(plays: DataFrame, register: DataFrame) -> Verdicts:
     known_games = register.select("game_id", F.lit(True).alias("game_is_known"))
     checked = materialize(
         versions.join(known_games, "game_id", "left").select(
-            *CLEAN_PLAYS, "copies", _defect(F.col("game_is_known")).alias("reason")
+            *CLEAN_PLAYS, "copies", _defect(check_game=True).alias("reason")
         )
     )
     sound = checked.where(F.col("reason").isNull())

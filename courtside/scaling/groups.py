@@ -13,9 +13,14 @@ from courtside.scaling.scans import Scan, scan_split_groups, scan_whole_groups
 GROUP_LIMIT_SETTING = "spark.courtside.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 100_000
 
-# The most key values that are ever fetched to be written into a filter.
+# The most oversized keys that are fetched to be written into a filter.
 MAX_LISTED_KEYS = 1_000
 
+# With more keys than this, a filter matches too many row groups to be worth more than a join.
+_MAX_SKIPPING_KEYS = 200
+
+GroupJob = Callable[[DataFrame, Scan], DataFrame]
+
 
 class SizedGroups(NamedTuple):
     """The rows of the groups that fit in one task, and all other rows. ``None`` stands for no rows."""
@@ -29,29 +34,30 @@ def union_all(parts: Iterable[DataFrame], allow_missing: bool = False) -> DataFr
     return reduce(lambda left, right: left.unionByName(right, allow_missing), parts)
 
 
-def split_by_group_size(rows: DataFrame, key: str) -> SizedGroups:
-    """Count the rows per key, which reads that column only, and set the oversized groups apart.
+def split_by_group_size(rows: DataFrame, key: str, sizes: DataFrame | None = None) -> SizedGroups:
+    """Set the oversized groups apart. If they are too many to list, every group is treated as oversized.
 
-    If they are too many to list, every group is treated as oversized.
+    ``sizes`` has the ``count`` of rows per key, for callers who have a cheaper way to it than counting ``rows``.
     """
     limit = int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
-    too_large = rows.groupBy(key).count().where(F.col("count") > limit)
+    too_large = (rows.groupBy(key).count() if sizes is None else sizes).where(F.col("count") > limit)
     listed = [row[key] for row in too_large.take(MAX_LISTED_KEYS + 1)]
     if not listed:
         return SizedGroups(rows, None)
     if len(listed) > MAX_LISTED_KEYS:
         return SizedGroups(None, rows)
-    oversized = F.coalesce(F.col(key).isin([value for value in listed if value is not None]), F.lit(None in listed))
+    is_listed = F.col(key).isin([value for value in listed if value is not None])
+    oversized = F.when(F.col(key).isNull(), None in listed).otherwise(is_listed)
     return SizedGroups(rows.where(~oversized), rows.where(oversized))
 
 
-def per_group(rows: DataFrame, key: str, job: Callable[[DataFrame, Scan], DataFrame]) -> DataFrame:
+def per_group(rows: DataFrame, key: str, job: GroupJob, sizes: DataFrame | None = None) -> DataFrame:
     """Run a job that treats each group on its own, handing it the scan that suits the size of the groups.
 
     Ordinary groups are shuffled once, by key, and every window, aggregate and join of the job that includes
     the key reuses that placement. Oversized groups are never brought together.
     """
-    ordinary, oversized = split_by_group_size(rows, key)
+    ordinary, oversized = split_by_group_size(rows, key, sizes)
     results = []
     if ordinary is not None:
         results.append(job(ordinary.repartition(key), scan_whole_groups))
@@ -66,7 +72,8 @@ def key_filter(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
     A short list of keys becomes a filter that lets Parquet skip row groups; a long one stays a semi join.
     """
     keys = wanted.select(key).distinct()
-    listed = [row[key] for row in keys.take(MAX_LISTED_KEYS + 1)]
-    if len(listed) > MAX_LISTED_KEYS:
+    listed = [row[key] for row in keys.take(_MAX_SKIPPING_KEYS + 1)]
+    if len(listed) > _MAX_SKIPPING_KEYS:
         return lambda rows: rows.join(keys, key, "left_semi")
-    return lambda rows: rows.where(F.col(key).isin(listed))
+    is_listed = F.col(key).isin(listed)
+    return lambda rows: rows.where(is_listed)

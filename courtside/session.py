@@ -8,6 +8,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column expression takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterations and stream batches run more distinct stages than the default cache of 100 keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Let Spark drop the checkpoint of an iteration once the next one has replaced it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

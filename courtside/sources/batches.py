@@ -18,6 +18,12 @@ from courtside.sources.schemas import Schema, ddl
 # The batch that holds what a table starts from. Changes are numbered from 1.
 INITIAL = 0
 
+RowFilter = Callable[[DataFrame], DataFrame]
+
+
+def _all_rows(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 @dataclass(frozen=True)
 class BatchFolders:
@@ -81,19 +87,43 @@ class KeyedTable:
         unversioned = {name: F.lit(None).cast(self._initial.schema[name]) for name in self._version}
         self._initial.write(INITIAL, rows.withColumns(unversioned))
 
+    def batches(self) -> list[int]:
+        """The batches that have been applied, in order."""
+        return self._changes.numbers()
+
     def replace(self, batch: int, keys: DataFrame, rows: DataFrame) -> None:
         """Make ``rows`` the only rows of ``keys``. A key without rows is removed. Both carry the version."""
+        applied = self.batches()
+        if batch not in applied and batch <= max(applied, default=INITIAL):
+            raise ValueError(f"batch {batch} is new, so its number must be above {max(applied, default=INITIAL)}")
         removals = keys.select(*self._key, *self._version, F.lit(True).alias("_removal"))
         changes = rows.withColumn("_removal", F.lit(False)).unionByName(removals, allowMissingColumns=True)
         self._changes.write(batch, changes.withColumn("_batch", F.lit(batch).cast("bigint")))
         if len(self._unmerged(batch)[1]) >= self._compact_every:
             self._compacted.write(batch, self._current(self._change_log(batch)))
 
-    def read(self, through: float = math.inf, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    def read(self, through: float = math.inf, only: RowFilter = _all_rows) -> DataFrame:
         """The table as it stood after a batch. ``only`` filters on key columns, before anything is merged."""
         log = only(self._change_log(through))
-        untouched = only(self._initial.latest()).join(log.where("_removal"), self._key, "left_anti")
-        return self._current(log).where(~F.col("_removal")).select(self._columns).unionByName(untouched)
+        rows = self._current(log).where("NOT _removal").select(self._columns)
+        if not self._initial.has(INITIAL):
+            return rows
+        return rows.unionByName(only(self._initial.read([INITIAL])).join(log.where("_removal"), self._key, "left_anti"))
+
+    def compare(self, batch: int, only: RowFilter = _all_rows) -> DataFrame:
+        """The stored rows, with booleans for whether each was in the table ``before`` and ``after`` a batch."""
+        log = only(self._change_log(batch - 1).unionByName(self._changes.read([batch])))
+        stamp, same_key = F.struct(*self._version, "_batch"), Window.partitionBy(*self._key)
+        newest_before = F.max(F.when(F.col("_batch") < batch, stamp)).over(same_key)
+        flags = {"before": stamp.eqNullSafe(newest_before), "after": stamp == F.max(stamp).over(same_key)}
+        rows = log.withColumns(flags).where("NOT _removal").drop("_batch", "_removal")
+        if not self._initial.has(INITIAL):
+            return rows
+        superseded = log.groupBy(*self._key).agg(F.min("_batch").alias("_since"))
+        initial = only(self._initial.read([INITIAL])).join(superseded, self._key, "left")
+        intact = F.col("_since").isNull()
+        flags = {"before": intact | (F.col("_since") == batch), "after": intact}
+        return rows.unionByName(initial.withColumns(flags).drop("_since"))
 
     def changed_keys(self, batch: int) -> DataFrame:
         """The keys that a batch replaced or removed."""
@@ -102,12 +132,14 @@ class KeyedTable:
     def _unmerged(self, through: float) -> tuple[list[int], list[int]]:
         """The last compaction, if there is one, and the batches since."""
         compaction = self._compacted.numbers(through)[-1:]
-        return compaction, [batch for batch in self._changes.numbers(through) if batch > max(compaction, default=INITIAL)]
+        compacted_through = max(compaction, default=INITIAL)
+        return compaction, [batch for batch in self._changes.numbers(through) if batch > compacted_through]
 
     def _change_log(self, through: float) -> DataFrame:
         compaction, since = self._unmerged(through)
-        return self._compacted.read(compaction).unionByName(self._changes.read(since))
+        recent = self._changes.read(since)
+        return self._compacted.read(compaction).unionByName(recent) if compaction else recent
 
     def _current(self, log: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self._key).orderBy(*map(F.desc, [*self._version, "_batch"]))
-        return log.withColumn("_age", F.rank().over(newest_first)).where(F.col("_age") == 1).drop("_age")
+        newest_first = Window.partitionBy(*self._key).orderBy(F.struct(*self._version, "_batch").desc())
+        return log.withColumn("_age", F.rank().over(newest_first)).where("_age = 1").drop("_age")

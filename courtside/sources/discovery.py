@@ -1,5 +1,7 @@
 """Finding the three source files in a folder tree of unknown layout."""
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,11 +55,11 @@ def source_folders(listing: DataFrame) -> DataFrame:
 
 
 def discover_source(spark: SparkSession, root: str) -> str:
-    """The folder below ``root`` from which a rebuild reads its three files."""
+    """The folder below ``root`` from which a rebuild reads, escaped so that a reader does not take it as a glob."""
     chosen = source_folders(list_tree(spark, root)).where("chosen").first()
     if chosen is None:
         raise SourceNotFound(f"no {PLAYS_FILE} below {root}")
     for present, name in ((chosen.has_games, GAMES_FILE), (chosen.has_players, PLAYERS_FILE)):
         if not present:
             raise SourceNotFound(f"no {name} beside {chosen.folder}/{PLAYS_FILE}")
-    return chosen.folder
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", chosen.folder)
