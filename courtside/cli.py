@@ -8,19 +8,19 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from courtside.catalog import all_queries
+from courtside.filesystem import exists
 from courtside.operators.cleaning import clean_plays
+from courtside.operators.published import derive_table, stored_reports
 from courtside.plans.backfill import SeasonTable
+from courtside.plans.deliveries import ingest_deliveries, read_delivered_plays
 from courtside.plans.incremental import ClutchTable, PlayerStatsTable
 from courtside.plans.play_table import PlayTable
-from courtside.plans.published import derive_table, stored_reports
 from courtside.plans.queries import revised_clutch_events
 from courtside.plans.rebuild import STAGES, Rebuild, StageFailed
 from courtside.session import build_session
 from courtside.settings import CLUTCH, LIST_LENGTH, ClutchWindow, Rules
 from courtside.sources import schemas
 from courtside.sources.archive import read_sources
-from courtside.sources.deliveries import ingest_deliveries, read_delivered_plays
-from courtside.sources.filesystem import exists
 from courtside.sources.warehouse import UnfinishedTable, Warehouse
 from courtside.streaming.clutch import LiveClutchEvents, LiveLeaderboard
 from courtside.streaming.jobs import read_feed
@@ -91,7 +91,7 @@ def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace a range of seasons of a stored clutch table with revised data, creating the table at first use."""
     table = SeasonTable(spark, args.table)
     if not exists(spark, args.table):
-        table.store(derive_table(read_sources(spark, args.data_dir), "clutch_events"))
+        table.create(derive_table(read_sources(spark, args.data_dir), "clutch_events"))
     _show(table.backfill(revised_clutch_events(spark, args.data_dir), args.first, args.last).orderBy("season_year"))
 
 
@@ -104,7 +104,7 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
         job = _FEED_JOBS_WITH_DIMENSIONS[args.job](spark, args.folder, sources.games, sources.players)
     else:
         raise SystemExit(f"the {args.job} job needs --data-dir, for the games and the players")
-    job.start(read_feed(spark, args.landing), args.every).awaitTermination()
+    job.start(read_feed(spark, args.landing), args.every, args.partitions).awaitTermination()
     _show(job.read())
 
 
@@ -155,6 +155,7 @@ def build_parser() -> argparse.ArgumentParser:
     streaming.add_argument("folder")
     streaming.add_argument("--data-dir", help="the folder of the games and players tables")
     streaming.add_argument("--every", help="keep running at this interval, such as '10 seconds'")
+    streaming.add_argument("--partitions", type=int, help="how many partitions the state is kept in")
     return parser
 
 

@@ -10,13 +10,18 @@ from courtside.settings import CLUTCH, FINAL_STRETCH_SECONDS, ClutchWindow
 
 
 @built_once
-def in_window(margin: str, window: ClutchWindow = CLUTCH) -> Column:
-    """Whether ``period``, ``seconds_left`` and the named margin column lie in the clutch window."""
+def in_closing_time(window: ClutchWindow = CLUTCH) -> Column:
+    """Whether ``period`` and ``seconds_left`` lie in the clutch window, whatever the score."""
     late = F.col("period").isin(*window.periods)
     if window.overtime:
         late |= F.col("period") > codes.FINAL_PERIOD
-    close = F.col(margin).between(-window.max_margin, window.max_margin)
-    return late & (F.col("seconds_left") <= window.max_seconds) & close
+    return late & (F.col("seconds_left") <= window.max_seconds)
+
+
+@built_once
+def in_window(margin: str, window: ClutchWindow = CLUTCH) -> Column:
+    """Whether it is closing time and the named margin column is close."""
+    return in_closing_time(window) & F.col(margin).between(-window.max_margin, window.max_margin)
 
 
 def play_order() -> list[Column]:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from courtside import codes
 from courtside.functions.arithmetic import clamp
-from courtside.sources.scratch import materialize
+from courtside.scaling.scratch import materialize
 
 # Wider margins share the outermost cells, so the table has at most 13 x 31 rows.
 MARGIN_LIMIT = 15

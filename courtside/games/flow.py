@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from courtside import codes
 from courtside.functions.arithmetic import sum_where
 from courtside.functions.situations import side_sign
-from courtside.scaling.scans import Scan, previous_known
+from courtside.scaling.scans import Scan, number_runs, previous_known
 from courtside.settings import FINAL_STRETCH_SECONDS
 
 _SHOT_COLUMNS = ("eventnum", "period", "seconds_left", "side", "player_id", "points", "margin_before")
@@ -55,6 +55,23 @@ def game_flow(credited: DataFrame, scan: Scan) -> DataFrame:
     return games.select(*games.columns[:-1], comeback.alias("comeback"), "clutch_plays")
 
 
+def clutch_runs(credited: DataFrame, scan: Scan, min_points: int = 8) -> DataFrame:
+    """The long runs of unanswered points by one side, of which at least one score came in the clutch."""
+    scores = credited.where((F.col("points") > 0) & F.col("side").isNotNull()).select(
+        "game_id", "seq", "side", "points", "clutch", "margin_before", "margin_after"
+    )
+    numbered = number_runs(scores, ["game_id"], ["seq"], F.col("side"), "run_no", scan)
+    runs = numbered.groupBy("game_id", "run_no", "side").agg(
+        F.min("seq").alias("first_seq"),
+        F.max("seq").alias("last_seq"),
+        F.sum("points").alias("points"),
+        sum_where(F.col("clutch"), F.col("points")).alias("clutch_points"),
+        F.min_by("margin_before", "seq").alias("margin_before"),
+        F.max_by("margin_after", "seq").alias("margin_after"),
+    )
+    return runs.where((F.col("points") >= min_points) & (F.col("clutch_points") > 0)).drop("run_no")
+
+
 def winning_shots(credited: DataFrame) -> DataFrame:
     """The scores in the final two minutes, or those of an overtime, that put the winner ahead for good."""
     winner = F.when(F.col("home_won"), 1).otherwise(-1)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from courtside import codes
 from courtside.functions.arithmetic import indicator, sums
 from courtside.functions.situations import period_length
-from courtside.scaling.scans import Scan, previous_known, running_count, running_sum
-from courtside.sources.scratch import materialize
+from courtside.scaling.scans import Scan, previous_known, running_count, running_max, running_sum
+from courtside.scaling.scratch import materialize
 
 _PERIOD = ["game_id", "period"]
 _PLAYER_PERIOD = [*_PERIOD, "side", "player_id"]
@@ -21,27 +21,24 @@ _STINT_INPUTS = (*_PLAYER_PERIOD, "seq", "seconds_left", "eventmsgtype", "enteri
 _SCORING_INPUTS = ("points", "margin_before", "clutch")
 
 
-def _with_period_bounds(credited: DataFrame, scan: Scan) -> DataFrame:
-    """Add the first and last ``seq`` of the play's period. ``seq`` has no gaps, so counting finds them."""
-    seq = F.col("seq")
-    counted = scan(credited, _PERIOD, [seq], from_start=running_count())
-    counted = scan(counted, _PERIOD, [-seq], from_end=running_count())
-    bounds = {"period_first": seq - F.col("from_start") + 1, "period_last": seq + F.col("from_end") - 1}
-    return counted.select(*credited.columns, *(bound.cast("int").alias(name) for name, bound in bounds.items()))
+def _mentions(credited: DataFrame, scan: Scan) -> DataFrame:
+    """What decides a player's stints in a period: each substitution, and the first of their other plays.
 
-
-def _mentions(plays: DataFrame) -> DataFrame:
-    """One row per player named in a play. ``enters`` is true or false on a substitution, and null otherwise."""
+    ``enters`` is true or false on a substitution and null otherwise. Plays that name nobody are carried along
+    until they have given the period its first and last ``seq``.
+    """
     substitution = F.col("eventmsgtype") == codes.SUBSTITUTION
-    named = F.array(
-        F.struct(F.col("player_id"), F.when(substitution, False).alias("enters")),
-        F.struct(F.col("entering_id").alias("player_id"), F.lit(True).alias("enters")),
-    )
-    return (
-        plays.where(F.col("side").isNotNull() & ~F.col("player_id").eqNullSafe(F.col("entering_id")))
-        .select(*_PERIOD, "side", "seq", "seconds_left", "period_first", "period_last", F.inline(named))
-        .where(F.col("player_id").isNotNull())
+    counts = F.col("side").isNotNull() & ~F.col("player_id").eqNullSafe(F.col("entering_id"))
+    person = F.when(counts & F.col("enters"), F.col("entering_id")).when(counts, F.col("player_id"))
+    mentions = (
+        credited.withColumn("enters", F.explode_outer(F.when(substitution, F.lit([False, True]))))
+        .withColumns({"player_id": person, "substitution": F.when(substitution, F.col("seq"))})
+        .groupBy(*_PLAYER_PERIOD, "substitution", "enters")
+        .agg(F.min("seq").alias("seq"), F.max("seq").alias("last_seq"), F.max("seconds_left").alias("seconds_left"))
     )
+    mentions = scan(mentions, _PERIOD, [-F.col("last_seq")], period_last=running_max(F.col("last_seq")))
+    mentions = scan(mentions, _PERIOD, ["seq"], negated_first=running_max(-F.col("seq")))
+    return mentions.withColumn("period_first", -F.col("negated_first")).where(F.col("player_id").isNotNull())
 
 
 def player_stints(credited: DataFrame, scan: Scan) -> DataFrame:
@@ -49,7 +46,7 @@ def player_stints(credited: DataFrame, scan: Scan) -> DataFrame:
 
     Coming on while on court and leaving while off it are signs of a lost substitution, and change nothing.
     """
-    mentions = _mentions(_with_period_bounds(credited.select(*_STINT_INPUTS), scan))
+    mentions = _mentions(credited, scan)
     comes_on, goes_off = F.col("enters").eqNullSafe(True), F.col("enters").eqNullSafe(False)
     benched = F.col("last_entered").eqNullSafe(False)
     changes = (

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from courtside.games import expectancy, flow, lineups, possessions, splits
 from courtside.games.credits import CREDIT_COLUMNS
 from courtside.games.timeline import TIMELINE_COLUMNS, GameLog
-from courtside.plans.published import derive_table
+from courtside.operators.published import derive_table
 from courtside.sources.archive import read_sources
 
 
@@ -30,6 +30,11 @@ def game_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return GameLog.read(spark, data_dir).per_game(flow.game_flow)
 
 
+def clutch_scoring_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of eight or more unanswered points that reach into the clutch."""
+    return GameLog.read(spark, data_dir).per_game(flow.clutch_runs)
+
+
 def game_winning_shots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores in the final two minutes that put the winner ahead for good."""
     return flow.winning_shots(GameLog.read(spark, data_dir).credited())

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside.functions.arithmetic import safe_ratio, sum_where, sums
@@ -52,17 +52,34 @@ def split_totals(clutch: DataFrame) -> DataFrame:
     )
 
 
+def _next_bound(value: Column, bounds: set[int]) -> Column:
+    """The least of the bounds that the value does not exceed."""
+    return F.coalesce(*(F.when(value <= bound, bound) for bound in sorted(bounds)))
+
+
 def definition_sweep(credited: DataFrame, windows: Sequence[ClutchWindow] = SWEPT_WINDOWS) -> DataFrame:
     """Volume, accuracy and the leading scorer under each definition of the clutch, from one pass.
 
-    Plays are first totalled by the set of windows they fall in, so only those totals are copied per window.
+    Plays are first totalled by the tightest bounds they meet, so only those totals are copied per window.
     """
     measures = ("plays", "points", "fga", "fgm")
+    widest = ClutchWindow(
+        periods=tuple({period for window in windows for period in window.periods}),
+        max_margin=max(window.max_margin for window in windows),
+        max_seconds=max(window.max_seconds for window in windows),
+        overtime=any(window.overtime for window in windows),
+    )
     inside = F.array(*(in_window("margin_before", window) for window in windows))
-    plays = credited.withColumns({"inside": inside, "plays": F.lit(1)}).where(F.array_contains("inside", True))
+    plays = credited.where(in_window("margin_before", widest)).withColumns(
+        {
+            "plays": F.lit(1),
+            "margin_before": _next_bound(F.abs("margin_before"), {window.max_margin for window in windows}),
+            "seconds_left": _next_bound(F.col("seconds_left"), {window.max_seconds for window in windows}),
+        }
+    )
     totals = (
-        _by_game_and_by_player(plays, ["inside"], measures)
-        .select("*", F.posexplode("inside").alias("window_no", "applies"))
+        _by_game_and_by_player(plays, ["period", "seconds_left", "margin_before"], measures)
+        .select("*", F.posexplode(inside).alias("window_no", "applies"))
         .where("applies")
         .groupBy("window_no", "game_id", "player_id")
         .agg(*sums(*measures))
@@ -78,11 +95,9 @@ def definition_sweep(credited: DataFrame, windows: Sequence[ClutchWindow] = SWEP
         for window in windows
     ]
     definitions = credited.sparkSession.tvf.posexplode(F.array(*labels)).toDF("window_no", "definition")
-    return (
-        definitions.join(results, "window_no", "left")
-        .fillna(0, ["plays", "games", "points", "fga"])
-        .select("definition.*", "plays", "games", "points", "fga", safe_ratio("fgm", "fga").alias("fg_pct"), "top_scorer")
-    )
+    counts = ["plays", "games", "points", "fga"]
+    swept = definitions.join(results, "window_no", "left").fillna(0, counts)
+    return swept.select("definition.*", *counts, safe_ratio("fgm", "fga").alias("fg_pct"), "top_scorer")
 
 
 def team_records(clutch: DataFrame, register: DataFrame) -> DataFrame:

@@ -1,17 +1,16 @@
 """The accepted plays of each game in order, with the score carried from play to play."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.functions.arithmetic import sums
-from courtside.functions.parsing import canonical_game_id
-from courtside.functions.situations import in_window, play_order
+from courtside.functions.situations import in_closing_time, in_window, play_order
 from courtside.games.credits import credit_plays, read_descriptions
-from courtside.operators.cleaning import standardize_plays
+from courtside.operators.cleaning import standardize_plays, totals_per_game
 from courtside.quality.register import game_register
 from courtside.quality.validation import sound_plays, with_clock_and_version
 from courtside.scaling.groups import GroupJob, per_group
-from courtside.scaling.scans import Scan, previous_known, running_count
+from courtside.scaling.joins import skew_safe_join
+from courtside.scaling.scans import Scan, previous_known, running_count, scan_whole_groups
 from courtside.sources.archive import read_source
 
 TIMELINE_COLUMNS = (
@@ -52,30 +51,32 @@ class GameLog:
     def read(cls, spark: SparkSession, data_dir: str) -> "GameLog":
         return cls(read_source(spark, data_dir, "play_by_play"), read_source(spark, data_dir, "games"))
 
-    def _game_sizes(self) -> DataFrame:
-        """Rows per game. Counting the ids as written first means parsing one id per game instead of per play."""
-        written = self._raw_plays.groupBy("game_id").count()
-        sizes = written.groupBy(canonical_game_id(F.col("game_id")).alias("game_id")).agg(*sums("count"))
-        return sizes.where("game_id IS NOT NULL")
-
-    def per_game(self, job: GroupJob) -> DataFrame:
+    def per_game(self, job: GroupJob, needed: Column | None = None) -> DataFrame:
         """Run a job that follows the credited plays of each game in order.
 
         Validation, ordering and the job share a single shuffle by game. Games too large for one task are
         spread over many instead, so the job must do all its ordered work through the scan it is given.
+        With ``needed``, only those of the accepted plays are ordered and numbered.
         """
 
         def replay(plays: DataFrame, scan: Scan) -> DataFrame:
-            timeline = order_plays(sound_plays(plays), scan).join(self.register, "game_id")
+            accepted = sound_plays(plays)
+            ordered = order_plays(accepted if needed is None else accepted.where(needed), scan)
+            if scan is scan_whole_groups:
+                timeline = ordered.join(self.register, "game_id")
+            else:
+                timeline = skew_safe_join(ordered, self.register, ["game_id"])
             return job(credit_plays(timeline), scan)
 
-        plays = read_descriptions(with_clock_and_version(standardize_plays(self._raw_plays)))
-        return per_group(plays, "game_id", replay, self._game_sizes())
+        of_games = standardize_plays(self._raw_plays).where("game_id IS NOT NULL")
+        plays = read_descriptions(with_clock_and_version(of_games))
+        return per_group(plays, "game_id", replay, totals_per_game(self._raw_plays, count=F.count("*")))
 
     def credited(self) -> DataFrame:
-        """Each accepted play with its own columns, the timeline's, its credits and its game's register row."""
+        """Each accepted play with its numeric columns, the timeline's, its credits and its game's register row."""
         return self.per_game(lambda credited, _: credited)
 
     def clutch(self) -> DataFrame:
-        """The credited plays that began in the clutch."""
-        return self.credited().where("clutch")
+        """The credited plays that began in the clutch, without ``seq``. Of earlier plays only the scores matter."""
+        needed = in_closing_time() | F.col("score_margin").isNotNull()
+        return self.per_game(lambda credited, _: credited.where("clutch").drop("seq"), needed)

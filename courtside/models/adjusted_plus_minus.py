@@ -14,8 +14,9 @@ from courtside.games.lineups import final_periods, player_stints, stint_ends
 from courtside.games.possessions import team_possessions
 from courtside.scaling.groups import per_group, split_by_group_size, union_all
 from courtside.scaling.iteration import cached, solve_linear_system
+from courtside.scaling.joins import skew_safe_join
 from courtside.scaling.scans import Scan, cut_into_blocks, running_sum, scan_blocks, scan_whole_groups
-from courtside.sources.scratch import materialize
+from courtside.scaling.scratch import materialize
 
 # Ratings are in points per this many possessions.
 POSSESSIONS_PER_RATING = 100
@@ -37,20 +38,22 @@ def _clutch_possessions(plays: DataFrame, scan: Scan) -> DataFrame:
 def _ends(plays: DataFrame, scan: Scan) -> DataFrame:
     """Stint ends with running totals of the possessions: their number, and home less away in number and outcome.
 
-    ``sole`` is 0 for an end that lies within another stint of the same player, logged for the other side.
+    ``weight`` is the sign of the end, reversed for the away side. ``sole`` is 0 for an end that lies within
+    another stint of the same player, logged for the other side.
     """
     events = _clutch_possessions(plays, scan).withColumns(
         {"position": F.lit(1), "outcome": F.col("attack") * F.col("outcome")}
     )
     ends = stint_ends(player_stints(plays, scan), events, scan)
-    nested = scan(ends, ["game_id", "player_id"], _END_ORDER[:-1], open_stints=running_sum(-F.col("sign")))
-    sole = F.col("open_stints") == indicator(F.col("sign") < 0)
-    return nested.withColumn("sole", indicator(sole)).drop("open_stints")
+    sign = F.col("sign")
+    nested = scan(ends, ["game_id", "player_id"], ["seq", "sign", "side"], open_stints=running_sum(-sign))
+    sole = F.col("open_stints") == indicator(sign < 0)
+    return nested.withColumns({"sole": indicator(sole), "weight": sign * side_sign(F.col("side"))})
 
 
 def _normal_equations(ends: DataFrame, mean: float, penalty: float) -> DataFrame:
     """Per player who covers a possession: how many, and the surplus over the mean that is to be explained."""
-    surplus = F.col("sign") * side_sign(F.col("side")) * (F.col("outcome") - mean * F.col("attack"))
+    surplus = F.col("weight") * (F.col("outcome") - mean * F.col("attack"))
     players = ends.groupBy("player_id").agg(
         F.expr("sum(sole * sign * position)").alias("possessions"), F.sum(surplus).alias("target")
     )
@@ -63,16 +66,14 @@ def _shared_court_terms(ends: DataFrame, scan: Scan, effects: DataFrame) -> Data
     The net effect, home less away, changes only at stint ends. Its sum over the possessions so far is the sum
     of the changes, each times the number of possessions since it happened.
     """
-    weight = F.col("sign") * side_sign(F.col("side"))
-    change, position = -weight * F.col("value"), F.col("position")
     scanned = scan(
-        ends.join(effects, "player_id"),
+        skew_safe_join(ends, effects, ["player_id"]),
         ["game_id"],
         _END_ORDER,
-        net=running_sum(change),
-        moment=running_sum(change * position),
+        net=running_sum(F.expr("-weight * value")),
+        moment=running_sum(F.expr("-weight * value * position")),
     )
-    return scanned.select("player_id", (weight * (position * F.col("net") - F.col("moment"))).alias("term"))
+    return scanned.selectExpr("player_id", "weight * (position * net - moment) AS term")
 
 
 def adjusted_plus_minus(credited: DataFrame, penalty: float = 500.0) -> DataFrame:
@@ -81,15 +82,16 @@ def adjusted_plus_minus(credited: DataFrame, penalty: float = 500.0) -> DataFram
     mean = per_group(plays, "game_id", _clutch_possessions).agg(F.avg("outcome")).first()[0] or 0.0
     ends = materialize(per_group(plays, "game_id", _ends))
 
-    ordinary, oversized = split_by_group_size(ends.select("game_id", "position", *_END_ORDER), "game_id")
+    ordinary, oversized = split_by_group_size(ends.select("game_id", "position", "weight", *_END_ORDER), "game_id")
     parts: list[tuple[DataFrame, Scan]] = []
     if ordinary is not None:
-        parts.append((ordinary.repartition("game_id").sortWithinPartitions("game_id", *_END_ORDER), scan_whole_groups))
+        by_game = ordinary.repartition(len(ends.inputFiles()), "game_id")
+        parts.append((by_game.sortWithinPartitions("game_id", *_END_ORDER), scan_whole_groups))
     if oversized is not None:
         parts.append((cut_into_blocks(oversized, ["game_id"], _END_ORDER), scan_blocks))
 
     def multiply(effects: DataFrame) -> DataFrame:
-        shrinkage = effects.select("player_id", (penalty * F.col("value")).alias("term"))
+        shrinkage = effects.selectExpr("player_id", f"{penalty}D * value AS term")
         return union_all([shrinkage, *(_shared_court_terms(part, scan, effects) for part, scan in parts)])
 
     with cached(*(part for part, _ in parts)):

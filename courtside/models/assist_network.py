@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from courtside.functions.arithmetic import lookup, sum_where
 from courtside.scaling.iteration import add_terms, broadcast_if_short, cached, checkpoint_with_totals
-from courtside.sources.scratch import materialize
+from courtside.scaling.joins import skew_safe_join
+from courtside.scaling.scratch import materialize
 
 _NODE = ["era", "player_id"]
 
@@ -33,23 +34,20 @@ def playmaker_ranks(links: DataFrame, iterations: int = 20, damping: float = 0.8
     links = materialize(links)
     nodes = materialize(_nodes(links))
     sizes = dict(nodes.groupBy("era").count().collect())
-    era = F.col("era")
-    stranded = F.array(*(sum_where((era == name) & (F.col("assisted") == 0), F.col("score")) for name in sizes))
-    scores = nodes.withColumn("score", lookup({name: 1 / size for name, size in sizes.items()}, era, default=0.0))
     if not sizes:
-        return scores.drop("assisted")
+        return nodes.select(*_NODE, "assists", F.lit(0.0).alias("score"))
 
-    scores, totals = checkpoint_with_totals(scores, stranded=stranded)
+    era = F.col("era")
+    unshared = [f"sum(IF(era = '{name}' AND assisted = 0, score, 0)) AS `{name}`" for name in sizes]
+    even = {name: 1 / size for name, size in sizes.items()}
+    scores, stranded = checkpoint_with_totals(nodes.withColumn("score", lookup(even, era, default=0.0)), *unshared)
     with cached(links):
         for _ in range(iterations):
             shares = scores.selectExpr(*_NODE, "try_divide(score, assisted) AS share")
-            passed = links.join(broadcast_if_short(shares, sum(sizes.values())), _NODE).selectExpr(
-                "era", "assist_by AS player_id", "baskets * share AS term"
-            )
-            floor = {name: (1 - damping + damping * lost) / sizes[name] for name, lost in zip(sizes, totals["stranded"])}
-            received = add_terms(scores, _NODE, passed, "score")
-            scores, totals = checkpoint_with_totals(
-                received.withColumn("score", lookup(floor, era, default=0.0) + damping * F.col("score")),
-                stranded=stranded,
-            )
+            passed = skew_safe_join(links, broadcast_if_short(shares, sum(sizes.values())), _NODE)
+            terms = passed.selectExpr("era", "assist_by AS player_id", "baskets * share AS term")
+            floor = {name: (1 - damping + damping * stranded[name]) / size for name, size in sizes.items()}
+            score = lookup(floor, era, default=0.0) + damping * F.col("score")
+            updated = add_terms(scores, _NODE, terms, "score").withColumn("score", score)
+            scores, stranded = checkpoint_with_totals(updated, *unshared)
     return scores.drop("assisted")

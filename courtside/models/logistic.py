@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from courtside.functions.arithmetic import logistic
 from courtside.scaling.iteration import cached
+from courtside.scaling.scratch import materialize
 
 # Models learn from the seasons that began before this year and are applied to the rest.
 FIRST_HELD_OUT_SEASON = 2018
@@ -28,12 +29,13 @@ def fit_probability(
         lowest, highest = examples.agg(F.min("rate"), F.max("rate")).first()
         if lowest == highest:
             return F.lit(untrained if lowest is None else lowest)
-        regression = GeneralizedLinearRegression(family="binomial", labelCol="rate", weightCol="trials", regParam=penalty)
-        model = regression.fit(examples)
+        regression = GeneralizedLinearRegression(family="binomial", labelCol="rate", weightCol="trials")
+        model = regression.setRegParam(penalty).fit(examples)
     terms = (float(weight) * feature for weight, feature in zip(model.coefficients, features))
     return logistic(sum(terms, F.lit(model.intercept)))
 
 
 def tally_cases(examples: DataFrame, inputs: Sequence[str], outcome: Column) -> DataFrame:
-    """Merge examples with equal inputs into the ``trials`` and ``rate`` that ``fit_probability`` takes."""
-    return examples.groupBy(*inputs).agg(F.count("*").alias("trials"), F.avg(outcome.cast("double")).alias("rate"))
+    """Merge examples with equal inputs into stored cases, with the ``trials`` and ``rate`` that a fit takes."""
+    cases = examples.groupBy(*inputs).agg(F.count("*").alias("trials"), F.avg(outcome.cast("double")).alias("rate"))
+    return materialize(cases)

@@ -5,11 +5,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtside.functions.arithmetic import safe_ratio, sums
+from courtside.functions.arithmetic import clamp, safe_ratio, sums
 from courtside.models.logistic import FIRST_HELD_OUT_SEASON, fit_probability
+from courtside.players.box_scores import box_scores
 from courtside.scaling.groups import per_group
 from courtside.scaling.scans import Scan, running_count
-from courtside.sources.scratch import materialize
+from courtside.scaling.scratch import materialize
 
 SEASON_LINES = (
     "points",
@@ -24,8 +25,11 @@ SEASON_LINES = (
     "clutch_possessions",
 )
 
-# Voters compare players within a season, so the model sees these as shares of the season's best.
-_COMPARED = ("games", "wins", "points", "rebounds", "assists", "clutch_points")
+# The lines that the model sees per game played.
+_RATED_LINES = ("points", "rebounds", "assists", "clutch_points")
+
+# A figure counts as at most this many standard deviations from its season's mean.
+_MAX_DEVIATIONS = 4.0
 
 
 class VoteForecast(NamedTuple):
@@ -38,13 +42,13 @@ class VoteForecast(NamedTuple):
     accuracy: DataFrame
 
 
-def season_features(box_scores: DataFrame, register: DataFrame, raw_votes: DataFrame) -> DataFrame:
+def season_features(credited: DataFrame, raw_votes: DataFrame) -> DataFrame:
     """Regular-season totals per player, labelled with their vote share.
 
     A player without votes has the share 0, unless nobody has votes in that season, which leaves it unknown.
     """
-    regular = register.where(F.col("phase") == "regular").select("game_id", "home_won")
-    seasons = box_scores.join(regular, "game_id").groupBy("season_year", "player_id").agg(
+    regular = box_scores(credited.where(F.col("phase") == "regular"), "home_won")
+    seasons = regular.groupBy("season_year", "player_id").agg(
         F.count("*").alias("games"),
         F.count_if((F.col("side") == "home") == F.col("home_won")).alias("wins"),
         *sums(*SEASON_LINES),
@@ -65,9 +69,33 @@ def season_features(box_scores: DataFrame, register: DataFrame, raw_votes: DataF
     )
 
 
-def _features() -> list[Column]:
-    shares = [safe_ratio(line, f"best.{line}") for line in _COMPARED]
-    return [F.coalesce(feature, F.lit(0.0)) for feature in (*shares, safe_ratio("wins", "games"))]
+def _with_season_totals(players: DataFrame, *totals: Column) -> DataFrame:
+    """Add aggregates of each row's season. A season year has at most four digits, which bounds the broadcast."""
+    return players.join(F.broadcast(players.groupBy("season_year").agg(*totals)), "season_year")
+
+
+def _standardize(players: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """The players with their season's norms, and the model's inputs as expressions over those columns.
+
+    Voters compare players within a season, so games and rates become z-scores in it. Rates count one extra
+    empty game, and the record one extra win and loss, so that a single good night makes no candidate.
+    """
+    games = F.col("games")
+    measures = {"games": games} | {line: F.col(line) / (games + 1) for line in _RATED_LINES}
+    norms, inputs = [], [(F.col("wins") + 1) / (games + 2)]
+    for name, measure in measures.items():
+        norms += [F.avg(measure).alias(f"{name}_mean"), F.stddev(measure).alias(f"{name}_spread")]
+        z_score = F.coalesce(safe_ratio(measure - F.col(f"{name}_mean"), f"{name}_spread"), F.lit(0.0))
+        inputs.append(clamp(z_score, -_MAX_DEVIATIONS, _MAX_DEVIATIONS))
+    return _with_season_totals(players, *norms), inputs
+
+
+def _within_budget(candidates: DataFrame, budget: float) -> DataFrame:
+    """Scale down the shares of a season in which they add up to more votes than there are to give."""
+    share = F.col("predicted_share")
+    claimed = _with_season_totals(candidates, F.sum(share).alias("claimed"))
+    scale = F.when(F.col("claimed") > budget, budget / F.col("claimed")).otherwise(1.0)
+    return claimed.withColumn("predicted_share", share * scale).drop("claimed")
 
 
 def _place_candidates(seasons: DataFrame, scan: Scan) -> DataFrame:
@@ -76,15 +104,21 @@ def _place_candidates(seasons: DataFrame, scan: Scan) -> DataFrame:
 
 
 def forecast_votes(features: DataFrame, first_held_out: int = FIRST_HELD_OUT_SEASON) -> VoteForecast:
-    """Learn vote share from the seasons before ``first_held_out`` and apply it to the rest."""
+    """Learn vote share from the seasons before ``first_held_out`` and apply it to the rest.
+
+    No season is predicted more votes in total than the most generous of the training seasons gave.
+    """
     features = materialize(features)
-    best = features.groupBy("season_year").agg(F.struct(*(F.max(line).alias(line) for line in _COMPARED)).alias("best"))
-    players = features.join(F.broadcast(best), "season_year")
+    players, inputs = _standardize(features)
     held_out, label = F.col("season_year") >= first_held_out, F.col("vote_share")
-    training = players.where(~held_out & label.isNotNull()).withColumns({"rate": label, "trials": F.lit(1)})
-    share = fit_probability(training, _features(), untrained=0.0)
-    scored = materialize(players.where(held_out).select("season_year", "player_id", label, share.alias("predicted_share")))
-    baseline = features.where(~held_out).agg(F.avg(label)).first()[0] or 0.0
+    labelled = ~held_out & label.isNotNull()
+    seasons = features.where(labelled).groupBy("season_year").agg(*sums("vote_share"), F.count("*").alias("players"))
+    budget, baseline = seasons.agg(F.max(label), safe_ratio(F.sum(label), F.sum("players"))).fillna(0.0).first()
+
+    cases = players.where(labelled).withColumns({"rate": label, "trials": F.lit(1)})
+    share = fit_probability(cases, inputs, untrained=0.0).alias("predicted_share")
+    candidates = players.where(held_out).select("season_year", "player_id", label, share)
+    scored = materialize(_within_budget(candidates, budget))
     accuracy = scored.agg(
         F.count(label).alias("labelled_rows"),
         F.avg((F.col("predicted_share") - label) ** 2).alias("model_mse"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from courtside.models.profiles import PROFILE
 from courtside.scaling.ranks import first_per_group
 from courtside.scaling.scans import BLOCK, cut_into_blocks, one_block_per_task
-from courtside.sources.scratch import materialize
+from courtside.scaling.scratch import materialize
 
 # Grid level n has 2**n cells along each axis of the unit cube. The curve runs through the finest grid.
 _FINEST_LEVEL = 15
@@ -48,7 +48,8 @@ def _z_order() -> Column:
 def _search_radii(candidates: DataFrame, wanted: int) -> DataFrame:
     """Each distinct profile with a ``radius`` that holds ``wanted`` candidates, and the grid ``level`` for it."""
     curve = cut_into_blocks(candidates.withColumn("z", _z_order()), [], ["z"])
-    adjacent = Window.partitionBy(BLOCK).orderBy("z", *PROFILE).rowsBetween(-_CURVE_REACH * wanted, _CURVE_REACH * wanted)
+    reach = _CURVE_REACH * wanted
+    adjacent = Window.partitionBy(BLOCK).orderBy("z", *PROFILE).rowsBetween(-reach, reach)
     nearby = one_block_per_task(curve).withColumn("nearby", F.collect_list(F.struct(*PROFILE)).over(adjacent))
     enough = F.get(F.sort_array(F.transform("nearby", _distance)), wanted - 1)
     radii = nearby.groupBy(*PROFILE).agg((F.coalesce(F.min(enough), F.lit(_DIAMETER)) + _SLACK).alias("radius"))
@@ -72,7 +73,8 @@ def _within_radius(searches: DataFrame, candidates: DataFrame) -> DataFrame:
     for axis in PROFILE:
         cells = F.sequence(_cell(F.greatest(F.col(axis) - radius, F.lit(0))), _cell(F.col(axis) + radius))
         probes = probes.withColumn(f"cell_{axis}", F.explode(cells))
-    pairs = probes.join(index, ["level", *(f"cell_{axis}" for axis in PROFILE)])
+    # The planner sizes both sides as they were before they were multiplied, so neither may be broadcast.
+    pairs = probes.join(index.hint("merge"), ["level", *(f"cell_{axis}" for axis in PROFILE)])
     return pairs.withColumn("distance", _distance(F.col("other"))).where(F.col("distance") <= radius)
 
 
@@ -84,4 +86,5 @@ def nearest_players(profiles: DataFrame, k: int = 5) -> DataFrame:
     pairs = _within_radius(materialize(_search_radii(candidates, wanted)), candidates)
     nearest = first_per_group(pairs.select(*PROFILE, *by_distance), PROFILE, by_distance, wanted).drop("place")
     others = profiles.join(materialize(nearest), list(PROFILE)).where(F.col("neighbour_id") != F.col("player_id"))
-    return first_per_group(others, ["player_id"], by_distance, k).select("player_id", "place", "neighbour_id", "distance")
+    placed = first_per_group(others, ["player_id"], by_distance, k)
+    return placed.select("player_id", "place", "neighbour_id", "distance")

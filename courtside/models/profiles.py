@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from courtside.functions.arithmetic import safe_ratio, sums
 from courtside.games.credits import possessions_used
 from courtside.scaling.iteration import cached
-from courtside.sources.scratch import materialize
+from courtside.scaling.scratch import materialize
 
 PROFILE = ("three_share", "fg_pct", "ft_share", "turnover_share")
 
 
 def player_profiles(clutch: DataFrame, min_attempts: int = 10) -> DataFrame:
     """The profile of each player with enough field-goal attempts. Every ratio lies from 0 to 1."""
-    totals = clutch.dropna(subset="player_id").groupBy("player_id").agg(*sums("three_pt", "fgm", "fga", "fta", "turnover"))
+    players = clutch.dropna(subset="player_id").groupBy("player_id")
+    totals = players.agg(*sums("three_pt", "fgm", "fga", "fta", "turnover"))
     return totals.where(F.col("fga") >= min_attempts).select(
         "player_id",
         safe_ratio("three_pt", "fga").alias("three_share"),

@@ -13,9 +13,8 @@ from courtside.models.neighbours import nearest_players
 from courtside.models.profiles import archetypes, player_profiles
 from courtside.models.season_factors import difficulty_factors
 from courtside.models.shot_quality import make_chances, shot_making
-from courtside.models.team_strength import team_strengths
+from courtside.models.team_strength import opposition_faced, team_strengths
 from courtside.models.win_probability import home_win_chances
-from courtside.players.box_scores import box_scores
 from courtside.players.comparisons import season_scoring
 from courtside.quality.register import game_register
 from courtside.sources.archive import read_source
@@ -38,6 +37,12 @@ def team_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return team_strengths(game_register(read_source(spark, data_dir, "games")))
 
 
+def clutch_opposition_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strong the teams were that each player's clutch points came against."""
+    log = GameLog.read(spark, data_dir)
+    return opposition_faced(log.clutch(), team_strengths(log.register))
+
+
 def assist_network_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The playmakers of each era, by their place in the network of assists."""
     return playmaker_ranks(assist_links(GameLog.read(spark, data_dir).credited()))
@@ -60,8 +65,7 @@ def clutch_player_archetypes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mvp_season_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's regular-season totals, labelled with their most-valuable-player vote share."""
-    log = GameLog.read(spark, data_dir)
-    return mvp.season_features(box_scores(log.credited()), log.register, read_source(spark, data_dir, "mvp_votes"))
+    return mvp.season_features(GameLog.read(spark, data_dir).credited(), read_source(spark, data_dir, "mvp_votes"))
 
 
 def mvp_vote_share_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from courtside.functions.arithmetic import lookup, safe_ratio, sums
 from courtside.scaling.iteration import cached
-from courtside.sources.scratch import materialize
+from courtside.scaling.scratch import materialize
 
 
 def _ratio_or_one(numerator: Column, denominator: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from courtside.functions.arithmetic import indicator, safe_ratio, sums
 from courtside.models.logistic import FIRST_HELD_OUT_SEASON, fit_probability, tally_cases
-from courtside.sources.scratch import materialize
+from courtside.scaling.scratch import materialize
 
 # The effect of distance is piecewise linear, with bends at these many feet.
 _DISTANCE_BENDS = (3, 8, 16, 30)
@@ -44,7 +44,7 @@ def make_chances(credited: DataFrame, first_held_out: int = FIRST_HELD_OUT_SEASO
         )
     )
     held_out = F.col("season_year") >= first_held_out
-    cases = materialize(tally_cases(shots.where(~held_out), ["kind", "three_pt", "feet"], F.col("fgm")))
+    cases = tally_cases(shots.where(~held_out), ["kind", "three_pt", "feet"], F.col("fgm"))
     chance = fit_probability(cases, _features(_common_kinds(cases)))
     return shots.where(held_out).select(*published, chance.alias("make_prob"))
 

@@ -12,11 +12,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtside.functions.arithmetic import logistic, sums
+from courtside.functions.arithmetic import logistic, safe_ratio, sum_where, sums
+from courtside.games.credits import possessions_used
 from courtside.quality.register import team_games
 from courtside.scaling.groups import split_by_group_size, union_all
 from courtside.scaling.iteration import NotConverged, solve_linear_system
-from courtside.sources.scratch import materialize
+from courtside.scaling.joins import skew_safe_join
+from courtside.scaling.scratch import materialize
 
 _TEAM = ["season_year", "team_id"]
 _RATINGS = "season_year int, team_id bigint, games bigint, wins bigint, strength double"
@@ -25,6 +27,9 @@ _RATINGS = "season_year int, team_id bigint, games bigint, wins bigint, strength
 _LAST_STEP = 1e-5
 _MAX_STEPS = 100
 
+# A strong team is expected to win over 55% of its games against a team of strength 1.
+_STRONG = 0.55 / 0.45
+
 
 def _rate_within_tasks(pairings: DataFrame) -> DataFrame:
     """Solve each season in one task. The function is self-contained, so executors need only NumPy."""
@@ -115,3 +120,30 @@ def team_strengths(register: DataFrame) -> DataFrame:
     seasons = split_by_group_size(pairings, "season_year")
     methods = ((seasons.ordinary, _rate_within_tasks), (seasons.oversized, _rate_across_cluster))
     return union_all(rate(part) for part, rate in methods if part is not None)
+
+
+def opposition_faced(clutch: DataFrame, strengths: DataFrame) -> DataFrame:
+    """Per player, the strength of the teams against which they used their clutch possessions.
+
+    ``opposition_strength`` is the geometric mean over those possessions. Possessions against a team without a
+    rating count only towards the totals.
+    """
+    opponent = F.when(F.col("side") == "home", F.col("team_id_away")).otherwise(F.col("team_id_home"))
+    meetings = (
+        clutch.where(possessions_used() > 0)
+        .dropna(subset="player_id")
+        .groupBy("player_id", "season_year", opponent.alias("team_id"))
+        .agg(F.count("*").alias("possessions_used"), *sums("points"))
+    )
+    used, strength = F.col("possessions_used"), F.col("strength")
+    mean_log_strength = safe_ratio(F.sum(used * F.log(strength)), sum_where(strength.isNotNull(), used))
+
+    def efficiency(against: Column) -> Column:
+        return safe_ratio(sum_where(against, F.col("points")), sum_where(against, used))
+
+    return skew_safe_join(meetings, strengths, _TEAM, "left").groupBy("player_id").agg(
+        *sums("possessions_used", "points"),
+        F.exp(mean_log_strength).alias("opposition_strength"),
+        efficiency(strength > _STRONG).alias("points_per_poss_vs_strong"),
+        efficiency(strength <= _STRONG).alias("points_per_poss_vs_others"),
+    )

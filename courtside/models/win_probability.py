@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from courtside import codes
 from courtside.functions.arithmetic import clamp
 from courtside.models.logistic import FIRST_HELD_OUT_SEASON, fit_probability, tally_cases
-from courtside.sources.scratch import materialize
+from courtside.scaling.scratch import materialize
 
 # No lead is safer than this one, and a mistyped margin should not steer the fit.
 _DECISIVE_MARGIN = 30

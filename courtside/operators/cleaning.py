@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtside.functions.arithmetic import sums
 from courtside.functions.parsing import blank_to_null, canonical_game_id, clock_seconds, parse_margin
 from courtside.functions.reuse import built_once
 from courtside.functions.situations import play_order
 from courtside.scaling.groups import per_group
+from courtside.scaling.joins import skew_safe_join
 from courtside.scaling.scans import Scan, last_known
 from courtside.settings import MarginStrategy
 from courtside.sources.archive import Sources
@@ -47,6 +49,16 @@ def standardize_players(raw: DataFrame) -> DataFrame:
     return raw.withColumn("player_name_full", blank_to_null(F.col("display_first_last")))
 
 
+def totals_per_game(raw_plays: DataFrame, *by: str, **totals: Column) -> DataFrame:
+    """Additive aggregates of raw plays per clean, non-null game id and any other columns.
+
+    Grouping by the ids as they are written first means parsing one id per group instead of one per play.
+    """
+    written = raw_plays.groupBy("game_id", *by).agg(*(total.alias(name) for name, total in totals.items()))
+    cleaned = written.withColumn("game_id", _play_values()["game_id"]).dropna(subset="game_id")
+    return cleaned.groupBy("game_id", *by).agg(*sums(*totals))
+
+
 def _carry_margin_forward(plays: DataFrame) -> DataFrame:
     """Give each play without a margin the last one of its game. Copies of a play share one lookup."""
     moment = ["game_id", "period", "seconds_left", "eventnum"]
@@ -56,7 +68,7 @@ def _carry_margin_forward(plays: DataFrame) -> DataFrame:
         moments = games.dropna(subset=moment).groupBy(*moment).agg(F.max("score_margin").alias("logged"))
         return scan(moments, ["game_id"], play_order(), carried=last_known(F.col("logged")))
 
-    with_carried = timed.join(per_group(timed, "game_id", carry), moment, "left")
+    with_carried = skew_safe_join(timed, per_group(timed, "game_id", carry), moment, "left")
     return with_carried.withColumn("score_margin", F.coalesce("score_margin", "carried")).select(plays.columns)
 
 
@@ -94,19 +106,15 @@ def clean_players(raw: DataFrame) -> DataFrame:
 
 
 def join_games(plays: DataFrame, games: DataFrame) -> DataFrame:
-    """Add season, date and teams. Plays of unknown games are dropped; a game in two versions doubles its plays.
-
-    Both dimensions grow with the archive, so neither join is hinted. Spark broadcasts a dimension while it
-    measures it as small, and beyond that shuffles and splits the partitions of hot keys.
-    """
+    """Add season, date and teams. Plays of unknown games are dropped; a game in two versions doubles its plays."""
     added = [name for name in games.columns if name != "game_id"]
-    return plays.join(games, "game_id").select(*plays.columns, *added)
+    return skew_safe_join(plays, games, ["game_id"]).select(*plays.columns, *added)
 
 
 def join_players(plays: DataFrame, players: DataFrame) -> DataFrame:
     """Add the acting player's name, null if unknown. A person with two names doubles their plays."""
     names = players.withColumnRenamed("person_id", "player1_id")
-    return plays.join(names, "player1_id", "left").select(*plays.columns, "player_name_full")
+    return skew_safe_join(plays, names, ["player1_id"], "left").select(*plays.columns, "player_name_full")
 
 
 def join_dimensions(plays: DataFrame, raw_games: DataFrame, raw_players: DataFrame) -> DataFrame:

@@ -12,8 +12,8 @@ from courtside.functions.seasons import era_label
 from courtside.functions.situations import final_minutes_flag
 from courtside.operators.leaderboards import leading_scorers
 from courtside.operators.player_stats import PLAYER, player_totals, shooting_rates, with_season_year
+from courtside.scaling.scratch import materialize
 from courtside.settings import FINAL_STRETCH_SECONDS, LIST_LENGTH
-from courtside.sources.scratch import materialize
 
 # The published columns of the era summary, in their published order.
 _VOLUMES = ("clutch_events", "clutch_games", "unique_players")

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside.operators.cleaning import fill_margin, standardize_plays
+from courtside.scaling.joins import skew_safe_join
 from courtside.scaling.ranks import first_per_group
 from courtside.sources.schemas import ENVELOPE, PLAY_KEY, Schema
 
@@ -55,7 +56,8 @@ def upserted_plays(messages: DataFrame) -> DataFrame:
 def revise_plays(plays: DataFrame, feed: DataFrame) -> DataFrame:
     """Cleaned plays with a whole feed applied at once: a winning message replaces or removes all rows of its key."""
     winners = winning_messages(feed)
-    return plays.join(winners, list(PLAY_KEY), "left_anti").unionByName(upserted_plays(winners).select(plays.columns))
+    untouched = skew_safe_join(plays, winners, PLAY_KEY, "left_anti")
+    return untouched.unionByName(upserted_plays(winners).select(plays.columns))
 
 
 def arrival_batches(feed: DataFrame, count: int) -> list[DataFrame]:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from courtside.operators.player_stats import PLAYER, named_players
 from courtside.scaling.ranks import first_per_group, with_standings
+from courtside.scaling.scratch import materialize
 from courtside.settings import HIGH_USAGE, LIST_LENGTH, LOW_USAGE, QUALIFIED_SHOOTERS, Cohort
-from courtside.sources.scratch import materialize
 
 # The published columns of the lists, after the player's id and name.
 _SCORER_COLUMNS = ("clutch_points", "clutch_games_played", "clutch_possessions_used", "points_per_poss")

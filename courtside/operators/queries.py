@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from courtside.operators import clutch, eras, estimates, leaderboards
 from courtside.operators.classification import event_features
 from courtside.operators.player_stats import player_season_stats
-from courtside.plans.published import derive_table
+from courtside.operators.published import derive_table
 from courtside.settings import PUBLISHED_RULES, ClutchWindow, Rules
 from courtside.sources.archive import read_sources
 from courtside.sources.warehouse import Warehouse

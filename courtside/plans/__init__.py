@@ -1 +1 @@
-"""Batch jobs that keep stored tables: the staged rebuild, feed merges and season backfills."""
+"""Batch jobs that keep stored tables: the staged rebuild, delivery ingest, feed merges and season backfills."""

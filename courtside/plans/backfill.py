@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from courtside.functions.arithmetic import sums
 from courtside.operators.player_stats import with_season_year
+from courtside.scaling.scratch import materialize
 from courtside.sources.schemas import CLUTCH_EVENTS, ddl
-from courtside.sources.scratch import materialize
 
 
 def _by_season(events: DataFrame) -> DataFrameWriter:
     """Rebalancing gathers a small season into one file and still spreads a large one over many tasks."""
-    return events.hint("rebalance", "season_year").write.partitionBy("season_year").mode("overwrite")
+    return events.hint("rebalance", "season_year").write.partitionBy("season_year")
 
 
 @dataclass(frozen=True)
@@ -23,9 +23,9 @@ class SeasonTable:
     spark: SparkSession
     path: str
 
-    def store(self, clutch_events: DataFrame) -> None:
-        """Replace the whole table."""
-        _by_season(with_season_year(clutch_events)).option("partitionOverwriteMode", "static").parquet(self.path)
+    def create(self, clutch_events: DataFrame) -> None:
+        """Store all seasons at a path that does not exist yet."""
+        _by_season(with_season_year(clutch_events)).parquet(self.path)
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(ddl(CLUTCH_EVENTS | {"season_year": "int"})).parquet(self.path)
@@ -39,15 +39,17 @@ class SeasonTable:
         chosen = F.col("season_year").between(first, last)
         before = materialize(self._sizes("before"))
         revised = materialize(with_season_year(revised_events).where(chosen))
-        _by_season(revised).option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        _by_season(revised).option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
 
+        emptied = before.where(chosen).join(revised.select("season_year").distinct(), "season_year", "left_anti")
         no_rows = revised.drop("season_year").limit(0)
-        for emptied in before.where(chosen).select("season_year").subtract(revised.select("season_year").distinct()).collect():
-            no_rows.write.parquet(f"{self.path}/season_year={emptied.season_year}", mode="overwrite")
+        for season in emptied.collect():
+            no_rows.write.parquet(f"{self.path}/season_year={season.season_year}", mode="overwrite")
 
         sizes = before.unionByName(self._sizes("after"), allowMissingColumns=True)
         figures = ["rows_before", "rows_after", "points_before", "points_after"]
-        return sizes.groupBy("season_year", chosen.eqNullSafe(True).alias("refreshed")).agg(*sums(*figures)).fillna(0, figures)
+        refreshed = chosen.eqNullSafe(True).alias("refreshed")
+        return sizes.groupBy("season_year", refreshed).agg(*sums(*figures)).fillna(0, figures)
 
     def _sizes(self, moment: str) -> DataFrame:
         seasons = self.read().groupBy("season_year")

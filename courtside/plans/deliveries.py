@@ -9,19 +9,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.operators.cleaning import clean_plays
+from courtside.scaling.scratch import materialize
 from courtside.sources import schemas
 from courtside.sources.csv_files import BYTE_ORDER_MARK, typed_field
 from courtside.sources.discovery import PLAYS_FILE, file_name
-from courtside.sources.scratch import materialize
 from courtside.sources.warehouse import Warehouse
 
 LINE_COLUMNS = ("file_path", "line_no", "status")
 
 _NEEDED = schemas.required(schemas.PLAYS)
 
-# The next field and its comma: wholly quoted with inner quotes doubled, or free of quotes and commas.
+# A field is wholly quoted with inner quotes doubled, or free of quotes and commas.
 # Possessive quantifiers keep the match linear, and off the stack, for fields of any length.
-_NEXT_FIELD = r'\G("(?:[^"]++|"")*+"|[^",]*+),'
+_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 
 _LINES_PER_CHUNK = 1_000
 
@@ -29,13 +29,7 @@ _LINES_PER_CHUNK = 1_000
 def read_delivered_plays(spark: SparkSession, root: str) -> DataFrame:
     """``file_path`` and ``file_text`` of every play file below a folder."""
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=PLAYS_FILE)
-    return reader.load(root).select(F.col("path").alias("file_path"), F.col("content").cast("string").alias("file_text"))
-
-
-def _fields(line: Column) -> Column:
-    """The fields of a line, still quoted; null if they do not account for the whole line."""
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD))
-    return F.when(F.array_join(fields, ",") == line, fields)
+    return reader.load(root).selectExpr("path AS file_path", "string(content) AS file_text")
 
 
 def _unquoted(field: Column) -> Column:
@@ -43,6 +37,13 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def _fields(line: Column) -> Column:
+    """The values of a line; null if the line is malformed. Most lines have no quote and need no pattern."""
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    well_formed = line.rlike(rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+\z")
+    return F.when(~line.contains('"'), F.split(line, ",")).when(well_formed, F.transform(fields, _unquoted))
+
+
 def _column_positions(names: Column) -> Column:
     """Where each needed column stands in a header, from 1; null unless each is there exactly once."""
     needed = F.lit(list(_NEEDED))
@@ -52,14 +53,15 @@ def _column_positions(names: Column) -> Column:
 
 def _data_lines(files: DataFrame) -> DataFrame:
     """The non-empty lines after each header, with that header's layout. Long files are spread over tasks."""
-    text = F.regexp_replace("file_text", f"^{BYTE_ORDER_MARK}", "")
-    names = F.transform(_fields(F.col("lines")[0]), lambda name: F.lower(_unquoted(name)))
+    lines = F.split(F.replace("file_text", F.lit("\r\n"), F.lit("\n")), "\n")
+    header = F.regexp_replace(F.col("lines")[0], f"^{BYTE_ORDER_MARK}", "")
+    names = F.transform(_fields(header), F.lower)
     return (
         files.where(file_name(F.col("file_path")) == PLAYS_FILE)
-        .select("file_path", F.split(text, r"\r?\n").alias("lines"))
+        .select("file_path", lines.alias("lines"))
         .withColumn("names", names)
         .withColumns({"positions": _column_positions(F.col("names")), "width": F.size("names")})
-        .select("file_path", "positions", "width", F.posexplode("lines").alias("offset", "raw_line"))
+        .select("file_path", "positions", "width", F.posexplode_outer("lines").alias("offset", "raw_line"))
         .where((F.col("offset") > 0) & (F.col("raw_line") != ""))
         .withColumn("line_no", F.col("offset").cast("bigint") + 1)
         .repartition("file_path", F.floor(F.col("line_no") / _LINES_PER_CHUNK))
@@ -75,10 +77,9 @@ def parse_deliveries(files: DataFrame) -> DataFrame:
     )
     lines = _data_lines(files).withColumn("fields", _fields(F.col("raw_line"))).withColumn("status", status)
     accepted = F.col("status") == "ok"
-    texts = F.transform("positions", lambda position: _unquoted(F.element_at("fields", position)))
-    raw_plays = lines.withColumn("texts", F.when(accepted, texts)).withColumns(
-        {name: typed_field(F.col("texts")[index], _NEEDED[name]) for index, name in enumerate(_NEEDED)}
-    )
+    fields = {name: F.element_at("fields", F.col("positions")[index]) for index, name in enumerate(_NEEDED)}
+    texts = lines.withColumns({name: F.when(accepted, field) for name, field in fields.items()})
+    raw_plays = texts.withColumns({name: typed_field(F.col(name), kind) for name, kind in _NEEDED.items()})
     plays = clean_plays(raw_plays, *LINE_COLUMNS, "raw_line")
     return plays.withColumn("score_margin", F.when(accepted, F.col("score_margin")))
 

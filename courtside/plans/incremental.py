@@ -10,7 +10,7 @@ from courtside.functions.reuse import built_once
 from courtside.operators import feed
 from courtside.operators.clutch import clutch_events_of
 from courtside.operators.player_stats import PLAYER, TOTALS, attributed_events, stats_from_totals, with_season_year
-from courtside.scaling.groups import key_filter
+from courtside.scaling.joins import key_filter
 from courtside.sources.batches import INITIAL, BatchFolders, KeyedTable
 from courtside.sources.schemas import CLUTCH_EVENTS, PLAY_KEY
 

@@ -1,16 +1,18 @@
-"""Catching up with a recorded feed: the archive of a data folder is stored, and its ``play_feed`` applied."""
+"""Taking in new data: the deliveries of a data folder, and its recorded feed applied to its stored archive."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from courtside.operators.cleaning import clean_plays
 from courtside.operators.clutch import clutch_events_of
 from courtside.operators.feed import arrival_batches, revise_plays
+from courtside.operators.published import derive_table
 from courtside.plans.backfill import SeasonTable
+from courtside.plans.deliveries import ingest_deliveries
 from courtside.plans.incremental import ClutchTable, PlayerStatsTable
 from courtside.plans.play_table import PlayTable
-from courtside.plans.published import derive_table
+from courtside.scaling.scratch import scratch_folder
 from courtside.sources.archive import read_source, read_sources
-from courtside.sources.scratch import scratch_folder
+from courtside.sources.warehouse import Warehouse
 
 CATCH_UP_BATCHES = 3
 
@@ -20,6 +22,11 @@ def _catch_up(spark: SparkSession, data_dir: str, table: PlayTable | PlayerStats
         table.apply(messages, batch)
 
 
+def csv_delivery_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of the delivered play files, typed if it is well formed and quarantined if not."""
+    return ingest_deliveries(read_source(spark, data_dir, "delivery_files"), Warehouse.temporary(spark))
+
+
 def play_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored play table after the new, amended and deleted plays of the feed are merged into it."""
     table = PlayTable(spark, scratch_folder(spark))
@@ -47,5 +54,5 @@ def revised_clutch_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def season_backfill(spark: SparkSession, data_dir: str, first: int = 2020, last: int = 2029) -> DataFrame:
     """Rows and points of each stored season, before and after a range of seasons is replaced by revised data."""
     table = SeasonTable(spark, f"{scratch_folder(spark)}/clutch_events")
-    table.store(derive_table(read_sources(spark, data_dir), "clutch_events"))
+    table.create(derive_table(read_sources(spark, data_dir), "clutch_events"))
     return table.backfill(revised_clutch_events(spark, data_dir), first, last)

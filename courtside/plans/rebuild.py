@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.plans.published import PUBLISHED_TABLES
+from courtside.operators.published import PUBLISHED_TABLES
 from courtside.scaling.groups import union_all
 from courtside.settings import PUBLISHED_RULES, Rules
 from courtside.sources.csv_files import read_csv_sources

@@ -25,13 +25,14 @@ _SUPPORTING_LINES = {"assists": "assist_by", "steals": "steal_by", "blocks": "bl
 BOX_LINES = (*_OWN_LINES, *_SUPPORTING_LINES)
 
 
-def box_scores(credited: DataFrame) -> DataFrame:
+def box_scores(credited: DataFrame, *game_columns: str) -> DataFrame:
     """One row per game and credited player, with the clutch share of their points and possessions.
 
-    ``side`` is the one they acted for more often, and null if they only ever supported.
+    ``side`` is the one they acted for more often, and null if they only ever supported. ``game_columns``
+    are further columns of the game register to keep.
     """
     credits = credited.unpivot(
-        ["game_id", "season_year", "side", "clutch", *_OWN_LINES.values()],
+        ["game_id", "season_year", *game_columns, "side", "clutch", *_OWN_LINES.values()],
         [F.col("player_id").alias("actor"), *_SUPPORTING_LINES.values()],
         "role",
         "player_id",
@@ -39,7 +40,7 @@ def box_scores(credited: DataFrame) -> DataFrame:
     acts = F.col("role") == "actor"
     acts_in_clutch = acts & F.col("clutch")
     side_balance = F.sum(F.when(acts, side_sign(F.col("side"))))
-    return credits.groupBy("game_id", "player_id", "season_year").agg(
+    return credits.groupBy("game_id", "player_id", "season_year", *game_columns).agg(
         F.when(side_balance >= 0, "home").when(side_balance < 0, "away").alias("side"),
         *(sum_where(acts, F.col(column)).alias(line) for line, column in _OWN_LINES.items()),
         *(F.count_if(F.col("role") == column).alias(line) for line, column in _SUPPORTING_LINES.items()),

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.functions.arithmetic import safe_ratio
-from courtside.functions.parsing import canonical_game_id
 from courtside.functions.situations import is_player, person_or_null
+from courtside.games.credits import possessions_used
+from courtside.operators.cleaning import totals_per_game
 from courtside.scaling.groups import per_group
+from courtside.scaling.joins import skew_safe_join
 from courtside.scaling.scans import Scan, number_runs, running_count, running_sum, scan_whole_groups
-from courtside.sources.scratch import materialize
+from courtside.scaling.scratch import materialize
 
 RECENT_GAMES = 10
 
@@ -43,12 +45,13 @@ def _follow_careers(games: DataFrame, scan: Scan) -> DataFrame:
     )
 
 
-def rolling_form(box_scores: DataFrame, register: DataFrame) -> DataFrame:
+def rolling_form(clutch: DataFrame) -> DataFrame:
     """For each dated game in which a player used a clutch possession, their career total and recent form."""
     games = (
-        box_scores.where(F.col("clutch_possessions") > 0)
-        .join(register.select("game_id", "game_date").dropna(), "game_id")
-        .select("player_id", "game_id", "game_date", "clutch_points", "clutch_possessions")
+        clutch.where(possessions_used() > 0)
+        .dropna(subset=["player_id", "game_date"])
+        .groupBy("player_id", "game_id", "game_date")
+        .agg(F.sum("points").alias("clutch_points"), F.count("*").alias("clutch_possessions"))
     )
     return per_group(materialize(games), "player_id", _follow_careers)
 
@@ -59,22 +62,14 @@ def team_history(raw_plays: DataFrame, register: DataFrame) -> DataFrame:
     On each date a player belongs to the team that most of their plays name. That leaves one row per player
     and date, so the calendar bounds every window here.
     """
-    appearances = (
-        raw_plays.where(is_player(F.col("person1type")))
-        .groupBy("game_id", "player1_id", "player1_team_id")
-        .count()
-        .select(
-            canonical_game_id(F.col("game_id")).alias("game_id"),
-            person_or_null(F.col("player1_id")).alias("player_id"),
-            F.col("player1_team_id").alias("team_id"),
-            "count",
-        )
-        .dropna()
+    by_players = raw_plays.where(is_player(F.col("person1type"))).select(
+        "game_id", person_or_null(F.col("player1_id")).alias("player_id"), F.col("player1_team_id").alias("team_id")
     )
+    appearances = totals_per_game(by_players.dropna(), "player_id", "team_id", plays=F.count("*"))
     days = (
-        appearances.join(register.select("game_id", "game_date").dropna(), "game_id")
+        skew_safe_join(appearances, register.select("game_id", "game_date").dropna(), ["game_id"])
         .groupBy("player_id", "game_date", "team_id")
-        .agg(F.sum("count").alias("plays"))
+        .agg(F.sum("plays").alias("plays"))
         .groupBy("player_id", "game_date")
         .agg(F.min_by("team_id", F.struct(-F.col("plays"), "team_id")).alias("team_id"))
     )

@@ -1,18 +1,21 @@
 """Clutch performance set against something else: the published ranks, the rest of the game, the season."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtside.functions.arithmetic import safe_ratio, sum_where, sums
 from courtside.games.credits import possessions_used
 from courtside.scaling.ranks import with_standings
-from courtside.sources.scratch import materialize
+from courtside.scaling.scratch import materialize
 
 
 def ranking_shift(rankings: DataFrame, corrected: DataFrame) -> DataFrame:
     """Every player's rank by clutch points before and after the corrections. Ties share a rank."""
     published = rankings.groupBy("player_id").agg(F.max("clutch_points").alias("published_points"))
-    points = published.join(corrected.select("player_id", F.col("points").alias("corrected_points")), "player_id", "full")
+    repaired = corrected.select("player_id", F.col("points").alias("corrected_points"))
+    points = published.join(repaired, "player_id", "full")
     ranked = with_standings(materialize(points), before=F.col("published_points"), after=F.col("corrected_points"))
     return ranked.select(
         *points.columns,
@@ -22,12 +25,12 @@ def ranking_shift(rankings: DataFrame, corrected: DataFrame) -> DataFrame:
     )
 
 
-def clutch_vs_rest(credited: DataFrame) -> DataFrame:
+def clutch_vs_rest(credited: DataFrame, by: Sequence[str] = ("player_id",)) -> DataFrame:
     """Each player's accuracy in and outside the clutch, with a two-proportion z-score for the difference."""
     clutch, made = F.col("clutch"), F.col("fgm")
     shooters = (
         credited.where((F.col("fga") == 1) & F.col("player_id").isNotNull())
-        .groupBy("player_id")
+        .groupBy(*by)
         .agg(
             F.count_if(clutch).alias("clutch_fga"),
             F.count_if(~clutch).alias("rest_fga"),

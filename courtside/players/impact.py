@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtside.functions.arithmetic import safe_ratio
-from courtside.sources.scratch import materialize
+from courtside.scaling.scratch import materialize
 
 # What each line of a box score is worth, in points. These are the weights of Hollinger's game score, with one
 # rate for both kinds of rebound, and with clutch points counted one and a half times.

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtside.games.timeline import GameLog
 from courtside.operators.cleaning import clean_players
-from courtside.plans.published import derive_table
-from courtside.players import careers, comparisons
+from courtside.operators.published import derive_table
+from courtside.players import careers, comparisons, reliability
 from courtside.players.box_scores import box_scores, corrected_clutch_stats
 from courtside.players.impact import impact_scores
 from courtside.quality.register import game_register
@@ -33,6 +33,16 @@ def clutch_vs_rest_shooting(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparisons.clutch_vs_rest(GameLog.read(spark, data_dir).credited())
 
 
+def regressed_clutch_fg_pct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every shooter's clutch accuracy with the luck of a small sample taken out."""
+    return reliability.regressed_accuracy(GameLog.read(spark, data_dir).clutch())
+
+
+def clutch_skill_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a clutch shooting edge lasts from one season to the next, in each era."""
+    return reliability.skill_persistence(GameLog.read(spark, data_dir).credited())
+
+
 def era_adjusted_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's clutch scoring against the average of the seasons they played."""
     return comparisons.era_adjusted_scoring(GameLog.read(spark, data_dir).clutch())
@@ -40,8 +50,7 @@ def era_adjusted_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_clutch_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's career clutch total and recent efficiency from game to game."""
-    log = GameLog.read(spark, data_dir)
-    return careers.rolling_form(box_scores(log.clutch()), log.register)
+    return careers.rolling_form(GameLog.read(spark, data_dir).clutch())
 
 
 def player_team_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,14 @@
 """How much the weak points of the published rules matter: assumed ties, loose keywords and missing names."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside import codes
-from courtside.functions.arithmetic import safe_ratio, sums
-from courtside.functions.parsing import clock_seconds
+from courtside.functions.arithmetic import safe_ratio, sum_where, sums
+from courtside.functions.parsing import clock_seconds, parse_margin
 from courtside.functions.situations import is_player, own_description, person_or_null
 from courtside.functions.text import KEYWORDS, mentions, mentions_word
-from courtside.operators.cleaning import join_dimensions, standardize_plays
+from courtside.operators.cleaning import join_dimensions, totals_per_game
 from courtside.settings import CLUTCH
 from courtside.sources.archive import Sources
 
@@ -33,32 +33,36 @@ def filter_funnel(sources: Sources) -> DataFrame:
         "clutch_plays": late & (margin.isNull() | margin.between(-CLUTCH.max_margin, CLUTCH.max_margin)),
         "assumed_ties": late & margin.isNull(),
     }
-    counted = (
-        standardize_plays(sources.plays)
-        .withColumn("seconds_left", clock_seconds(F.col("time_remaining")))
-        .groupBy("game_id", "player1_id")
-        .agg(*(F.count_if(passed).alias(step) for step, passed in steps.items()))
+    parsed = sources.plays.withColumns(
+        {"seconds_left": clock_seconds(F.col("pctimestring")), "score_margin": parse_margin(F.col("scoremargin"))}
     )
+    counted = totals_per_game(parsed, "player1_id", **{step: F.count_if(passed) for step, passed in steps.items()})
     seasons = join_dimensions(counted, sources.games, sources.players).groupBy("season_id").agg(*sums(*steps))
     return seasons.withColumn("clutch_share", safe_ratio("clutch_plays", "plays"))
 
 
 def keyword_audit(plays: DataFrame) -> DataFrame:
     """Per keyword and event code, how often it fires, stays unknown, or matches only inside a longer word."""
-    outcomes = []
+    outcomes = {}
     for keyword in KEYWORDS.values():
         word, found = keyword.strip(), mentions(keyword)
-        outcomes.append(
-            F.struct(
-                F.lit(word).alias("keyword"),
-                F.col("eventmsgtype"),
-                F.count_if(found).alias("hits"),
-                F.count_if(~found).alias("non_hits"),
-                F.count_if(found.isNull()).alias("unknowns"),
-                F.count_if(found & ~mentions_word(word)).alias("inside_word"),
-            )
+        hit = F.when(mentions_word(word), "word").otherwise("inside")
+        outcomes[word] = F.when(found, hit).when(~found, "absent").otherwise("unknown")
+    patterns = plays.withColumns(outcomes).groupBy("eventmsgtype", *outcomes).count()
+
+    def plays_with(*wanted: str) -> Column:
+        return sum_where(F.col("outcome").isin(*wanted), F.col("count"))
+
+    return (
+        patterns.unpivot(["eventmsgtype", "count"], list(outcomes), "keyword", "outcome")
+        .groupBy("keyword", "eventmsgtype")
+        .agg(
+            plays_with("word", "inside").alias("hits"),
+            plays_with("absent").alias("non_hits"),
+            plays_with("unknown").alias("unknowns"),
+            plays_with("inside").alias("inside_word"),
         )
-    return plays.groupBy("eventmsgtype").agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+    )
 
 
 def recover_names(plays: DataFrame, players: DataFrame) -> DataFrame:

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtside import codes
 from courtside.functions.arithmetic import distinct_sketch
 from courtside.functions.parsing import parse_margin
-from courtside.functions.situations import person_or_null
 from courtside.operators import cleaning
 from courtside.quality.validation import has_several_versions, with_clock_and_version
 from courtside.scaling.groups import union_all
@@ -38,8 +38,12 @@ def _table_report(table: str, *findings: DataFrame) -> DataFrame:
     return checks.select(F.lit(table).alias("table_name"), "check_name", "failures", "total_rows")
 
 
-def _plays_per(plays: DataFrame, key: str) -> DataFrame:
-    return plays.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("plays"))
+def _plays_per_game(raw_plays: DataFrame) -> DataFrame:
+    return cleaning.totals_per_game(raw_plays, plays=F.count("*"))
+
+
+def _plays_per_person(raw_plays: DataFrame) -> DataFrame:
+    return raw_plays.groupBy(F.col("player1_id").alias("person_id")).agg(F.count("*").alias("plays"))
 
 
 def integrity_audit(sources: Sources) -> DataFrame:
@@ -47,9 +51,9 @@ def integrity_audit(sources: Sources) -> DataFrame:
     plays = with_clock_and_version(cleaning.clean_plays(sources.plays, "scoremargin"))
     games = cleaning.standardize_games(sources.games)
     players = cleaning.standardize_players(sources.players)
-    played = _plays_per(plays, "game_id")
-    acted = _plays_per(plays.withColumn("person_id", person_or_null(F.col("player1_id"))), "person_id")
-    unplayed = games.select("game_id").dropna().distinct().join(played, "game_id", "left_anti")
+    played = _plays_per_game(sources.plays)
+    acted = _plays_per_person(sources.plays).where(F.col("person_id") != codes.NO_PERSON)
+    game_ids, person_ids = games.select("game_id").dropna().distinct(), players.select("person_id").distinct()
     margin = F.col("scoremargin")
     play_checks = {
         "bad_clock": F.col("seconds_left").isNull(),
@@ -60,13 +64,13 @@ def integrity_audit(sources: Sources) -> DataFrame:
             _table_report(
                 "play_by_play",
                 _key_findings(plays, PLAY_KEY, has_several_versions(), **play_checks),
-                played.join(games, "game_id", "left_anti").select(F.col("plays").alias("unknown_game")),
-                acted.join(players, "person_id", "left_anti").select(F.col("plays").alias("unknown_player")),
+                played.join(game_ids, "game_id", "left_anti").select(F.col("plays").alias("unknown_game")),
+                acted.join(person_ids, "person_id", "left_anti").select(F.col("plays").alias("unknown_player")),
             ),
             _table_report(
                 "games",
                 _key_findings(games, ("game_id",), F.count_distinct(F.struct(*cleaning.GAME_COLUMNS)) > 1),
-                unplayed.select(F.lit(1).alias("no_plays")),
+                game_ids.join(played, "game_id", "left_anti").select(F.lit(1).alias("no_plays")),
             ),
             _table_report(
                 "players",
@@ -83,11 +87,10 @@ def integrity_audit(sources: Sources) -> DataFrame:
 
 def fanout_report(sources: Sources) -> DataFrame:
     """The games and players that exist in several versions, and the rows that joining each one adds."""
-    plays = cleaning.clean_plays(sources.plays).withColumnRenamed("player1_id", "person_id")
 
-    def fanout(dimension: str, rows: DataFrame, key: str) -> DataFrame:
+    def fanout(dimension: str, rows: DataFrame, key: str, plays: DataFrame) -> DataFrame:
         versions = rows.dropna(subset=key).groupBy(key).agg(F.count("*").alias("versions"))
-        repeated = versions.where(F.col("versions") > 1).join(_plays_per(plays, key), key, "left")
+        repeated = versions.where(F.col("versions") > 1).join(plays, key, "left")
         return repeated.fillna(0, "plays").select(
             F.lit(dimension).alias("dimension"),
             F.col(key).cast("string").alias("key_value"),
@@ -96,8 +99,9 @@ def fanout_report(sources: Sources) -> DataFrame:
             (F.col("plays") * (F.col("versions") - 1)).alias("extra_rows"),
         )
 
-    games = fanout("game", cleaning.clean_games(sources.games), "game_id")
-    return games.unionByName(fanout("player", cleaning.clean_players(sources.players), "person_id"))
+    games = fanout("game", cleaning.clean_games(sources.games), "game_id", _plays_per_game(sources.plays))
+    players = fanout("player", cleaning.clean_players(sources.players), "person_id", _plays_per_person(sources.plays))
+    return games.unionByName(players)
 
 
 def profile_columns(tables: dict[str, DataFrame]) -> DataFrame:

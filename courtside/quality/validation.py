@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from courtside.functions.parsing import clock_seconds
 from courtside.functions.reuse import built_once
 from courtside.functions.situations import period_length
+from courtside.scaling.joins import skew_safe_join
+from courtside.scaling.scratch import materialize
 from courtside.sources.schemas import CLEAN_PLAYS, PLAY_KEY
-from courtside.sources.scratch import materialize
 from courtside.sources.warehouse import Warehouse
 
 
@@ -80,17 +81,15 @@ def judge_plays(plays: DataFrame, register: DataFrame) -> Verdicts:
     versions = with_clock_and_version(plays.groupBy(*CLEAN_PLAYS).agg(F.count("*").alias("copies")))
     known_games = register.select("game_id", F.lit(True).alias("game_is_known"))
     checked = materialize(
-        versions.join(known_games, "game_id", "left").select(
+        skew_safe_join(versions, known_games, ["game_id"], "left").select(
             *CLEAN_PLAYS, "copies", _defect(check_game=True).alias("reason")
         )
     )
-    sound = checked.where(F.col("reason").isNull())
-    contested = materialize(sound.groupBy(*PLAY_KEY).count().where(F.col("count") > 1).select(*PLAY_KEY))
-    conflicts = sound.join(contested, list(PLAY_KEY), "left_semi").withColumn("reason", F.lit("conflict"))
-    return Verdicts(
-        accepted=sound.join(contested, list(PLAY_KEY), "left_anti").select(*CLEAN_PLAYS),
-        rejected=checked.where(F.col("reason").isNotNull()).unionByName(conflicts),
-    )
+    sound = F.col("reason").isNull()
+    contested = checked.where(sound).groupBy(*PLAY_KEY).count().where(F.col("count") > 1)
+    conflicts = materialize(contested.select(*PLAY_KEY, F.lit("conflict").alias("conflict")))
+    judged = checked.join(conflicts, list(PLAY_KEY), "left").withColumn("reason", F.coalesce("reason", "conflict"))
+    return Verdicts(accepted=judged.where(sound).select(*CLEAN_PLAYS), rejected=judged.where(~sound).drop("conflict"))
 
 
 def quarantine_plays(plays: DataFrame, register: DataFrame, warehouse: Warehouse) -> Verdicts:

@@ -16,9 +16,6 @@ DEFAULT_GROUP_LIMIT = 100_000
 # The most oversized keys that are fetched to be written into a filter.
 MAX_LISTED_KEYS = 1_000
 
-# With more keys than this, a filter matches too many row groups to be worth more than a join.
-_MAX_SKIPPING_KEYS = 200
-
 GroupJob = Callable[[DataFrame, Scan], DataFrame]
 
 
@@ -64,16 +61,3 @@ def per_group(rows: DataFrame, key: str, job: GroupJob, sizes: DataFrame | None
     if oversized is not None:
         results.append(job(oversized, scan_split_groups))
     return union_all(results)
-
-
-def key_filter(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
-    """A function that keeps the rows whose key occurs in ``wanted``.
-
-    A short list of keys becomes a filter that lets Parquet skip row groups; a long one stays a semi join.
-    """
-    keys = wanted.select(key).distinct()
-    listed = [row[key] for row in keys.take(_MAX_SKIPPING_KEYS + 1)]
-    if len(listed) > _MAX_SKIPPING_KEYS:
-        return lambda rows: rows.join(keys, key, "left_semi")
-    is_listed = F.col(key).isin(listed)
-    return lambda rows: rows.where(is_listed)

@@ -3,10 +3,10 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from courtside.sources.scratch import scratch_folder
+from courtside.scaling.scratch import scratch_folder
 
 # The longest vector, of a key and a number per row, that is sent whole to every executor: about 50 MB.
 MAX_BROADCAST_ROWS = 1_000_000
@@ -33,13 +33,13 @@ def broadcast_if_short(vector: DataFrame, length: int) -> DataFrame:
     return F.broadcast(vector) if length <= MAX_BROADCAST_ROWS else vector
 
 
-def checkpoint_with_totals(state: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:
-    """Save the state of an iteration to shared storage, computing aggregates of it in the same pass."""
+def checkpoint_with_totals(state: DataFrame, *totals: str) -> tuple[DataFrame, dict]:
+    """Save the state of an iteration to shared storage, computing named SQL aggregates of it in the same pass."""
     context = state.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(scratch_folder(state.sparkSession))
     observation = Observation()
-    saved = state.observe(observation, *(total.alias(name) for name, total in totals.items())).checkpoint()
+    saved = state.observe(observation, *map(F.expr, totals)).checkpoint()
     return saved, observation.get
 
 
@@ -55,7 +55,7 @@ def solve_linear_system(
     keys: Sequence[str],
     multiply: Callable[[DataFrame], DataFrame],
     tolerance: float = 1e-9,
-    max_steps: int = 1_000,
+    max_steps: int = 10_000,
 ) -> DataFrame:
     """Solve ``A x = target`` for a symmetric positive definite ``A`` that is never written out.
 
@@ -68,26 +68,27 @@ def solve_linear_system(
     """
     zero = F.lit(0.0)
     start = system.withColumns({"solution": zero, "residual": F.col("target"), "direction": zero, "image": zero})
-    state, counted = checkpoint_with_totals(start, unknowns=F.count("*"))
-    scaled = F.expr("residual / diagonal")
-    inner_products = {"error": F.sum(scaled * F.col("residual")), "curvature": F.sum(scaled * F.col("product"))}
+    state, counted = checkpoint_with_totals(start, "count(*) AS unknowns")
     errors, stride = [], 1.0
     for _ in range(max_steps):
-        vector = broadcast_if_short(state.select(*keys, scaled.alias("value")), counted["unknowns"])
-        state, totals = checkpoint_with_totals(add_terms(state, keys, multiply(vector), "product"), **inner_products)
+        vector = broadcast_if_short(state.selectExpr(*keys, "residual / diagonal AS value"), counted["unknowns"])
+        state, totals = checkpoint_with_totals(
+            add_terms(state, keys, multiply(vector), "product"),
+            "sum(residual / diagonal * residual) AS error",
+            "sum(residual / diagonal * product) AS curvature",
+        )
         errors.append(totals["error"] or 0.0)
         if errors[-1] <= tolerance**2 * errors[0]:
             return state.select(*system.columns, "solution")
         momentum = errors[-1] / errors[-2] if len(errors) > 1 else 0.0
         stride = errors[-1] / (totals["curvature"] - momentum * errors[-1] / stride)
-        direction = scaled + momentum * F.col("direction")
-        image = F.col("product") + momentum * F.col("image")
-        state = state.withColumns(
-            {
-                "direction": direction,
-                "image": image,
-                "solution": F.col("solution") + stride * direction,
-                "residual": F.col("residual") - stride * image,
-            }
+        direction = f"(residual / diagonal + {momentum}D * direction)"
+        image = f"(product + {momentum}D * image)"
+        state = state.selectExpr(
+            *system.columns,
+            f"solution + {stride}D * {direction} AS solution",
+            f"residual - {stride}D * {image} AS residual",
+            f"{direction} AS direction",
+            f"{image} AS image",
         )
     raise NotConverged(f"no solution within {max_steps} steps")

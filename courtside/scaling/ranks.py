@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.scaling.scans import running_sum, scan_split_groups
-from courtside.sources.scratch import materialize
+from courtside.scaling.scratch import materialize
 
 
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:

@@ -8,14 +8,15 @@ that cuts groups into blocks and hands each block what the blocks before it add
 Order expressions are ascending; negate one to descend. They must not tie within a group.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from courtside.sources.scratch import materialize
+from courtside.scaling.scratch import materialize
 
 Order = Sequence[Column | str]
 
@@ -23,48 +24,79 @@ BLOCK = "_block"
 
 
 @dataclass(frozen=True)
-class Running:
-    """A value accumulated along a group: a sum if ``additive``, else the last one that is not null."""
+class Running(ABC):
+    """A value accumulated along a group, skipping nulls. It is null until there is something to accumulate."""
 
     value: Column
-    additive: bool
     includes_own_row: bool = True
 
-    def over(self, window: WindowSpec) -> Column:
-        """The accumulated value at each row of a window."""
-        total = F.sum(self.value) if self.additive else F.last(self.value, ignorenulls=True)
-        return total.over(window.rowsBetween(Window.unboundedPreceding, 0 if self.includes_own_row else -1))
+    @abstractmethod
+    def accumulate(self) -> Column:
+        """The aggregate over rows that come in order."""
+
+    @abstractmethod
+    def resume(self, inherited: Column, local: Column) -> Column:
+        """The value within a block, given what the earlier blocks passed on."""
 
     def at_block_end(self, order: Order) -> Column:
-        """Aggregate: what a block passes on to the next."""
-        if self.additive:
-            return F.sum(self.value)
-        return F.max_by(self.value, F.when(self.value.isNotNull(), F.struct(*order)))
+        """The aggregate over rows that come in any order: what a block passes on."""
+        return self.accumulate()
+
+    def over(self, window: WindowSpec) -> Column:
+        last_row = Window.currentRow if self.includes_own_row else -1
+        return self.accumulate().over(window.rowsBetween(Window.unboundedPreceding, last_row))
+
+
+class _Sum(Running):
+    def accumulate(self) -> Column:
+        return F.sum(self.value)
 
     def resume(self, inherited: Column, local: Column) -> Column:
-        """The value in a block, given what the earlier blocks passed on. Either may be null."""
-        either = F.coalesce(local, inherited)
-        return F.coalesce(inherited + local, either) if self.additive else either
+        return F.coalesce(inherited + local, local, inherited)
+
+
+class _Maximum(Running):
+    def accumulate(self) -> Column:
+        return F.max(self.value)
+
+    def resume(self, inherited: Column, local: Column) -> Column:
+        return F.greatest(inherited, local)
+
+
+class _Latest(Running):
+    def accumulate(self) -> Column:
+        return F.last(self.value, ignorenulls=True)
+
+    def resume(self, inherited: Column, local: Column) -> Column:
+        return F.coalesce(local, inherited)
+
+    def at_block_end(self, order: Order) -> Column:
+        return F.max_by(self.value, F.when(self.value.isNotNull(), F.struct(*order)))
 
 
 def running_sum(value: Column) -> Running:
     """The total of the value up to and including the row."""
-    return Running(value, additive=True)
+    return _Sum(value)
 
 
 def running_count() -> Running:
     """The number of the row within its group, from 1."""
-    return running_sum(F.lit(1))
+    return _Sum(F.lit(1))
+
+
+def running_max(value: Column) -> Running:
+    """The greatest value up to and including the row."""
+    return _Maximum(value)
 
 
 def last_known(value: Column) -> Running:
     """The row's own value, or else the last one before it that is not null."""
-    return Running(value, additive=False)
+    return _Latest(value)
 
 
 def previous_known(value: Column) -> Running:
     """The last value before the row that is not null."""
-    return Running(value, additive=False, includes_own_row=False)
+    return _Latest(value, includes_own_row=False)
 
 
 class Scan(Protocol):
@@ -96,7 +128,10 @@ def scan_blocks(rows: DataFrame, keys: Sequence[str], order: Order, **values: Ru
     """The scan for rows that ``cut_into_blocks`` has numbered by the same keys and order."""
     ends = rows.groupBy(*keys, BLOCK).agg(*(v.at_block_end(order).alias(name) for name, v in values.items()))
     earlier = Window.partitionBy(*keys).orderBy(BLOCK)
-    passed_on = [Running(F.col(name), v.additive, False).over(earlier).alias(name) for name, v in values.items()]
+    passed_on = [
+        replace(value, value=F.col(name), includes_own_row=False).over(earlier).alias(name)
+        for name, value in values.items()
+    ]
     inherited = ends.select(
         F.struct(*keys, BLOCK).alias("_heir"),
         F.struct(*passed_on).alias("_inherited"),

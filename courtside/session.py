@@ -1,11 +1,14 @@
 """A Spark session with the settings the jobs run best under. Any other session gives the same results."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
-    # Split a skewed join partition even where that costs the next operator a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2000 partitions Spark otherwise averages the sizes of shuffle blocks, which hides a hot join key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Recording the Python call site of every column expression takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Iterations and stream batches run more distinct stages than the default cache of 100 keeps compiled.
@@ -21,3 +24,19 @@ def build_session(name: str = "courtside", overrides: dict[str, str] | None = No
     """Start or join a session. The master and the resources are left to ``spark-submit``."""
     conf = SparkConf().setAll(list({**RECOMMENDED_SETTINGS, **(overrides or {})}.items()))
     return SparkSession.builder.appName(name).config(conf=conf).getOrCreate()
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: dict[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block, and put them back afterwards."""
+    previous = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, str(value))
+        yield
+    finally:
+        for name, value in previous.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -6,20 +6,19 @@ again is recognised and skipped.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from courtside.sources.filesystem import committed_at, committed_children
+from courtside.filesystem import committed_at, committed_children
+from courtside.scaling.joins import RowFilter, skew_safe_join
 from courtside.sources.schemas import Schema, ddl
 
 # The batch that holds what a table starts from. Changes are numbered from 1.
 INITIAL = 0
 
-RowFilter = Callable[[DataFrame], DataFrame]
-
 
 def _all_rows(rows: DataFrame) -> DataFrame:
     return rows
@@ -108,7 +107,8 @@ class KeyedTable:
         rows = self._current(log).where("NOT _removal").select(self._columns)
         if not self._initial.has(INITIAL):
             return rows
-        return rows.unionByName(only(self._initial.read([INITIAL])).join(log.where("_removal"), self._key, "left_anti"))
+        initial = only(self._initial.read([INITIAL]))
+        return rows.unionByName(skew_safe_join(initial, log.where("_removal"), self._key, "left_anti"))
 
     def compare(self, batch: int, only: RowFilter = _all_rows) -> DataFrame:
         """The stored rows, with booleans for whether each was in the table ``before`` and ``after`` a batch."""
@@ -120,7 +120,7 @@ class KeyedTable:
         if not self._initial.has(INITIAL):
             return rows
         superseded = log.groupBy(*self._key).agg(F.min("_batch").alias("_since"))
-        initial = only(self._initial.read([INITIAL])).join(superseded, self._key, "left")
+        initial = skew_safe_join(only(self._initial.read([INITIAL])), superseded, self._key, "left")
         intact = F.col("_since").isNull()
         flags = {"before": intact | (F.col("_since") == batch), "after": intact}
         return rows.unionByName(initial.withColumns(flags).drop("_since"))

@@ -4,17 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.sources.archive import read_source
-from courtside.sources.deliveries import ingest_deliveries
 from courtside.sources.discovery import source_folders
-from courtside.sources.warehouse import Warehouse
 
 
 def source_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folders that hold a play file, what lies beside it, and the one that a rebuild would read."""
     files = read_source(spark, data_dir, "delivery_files")
     return source_folders(files.select("file_path", F.octet_length("file_text").alias("file_bytes")))
-
-
-def csv_delivery_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line of the delivered play files, typed if it is well formed and quarantined if not."""
-    return ingest_deliveries(read_source(spark, data_dir, "delivery_files"), Warehouse.temporary(spark))

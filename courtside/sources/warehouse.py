@@ -4,8 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtside.sources.filesystem import committed_at
-from courtside.sources.scratch import scratch_folder
+from courtside.filesystem import committed_at
+from courtside.scaling.scratch import scratch_folder
 
 
 class UnfinishedTable(RuntimeError):

@@ -5,9 +5,20 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from courtside.filesystem import exists
+from courtside.session import temporary_settings
 from courtside.sources import schemas
 from courtside.sources.batches import INITIAL
-from courtside.sources.filesystem import exists
+
+# Without a watermark state never expires, so it lives in RocksDB instead of on the executors' heaps.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+    # One store per partition for a join of two streams, instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": 3,
+}
 
 
 def read_feed(spark: SparkSession, landing: str, max_files_per_batch: int = 1_000) -> DataFrame:
@@ -31,14 +42,21 @@ class FeedJob(ABC):
     def read(self) -> DataFrame:
         """The job's result as of its last completed batch."""
 
-    def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run a batch at an interval such as ``10 seconds``; without one, process what is there and stop."""
+    def start(self, feed: DataFrame, every: str | None = None, partitions: int | None = None) -> StreamingQuery:
+        """Run a batch at an interval such as ``10 seconds``; without one, process what is there and stop.
+
+        ``partitions`` takes the place of the session's number of shuffle partitions. Every partition of state
+        costs each batch a commit, and their number is fixed at a job's first start.
+        """
         writer = self._writer(feed).option("checkpointLocation", f"{self.folder}/checkpoint")
-        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+        sizing = {"spark.sql.shuffle.partitions": partitions} if partitions else {}
+        with temporary_settings(self.spark, _STATE_ON_DISK | sizing):
+            return writer.start()
 
-    def catch_up(self, feed: DataFrame) -> None:
+    def catch_up(self, feed: DataFrame, partitions: int | None = None) -> None:
         """Process everything that has arrived since the last run, and wait for it."""
-        self.start(feed).awaitTermination()
+        self.start(feed, partitions=partitions).awaitTermination()
 
 
 class AppendingJob(FeedJob):

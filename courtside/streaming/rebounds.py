@@ -45,23 +45,24 @@ class MissRebounds(AppendingJob):
             .withColumn("slots_back", F.explode(F.lit([0, 1])))
             .withColumns({"eventnum": F.col("eventnum") - F.col("gap"), "slot": F.col("slot") - F.col("slots_back")})
         )
-        miss = (F.col("miss.message_id").alias("miss_message_id"), "game_id", F.col("miss.player1_id").alias("shooter_id"))
+        miss = ("miss.message_id AS miss_message_id", "game_id", "miss.player1_id AS shooter_id")
         pairs = (
             misses.alias("miss")
             .join(wanted.alias("rebound"), ["game_id", "eventnum", "slot"])
             .where((F.col("rebound.sent") - F.col("miss.sent")).between(0, _MAX_DELAY))
-            .select(
+            .selectExpr(
                 *miss,
-                F.col("rebound.message_id").alias("rebound_message_id"),
-                F.col("rebound.player1_id").alias("rebounder_id"),
-                (F.col("miss.side") == F.col("rebound.side")).alias("offensive"),
+                "rebound.message_id AS rebound_message_id",
+                "rebound.player1_id AS rebounder_id",
+                "miss.side = rebound.side AS offensive",
             )
         )
-        return pairs.unionByName(misses.alias("miss").select(*miss), allowMissingColumns=True)
+        return pairs.unionByName(misses.alias("miss").selectExpr(*miss), allowMissingColumns=True)
 
     def read(self) -> DataFrame:
         rows, paired = super().read(), F.col("rebound_message_id").isNotNull()
-        lone = rows.where(~paired).join(rows.where(paired).select("miss_message_id").distinct(), "miss_message_id", "left_anti")
+        answered = rows.where(paired).select("miss_message_id").distinct()
+        lone = rows.where(~paired).join(answered, "miss_message_id", "left_anti")
         return rows.where(paired).unionByName(lone).select(
             "miss_message_id", "rebound_message_id", "game_id", "shooter_id", "rebounder_id", "offensive"
         )

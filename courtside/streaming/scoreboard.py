@@ -7,7 +7,7 @@ from courtside import codes
 from courtside.functions.parsing import clock_seconds
 from courtside.functions.situations import in_window, play_order
 from courtside.operators import feed
-from courtside.scaling.groups import key_filter
+from courtside.scaling.joins import key_filter
 from courtside.sources.batches import KeyedTable
 from courtside.sources.schemas import PLAY_KEY
 from courtside.streaming.jobs import RevisingJob
@@ -35,11 +35,12 @@ _SCOREBOARD = {
 def game_states(plays: DataFrame) -> DataFrame:
     """Where each game stands after its last play. A game counts once its opening is among the plays."""
     moment, code = F.struct(*play_order()), F.col("eventmsgtype")
+    last_margin = F.max_by("score_margin", F.when(F.col("score_margin").isNotNull(), moment))
     games = plays.groupBy("game_id").agg(
         F.count("*").alias("plays"),
         F.bool_or((F.col("period") == 1) & (code == codes.PERIOD_START)).alias("opened"),
         F.max_by(F.struct("eventnum", "period", "seconds_left", code), moment).alias("last"),
-        F.coalesce(F.max_by("score_margin", F.when(F.col("score_margin").isNotNull(), moment)), F.lit(0)).alias("margin"),
+        F.coalesce(last_margin, F.lit(0)).alias("margin"),
     )
     in_clutch = in_window("margin") & ~code.eqNullSafe(codes.PERIOD_END)
     return games.where("opened").select("*", "last.*").withColumn("in_clutch", in_clutch).select(*_SCOREBOARD)

@@ -2,12 +2,13 @@
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
 
-from courtside.session import build_session
-from courtside.sources.scratch import SHARED_FOLDER_SETTING
+from courtside.scaling.scratch import SHARED_FOLDER_SETTING
+from courtside.session import build_session, temporary_settings
 from tests.messy_league import messy_league
 from tests.support import write_tables
 
@@ -25,19 +26,8 @@ def spark(tmp_path_factory) -> SparkSession:
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[dict[str, object]], None]]:
     """Changes session settings for the length of one test."""
-    previous = {}
-
-    def apply(settings: dict[str, object]) -> None:
-        for name, value in settings.items():
-            previous.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, str(value))
-
-    yield apply
-    for name, value in previous.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as stack:
+        yield lambda settings: stack.enter_context(temporary_settings(spark, settings))
 
 
 @pytest.fixture(scope="session")

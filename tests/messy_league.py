@@ -68,7 +68,8 @@ def _plays(random: Random) -> list[dict]:
     rows = [_play(random, game_id, number) for game_id, length in lengths.items() for number in range(length)]
     rows += [_play(random, "2", number) for number in (_INT_MIN, _INT_MAX)]
     copies = random.choices(rows, k=120)
-    rivals = [row | {name: _play(random, "1", 0).get(name)} for name in list(PLAYS)[2:] for row in random.sample(rows, 4)]
+    content = list(PLAYS)[2:]
+    rivals = [row | {name: _play(random, "1", 0).get(name)} for name in content for row in random.sample(rows, 4)]
     swapped = [
         row | {"homedescription": row["visitordescription"], "visitordescription": row["homedescription"]}
         for row in random.sample(rows, 12)
@@ -95,7 +96,7 @@ def _games(random: Random) -> list[dict]:
 
 
 def _players(random: Random) -> list[dict]:
-    named = [person(person_id, f"Ada {random.choice(_SURNAMES)}") for person_id in _PEOPLE if person_id not in (3, 4, 5)]
+    named = [person(number, f"Ada {random.choice(_SURNAMES)}") for number in _PEOPLE if number not in (3, 4, 5)]
     return named + named[:2] + [person(2, " ada lark "), person(4, ""), person(6, None), person(None, "No Id")]
 
 

@@ -25,6 +25,7 @@ NEED_MORE_DATA = [
 FOLLOW_GROUPS_IN_ORDER = [
     "credited_plays",
     "game_flow",
+    "clutch_scoring_runs",
     "team_possessions",
     "player_stints",
     "clutch_plus_minus",

@@ -8,10 +8,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from courtside.operators.cleaning import clean_plays
+from courtside.operators.published import derive_table
 from courtside.plans.backfill import SeasonTable
 from courtside.plans.incremental import ClutchTable, PlayerStatsTable
 from courtside.plans.play_table import PlayTable
-from courtside.plans.published import derive_table
 from courtside.sources import schemas
 from courtside.sources.batches import KeyedTable
 from tests.support import deletion, file_states, frame, game, make_sources, message, play, values
@@ -100,8 +100,8 @@ def test_a_backfill_replaces_only_the_chosen_seasons(spark, tmp_path):
         plays = [play(number, game_id=season_id) for number, season_id in enumerate(season_ids)]
         return derive_table(make_sources(spark, plays, [game(key, key) for key in seasons]), "clutch_events")
 
-    table = SeasonTable(spark, str(tmp_path))
-    table.store(events("22019", "22020", "22021", "n/a"))
+    table = SeasonTable(spark, f"{tmp_path}/clutch")
+    table.create(events("22019", "22020", "22021", "n/a"))
     untouched = file_states(Path(table.path) / "season_year=2019")
     revised = events("22019", "22019", "22020", "22020", "22022")
 

@@ -11,7 +11,7 @@ from courtside.models.logistic import fit_probability
 from courtside.models.profiles import PROFILE, archetypes, player_profiles
 from courtside.models.shot_quality import make_chances, shot_making
 from courtside.models.win_probability import home_win_chances
-from courtside.sources.scratch import materialize
+from courtside.scaling.scratch import materialize
 from tests.support import defined, frame, values
 
 HELD_OUT = "season_year >= 2018"

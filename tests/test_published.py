@@ -5,7 +5,7 @@ import pytest
 from courtside.operators import eras, leaderboards
 from courtside.operators.cleaning import fill_margin
 from courtside.operators.clutch import clutch_filter, join_event_features
-from courtside.plans.published import derive_table
+from courtside.operators.published import derive_table
 from courtside.settings import HIGH_USAGE, LOW_USAGE, QUALIFIED_SHOOTERS, ClutchWindow, Rules
 from tests.support import frame, game, make_sources, person, play, values
 
@@ -125,7 +125,8 @@ def test_cohort_thresholds_are_inclusive(spark, cohort, on_the_line, steps_out):
         for position, step in steps_out.items()
         for value in (on_the_line[position] + step, None)
     ]
-    players = frame(spark, counts | {"usage_per_game": "double", "points_per_poss": "double"}, [on_the_line, *outsiders])
+    rates = dict.fromkeys(["usage_per_game", "points_per_poss"], "double")
+    players = frame(spark, counts | rates, [on_the_line, *outsiders])
     assert values(players.where(leaderboards.belongs_to(cohort))) == [on_the_line]
 
 

@@ -6,15 +6,16 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from courtside.games.timeline import GameLog
 from courtside.models import queries
 from courtside.models.neighbours import nearest_players
 from courtside.models.profiles import PROFILE
-from courtside.models.team_strength import team_strengths
+from courtside.models.team_strength import opposition_faced, team_strengths
 from courtside.quality.register import game_register
 from courtside.scaling import iteration
 from courtside.scaling.groups import GROUP_LIMIT_SETTING
 from courtside.sources import schemas
-from tests.support import defined, frame, game, values
+from tests.support import defined, frame, game, make_sources, play, values
 
 
 def table(name: str, data_dir: str) -> pd.DataFrame:
@@ -39,8 +40,8 @@ def factors_by_hand(data_dir):
     for _ in range(20):
         used["skill"] = refit("player_id", "factor")
         used["factor"] = refit("season_year", "skill")
-    seasons = used.groupby("season_year")
-    return [(year, rows.player_id.nunique(), len(rows), rows.points.sum(), rows.factor.iloc[0]) for year, rows in seasons]
+    for year, rows in used.groupby("season_year"):
+        yield year, rows.player_id.nunique(), len(rows), rows.points.sum(), rows.factor.iloc[0]
 
 
 def pagerank_by_hand(data_dir):
@@ -62,7 +63,8 @@ def ridge_by_hand(data_dir):
     pairs = pairs.query("from_seq <= first_seq <= to_seq")
     players = np.unique(pairs.player_id)
     design = np.zeros((len(possessions), len(players)))
-    np.add.at(design, (pairs["index"], players.searchsorted(pairs.player_id)), np.where(pairs.side_x == pairs.side_y, 1, -1))
+    entries = np.where(pairs.side_x == pairs.side_y, 1, -1)
+    np.add.at(design, (pairs["index"], players.searchsorted(pairs.player_id)), entries)
     outcomes = 100.0 * possessions.points.to_numpy()
     effects = np.linalg.solve(design.T @ design + 500 * np.eye(len(players)), design.T @ (outcomes - outcomes.mean()))
     return zip(players, pairs.groupby("player_id")["index"].nunique(), outcomes.mean() + effects)
@@ -102,6 +104,18 @@ def test_team_strengths_make_expected_wins_equal_actual_wins(spark, configure, g
         assert sum(own / (own + rival) for rival in [*rivals, 1, 1]) == pytest.approx(won + 1, abs=1e-8)
 
 
+def test_opposition_is_the_other_side_of_each_game(spark):
+    games = [game("1"), game("2", team_id_away=30), game("3", team_id_away=None)]
+    plays = [play(1), play(2, 2), play(1, 5, game_id="2"), play(1, game_id="3"), play(3, player=2, person1type=5)]
+    sources = make_sources(spark, plays, games)
+    schema = {"season_year": "int", "team_id": "bigint", "strength": "double"}
+    strengths = frame(spark, schema, [(2014, 10, 0.5), (2014, 20, 8.0), (2014, 30, 1.0)])
+    assert values(opposition_faced(GameLog(sources.plays, sources.games).clutch(), strengths)) == [
+        (1, 4, 4, pytest.approx(4.0), 1.0, 0.0),
+        (2, 1, 2, pytest.approx(0.5), None, 2.0),
+    ]
+
+
 def neighbours_by_hand(profiles):
     ids, points = np.array([row[0] for row in profiles]), np.array([row[1:] for row in profiles])
     for player, point in zip(ids, points):

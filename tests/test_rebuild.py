@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from courtside.cli import main
-from courtside.plans.published import PUBLISHED_TABLES
+from courtside.operators.published import PUBLISHED_TABLES
 from courtside.plans.rebuild import Rebuild, StageFailed, rebuild_all
 from courtside.sources.archive import read_sources
 from courtside.sources.csv_files import write_csv

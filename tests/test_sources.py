@@ -10,11 +10,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from courtside.operators.cleaning import clean_games, clean_players, clean_plays
-from courtside.sources import csv_files, queries, schemas
+from courtside.plans.deliveries import ingest_deliveries, parse_deliveries, read_delivered_plays
+from courtside.plans.queries import csv_delivery_ingest
+from courtside.scaling.scratch import SHARED_FOLDER_SETTING, materialize
+from courtside.sources import csv_files, schemas
 from courtside.sources.archive import read_source
-from courtside.sources.deliveries import ingest_deliveries, parse_deliveries, read_delivered_plays
 from courtside.sources.discovery import SourceNotFound, discover_source, source_folders
-from courtside.sources.scratch import SHARED_FOLDER_SETTING, materialize
 from courtside.sources.warehouse import UnfinishedTable, Warehouse
 from tests.support import assert_same_rows, defined, frame, values
 
@@ -135,7 +136,7 @@ def test_delivery_ingest_matches_a_plain_parser(spark, small_dir):
     files = pq.read_table(f"{small_dir}/delivery_files.parquet").to_pylist()
     plays = [file for file in files if file["file_path"].endswith("/play_by_play.csv")]
     expected = sorted(line for file in plays for line in lines_by_hand(file["file_path"], file["file_text"]))
-    found = queries.csv_delivery_ingest(spark, small_dir)
+    found = csv_delivery_ingest(spark, small_dir)
     assert {status for _, _, status, _, _ in expected} == {"ok", "bad_line", "bad_header"}
     assert values(found, "file_path", "line_no", "status", "homedescription", "person1type") == expected
 

@@ -22,15 +22,14 @@ def folder(tmp_path) -> str:
 
 
 @pytest.fixture
-def deliver(spark, tmp_path, configure):
+def deliver(spark, tmp_path):
     """Lands messages as a new file and has the job, which stopped after the last one, catch up."""
-    configure({"spark.sql.shuffle.partitions": 2})
     landing = tmp_path / "landing"
     landing.mkdir()
 
     def run(job: FeedJob, *messages: dict) -> None:
         pq.write_table(arrow_table(schemas.FEED, messages), landing / f"{len(list(landing.iterdir()))}.parquet")
-        job.catch_up(read_feed(spark, str(landing)))
+        job.catch_up(read_feed(spark, str(landing)), partitions=2)
 
     return run
 
