@@ -5,18 +5,21 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from courtside.catalog import all_queries
 from courtside.filesystem import exists
-from courtside.operators.cleaning import clean_plays
-from courtside.operators.published import derive_table, stored_reports
+from courtside.operators.cleaning import Dimensions, clean_dimensions, clean_plays
+from courtside.operators.published import PUBLISHED_TABLES, derive_table
 from courtside.plans.backfill import SeasonTable
 from courtside.plans.deliveries import ingest_deliveries, read_delivered_plays
 from courtside.plans.incremental import ClutchTable, PlayerStatsTable
 from courtside.plans.play_table import PlayTable
 from courtside.plans.queries import revised_clutch_events
 from courtside.plans.rebuild import STAGES, Rebuild, StageFailed
+from courtside.plans.reports import REPORTS, stored_report
+from courtside.scaling.scratch import materialize
 from courtside.session import build_session
 from courtside.settings import CLUTCH, LIST_LENGTH, ClutchWindow, Rules
 from courtside.sources import schemas
@@ -40,23 +43,31 @@ def _show(rows: DataFrame) -> None:
     rows.show(_SHOWN_ROWS, truncate=False)
 
 
-def rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Build the ten published tables from the three CSV files."""
-    rules = Rules(
+def _rules(args: argparse.Namespace) -> Rules:
+    return Rules(
         window=ClutchWindow(max_margin=args.max_margin, max_seconds=args.max_seconds, overtime=args.overtime),
         missing_margin=args.missing_margin,
         null_safe_text=args.null_safe_text,
         list_length=args.list_length,
     )
-    job = Rebuild(args.source_root, Warehouse(spark, args.output_root), rules, args.multiline)
+
+
+def rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Build the ten published tables from the three CSV files."""
+    job = Rebuild(args.source_root, Warehouse(spark, args.output_root), _rules(args), args.multiline)
     _show(job.resume() if args.resume else job.run(args.stage or STAGES))
 
 
+def build(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace one published table, from the stored table that it is made of."""
+    Rebuild(None, Warehouse(spark, args.output_root), _rules(args)).build_table(args.table)
+
+
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Print the lists, the era comparison and the chart series of a finished rebuild."""
-    for title, rows in stored_reports(Warehouse(spark, args.output_root)).items():
-        print(title)
-        _show(rows)
+    """Print the lists, the era comparison and the chart series from the stored tables."""
+    for name in args.only or REPORTS:
+        print(name)
+        _show(stored_report(Warehouse(spark, args.output_root), name))
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -79,7 +90,7 @@ def merge(spark: SparkSession, args: argparse.Namespace) -> None:
     sources = read_sources(spark, args.data_dir)
     plays = PlayTable(spark, args.folder)
     plays.start_from(clean_plays(sources.plays))
-    stats = PlayerStatsTable(ClutchTable(args.folder, sources.games, sources.players))
+    stats = PlayerStatsTable(ClutchTable(spark, args.folder, clean_dimensions(sources)))
     stats.start_from(derive_table(sources, "clutch_events"))
     messages = spark.read.schema(schemas.ddl(schemas.FEED)).parquet(args.messages)
     for table in (plays, stats):
@@ -100,14 +111,25 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.job in _FEED_JOBS:
         job = _FEED_JOBS[args.job](spark, args.folder)
     elif args.data_dir:
-        sources = read_sources(spark, args.data_dir)
-        job = _FEED_JOBS_WITH_DIMENSIONS[args.job](spark, args.folder, sources.games, sources.players)
+        cleaned_once = Dimensions(*map(materialize, clean_dimensions(read_sources(spark, args.data_dir))))
+        job = _FEED_JOBS_WITH_DIMENSIONS[args.job](spark, args.folder, cleaned_once)
     else:
         raise SystemExit(f"the {args.job} job needs --data-dir, for the games and the players")
     job.start(read_feed(spark, args.landing), args.every, args.partitions).awaitTermination()
     _show(job.read())
 
 
+def _rule_options() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    options.add_argument("--max-margin", type=int, default=CLUTCH.max_margin, help="the widest margin that is close")
+    options.add_argument("--max-seconds", type=int, default=CLUTCH.max_seconds, help="when clutch time begins")
+    options.add_argument("--overtime", action="store_true", help="count overtimes as clutch time too")
+    options.add_argument("--missing-margin", choices=["zero", "carry_forward"], default="zero")
+    options.add_argument("--null-safe-text", action="store_true", help="read a missing description as empty")
+    options.add_argument("--list-length", type=int, default=LIST_LENGTH, help="how many players a top list has")
+    return options
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="courtside", description="Basketball play-by-play analytics on Spark.")
     commands = parser.add_subparsers(required=True)
@@ -119,21 +141,18 @@ def build_parser() -> argparse.ArgumentParser:
             added.add_argument(name)
         return added
 
-    rebuilding = command(rebuild, "source_root", "output_root")
+    rebuilding = command(rebuild, "source_root", "output_root", parents=[_rule_options()])
     extent = rebuilding.add_mutually_exclusive_group()
     extent.add_argument("--stage", type=int, choices=STAGES, action="append", help="run only this stage")
     extent.add_argument("--resume", action="store_true", help="keep the finished stages and run the rest")
-    rebuilding.add_argument("--max-margin", type=int, default=CLUTCH.max_margin)
-    rebuilding.add_argument("--max-seconds", type=int, default=CLUTCH.max_seconds)
-    rebuilding.add_argument("--overtime", action="store_true", help="count overtimes as clutch time too")
-    rebuilding.add_argument("--missing-margin", choices=["zero", "carry_forward"], default="zero")
-    rebuilding.add_argument("--null-safe-text", action="store_true", help="read a missing description as empty")
-    rebuilding.add_argument("--list-length", type=int, default=LIST_LENGTH)
     rebuilding.add_argument(
         "--multiline", action=argparse.BooleanOptionalAction, help="whether fields hold line breaks; saves a scan"
     )
 
-    command(report, "output_root")
+    building = command(build, "output_root", parents=[_rule_options()])
+    building.add_argument("table", choices=[name for name, recipe in PUBLISHED_TABLES.items() if recipe.parent])
+
+    command(report, "output_root").add_argument("--only", choices=REPORTS, action="append")
 
     queries = all_queries()
     listing = "\n".join(f"  {name}: {inspect.getdoc(function)}" for name, function in queries.items())
@@ -166,7 +185,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     _log.setLevel(logging.INFO)
     try:
         args.run(build_session(), args)
-    except (StageFailed, UnfinishedTable) as failure:
+    except (AnalysisException, StageFailed, UnfinishedTable, ValueError) as failure:
         _log.error("%s", failure)
         return 1
     return 0

@@ -1,5 +1,7 @@
 """From the three sources to one table of plays that know their game and their player."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,13 @@ GAME_COLUMNS = ("game_id", "season_id", "game_date", "team_id_home", "team_id_aw
 PLAYER_COLUMNS = ("person_id", "player_name_full")
 
 
+class Dimensions(NamedTuple):
+    """The cleaned games and players that plays are joined with."""
+
+    games: DataFrame
+    players: DataFrame
+
+
 @built_once
 def _play_values() -> dict[str, Column]:
     return {
@@ -117,11 +126,16 @@ def join_players(plays: DataFrame, players: DataFrame) -> DataFrame:
     return skew_safe_join(plays, names, ["player1_id"], "left").select(*plays.columns, "player_name_full")
 
 
-def join_dimensions(plays: DataFrame, raw_games: DataFrame, raw_players: DataFrame) -> DataFrame:
+def clean_dimensions(sources: Sources) -> Dimensions:
+    """The cleaned games and players of the sources."""
+    return Dimensions(clean_games(sources.games), clean_players(sources.players))
+
+
+def join_dimensions(plays: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Add the game and the player's name to rows that have a clean ``game_id`` and a ``player1_id``."""
-    return join_players(join_games(plays, clean_games(raw_games)), clean_players(raw_players))
+    return join_players(join_games(plays, dimensions.games), dimensions.players)
 
 
 def enriched_plays(sources: Sources, missing_margin: MarginStrategy = "zero") -> DataFrame:
     """Every play of a known game, cleaned, with its season, date, teams and player name."""
-    return join_dimensions(clean_plays(sources.plays, missing_margin=missing_margin), sources.games, sources.players)
+    return join_dimensions(clean_plays(sources.plays, missing_margin=missing_margin), clean_dimensions(sources))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from courtside.functions.parsing import clock_seconds
 from courtside.functions.situations import in_window
 from courtside.operators.classification import event_features
-from courtside.operators.cleaning import join_dimensions
+from courtside.operators.cleaning import Dimensions, join_dimensions
 from courtside.settings import CLUTCH, ClutchWindow
 from courtside.sources.schemas import CLUTCH_EVENTS, PLAY_KEY
 
@@ -28,9 +28,9 @@ def clutch_events(classified: DataFrame, *keep: str, window: ClutchWindow = CLUT
     return project_clutch_events(clutch_filter(classified, window), *keep)
 
 
-def clutch_events_of(plays: DataFrame, raw_games: DataFrame, raw_players: DataFrame, *keep: str) -> DataFrame:
+def clutch_events_of(plays: DataFrame, dimensions: Dimensions, *keep: str) -> DataFrame:
     """The clutch table of any cleaned plays, such as those of one batch of the live feed."""
-    return clutch_events(event_features(join_dimensions(plays, raw_games, raw_players)), *keep)
+    return clutch_events(event_features(join_dimensions(plays, dimensions)), *keep)
 
 
 def join_event_features(window_rows: DataFrame, classified: DataFrame) -> DataFrame:

@@ -12,7 +12,6 @@ from courtside.operators.clutch import clutch_events
 from courtside.operators.player_stats import player_rankings, player_stats
 from courtside.settings import PUBLISHED_RULES, Rules
 from courtside.sources.archive import Sources
-from courtside.sources.warehouse import Warehouse
 
 
 class Recipe(NamedTuple):
@@ -61,16 +60,3 @@ def derive_table(sources: Sources, name: str, rules: Rules = PUBLISHED_RULES) ->
     """
     recipe = PUBLISHED_TABLES[name]
     return recipe.make(derive_table(sources, recipe.parent, rules) if recipe.parent else sources, rules)
-
-
-def stored_reports(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """What there is to show after a rebuild, from its stored tables alone: the lists and the chart series."""
-    summary = warehouse.read_table("era_bias_summary")
-    lists = [name for name, recipe in PUBLISHED_TABLES.items() if recipe.parent == "clutch_player_rankings"]
-    return {
-        "scoring_preview": leaderboards.scoring_preview(warehouse.read_table("player_clutch_stats")),
-        **{name: warehouse.read_table(name) for name in lists},
-        "era_report": eras.era_report(summary),
-        "era_fg_series": eras.era_fg_series(summary),
-        "final_two_minutes_split": eras.window_split_series(eras.window_split(warehouse.read_table("clutch_events"))),
-    }

@@ -36,6 +36,8 @@ class SeasonTable:
         A season that is new is added, and one that has no revised rows loses its old ones. The files of all
         other seasons stay as they are.
         """
+        if first > last:
+            raise ValueError(f"the first season, {first}, is after the last, {last}")
         chosen = F.col("season_year").between(first, last)
         before = materialize(self._sizes("before"))
         revised = materialize(with_season_year(revised_events).where(chosen))

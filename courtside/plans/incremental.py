@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.functions.arithmetic import sum_where, sums
 from courtside.functions.reuse import built_once
 from courtside.operators import feed
+from courtside.operators.cleaning import Dimensions
 from courtside.operators.clutch import clutch_events_of
 from courtside.operators.player_stats import PLAYER, TOTALS, attributed_events, stats_from_totals, with_season_year
 from courtside.scaling.joins import key_filter
@@ -34,11 +35,10 @@ def _changes_within_game() -> list[Column]:
 class ClutchTable:
     """Classified clutch plays below ``folder``. A batch classifies only the plays that it carries."""
 
-    def __init__(self, folder: str, raw_games: DataFrame, raw_players: DataFrame):
-        self.spark, self.folder = raw_games.sparkSession, folder
-        self._dimensions = (raw_games, raw_players)
+    def __init__(self, spark: SparkSession, folder: str, dimensions: Dimensions):
+        self.spark, self.folder, self._dimensions = spark, folder, dimensions
         schema = CLUTCH_EVENTS | feed.VERSION
-        self._events = KeyedTable(self.spark, f"{folder}/clutch_events", schema, PLAY_KEY, list(feed.VERSION))
+        self._events = KeyedTable(spark, f"{folder}/clutch_events", schema, PLAY_KEY, list(feed.VERSION))
 
     def start_from(self, clutch_events: DataFrame) -> None:
         """Store the clutch plays of the archive, unless the table has been started already."""
@@ -47,7 +47,7 @@ class ClutchTable:
     def apply(self, messages: DataFrame, batch: int) -> None:
         """Merge one batch of raw messages. A play that is deleted, or amended out of the window, leaves."""
         winners = feed.winning_messages(messages)
-        events = clutch_events_of(feed.upserted_plays(winners), *self._dimensions, *feed.VERSION)
+        events = clutch_events_of(feed.upserted_plays(winners), self._dimensions, *feed.VERSION)
         self._events.replace(batch, winners, events)
 
     def read(self) -> DataFrame:

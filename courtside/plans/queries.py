@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtside.operators.cleaning import clean_plays
+from courtside.operators.cleaning import clean_dimensions, clean_plays
 from courtside.operators.clutch import clutch_events_of
 from courtside.operators.feed import arrival_batches, revise_plays
 from courtside.operators.published import derive_table
@@ -38,7 +38,7 @@ def play_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_player_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored player statistics brought up to date from the feed, with the rows that changed marked."""
     sources = read_sources(spark, data_dir)
-    table = PlayerStatsTable(ClutchTable(scratch_folder(spark), sources.games, sources.players))
+    table = PlayerStatsTable(ClutchTable(spark, scratch_folder(spark), clean_dimensions(sources)))
     table.start_from(derive_table(sources, "clutch_events"))
     _catch_up(spark, data_dir, table)
     return table.read_with_changes()
@@ -48,7 +48,7 @@ def revised_clutch_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clutch table as it is once the whole feed is applied to the archive."""
     sources = read_sources(spark, data_dir)
     plays = revise_plays(clean_plays(sources.plays), read_source(spark, data_dir, "play_feed"))
-    return clutch_events_of(plays, sources.games, sources.players)
+    return clutch_events_of(plays, clean_dimensions(sources))
 
 
 def season_backfill(spark: SparkSession, data_dir: str, first: int = 2020, last: int = 2029) -> DataFrame:

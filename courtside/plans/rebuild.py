@@ -37,10 +37,10 @@ def _tables_of(stage: int) -> list[str]:
 class Rebuild:
     """Builds the published tables into a warehouse, each from the stored table before it.
 
-    Only the first stage reads the CSV files below ``source_root``; ``multiline`` is passed to their reader.
+    Only the first table needs the CSV files below ``source_root``; ``multiline`` is passed to their reader.
     """
 
-    source_root: str
+    source_root: str | None
     warehouse: Warehouse
     rules: Rules = PUBLISHED_RULES
     multiline: bool | None = None

@@ -8,7 +8,7 @@ from courtside.functions.arithmetic import safe_ratio, sum_where, sums
 from courtside.functions.parsing import clock_seconds, parse_margin
 from courtside.functions.situations import is_player, own_description, person_or_null
 from courtside.functions.text import KEYWORDS, mentions, mentions_word
-from courtside.operators.cleaning import join_dimensions, totals_per_game
+from courtside.operators.cleaning import clean_dimensions, join_dimensions, totals_per_game
 from courtside.settings import CLUTCH
 from courtside.sources.archive import Sources
 
@@ -37,7 +37,7 @@ def filter_funnel(sources: Sources) -> DataFrame:
         {"seconds_left": clock_seconds(F.col("pctimestring")), "score_margin": parse_margin(F.col("scoremargin"))}
     )
     counted = totals_per_game(parsed, "player1_id", **{step: F.count_if(passed) for step, passed in steps.items()})
-    seasons = join_dimensions(counted, sources.games, sources.players).groupBy("season_id").agg(*sums(*steps))
+    seasons = join_dimensions(counted, clean_dimensions(sources)).groupBy("season_id").agg(*sums(*steps))
     return seasons.withColumn("clutch_share", safe_ratio("clutch_plays", "plays"))
 
 

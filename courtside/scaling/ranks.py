@@ -29,6 +29,7 @@ def with_standings(rows: DataFrame, **measures: Column) -> DataFrame:
     cumulative = materialize(
         scan_split_groups(histogram, ["measure"], ["value"], no_greater=running_sum(F.col("count")))
     )
+    # One row per measure, which bounds the broadcast.
     population = cumulative.groupBy("measure").agg(F.sum("count").alias("population"))
     counted = cumulative.join(F.broadcast(population), "measure")
     standing = F.struct(

@@ -5,7 +5,7 @@ bottleneck for a group that holds a third of the table. The two scans here take
 the same rows: ``scan_whole_groups`` is the plain window, and ``scan_split_groups`` is a parallel prefix scan
 that cuts groups into blocks and hands each block what the blocks before it add up to.
 
-Order expressions are ascending; negate one to descend. They must not tie within a group.
+Order expressions are ascending; negate one to descend. Rows that tie are taken in any order.
 """
 
 from abc import ABC, abstractmethod

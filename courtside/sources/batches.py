@@ -9,12 +9,12 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtside.filesystem import committed_at, committed_children
 from courtside.scaling.joins import RowFilter, skew_safe_join
-from courtside.sources.schemas import Schema, ddl
+from courtside.sources.schemas import Schema, ddl, empty_table
 
 # The batch that holds what a table starts from. Changes are numbered from 1.
 INITIAL = 0
@@ -49,6 +49,8 @@ class BatchFolders:
 
     def read(self, batches: Sequence[int]) -> DataFrame:
         """The rows of the given batches together."""
+        if not batches:
+            return empty_table(self.spark, self.schema)
         return self.spark.read.schema(ddl(self.schema)).parquet(*map(self._folder, batches))
 
     def latest(self, through: float = math.inf) -> DataFrame:
@@ -113,9 +115,7 @@ class KeyedTable:
     def compare(self, batch: int, only: RowFilter = _all_rows) -> DataFrame:
         """The stored rows, with booleans for whether each was in the table ``before`` and ``after`` a batch."""
         log = only(self._change_log(batch - 1).unionByName(self._changes.read([batch])))
-        stamp, same_key = F.struct(*self._version, "_batch"), Window.partitionBy(*self._key)
-        newest_before = F.max(F.when(F.col("_batch") < batch, stamp)).over(same_key)
-        flags = {"before": stamp.eqNullSafe(newest_before), "after": stamp == F.max(stamp).over(same_key)}
+        flags = {"before": self._is_newest(batch - 1), "after": self._is_newest(batch)}
         rows = log.withColumns(flags).where("NOT _removal").drop("_batch", "_removal")
         if not self._initial.has(INITIAL):
             return rows
@@ -140,6 +140,10 @@ class KeyedTable:
         recent = self._changes.read(since)
         return self._compacted.read(compaction).unionByName(recent) if compaction else recent
 
+    def _is_newest(self, through: float = math.inf) -> Column:
+        """Whether a logged row belongs to the change that counted for its key after the given batch."""
+        stamp = F.when(F.col("_batch") <= through, F.struct(*self._version, "_batch"))
+        return (stamp == F.max(stamp).over(Window.partitionBy(*self._key))).eqNullSafe(True)
+
     def _current(self, log: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self._key).orderBy(F.struct(*self._version, "_batch").desc())
-        return log.withColumn("_age", F.rank().over(newest_first)).where("_age = 1").drop("_age")
+        return log.withColumn("_newest", self._is_newest()).where("_newest").drop("_newest")

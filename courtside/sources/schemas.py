@@ -1,5 +1,7 @@
 """Declared column types of the sources and stored tables. Nothing is inferred from the data."""
 
+from pyspark.sql import DataFrame, SparkSession
+
 Schema = dict[str, str]
 
 PLAYS: Schema = {
@@ -103,3 +105,9 @@ def required(schema: Schema) -> Schema:
 def ddl(schema: Schema) -> str:
     """The schema in the form that Spark's readers take."""
     return ", ".join(f"{name} {data_type}" for name, data_type in schema.items())
+
+
+def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
+    """A table of this schema that the planner knows to have no rows."""
+    columns = [f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in schema.items()]
+    return spark.range(0).selectExpr(*columns).limit(0)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from courtside.operators.cleaning import Dimensions
 from courtside.operators.leaderboards import leading_scorers
 from courtside.operators.player_stats import PLAYER_SEASON
 from courtside.plans.incremental import ClutchTable, PlayerStatsTable
@@ -21,9 +22,9 @@ _LEADERBOARD = {
 class LiveClutchEvents(RevisingJob):
     """The classified clutch plays among the feed's current plays, with season and player name."""
 
-    def __init__(self, spark: SparkSession, folder: str, raw_games: DataFrame, raw_players: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, dimensions: Dimensions):
         super().__init__(spark, folder)
-        self._clutch = ClutchTable(folder, raw_games, raw_players)
+        self._clutch = ClutchTable(spark, folder, dimensions)
 
     def apply(self, messages: DataFrame, batch: int) -> None:
         self._clutch.apply(messages, batch)
@@ -35,9 +36,9 @@ class LiveClutchEvents(RevisingJob):
 class LiveLeaderboard(RevisingJob):
     """The leading clutch scorers of each season, published after every batch from running player totals."""
 
-    def __init__(self, spark: SparkSession, folder: str, raw_games: DataFrame, raw_players: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, dimensions: Dimensions):
         super().__init__(spark, folder)
-        self._stats = PlayerStatsTable(ClutchTable(folder, raw_games, raw_players), PLAYER_SEASON)
+        self._stats = PlayerStatsTable(ClutchTable(spark, folder, dimensions), PLAYER_SEASON)
         self._boards = BatchFolders(spark, f"{folder}/leaderboard", _LEADERBOARD)
 
     def apply(self, messages: DataFrame, batch: int) -> None:

@@ -70,7 +70,7 @@ class AppendingJob(FeedJob):
         return self._rows(feed).writeStream.format("parquet").option("path", f"{self.folder}/table")
 
     def read(self) -> DataFrame:
-        no_rows = self._rows(self.spark.read.schema(schemas.ddl(schemas.FEED)).parquet())
+        no_rows = self._rows(schemas.empty_table(self.spark, schemas.FEED))
         path = f"{self.folder}/table"
         return self.spark.read.schema(no_rows.schema).parquet(path) if exists(self.spark, path) else no_rows
 

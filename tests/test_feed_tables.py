@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from courtside.operators.cleaning import clean_plays
+from courtside.operators.cleaning import clean_dimensions, clean_plays
 from courtside.operators.published import derive_table
 from courtside.plans.backfill import SeasonTable
 from courtside.plans.incremental import ClutchTable, PlayerStatsTable
@@ -73,7 +73,7 @@ def test_a_stopped_merge_leaves_the_table_readable_and_runs_again(spark, tmp_pat
 def test_statistics_take_back_what_the_feed_withdraws(spark, tmp_path):
     plays = [play(1, text="Layup", visitordescription="-"), play(1, game_id="2"), play(2, player=2), play(3, player=3)]
     sources = make_sources(spark, plays, [game("1"), game("2")])
-    clutch = ClutchTable(str(tmp_path), sources.games, sources.players)
+    clutch = ClutchTable(spark, str(tmp_path), clean_dimensions(sources))
     stats = PlayerStatsTable(clutch)
     stats.start_from(derive_table(sources, "clutch_events"))
     columns = ("player_id", "clutch_games_played", "clutch_points", "clutch_assists")
@@ -116,3 +116,5 @@ def test_a_backfill_replaces_only_the_chosen_seasons(spark, tmp_path):
     table.backfill(revised, 2020, 2029)
     assert values(table.read()) == stored
     assert file_states(Path(table.path) / "season_year=2019") == untouched
+    with pytest.raises(ValueError, match="after the last"):
+        table.backfill(revised, 2029, 2020)

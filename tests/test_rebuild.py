@@ -63,9 +63,11 @@ def test_stages_run_alone_and_make_later_ones_stale(spark, source_root, tmp_path
     assert main(["report", str(tmp_path)]) == 0
     assert "Final 2 Minutes" in capsys.readouterr().out
 
-    assert main(["rebuild", source_root, str(tmp_path), "--stage", "2", "--max-seconds", "60"]) == 0
+    assert main(["build", str(tmp_path), "clutch_events", "--max-seconds", "60"]) == 0
     assert job.warehouse.read_table("clutch_events").agg(F.max("seconds_left")).first()[0] == 60
     assert job.remaining_stages() == (3, 4)
+    assert main(["rebuild", source_root, str(tmp_path), "--stage", "3"]) == 0
+    assert job.remaining_stages() == (4,)
 
 
 def test_header_only_sources_give_ten_empty_tables(spark, empty_dir, tmp_path):

@@ -5,6 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from courtside.operators.cleaning import clean_dimensions
 from courtside.sources import schemas
 from courtside.streaming.clutch import LiveClutchEvents, LiveLeaderboard
 from courtside.streaming.jobs import FeedJob, read_feed
@@ -97,7 +98,7 @@ def test_the_scoreboard_follows_corrections(spark, folder, deliver):
 
 def test_a_play_amended_out_of_the_window_leaves_the_clutch_table(spark, folder, deliver):
     sources = make_sources(spark, [], players=[person(1, "Ada Lark"), person(1, "A. Lark")])
-    job = LiveClutchEvents(spark, folder, sources.games, sources.players)
+    job = LiveClutchEvents(spark, folder, clean_dimensions(sources))
     deliver(job, message(1, 0, play(1)), message(2, 0, play(2, player=2)))
     assert values(job.read(), "eventnum", "player_name") == [(1, "A. Lark"), (1, "Ada Lark"), (2, None)]
     deliver(job, message(3, 5, play(1, margin="9")), message(4, -DAY, play(2, player=1)))
@@ -106,7 +107,7 @@ def test_a_play_amended_out_of_the_window_leaves_the_clutch_table(spark, folder,
 
 def test_the_leaderboard_is_published_after_each_batch(spark, folder, deliver):
     sources = make_sources(spark, [], players=[person(1, "Ada Lark"), person(2, "Bo Finch")])
-    job = LiveLeaderboard(spark, folder, sources.games, sources.players)
+    job = LiveLeaderboard(spark, folder, clean_dimensions(sources))
     deliver(job, message(1, 0, play(1, text="3PT Shot")), message(2, 0, play(2, player=2)))
     assert values(job.read(), "place", "player_id", "clutch_points") == [(1, 1, 3), (2, 2, 2)]
     forget_first_commit(job)
