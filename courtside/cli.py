@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtside.catalog import all_queries
 from courtside.filesystem import exists
+from courtside.games.stored_log import store_game_log
 from courtside.operators.cleaning import Dimensions, clean_dimensions, clean_plays
 from courtside.operators.published import PUBLISHED_TABLES, derive_table
 from courtside.plans.backfill import SeasonTable
@@ -70,6 +71,11 @@ def report(spark: SparkSession, args: argparse.Namespace) -> None:
         _show(stored_report(Warehouse(spark, args.output_root), name))
 
 
+def prepare(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replay all games once and keep the result in the data folder, for the corrected analyses to share."""
+    _log.info("stored %d plays", store_game_log(spark, args.data_dir).count())
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one query on a folder of source tables."""
     rows = all_queries()[args.name](spark, args.data_dir)
@@ -154,6 +160,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     command(report, "output_root").add_argument("--only", choices=REPORTS, action="append")
 
+    command(prepare, "data_dir")
+
     queries = all_queries()
     listing = "\n".join(f"  {name}: {inspect.getdoc(function)}" for name, function in queries.items())
     querying = command(query, epilog=f"queries:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter)

@@ -4,84 +4,85 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtside.games import expectancy, flow, lineups, possessions, splits
 from courtside.games.credits import CREDIT_COLUMNS
-from courtside.games.timeline import TIMELINE_COLUMNS, GameLog
+from courtside.games.stored_log import read_game_log
+from courtside.games.timeline import TIMELINE_COLUMNS
 from courtside.operators.published import derive_table
 from courtside.sources.archive import read_sources
 
 
 def game_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted plays in order with the score carried forward, so a missing margin is no longer a tie."""
-    return GameLog.read(spark, data_dir).credited().select(*TIMELINE_COLUMNS)
+    return read_game_log(spark, data_dir).credited().select(*TIMELINE_COLUMNS)
 
 
 def credited_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The timeline with corrected points, and assists, steals and blocks given to those who made them."""
-    return GameLog.read(spark, data_dir).credited().select(*TIMELINE_COLUMNS, *CREDIT_COLUMNS)
+    return read_game_log(spark, data_dir).credited().select(*TIMELINE_COLUMNS, *CREDIT_COLUMNS)
 
 
 def score_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game's official score against the points found in its plays."""
-    log = GameLog.read(spark, data_dir)
+    log = read_game_log(spark, data_dir)
     return flow.reconcile_scores(log.credited(), log.register)
 
 
 def game_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """How close each game was: lead changes, ties, largest leads and the comeback."""
-    return GameLog.read(spark, data_dir).per_game(flow.game_flow)
+    return read_game_log(spark, data_dir).per_game(flow.game_flow)
 
 
 def clutch_scoring_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of eight or more unanswered points that reach into the clutch."""
-    return GameLog.read(spark, data_dir).per_game(flow.clutch_runs)
+    return read_game_log(spark, data_dir).per_game(flow.clutch_runs)
 
 
 def game_winning_shots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores in the final two minutes that put the winner ahead for good."""
-    return flow.winning_shots(GameLog.read(spark, data_dir).credited())
+    return flow.winning_shots(read_game_log(spark, data_dir).credited())
 
 
 def team_possessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Games cut into real possessions."""
-    return GameLog.read(spark, data_dir).per_game(possessions.team_possessions)
+    return read_game_log(spark, data_dir).per_game(possessions.team_possessions)
 
 
 def player_stints(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each player was on court, reconstructed from the substitutions."""
-    return GameLog.read(spark, data_dir).per_game(lineups.player_stints)
+    return read_game_log(spark, data_dir).per_game(lineups.player_stints)
 
 
 def clutch_plus_minus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points scored and allowed in the clutch while each player was on court."""
-    return lineups.plus_minus(GameLog.read(spark, data_dir).per_game(lineups.clutch_on_court))
+    return lineups.plus_minus(read_game_log(spark, data_dir).per_game(lineups.clutch_on_court))
 
 
 def win_expectancy_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the home side won from each margin in each minute of the fourth period."""
-    return expectancy.win_expectancy(GameLog.read(spark, data_dir).credited())
+    return expectancy.win_expectancy(read_game_log(spark, data_dir).credited())
 
 
 def clutch_win_probability_added(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change in their side's chance of winning that each player's clutch scores caused."""
-    return expectancy.win_probability_added(GameLog.read(spark, data_dir).credited())
+    return expectancy.win_probability_added(read_game_log(spark, data_dir).credited())
 
 
 def clutch_split_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clutch shooting and scoring by era, phase, side and stretch, with all subtotals."""
-    return splits.split_totals(GameLog.read(spark, data_dir).clutch())
+    return splits.split_totals(read_game_log(spark, data_dir).clutch())
 
 
 def clutch_definition_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How volume, accuracy and the leading scorer depend on the definition of the clutch."""
-    return splits.definition_sweep(GameLog.read(spark, data_dir).credited())
+    return splits.definition_sweep(read_game_log(spark, data_dir).credited())
 
 
 def team_clutch_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's season record, overall and in games that reached the clutch."""
-    log = GameLog.read(spark, data_dir)
+    log = read_game_log(spark, data_dir)
     return splits.team_records(log.clutch(), log.register)
 
 
 def era_correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each era's published clutch figures lie from the corrected ones."""
     published = derive_table(read_sources(spark, data_dir), "era_bias_summary")
-    return splits.era_correction_impact(published, GameLog.read(spark, data_dir).clutch())
+    return splits.era_correction_impact(published, read_game_log(spark, data_dir).clutch())

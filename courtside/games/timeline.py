@@ -1,6 +1,8 @@
 """The accepted plays of each game in order, with the score carried from play to play."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from abc import ABC, abstractmethod
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside.functions.situations import in_closing_time, in_window, play_order
@@ -11,7 +13,6 @@ from courtside.quality.validation import sound_plays, with_clock_and_version
 from courtside.scaling.groups import GroupJob, per_group
 from courtside.scaling.joins import skew_safe_join
 from courtside.scaling.scans import Scan, previous_known, running_count, scan_whole_groups
-from courtside.sources.archive import read_source
 
 TIMELINE_COLUMNS = (
     "game_id",
@@ -40,28 +41,50 @@ def order_plays(plays: DataFrame, scan: Scan) -> DataFrame:
     ).withColumn("clutch", in_window("margin_before"))
 
 
-class GameLog:
-    """The raw plays and the register of their games: the input of every corrected analysis."""
+class GameLog(ABC):
+    """The credited plays and the register of their games: the input of every corrected analysis."""
 
-    def __init__(self, raw_plays: DataFrame, raw_games: DataFrame):
-        self._raw_plays = raw_plays
+    def __init__(self, raw_games: DataFrame):
         self.register = game_register(raw_games)
 
-    @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> "GameLog":
-        return cls(read_source(spark, data_dir, "play_by_play"), read_source(spark, data_dir, "games"))
+    @abstractmethod
+    def credited(self) -> DataFrame:
+        """Each accepted play with its numeric columns, the timeline's, its credits and its game's register row."""
 
-    def per_game(self, job: GroupJob, needed: Column | None = None) -> DataFrame:
+    @abstractmethod
+    def per_game(self, job: GroupJob) -> DataFrame:
         """Run a job that follows the credited plays of each game in order.
 
-        Validation, ordering and the job share a single shuffle by game. Games too large for one task are
-        spread over many instead, so the job must do all its ordered work through the scan it is given.
-        With ``needed``, only those of the accepted plays are ordered and numbered.
+        Games too large for one task are spread over many, so the job must do all its ordered work through the
+        scan it is given.
         """
 
-        def replay(plays: DataFrame, scan: Scan) -> DataFrame:
-            accepted = sound_plays(plays)
-            ordered = order_plays(accepted if needed is None else accepted.where(needed), scan)
+    def clutch(self) -> DataFrame:
+        """The credited plays that began in the clutch, without ``seq``."""
+        return self.credited().where("clutch").drop("seq")
+
+
+class ReplayedGameLog(GameLog):
+    """A game log worked out from the raw plays. Validation, ordering and a job share one shuffle by game."""
+
+    def __init__(self, raw_plays: DataFrame, raw_games: DataFrame):
+        super().__init__(raw_games)
+        self._raw_plays = raw_plays
+
+    def credited(self) -> DataFrame:
+        return self.per_game(lambda credited, _: credited)
+
+    def per_game(self, job: GroupJob) -> DataFrame:
+        return self._replay(F.lit(True), job)
+
+    def clutch(self) -> DataFrame:
+        """Before closing time only the scores matter, so the other plays need not be put in order."""
+        needed = in_closing_time() | F.col("score_margin").isNotNull()
+        return self._replay(needed, lambda credited, _: credited.where("clutch").drop("seq"))
+
+    def _replay(self, needed: Column, job: GroupJob) -> DataFrame:
+        def follow_games(plays: DataFrame, scan: Scan) -> DataFrame:
+            ordered = order_plays(sound_plays(plays).where(needed), scan)
             if scan is scan_whole_groups:
                 timeline = ordered.join(self.register, "game_id")
             else:
@@ -70,13 +93,4 @@ class GameLog:
 
         of_games = standardize_plays(self._raw_plays).where("game_id IS NOT NULL")
         plays = read_descriptions(with_clock_and_version(of_games))
-        return per_group(plays, "game_id", replay, totals_per_game(self._raw_plays, count=F.count("*")))
-
-    def credited(self) -> DataFrame:
-        """Each accepted play with its numeric columns, the timeline's, its credits and its game's register row."""
-        return self.per_game(lambda credited, _: credited)
-
-    def clutch(self) -> DataFrame:
-        """The credited plays that began in the clutch, without ``seq``. Of earlier plays only the scores matter."""
-        needed = in_closing_time() | F.col("score_margin").isNotNull()
-        return self.per_game(lambda credited, _: credited.where("clutch").drop("seq"), needed)
+        return per_group(plays, "game_id", follow_games, totals_per_game(self._raw_plays, count=F.count("*")))

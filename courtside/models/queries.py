@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtside.games.timeline import GameLog
+from courtside.games.stored_log import read_game_log
 from courtside.models import mvp
 from courtside.models.adjusted_plus_minus import adjusted_plus_minus
 from courtside.models.assist_network import assist_links, playmaker_ranks
@@ -24,12 +24,12 @@ _log = logging.getLogger(__name__)
 
 def season_difficulty_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """How easy clutch scoring was in each season, given who played in it."""
-    return difficulty_factors(season_scoring(GameLog.read(spark, data_dir).clutch()))
+    return difficulty_factors(season_scoring(read_game_log(spark, data_dir).clutch()))
 
 
 def adjusted_clutch_plus_minus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's effect on clutch scoring, net of the teammates and opponents on court."""
-    return adjusted_plus_minus(GameLog.read(spark, data_dir).credited())
+    return adjusted_plus_minus(read_game_log(spark, data_dir).credited())
 
 
 def team_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,33 +39,33 @@ def team_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clutch_opposition_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strong the teams were that each player's clutch points came against."""
-    log = GameLog.read(spark, data_dir)
+    log = read_game_log(spark, data_dir)
     return opposition_faced(log.clutch(), team_strengths(log.register))
 
 
 def assist_network_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The playmakers of each era, by their place in the network of assists."""
-    return playmaker_ranks(assist_links(GameLog.read(spark, data_dir).credited()))
+    return playmaker_ranks(assist_links(read_game_log(spark, data_dir).credited()))
 
 
 def era_fg_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 95% interval on each era's clutch field-goal rate."""
-    return fg_intervals(GameLog.read(spark, data_dir).clutch())
+    return fg_intervals(read_game_log(spark, data_dir).clutch())
 
 
 def similar_clutch_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each player, the five players of any era whose clutch play is most alike."""
-    return nearest_players(player_profiles(GameLog.read(spark, data_dir).clutch()))
+    return nearest_players(player_profiles(read_game_log(spark, data_dir).clutch()))
 
 
 def clutch_player_archetypes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five types of clutch player, learned from the data."""
-    return archetypes(player_profiles(GameLog.read(spark, data_dir).clutch()))
+    return archetypes(player_profiles(read_game_log(spark, data_dir).clutch()))
 
 
 def mvp_season_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's regular-season totals, labelled with their most-valuable-player vote share."""
-    return mvp.season_features(GameLog.read(spark, data_dir).credited(), read_source(spark, data_dir, "mvp_votes"))
+    return mvp.season_features(read_game_log(spark, data_dir).credited(), read_source(spark, data_dir, "mvp_votes"))
 
 
 def mvp_vote_share_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,12 +82,12 @@ def mvp_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def win_probability_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The home side's chance of winning after every late play from 2018 on."""
-    return home_win_chances(GameLog.read(spark, data_dir).credited())
+    return home_win_chances(read_game_log(spark, data_dir).credited())
 
 
 def shot_quality_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every shot from 2018 on was to score."""
-    return make_chances(GameLog.read(spark, data_dir).credited())
+    return make_chances(read_game_log(spark, data_dir).credited())
 
 
 def clutch_shot_making(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtside.games.timeline import GameLog
+from courtside.games.stored_log import read_game_log
 from courtside.operators.cleaning import clean_players
 from courtside.operators.published import derive_table
 from courtside.players import careers, comparisons, reliability
@@ -14,12 +14,12 @@ from courtside.sources.archive import read_source, read_sources
 
 def player_game_box_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's box score for every game, with its clutch share."""
-    return box_scores(GameLog.read(spark, data_dir).credited())
+    return box_scores(read_game_log(spark, data_dir).credited())
 
 
 def corrected_player_clutch_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Player clutch statistics with the true margin, all free throws, proper credit, blocks and fouls."""
-    return corrected_clutch_stats(GameLog.read(spark, data_dir).clutch())
+    return corrected_clutch_stats(read_game_log(spark, data_dir).clutch())
 
 
 def ranking_shift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,27 +30,27 @@ def ranking_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clutch_vs_rest_shooting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's clutch shooting against their shooting at all other times."""
-    return comparisons.clutch_vs_rest(GameLog.read(spark, data_dir).credited())
+    return comparisons.clutch_vs_rest(read_game_log(spark, data_dir).credited())
 
 
 def regressed_clutch_fg_pct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every shooter's clutch accuracy with the luck of a small sample taken out."""
-    return reliability.regressed_accuracy(GameLog.read(spark, data_dir).clutch())
+    return reliability.regressed_accuracy(read_game_log(spark, data_dir).clutch())
 
 
 def clutch_skill_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a clutch shooting edge lasts from one season to the next, in each era."""
-    return reliability.skill_persistence(GameLog.read(spark, data_dir).credited())
+    return reliability.skill_persistence(read_game_log(spark, data_dir).credited())
 
 
 def era_adjusted_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's clutch scoring against the average of the seasons they played."""
-    return comparisons.era_adjusted_scoring(GameLog.read(spark, data_dir).clutch())
+    return comparisons.era_adjusted_scoring(read_game_log(spark, data_dir).clutch())
 
 
 def rolling_clutch_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's career clutch total and recent efficiency from game to game."""
-    return careers.rolling_form(GameLog.read(spark, data_dir).clutch())
+    return careers.rolling_form(read_game_log(spark, data_dir).clutch())
 
 
 def player_team_history(spark: SparkSession, data_dir: str) -> DataFrame:

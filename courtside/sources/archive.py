@@ -24,11 +24,22 @@ class Sources(NamedTuple):
     players: DataFrame
 
 
+def _path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One source table, under its declared schema."""
-    return spark.read.schema(schemas.ddl(SOURCE_SCHEMAS[name])).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(schemas.ddl(SOURCE_SCHEMAS[name])).parquet(_path(data_dir, name))
 
 
 def read_sources(spark: SparkSession, data_dir: str) -> Sources:
     """The plays, games and players of a data folder."""
     return Sources(*(read_source(spark, data_dir, name) for name in ("play_by_play", "games", "players")))
+
+
+def source_signature(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """A digest of the paths, sizes and modification times of the tables' files. No content is read."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load([_path(data_dir, name) for name in names])
+    return files.selectExpr("hex(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0))").first()[0]

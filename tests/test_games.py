@@ -1,21 +1,24 @@
 """Validation, the timeline and what follows from it, on games worked out by hand. Names are made up."""
 
-from courtside.games import flow, lineups
+from courtside.cli import main
+from courtside.games import flow, lineups, queries
 from courtside.games.possessions import team_possessions
-from courtside.games.timeline import GameLog
+from courtside.games.stored_log import StoredGameLog, read_game_log
+from courtside.games.timeline import GameLog, ReplayedGameLog
 from courtside.operators.cleaning import standardize_plays
 from courtside.quality.register import game_register
 from courtside.quality.validation import judge_plays, quarantine_plays
 from courtside.sources.archive import read_sources
 from courtside.sources.warehouse import Warehouse
-from tests.support import make_sources, play, values
+from tests.messy_league import messy_league
+from tests.support import assert_same_rows, defined, make_sources, play, values, write_tables
 
 AWAY = {"person1type": 5}
 
 
 def log_of(spark, plays) -> GameLog:
     sources = make_sources(spark, plays)
-    return GameLog(sources.plays, sources.games)
+    return ReplayedGameLog(sources.plays, sources.games)
 
 
 def substitution(eventnum, clock, leaves, enters):
@@ -51,7 +54,7 @@ def test_each_version_gets_the_first_reason_that_applies(spark):
 
 
 def test_the_timeline_holds_exactly_the_plays_that_quarantine_accepts(spark, messy_dir):
-    log, warehouse = GameLog.read(spark, messy_dir), Warehouse.temporary(spark)
+    log, warehouse = read_game_log(spark, messy_dir), Warehouse.temporary(spark)
     quarantine_plays(standardize_plays(read_sources(spark, messy_dir).plays), log.register, warehouse)
     columns = ("game_id", "eventnum", "period", "player1_id")
     assert values(warehouse.read_table("accepted_plays"), *columns) == values(log.credited(), *columns)
@@ -128,3 +131,14 @@ def test_the_winning_shot_is_the_last_one_to_take_the_lead(spark):
     log = log_of(spark, plays)
     assert values(flow.winning_shots(log.credited())) == [("1", 4, 4, 30, "home", 2, 3, -2)]
     assert values(log.per_game(flow.game_flow)) == [("1", 3, 2, 1, 3, 2, 2, 5)]
+
+
+def test_a_stored_log_is_used_until_the_sources_change(spark, tmp_path):
+    data_dir = write_tables(tmp_path, **messy_league(seed=1))
+    assert main(["prepare", data_dir]) == 0
+    assert isinstance(read_game_log(spark, data_dir), StoredGameLog)
+    for query in (queries.team_possessions, queries.team_clutch_records):
+        assert_same_rows(query(spark, data_dir), defined(query.__name__, data_dir))
+
+    write_tables(tmp_path, **messy_league(seed=2))
+    assert isinstance(read_game_log(spark, data_dir), ReplayedGameLog)

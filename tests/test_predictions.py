@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from courtside.games.timeline import GameLog
+from courtside.games.stored_log import read_game_log
 from courtside.models import mvp
 from courtside.models.logistic import fit_probability
 from courtside.models.profiles import PROFILE, archetypes, player_profiles
@@ -19,7 +19,7 @@ HELD_OUT = "season_year >= 2018"
 
 @pytest.fixture(scope="module")
 def credited(spark, small_dir):
-    return materialize(GameLog.read(spark, small_dir).credited())
+    return materialize(read_game_log(spark, small_dir).credited())
 
 
 @pytest.fixture(scope="module")

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from courtside.games.timeline import GameLog
+from courtside.games.timeline import ReplayedGameLog
 from courtside.models import queries
 from courtside.models.neighbours import nearest_players
 from courtside.models.profiles import PROFILE
@@ -110,7 +110,7 @@ def test_opposition_is_the_other_side_of_each_game(spark):
     sources = make_sources(spark, plays, games)
     schema = {"season_year": "int", "team_id": "bigint", "strength": "double"}
     strengths = frame(spark, schema, [(2014, 10, 0.5), (2014, 20, 8.0), (2014, 30, 1.0)])
-    assert values(opposition_faced(GameLog(sources.plays, sources.games).clutch(), strengths)) == [
+    assert values(opposition_faced(ReplayedGameLog(sources.plays, sources.games).clutch(), strengths)) == [
         (1, 4, 4, pytest.approx(4.0), 1.0, 0.0),
         (2, 1, 2, pytest.approx(0.5), None, 2.0),
     ]
