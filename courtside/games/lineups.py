@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from courtside import codes
 from courtside.functions.arithmetic import indicator, sums
 from courtside.functions.situations import period_length
+from courtside.scaling.groups import per_group
 from courtside.scaling.scans import Scan, previous_known, running_count, running_max, running_sum
 from courtside.scaling.scratch import materialize
 
@@ -91,9 +92,8 @@ def final_periods(credited: DataFrame) -> DataFrame:
     return materialize(credited.where(F.col("period") == codes.FINAL_PERIOD).select(*_STINT_INPUTS, *_SCORING_INPUTS))
 
 
-def clutch_on_court(credited: DataFrame, scan: Scan) -> DataFrame:
+def _points_on_court(plays: DataFrame, scan: Scan) -> DataFrame:
     """Per game and player on court for a clutch play, the clutch points for and against meanwhile."""
-    plays = final_periods(credited)
     at_home = F.col("side") == "home"
     events = plays.where(F.col("clutch") & F.col("side").isNotNull()).select(
         "game_id",
@@ -115,7 +115,8 @@ def clutch_on_court(credited: DataFrame, scan: Scan) -> DataFrame:
     )
 
 
-def plus_minus(on_court: DataFrame) -> DataFrame:
-    """Career totals of ``clutch_on_court``, and their balance."""
+def plus_minus(credited: DataFrame) -> DataFrame:
+    """Per player, the clutch points for and against their side while they were on court, and the balance."""
+    on_court = per_group(final_periods(credited), "game_id", _points_on_court)
     careers = on_court.groupBy("player_id").agg(F.count("*").alias("games"), *sums("points_for", "points_against"))
     return careers.withColumn("plus_minus", F.col("points_for") - F.col("points_against"))

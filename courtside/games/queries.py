@@ -53,7 +53,7 @@ def player_stints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clutch_plus_minus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points scored and allowed in the clutch while each player was on court."""
-    return lineups.plus_minus(read_game_log(spark, data_dir).per_game(lineups.clutch_on_court))
+    return lineups.plus_minus(read_game_log(spark, data_dir).credited())
 
 
 def win_expectancy_table(spark: SparkSession, data_dir: str) -> DataFrame:

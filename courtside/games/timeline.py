@@ -86,6 +86,7 @@ class ReplayedGameLog(GameLog):
         def follow_games(plays: DataFrame, scan: Scan) -> DataFrame:
             ordered = order_plays(sound_plays(plays).where(needed), scan)
             if scan is scan_whole_groups:
+                # These games are small and already in place, so a plain join moves no play.
                 timeline = ordered.join(self.register, "game_id")
             else:
                 timeline = skew_safe_join(ordered, self.register, ["game_id"])

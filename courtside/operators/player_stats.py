@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtside.functions.arithmetic import safe_ratio
 from courtside.functions.seasons import season_start_year
+from courtside.sources.schemas import PLAYER_STATISTICS
 
 PLAYER = ("player_id", "player_name")
 PLAYER_SEASON = ("season_year", *PLAYER)
@@ -24,25 +25,6 @@ TOTALS = {
     "clutch_turnovers": "turnover",
 }
 
-# The published statistics, in their published order.
-STATISTICS = (
-    "clutch_games_played",
-    "clutch_possessions_used",
-    "clutch_points",
-    "clutch_fg_make",
-    "clutch_fg_miss",
-    "clutch_fg_attempts",
-    "clutch_fg_pct",
-    "clutch_ft_make",
-    "clutch_ft_miss",
-    "clutch_ft_attempts",
-    "clutch_ft_pct",
-    "clutch_assists",
-    "clutch_rebounds",
-    "clutch_steals",
-    "clutch_turnovers",
-)
-
 
 def with_season_year(rows: DataFrame) -> DataFrame:
     """Add ``season_year`` from ``season_id``, pooling preseason, regular season and playoffs."""
@@ -59,12 +41,11 @@ def named_players(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("player_name").isNotNull())
 
 
-def player_totals(events: DataFrame, by: Sequence[str] = PLAYER, extra: Sequence[Column] = ()) -> DataFrame:
-    """The sums of the events, the exact number of games they fall in, and any ``extra`` aggregates."""
+def player_totals(events: DataFrame, by: Sequence[str] = PLAYER) -> DataFrame:
+    """The sums of the events and the exact number of games they fall in."""
     return events.groupBy(*by).agg(
         F.count_distinct("game_id").alias("clutch_games_played"),
         *(F.sum(column).alias(total) for total, column in TOTALS.items()),
-        *extra,
     )
 
 
@@ -95,14 +76,10 @@ def usage_per_game(stats: DataFrame) -> DataFrame:
     return stats.withColumn("usage_per_game", safe_ratio("clutch_possessions_used", "clutch_games_played"))
 
 
-def stats_from_totals(totals: DataFrame, by: Sequence[str] = PLAYER) -> DataFrame:
-    """The published statistics, from the output of ``player_totals``."""
-    return possessions_used(shooting_rates(totals)).select(*by, *STATISTICS)
-
-
 def player_stats(clutch: DataFrame, by: Sequence[str] = PLAYER) -> DataFrame:
     """The clutch statistics of each id and name. A missing name is a group too."""
-    return stats_from_totals(player_totals(attributed_events(clutch), by), by)
+    totals = player_totals(attributed_events(clutch), by)
+    return possessions_used(shooting_rates(totals)).select(*by, *PLAYER_STATISTICS)
 
 
 def player_rankings(stats: DataFrame) -> DataFrame:

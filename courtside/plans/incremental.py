@@ -1,5 +1,6 @@
 """The clutch table and the player statistics, kept up to date from the feed without rebuilding history."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,10 +11,17 @@ from courtside.functions.reuse import built_once
 from courtside.operators import feed
 from courtside.operators.cleaning import Dimensions
 from courtside.operators.clutch import clutch_events_of
-from courtside.operators.player_stats import PLAYER, TOTALS, attributed_events, stats_from_totals, with_season_year
+from courtside.operators.player_stats import (
+    PLAYER,
+    TOTALS,
+    attributed_events,
+    possessions_used,
+    shooting_rates,
+    with_season_year,
+)
 from courtside.scaling.joins import key_filter
 from courtside.sources.batches import INITIAL, BatchFolders, KeyedTable
-from courtside.sources.schemas import CLUTCH_EVENTS, PLAY_KEY
+from courtside.sources.schemas import CLUTCH_EVENTS, PLAY_KEY, PLAYER_STATISTICS
 
 # Beside each total lies the number of known values in it, so it can become unknown again when they go.
 _KNOWN = {total: f"{total}_known" for total in TOTALS}
@@ -74,40 +82,39 @@ class PlayerStatsTable:
     def __init__(self, clutch: ClutchTable, by: Sequence[str] = PLAYER):
         self._clutch, self._by = clutch, by
         types = CLUTCH_EVENTS | {"season_year": "int"}
-        schema = {name: types[name] for name in by} | dict.fromkeys(_COUNTERS, "bigint")
-        self._totals = BatchFolders(clutch.spark, f"{clutch.folder}/player_totals", schema)
+        schema = {name: types[name] for name in by} | PLAYER_STATISTICS | dict.fromkeys(_KNOWN.values(), "bigint")
+        self._stats = BatchFolders(clutch.spark, f"{clutch.folder}/player_clutch_stats", schema)
 
     def start_from(self, clutch_events: DataFrame) -> None:
         """Store the clutch plays of the archive and their statistics, unless that has been done already."""
         self._clutch.start_from(clutch_events)
-        if not self._totals.has(INITIAL):
-            self._update_totals(INITIAL)
+        if not self._stats.has(INITIAL):
+            self._publish(INITIAL)
 
     def apply(self, messages: DataFrame, batch: int) -> None:
         """Merge one batch of raw messages, and count it and any batch that a stopped run left uncounted."""
         self._clutch.apply(messages, batch)
-        counted = max(self._totals.numbers(), default=INITIAL)
+        counted = max(self._stats.numbers(), default=INITIAL)
         for pending in self._clutch.batches():
             if pending > counted:
-                self._update_totals(pending)
+                self._publish(pending)
 
-    def read(self) -> DataFrame:
-        """The current statistics."""
-        return self._statistics(self._totals.latest())
+    def read(self, through: float = math.inf) -> DataFrame:
+        """The statistics as they stand, or as they stood after a batch."""
+        return self._stats.latest(through).select(*self._by, *PLAYER_STATISTICS)
 
     def read_with_changes(self) -> DataFrame:
         """The current statistics, with ``changed`` set on the rows that the starting table does not have."""
-        current, initial = self.read(), self._statistics(self._totals.latest(INITIAL))
+        current, initial = self.read(), self.read(INITIAL)
         whole_row = F.struct(*current.columns)
         compared = current.join(initial.select(whole_row.alias("initial")), whole_row == F.col("initial"), "left")
         return compared.select(*current.columns, F.col("initial").isNull().alias("changed"))
 
-    def _update_totals(self, batch: int) -> None:
+    def _publish(self, batch: int) -> None:
         events = with_season_year(attributed_events(self._clutch.touched_games(batch)))
         changes = events.groupBy(*self._by, "game_id").agg(*_changes_within_game()).drop("game_id")
-        totals = changes.unionByName(self._totals.latest(batch - 1)).groupBy(*self._by).agg(*sums(*_COUNTERS))
-        self._totals.write(batch, totals.where("clutch_games_played > 0"))
-
-    def _statistics(self, totals: DataFrame) -> DataFrame:
+        previous = self._stats.latest(batch - 1).select(changes.columns)
+        totals = changes.unionByName(previous).groupBy(*self._by).agg(*sums(*_COUNTERS))
         nullable = {total: F.expr(f"IF({known} > 0, {total}, NULL)") for total, known in _KNOWN.items()}
-        return stats_from_totals(totals.withColumns(nullable), self._by)
+        remaining = totals.where("clutch_games_played > 0").withColumns(nullable)
+        self._stats.write(batch, possessions_used(shooting_rates(remaining)))

@@ -59,13 +59,11 @@ class Rebuild:
             raise StageFailed(recipe.stage, name, error) from error
 
     def is_current(self, name: str) -> bool:
-        """Whether the table is complete and not left over from before its parent was last replaced."""
-        finished = self.warehouse.finished_at(name)
-        parent = PUBLISHED_TABLES[name].parent
-        if finished is None or parent is None:
-            return finished is not None
-        parent_finished = self.warehouse.finished_at(parent)
-        return parent_finished is not None and parent_finished <= finished
+        """Whether the table is complete and not left over from before an ancestor was last replaced."""
+        finished, parent = self.warehouse.finished_at(name), PUBLISHED_TABLES[name].parent
+        if finished is None:
+            return False
+        return parent is None or (self.is_current(parent) and self.warehouse.finished_at(parent) <= finished)
 
     def remaining_stages(self) -> tuple[int, ...]:
         """The first stage with a table that is not current, and all stages after it."""
@@ -75,9 +73,9 @@ class Rebuild:
         return ()
 
     def run(self, stages: Iterable[int] = STAGES) -> DataFrame:
-        """Run the stages in order, stopping at the first failure, and report on every finished table."""
+        """Run the stages in order, stopping at the first failure, and report on every table that is current."""
         written = {name: self.build_table(name) for stage in sorted(stages) for name in _tables_of(stage)}
-        stored = [name for name in PUBLISHED_TABLES if self.warehouse.finished_at(name) is not None]
+        stored = [name for name in PUBLISHED_TABLES if name in written or self.is_current(name)]
         return union_all(self._describe(name, written.get(name)) for name in stored)
 
     def resume(self) -> DataFrame:

@@ -6,11 +6,15 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from courtside.scaling.scratch import scratch_folder
+from courtside.scaling.scratch import materialize, scratch_folder
 
 # The longest vector, of a key and a number per row, that is sent whole to every executor: about 50 MB.
 MAX_BROADCAST_ROWS = 1_000_000
 
+# A checkpoint keeps its plan's size estimate, and a step that joins the state with itself squares that number
+# until the planner stalls on it. Writing the state as a table every so many steps resets it.
+_STEPS_PER_TABLE = 8
+
 
 class NotConverged(RuntimeError):
     """An iteration reached its step limit before its tolerance."""
@@ -70,7 +74,9 @@ def solve_linear_system(
     start = system.withColumns({"solution": zero, "residual": F.col("target"), "direction": zero, "image": zero})
     state, counted = checkpoint_with_totals(start, "count(*) AS unknowns")
     errors, stride = [], 1.0
-    for _ in range(max_steps):
+    for step in range(1, max_steps + 1):
+        if step % _STEPS_PER_TABLE == 0:
+            state = materialize(state)
         vector = broadcast_if_short(state.selectExpr(*keys, "residual / diagonal AS value"), counted["unknowns"])
         state, totals = checkpoint_with_totals(
             add_terms(state, keys, multiply(vector), "product"),

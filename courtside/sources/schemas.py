@@ -88,6 +88,24 @@ CLUTCH_EVENTS: Schema = {
     "turnover": "int",
 }
 
+PLAYER_STATISTICS: Schema = {
+    "clutch_games_played": "bigint",
+    "clutch_possessions_used": "bigint",
+    "clutch_points": "bigint",
+    "clutch_fg_make": "bigint",
+    "clutch_fg_miss": "bigint",
+    "clutch_fg_attempts": "bigint",
+    "clutch_fg_pct": "double",
+    "clutch_ft_make": "bigint",
+    "clutch_ft_miss": "bigint",
+    "clutch_ft_attempts": "bigint",
+    "clutch_ft_pct": "double",
+    "clutch_assists": "bigint",
+    "clutch_rebounds": "bigint",
+    "clutch_steals": "bigint",
+    "clutch_turnovers": "bigint",
+}
+
 # What names one play. The sources do not enforce it.
 PLAY_KEY = ("game_id", "eventnum")
 

@@ -116,7 +116,7 @@ def test_stints_and_plus_minus(spark):
         ("home", 1, 2, 7, 8, 120, 0),
         ("home", 2, 1, 3, 7, 240, 120),
     ]
-    balance = lineups.plus_minus(log.per_game(lineups.clutch_on_court))
+    balance = lineups.plus_minus(log.credited())
     assert values(balance) == [(1, 1, 0, 2, -2), (2, 1, 3, 0, 3), (9, 1, 2, 3, -1)]
 
 

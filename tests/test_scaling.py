@@ -19,6 +19,11 @@ from tests.support import final_plan, frame, values
 
 KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": False}
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
+SMALL_PARTITIONS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 1.5,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+}
 
 
 @settings(max_examples=6, deadline=None, database=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -92,6 +97,16 @@ def test_the_solver_matches_a_direct_solution(spark):
         solve_linear_system(system, ["unknown"], multiply, max_steps=1)
 
 
+def test_a_long_solve_that_joins_its_vector_with_itself_keeps_going(spark):
+    system = spark.range(1, 31).withColumns({"target": F.lit(1.0), "diagonal": F.lit(1.0)})
+
+    def multiply(vector):
+        return vector.join(vector.select("id"), "id").selectExpr("id", "id * value AS term")
+
+    solved = values(solve_linear_system(system, ["id"], multiply, tolerance=1e-12), "id", "solution")
+    assert solved == [(number, pytest.approx(1 / number)) for number in range(1, 31)]
+
+
 def test_a_top_list_prunes_the_scan_and_needs_no_sort(spark, tiny_dir, configure):
     configure({"spark.sql.maxMetadataStringLength": 10_000})
     plan = final_plan(derive_table(read_sources(spark, tiny_dir), "top_clutch_scorers"))
@@ -112,18 +127,17 @@ def test_the_plays_are_shuffled_once_and_without_their_text(spark, tiny_dir, con
     assert "description" not in plan.split("Exchange")[0]
 
 
-def test_a_hot_key_is_split_when_the_dimensions_outgrow_a_broadcast(spark, messy_dir, configure):
-    configure(
-        NO_BROADCASTS
-        | {
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 1.5,
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
-        }
-    )
+def test_hot_keys_are_split_when_the_dimensions_outgrow_a_broadcast(spark, messy_dir, configure):
+    configure(NO_BROADCASTS | SMALL_PARTITIONS)
     sources = read_sources(spark, messy_dir)
-    plan = final_plan(derive_table(sources._replace(plays=sources.plays.repartition(8)), "cleaned_plays"))
-    assert plan.count("skew=true") == 2
+    plays = derive_table(sources._replace(plays=sources.plays.repartition(8)), "cleaned_plays")
+    per_player = plays.groupBy("player1_id", "player_name_full").agg(F.max("homedescription"), F.max("game_id"))
+    assert final_plan(per_player).count("skew=true") == 2
+
+
+def test_an_oversized_game_stays_split_when_it_meets_the_register(spark, messy_dir, configure):
+    configure(NO_BROADCASTS | SMALL_PARTITIONS | KEEP_PARTITIONS | {groups.GROUP_LIMIT_SETTING: 200})
+    assert "skew=true" in final_plan(games.credited_plays(spark, messy_dir))
 
 
 def test_a_limit_per_group_is_applied_before_the_shuffle(spark):
