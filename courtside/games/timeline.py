@@ -2,17 +2,18 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtside.functions.parsing import canonical_game_id
 from courtside.functions.situations import in_closing_time, in_window, play_order
 from courtside.games.credits import credit_plays, read_descriptions
-from courtside.operators.cleaning import standardize_plays, totals_per_game
+from courtside.operators.cleaning import standardize_plays
 from courtside.quality.register import game_register
 from courtside.quality.validation import sound_plays, with_clock_and_version
-from courtside.scaling.groups import GroupJob, per_group
+from courtside.scaling.groups import GroupJob, split_by_group_size, union_all
 from courtside.scaling.joins import skew_safe_join
-from courtside.scaling.scans import Scan, previous_known, running_count, scan_whole_groups
+from courtside.scaling.scans import Scan, previous_known, running_count, scan_split_groups, scan_whole_groups
 
 TIMELINE_COLUMNS = (
     "game_id",
@@ -28,6 +29,11 @@ TIMELINE_COLUMNS = (
 )
 
 
+def _parse(raw_plays: DataFrame) -> DataFrame:
+    """Everything that needs the text of a play."""
+    return read_descriptions(with_clock_and_version(standardize_plays(raw_plays)))
+
+
 def order_plays(plays: DataFrame, scan: Scan) -> DataFrame:
     """Add each play's position ``seq``, the margins around it, and whether it began in the clutch."""
     margin = F.col("score_margin")
@@ -69,7 +75,7 @@ class ReplayedGameLog(GameLog):
 
     def __init__(self, raw_plays: DataFrame, raw_games: DataFrame):
         super().__init__(raw_games)
-        self._raw_plays = raw_plays
+        self._raw_plays = raw_plays.where("game_id != ''")
 
     def credited(self) -> DataFrame:
         return self.per_game(lambda credited, _: credited)
@@ -82,16 +88,20 @@ class ReplayedGameLog(GameLog):
         needed = in_closing_time() | F.col("score_margin").isNotNull()
         return self._replay(needed, lambda credited, _: credited.where("clutch").drop("seq"))
 
+    def _game_sizes(self) -> DataFrame:
+        """For each id as it is written, the rows of its whole game. Such ids can be filtered without parsing."""
+        same_game = Window.partitionBy(canonical_game_id(F.col("game_id")))
+        return self._raw_plays.groupBy("game_id").count().withColumn("count", F.sum("count").over(same_game))
+
     def _replay(self, needed: Column, job: GroupJob) -> DataFrame:
-        def follow_games(plays: DataFrame, scan: Scan) -> DataFrame:
-            ordered = order_plays(sound_plays(plays).where(needed), scan)
-            if scan is scan_whole_groups:
-                # These games are small and already in place, so a plain join moves no play.
-                timeline = ordered.join(self.register, "game_id")
-            else:
-                timeline = skew_safe_join(ordered, self.register, ["game_id"])
-            return job(credit_plays(timeline), scan)
-
-        of_games = standardize_plays(self._raw_plays).where("game_id IS NOT NULL")
-        plays = read_descriptions(with_clock_and_version(of_games))
-        return per_group(plays, "game_id", follow_games, totals_per_game(self._raw_plays, count=F.count("*")))
+        ordinary, oversized = split_by_group_size(self._raw_plays, "game_id", self._game_sizes())
+        timelines: list[tuple[DataFrame, Scan]] = []
+        if ordinary is not None:
+            plays = sound_plays(_parse(ordinary).repartition("game_id")).where(needed)
+            timeline = order_plays(plays, scan_whole_groups).join(self.register, "game_id")
+            timelines.append((timeline, scan_whole_groups))
+        if oversized is not None:
+            plays = sound_plays(_parse(oversized)).where(needed)
+            timeline = skew_safe_join(order_plays(plays, scan_split_groups), self.register, ["game_id"])
+            timelines.append((timeline, scan_split_groups))
+        return union_all(job(credit_plays(timeline), scan) for timeline, scan in timelines)

@@ -34,7 +34,7 @@ def union_all(parts: Iterable[DataFrame], allow_missing: bool = False) -> DataFr
 def split_by_group_size(rows: DataFrame, key: str, sizes: DataFrame | None = None) -> SizedGroups:
     """Set the oversized groups apart. If they are too many to list, every group is treated as oversized.
 
-    ``sizes`` has the ``count`` of rows per key, for callers who have a cheaper way to it than counting ``rows``.
+    ``sizes`` gives the ``count`` to judge each key by, where that is not simply its number of rows.
     """
     limit = int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
     too_large = (rows.groupBy(key).count() if sizes is None else sizes).where(F.col("count") > limit)
@@ -48,13 +48,13 @@ def split_by_group_size(rows: DataFrame, key: str, sizes: DataFrame | None = Non
     return SizedGroups(rows.where(~oversized), rows.where(oversized))
 
 
-def per_group(rows: DataFrame, key: str, job: GroupJob, sizes: DataFrame | None = None) -> DataFrame:
+def per_group(rows: DataFrame, key: str, job: GroupJob) -> DataFrame:
     """Run a job that treats each group on its own, handing it the scan that suits the size of the groups.
 
     Ordinary groups are shuffled once, by key, and every window, aggregate and join of the job that includes
     the key reuses that placement. Oversized groups are never brought together.
     """
-    ordinary, oversized = split_by_group_size(rows, key, sizes)
+    ordinary, oversized = split_by_group_size(rows, key)
     results = []
     if ordinary is not None:
         results.append(job(ordinary.repartition(key), scan_whole_groups))
