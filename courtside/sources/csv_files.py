@@ -17,6 +17,9 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 # RFC 4180: a quote inside a quoted field is doubled, and white space is part of the value.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+_OPENS_FIELD = r'(?:^|,)"(?:[^"]++|"")*+\z'
+_CLOSES_FIELD = r'^(?:[^"]++|"")*+"(?:,|\z)'
+
 
 class MissingColumns(ValueError):
     """The header of a source file lacks columns that the jobs need."""
@@ -30,10 +33,13 @@ def typed_field(text: Column, data_type: str) -> Column:
 
 
 def _has_multiline_fields(spark: SparkSession, path: str) -> bool:
-    """Whether some line leaves a quote open. Only files without such lines can be split among tasks."""
+    """Whether some line opens a quoted field and some line closes one. Other files can be split among tasks.
+
+    Asking for both keeps a stray quote or a line that was cut short from swallowing the lines after it.
+    """
     line = F.col("value")
-    open_quote = line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
-    return spark.read.text(path).where(open_quote).count() > 0
+    unbalanced = spark.read.text(path).where(line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1))
+    return all(unbalanced.agg(F.bool_or(line.rlike(_OPENS_FIELD)), F.bool_or(line.rlike(_CLOSES_FIELD))).first())
 
 
 def read_csv(spark: SparkSession, path: str, schema: schemas.Schema, multiline: bool | None = None) -> DataFrame:

@@ -22,6 +22,18 @@ def test_query(spark, tiny_dir, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/game_register"), defined("game_register", tiny_dir))
 
 
+def test_ingest(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "play_by_play.csv").write_text("game_id\n7\n")
+    assert main(["ingest", f"{tmp_path}/in", f"{tmp_path}/out"]) == 0
+    assert spark.read.parquet(f"{tmp_path}/out/quarantined_lines").first()[1:] == (2, "bad_header", "7")
+
+
+def test_a_missing_data_folder_is_reported(spark, tmp_path, caplog):
+    assert main(["query", "game_register", f"{tmp_path}/nowhere"]) == 1
+    assert "nowhere/games.parquet" in caplog.text
+
+
 def test_merge(spark, tiny_dir, tmp_path):
     assert main(["merge", tiny_dir, str(tmp_path), f"{tiny_dir}/play_feed.parquet", "--batch", "1"]) == 0
     assert_same_rows(PlayTable(spark, str(tmp_path)).read(), defined("play_feed_upsert", tiny_dir))

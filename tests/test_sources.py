@@ -62,6 +62,13 @@ def test_columns_are_found_by_name(spark, tmp_path, multiline):
     assert values(players) == [(None, "Finch", None, None), (4, "Lark, Jr.", None, None)]
 
 
+@pytest.mark.parametrize("damaged", ['1,"Lark, cut sho', "1,Lark 6'7\""])
+def test_a_damaged_line_does_not_swallow_the_next(spark, tmp_path, damaged):
+    write_tree(tmp_path, {"people.csv": f'person_id,display_first_last\n{damaged}\n2,Finch\n3,"Wren, Jr."\n'})
+    players = values(csv_files.read_players(spark, f"{tmp_path}/people.csv"), "person_id", "display_first_last")
+    assert players[1:] == [(2, "Finch"), (3, "Wren, Jr.")]
+
+
 def test_a_missing_column_is_named(spark, tmp_path):
     write_tree(tmp_path, {"people.csv": "person_id\n1\n"})
     with pytest.raises(csv_files.MissingColumns, match="display_first_last"):
