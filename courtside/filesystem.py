@@ -1,5 +1,7 @@
 """The few questions about folders that Spark's readers cannot answer, for any Hadoop file system."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 # Spark writes this file last, once every task of a write has committed.
@@ -36,3 +38,25 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
         raise FileExistsError(path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this application made with ``make_temporary_folder``, ahead of its end."""
+    file_system, location = _locate(spark, path)
+    if not file_system.cancelDeleteOnExit(location):
+        raise PermissionError(f"{path} is not a temporary folder of this application")
+    file_system.delete(location, True)
+
+
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, which must not exist yet."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())

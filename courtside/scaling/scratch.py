@@ -2,10 +2,12 @@
 
 import tempfile
 import uuid
+from collections import deque
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtside.filesystem import make_temporary_folder
+from courtside.filesystem import make_temporary_folder, remove_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -26,12 +28,49 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
+def _write_and_scan(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a scratch table and return a scan of it.
 
     This cuts the lineage like a checkpoint. Unlike one, it lets readers prune columns and tells the planner
     the true size, so the result is broadcast exactly when it is small enough.
     """
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _write_and_scan(rows, scratch_folder(rows.sparkSession))
+
+
+class Workspace:
+    """Scratch tables that last only for a ``with`` block, so nothing that leaves the block may read them.
+
+    A loop gives ``keep``, the number of its latest tables that it still reads; older ones go at once.
+    """
+
+    def __init__(self, spark: SparkSession, keep: int | None = None):
+        self._spark = spark
+        self._keep = keep
+        self._folders: deque[str] = deque()
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._shrink_to(0)
+
+    def folder(self) -> str:
+        """A new, empty folder."""
+        self._folders.append(scratch_folder(self._spark))
+        return self._folders[-1]
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        """As ``materialize``, into this workspace."""
+        saved = _write_and_scan(rows, self.folder())
+        if self._keep is not None:
+            self._shrink_to(self._keep)
+        return saved
+
+    def _shrink_to(self, count: int) -> None:
+        while len(self._folders) > count:
+            remove_folder(self._spark, self._folders.popleft())
