@@ -121,7 +121,7 @@ class AttentionClassifier:
         }
 
 
-def fit_attention(sample: Sample, steps: int = 300, batch_size: int = 32, seed: int = 0) -> AttentionClassifier:
+def fit_attention(sample: Sample, steps: int = 500, batch_size: int = 32, seed: int = 0) -> AttentionClassifier:
     """Train the encoder, the attention and the output layer together. The same sample gives the same fit."""
     random = np.random.default_rng(seed)
     shapes = {

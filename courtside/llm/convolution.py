@@ -1,8 +1,8 @@
 """A convolutional text classifier (Kim, 2014) over hashed word embeddings.
 
-A word's vector is the sum of the embeddings of two hash buckets, that of the word and that of its stem. Filters of
-several widths slide over the vectors, each keeps its strongest response anywhere in the text, and a logistic layer
-weighs the responses. So one insult counts as much in a book as in a sentence.
+A word's vector is the sum of the embeddings of the hash buckets of the word and of its stems. Filters of several
+widths slide over the vectors, each keeps its strongest response anywhere in the text, and a logistic layer weighs
+the responses. So an insult counts as much in a book as in a sentence.
 """
 
 from dataclasses import dataclass
@@ -21,7 +21,7 @@ DIMENSIONS = 8
 
 # So many buckets that an unknown word seldom shares one with an insult. Only those in use have a row.
 BUCKET_BITS = 30
-_STEM_BYTES = 5
+_STEM_BYTES = (5, 7)
 
 _REACH = max(WIDTHS)
 
@@ -31,11 +31,16 @@ _TAPS = np.arange(_REACH * DIMENSIONS) < DIMENSIONS * np.repeat(WIDTHS, FILTERS_
 # A long text is convolved so many windows at a time.
 _BLOCK = 4096
 
+# By how many standard errors a bucket's share of label 1 is doubted at the start of training.
+_DOUBT = 3.0
+
+_EMBEDDING_RATE = 0.002
+
 
 def _buckets(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The two buckets of every word, in two rows, and the bounds of the texts among the words."""
+    """A column of buckets for every word, and the bounds of the texts among the words."""
     words = find_words(texts, FOLDED_WORDS)
-    hashes = np.stack([words.hashes(), mix(words.hashes(_STEM_BYTES))])
+    hashes = np.stack([words.hashes(), *(mix(words.hashes(length) + np.uint64(length)) for length in _STEM_BYTES)])
     return (hashes >> (64 - BUCKET_BITS)).astype(np.int32), words.bounds
 
 
@@ -57,7 +62,7 @@ class ConvolutionalClassifier:
 
     def respond(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
         """For each filter, the embedding rows and vectors of its strongest window and its response; then the score."""
-        padding = np.full((2, _REACH - 1), -1, np.int32)
+        padding = np.full((len(rows), _REACH - 1), -1, np.int32)
         padded = np.concatenate([padding, rows, padding], axis=1)
         chosen = padded[:, self._strongest_windows(padded)[:, None] + np.arange(_REACH)]
         vectors = self.embeddings[chosen].sum(axis=0).reshape(len(_TAPS), -1)
@@ -76,14 +81,14 @@ class ConvolutionalClassifier:
             "bias": error,
         }
         by_word = (by_filter[:, None] * self.weights["filters"]).reshape(-1, DIMENSIONS)
-        return dense, chosen.ravel(), np.tile(by_word, (2, 1))
+        return dense, chosen.ravel(), np.tile(by_word, (len(rows), 1))
 
     def _strongest_windows(self, rows: np.ndarray) -> np.ndarray:
         filters = np.arange(len(_TAPS))
         strongest, places = np.full(len(filters), -np.inf), np.zeros(len(filters), int)
         for start in range(0, rows.shape[1] - _REACH + 1, _BLOCK):
-            words, stems = self.embeddings.take(rows[:, start : start + _BLOCK + _REACH - 1], axis=0)
-            vectors, count = words + stems, len(words) - _REACH + 1
+            vectors = self.embeddings.take(rows[:, start : start + _BLOCK + _REACH - 1], axis=0).sum(axis=0)
+            count = len(vectors) - _REACH + 1
             windows = np.concatenate([vectors[tap : tap + count] for tap in range(_REACH)], axis=1)
             responses = self.weights["filters"] @ windows.T
             best = responses.argmax(axis=1)
@@ -93,25 +98,17 @@ class ConvolutionalClassifier:
 
 
 def _bucket_evidence(texts: list[np.ndarray], labels: np.ndarray, count: int) -> np.ndarray:
-    """For each row, the chance that its bucket alone gives a text label 1, by EM on a noisy-or of the buckets.
+    """For each row, from 0 to 1, how far Wilson's lower bound on its texts' share of label 1 is above the average.
 
     Max pooling passes gradients to a few words per text. From a random start these are seldom the telling ones, and
-    the network learns its examples by their rare words. Starting one dimension at this estimate avoids that.
+    the network learns its examples by their rare words. Starting the embeddings at this estimate avoids that.
     """
     present = [np.unique(rows[rows >= 0]) for rows in texts]
-    frequency = np.bincount(np.concatenate(present), minlength=count)
-    positives = [rows for rows, label in zip(present, labels) if label]
-    row, text = np.concatenate(positives), np.repeat(np.arange(len(positives)), list(map(len, positives)))
-    chance = np.full(count, 1e-3)
-    for _ in range(EM_STEPS):
-        explained = -np.expm1(np.bincount(text, np.log1p(-chance)[row], len(positives)) - 1e-3)
-        chance *= np.bincount(row, 1 / explained[text], count) / (frequency + PRIOR_TEXTS)
-    return chance
-
-
-EM_STEPS = 30
-PRIOR_TEXTS = 2
-EMBEDDING_RATE = 0.01
+    rows, row_labels = np.concatenate(present), np.repeat(labels, list(map(len, present)))
+    trials, hits = np.bincount(rows, minlength=count), np.bincount(rows, row_labels, count)
+    margin = _DOUBT * np.sqrt(hits * (trials - hits) / trials + _DOUBT**2 / 4)
+    lower_bound = (hits + _DOUBT**2 / 2 - margin) / (trials + _DOUBT**2)
+    return np.maximum(0, lower_bound - labels.mean()) / (1 - labels.mean())
 
 
 def fit_convolution(sample: Sample, steps: int = 300, batch_size: int = 32, seed: int = 0) -> ConvolutionalClassifier:
@@ -130,17 +127,19 @@ def fit_convolution(sample: Sample, steps: int = 300, batch_size: int = 32, seed
         "output": np.abs(noise(0.3, len(_TAPS))),
         "bias": np.array(-2, np.float32),
     }
-    weights["filters"][:, ::DIMENSIONS] += 0.5 * _TAPS[:, ::DIMENSIONS]
+    # Each filter starts out attentive to one dimension.
+    weights["filters"][np.arange(len(_TAPS)), np.arange(len(_TAPS)) % DIMENSIONS] += 0.5
     model = ConvolutionalClassifier(known, noise(0.01, len(known) + 1, DIMENSIONS), weights)
     texts = [model.rows_of(buckets) for buckets in hashed]
-    model.embeddings[:-1, 0] = _bucket_evidence(texts, sample.labels, len(known))
+    evidence = _bucket_evidence(texts, sample.labels, len(known))
+    model.embeddings[np.arange(len(known)), known.to_numpy() % DIMENSIONS] = evidence
     model.embeddings[-1] = 0
 
     optimiser = Adam(weights, rate=0.01)
     for batch in minibatches(sample.labels, steps, batch_size, random):
         dense, rows, changes = zip(*(model.gradients(texts[number], sample.labels[number]) for number in batch))
         optimiser.step(dense)
-        np.subtract.at(model.embeddings, np.concatenate(rows), EMBEDDING_RATE * np.concatenate(changes))
+        np.subtract.at(model.embeddings, np.concatenate(rows), _EMBEDDING_RATE * np.concatenate(changes))
         model.embeddings[-1] = 0
     weights["bias"] += sample.log_odds()
     return model

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside.llm.documents import text_or_empty
+from courtside.llm.winnowing import winnow
+from courtside.llm.words import FOLDED_WORDS, find_words
 from courtside.scaling.groups import union_all
 from courtside.scaling.scratch import Workspace
 
@@ -33,6 +35,16 @@ class Sample:
     def has_both_labels(self) -> bool:
         return 0 < self.labels.sum() < len(self.labels)
 
+    def without_near_copies(self) -> "Sample":
+        """One text per label and smallest hash of five words, so that a much-copied text is not learnt by heart."""
+        first_with: dict[tuple, int] = {}
+        for number, (text, label) in enumerate(zip(self.texts, self.labels)):
+            words = find_words([text], FOLDED_WORDS)
+            _, hashes = winnow(words.hashes(), words.text_numbers(), span=5, gram=5)
+            first_with.setdefault((label, hashes.min() if len(hashes) else text), number)
+        kept = list(first_with.values())
+        return Sample([self.texts[number] for number in kept], self.labels[kept], self.prior)
+
     def log_odds(self) -> float:
         """What to add to the logit of a model that was trained on equally many examples of each label."""
         return math.log(self.prior / (1 - self.prior))

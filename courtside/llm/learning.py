@@ -63,7 +63,7 @@ def fit_classifier(
     docs: DataFrame, labels: DataFrame, fit: Callable[[Sample], Classifier], limits: SampleLimits
 ) -> Classifier:
     """Fit on a bounded sample. Without examples of both labels every text scores the share of label 1, or 0."""
-    sample = draw_sample(docs, labels, limits)
+    sample = draw_sample(docs, labels, limits).without_near_copies()
     return fit(sample) if sample.has_both_labels() else ConstantScore(sample.prior)
 
 
