@@ -136,7 +136,11 @@ def fit_attention(sample: Sample, steps: int = 500, batch_size: int = 32, seed:
     weights = {name: random.normal(0, 0.1, shape).astype(np.float32) for name, shape in shapes.items()}
     model, optimiser = AttentionClassifier(weights), Adam(weights, rate=0.01, decay=0.05)
     bags = [passage_features(*split_passages([text])).astype(np.float16) for text in sample.texts]
-    for batch in minibatches(sample.labels, steps, batch_size, random):
-        optimiser.step([model.gradients(bags[number].astype(np.float32), sample.labels[number]) for number in batch])
+
+    def gradient(number: int) -> Weights:
+        return model.gradients(bags[number].astype(np.float32), sample.labels[number])
+
+    for batch in minibatches(sample.labels, gradient, steps, batch_size, random):
+        optimiser.step(batch)
     weights["bias"] += sample.log_odds()
     return model

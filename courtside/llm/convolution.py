@@ -37,7 +37,7 @@ _DOUBT = 3.0
 _EMBEDDING_RATE = 0.002
 
 
-def _buckets(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def word_buckets(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """A column of buckets for every word, and the bounds of the texts among the words."""
     words = find_words(texts, FOLDED_WORDS)
     hashes = np.stack([words.hashes(), *(mix(words.hashes(length) + np.uint64(length)) for length in _STEM_BYTES)])
@@ -53,7 +53,7 @@ class ConvolutionalClassifier:
     weights: Weights
 
     def scores(self, texts: list[bytes]) -> np.ndarray:
-        buckets, bounds = _buckets(texts)
+        buckets, bounds = word_buckets(texts)
         rows = self.rows_of(buckets)
         return np.array([self.respond(rows[:, start:stop])[-1] for start, stop in pairwise(bounds)])
 
@@ -114,7 +114,7 @@ def _bucket_evidence(texts: list[np.ndarray], labels: np.ndarray, count: int) ->
 def fit_convolution(sample: Sample, steps: int = 300, batch_size: int = 32, seed: int = 0) -> ConvolutionalClassifier:
     """Train the embeddings, the filters and the output layer by backpropagation. The same sample gives the same fit."""
     random = np.random.default_rng(seed)
-    hashed = [_buckets([text])[0] for text in sample.texts]
+    hashed = [word_buckets([text])[0] for text in sample.texts]
     seen, text_counts = np.unique(np.concatenate([np.unique(buckets) for buckets in hashed]), return_counts=True)
     known = pd.Index(seen[text_counts > 1])
 
@@ -135,9 +135,12 @@ def fit_convolution(sample: Sample, steps: int = 300, batch_size: int = 32, seed
     model.embeddings[np.arange(len(known)), known.to_numpy() % DIMENSIONS] = evidence
     model.embeddings[-1] = 0
 
+    def gradient(number: int) -> tuple[Weights, np.ndarray, np.ndarray]:
+        return model.gradients(texts[number], sample.labels[number])
+
     optimiser = Adam(weights, rate=0.01)
-    for batch in minibatches(sample.labels, steps, batch_size, random):
-        dense, rows, changes = zip(*(model.gradients(texts[number], sample.labels[number]) for number in batch))
+    for batch in minibatches(sample.labels, gradient, steps, batch_size, random):
+        dense, rows, changes = zip(*batch)
         optimiser.step(dense)
         np.subtract.at(model.embeddings, np.concatenate(rows), _EMBEDDING_RATE * np.concatenate(changes))
         model.embeddings[-1] = 0

@@ -33,6 +33,7 @@ _FURNITURE_WORDS = frozenset(
     """.split()
 )
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_SERIAL_NUMBER = re.compile(r"[-_][0-9]{2,}")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -137,7 +138,7 @@ class _LineParser(HTMLParser):
     def _start_element(self, tag: str, attributes: dict[str, str]) -> None:
         parent, classes, role = self._open[-1], attributes.get("class", ""), attributes.get("role", "")
         words = _name_words(f"{classes} {attributes.get('id', '')} {role}")
-        slot = xxh32_intdigest(" ".join([tag, *sorted(_name_words(classes))]).encode(), parent.slot)
+        slot = xxh32_intdigest(f"{tag} {_SERIAL_NUMBER.sub('', classes)}".encode(), parent.slot)
         element = _Element(tag, parent.slot if tag == "body" else slot, start=len(self.lines))
         element.box = (parent.box or parent) if tag in _PROSE else None
         element.is_prose = tag in _HEADINGS or tag in _PROSE | {"td", "th"} and not classes
@@ -199,7 +200,7 @@ def _zones(parser: _LineParser) -> list[Zone]:
 def page_lines(html: str) -> list[Line]:
     """The visible lines in page order, with character references decoded and white space collapsed."""
     parser = _LineParser()
-    parser.feed(html.removeprefix("﻿"))
+    parser.feed(html.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}"))
     parser.close()
     lines = []
     for (text, is_link, element), zone in zip(parser.lines, _zones(parser)):

@@ -2,7 +2,8 @@
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from typing import Protocol
+from functools import cache
+from typing import Protocol, TypeVar
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from courtside.llm.batches import map_texts
 from courtside.llm.labels import Sample, SampleLimits, draw_sample
 
 Weights = dict[str, np.ndarray]
+Gradient = TypeVar("Gradient")
 
 
 class Classifier(Protocol):
@@ -32,11 +34,14 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
 
 
-def minibatches(labels: np.ndarray, steps: int, size: int, random: np.random.Generator) -> Iterator[np.ndarray]:
-    """Numbers of examples, half of each label in every batch, so that a rare label is seen as often as the other."""
+def minibatches(
+    labels: np.ndarray, gradient: Callable[[int], Gradient], steps: int, size: int, random: np.random.Generator
+) -> Iterator[list[Gradient]]:
+    """The gradients of batches of examples, half of each label, so that a rare label is seen as often as the other."""
     by_label = [np.flatnonzero(labels == label) for label in (0, 1)]
     for _ in range(steps):
-        yield np.concatenate([random.choice(examples, size // 2) for examples in by_label])
+        drawn = np.concatenate([random.choice(examples, size // 2) for examples in by_label])
+        yield list(map(cache(gradient), drawn.tolist()))
 
 
 class Adam:

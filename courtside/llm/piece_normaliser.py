@@ -11,6 +11,9 @@ SPACE_MARK = "▁".encode()
 
 _SPACE = ord(" ")
 
+# By the position where a rewrite starts: where it ends, and the replacement.
+Rules = dict[int, tuple[int, bytes]]
+
 
 class Aligned(NamedTuple):
     """Byte ``i`` of ``text`` stems from the source bytes at ``origins[i]``; the last origin is where they end."""
@@ -32,9 +35,9 @@ class CharacterMap:
         self._children = np.arange(len(units)) ^ ((units >> 10) << ((units & 0x200) >> 6))
         self._value = units & 0x7FFFFFFF
 
-    def longest_rules(self, text: bytes) -> dict[int, tuple[int, bytes]]:
+    def longest_rules(self, text: bytes) -> Rules:
         """For each position where a rule fits, the end and replacement of the longest. All walk the trie in step."""
-        found: dict[int, tuple[int, bytes]] = {}
+        found: Rules = {}
         if not len(self._label):
             return found
         # No rule holds a zero byte, so the one added here ends every walk.
@@ -63,13 +66,16 @@ class Normaliser:
         self._symbols = re.compile(b"(?=(%b))" % longest_first) if symbols else None
 
     def __call__(self, source: bytes) -> Aligned:
-        """Normalise valid UTF-8."""
-        text, origins = self._rewrite(source)
+        """Normalise valid UTF-8. User-defined symbols stay as they are."""
+        rules = self._map.longest_rules(source)
+        if self._symbols:
+            rules |= {symbol.start(): (symbol.end(1), symbol[1]) for symbol in self._symbols.finditer(source)}
+        (text, origins), start = _rewrite(source, rules), 0
         if self._settings.remove_extra_whitespaces:
-            text, origins = _squeeze_spaces(text, origins)
-        gets_space = self._settings.add_dummy_prefix and (text if self._settings.remove_extra_whitespaces else source)
+            (text, origins), start = _squeeze_spaces(text, origins), _after_leading_spaces(source, rules)
+        gets_space = self._settings.add_dummy_prefix and start < len(source)
         if gets_space and not self._space_goes_last:
-            text, origins = b" " + text, np.concatenate([origins[:1], origins])
+            text, origins = b" " + text, np.concatenate([[start], origins], dtype=np.int32)
         if self._settings.escape_whitespaces:
             text, origins = _mark_spaces(text, origins)
         space = SPACE_MARK if self._settings.escape_whitespaces else b" "
@@ -82,20 +88,26 @@ class Normaliser:
             text, origins = text + space, np.pad(origins, (0, len(space)), "edge")
         return Aligned(text, origins)
 
-    def _rewrite(self, source: bytes) -> Aligned:
-        """Apply the longest rule at each point, from left to right. User-defined symbols go before all rules."""
-        positions = np.arange(len(source) + 1, dtype=np.int32)
-        rules = self._map.longest_rules(source)
-        if self._symbols:
-            rules |= {symbol.start(): (symbol.end(1), symbol[1]) for symbol in self._symbols.finditer(source)}
-        if not rules:
-            return Aligned(source, positions)
-        parts, done, bytes_made = [], 0, np.ones(len(positions), np.int32)
-        for start, (end, replacement) in sorted(rules.items()):
-            if start >= done:
-                parts += [source[done:start], replacement]
-                bytes_made[start], bytes_made[start + 1 : end], done = len(replacement), 0, end
-        return Aligned(b"".join([*parts, source[done:]]), np.repeat(positions, bytes_made))
+
+def _rewrite(source: bytes, rules: Rules) -> Aligned:
+    """Apply the rules from left to right, passing over those that start inside another."""
+    positions = np.arange(len(source) + 1, dtype=np.int32)
+    if not rules:
+        return Aligned(source, positions)
+    parts, done, bytes_made = [], 0, np.ones(len(positions), np.int32)
+    for start, (end, replacement) in sorted(rules.items()):
+        if start >= done:
+            parts += [source[done:start], replacement]
+            bytes_made[start], bytes_made[start + 1 : end], done = len(replacement), 0, end
+    return Aligned(b"".join([*parts, source[done:]]), np.repeat(positions, bytes_made))
+
+
+def _after_leading_spaces(source: bytes, rules: Rules) -> int:
+    """Where the first character is that neither is a space nor becomes one."""
+    at = 0
+    while (rule := rules.get(at, (at + 1, source[at : at + 1])))[1] == b" ":
+        at = rule[0]
+    return at
 
 
 def _squeeze_spaces(text: bytes, origins: np.ndarray) -> Aligned:
