@@ -20,6 +20,7 @@ from courtside.plans.play_table import PlayTable
 from courtside.plans.queries import revised_clutch_events
 from courtside.plans.rebuild import STAGES, Rebuild, StageFailed
 from courtside.plans.reports import REPORTS, stored_report
+from courtside.scaling.iteration import cached
 from courtside.scaling.scratch import materialize
 from courtside.session import build_session
 from courtside.settings import CLUTCH, LIST_LENGTH, ClutchWindow, Rules
@@ -32,7 +33,8 @@ from courtside.streaming.messages import FeedIngest, FeedLag
 from courtside.streaming.rebounds import MissRebounds
 from courtside.streaming.scoreboard import LiveScoreboard
 
-_SHOWN_ROWS = 50
+# How much is printed of a result that can be as large as the sources.
+_PREVIEW_ROWS = 50
 
 _FEED_JOBS = {"ingest": FeedIngest, "lag": FeedLag, "rebounds": MissRebounds, "scoreboard": LiveScoreboard}
 _FEED_JOBS_WITH_DIMENSIONS = {"clutch": LiveClutchEvents, "leaderboard": LiveLeaderboard}
@@ -40,8 +42,14 @@ _FEED_JOBS_WITH_DIMENSIONS = {"clutch": LiveClutchEvents, "leaderboard": LiveLea
 _log = logging.getLogger("courtside")
 
 
+def _preview(rows: DataFrame) -> None:
+    rows.show(_PREVIEW_ROWS, truncate=False)
+
+
 def _show(rows: DataFrame) -> None:
-    rows.show(_SHOWN_ROWS, truncate=False)
+    """Print all rows of a report."""
+    with cached(rows):
+        rows.show(rows.count(), truncate=False)
 
 
 def _rules(args: argparse.Namespace) -> Rules:
@@ -82,7 +90,7 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.output_root:
         Warehouse(spark, args.output_root).write_table(args.name, rows)
     else:
-        _show(rows)
+        _preview(rows)
 
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -122,7 +130,7 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     else:
         raise SystemExit(f"the {args.job} job needs --data-dir, for the games and the players")
     job.start(read_feed(spark, args.landing), args.every, args.partitions).awaitTermination()
-    _show(job.read())
+    _preview(job.read())
 
 
 def _rule_options() -> argparse.ArgumentParser:
@@ -152,7 +160,7 @@ def build_parser() -> argparse.ArgumentParser:
     extent.add_argument("--stage", type=int, choices=STAGES, action="append", help="run only this stage")
     extent.add_argument("--resume", action="store_true", help="keep the finished stages and run the rest")
     rebuilding.add_argument(
-        "--multiline", action=argparse.BooleanOptionalAction, help="whether fields hold line breaks; saves a scan"
+        "--multiline", action=argparse.BooleanOptionalAction, default=True, help="whether fields may hold line breaks"
     )
 
     building = command(build, "output_root", parents=[_rule_options()])
@@ -167,7 +175,7 @@ def build_parser() -> argparse.ArgumentParser:
     querying = command(query, epilog=f"queries:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter)
     querying.add_argument("name", choices=queries, metavar="name")
     querying.add_argument("data_dir")
-    querying.add_argument("--output-root", help="store the result below this folder instead of printing it")
+    querying.add_argument("--output-root", help="store the result below this folder instead of previewing it")
 
     command(ingest, "delivery_root", "output_root")
     command(merge, "data_dir", "folder", "messages").add_argument("--batch", type=int, required=True)
@@ -182,7 +190,7 @@ def build_parser() -> argparse.ArgumentParser:
     streaming.add_argument("folder")
     streaming.add_argument("--data-dir", help="the folder of the games and players tables")
     streaming.add_argument("--every", help="keep running at this interval, such as '10 seconds'")
-    streaming.add_argument("--partitions", type=int, help="how many partitions the state is kept in")
+    streaming.add_argument("--partitions", type=int, help="shuffle partitions, and the buckets of new tables")
     return parser
 
 

@@ -1,5 +1,9 @@
 """The few questions about folders that Spark's readers cannot answer, for any Hadoop file system."""
 
+import re
+import uuid
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -19,6 +23,25 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def count_consecutive(is_there: Callable[[int], bool]) -> int:
+    """How many things there are that are numbered from 0 without gaps, asking about only a few of them."""
+    limit = 1
+    while is_there(limit):
+        limit *= 2
+    return bisect_left(range(limit), True, key=lambda number: not is_there(number))
+
+
+def escape_glob(path: str) -> str:
+    """The pattern that matches just this path. Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def glob(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The paths that match, among them those with a leading ``_`` or ``.`` that Spark's readers pass over."""
+    file_system, location = _locate(spark, pattern)
+    return (status.getPath().toString() for status in file_system.globStatus(location) or ())
+
+
 def committed_at(spark: SparkSession, folder: str) -> int | None:
     """When the write of a table folder completed, in epoch milliseconds; ``None`` if it never did."""
     file_system, marker = _locate(spark, f"{folder}/{_COMMIT_MARKER}")
@@ -49,10 +72,13 @@ def remove_folder(spark: SparkSession, path: str) -> None:
 
 
 def write_file(spark: SparkSession, path: str, content: bytes) -> None:
-    """Create a small file, which must not exist yet."""
+    """Create a small file, which must not exist yet. It appears whole or not at all."""
     file_system, location = _locate(spark, path)
-    with closing(file_system.create(location, False)) as stream:
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    with closing(file_system.create(draft, False)) as stream:
         stream.write(content)
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        raise FileExistsError(path)
 
 
 def read_file(spark: SparkSession, path: str) -> bytes:

@@ -15,16 +15,20 @@ from courtside.sources.archive import Sources
 
 
 class Recipe(NamedTuple):
-    """How a table is made from its parent table, or from the sources if it has none."""
+    """How a table is made from its parent table, or from the sources if it has none.
+
+    Each file of the table is sorted by the column ``clustered_by``, so that a filter on it skips most of the file.
+    """
 
     stage: int
     parent: str | None
     make: Callable[[DataFrame | Sources, Rules], DataFrame]
+    clustered_by: str | None = None
 
 
-# Parents come before their children.
+# Parents come before their children. The classified plays inherit the order of the cleaned ones.
 PUBLISHED_TABLES = {
-    "cleaned_plays": Recipe(1, None, lambda sources, rules: enriched_plays(sources, rules.missing_margin)),
+    "cleaned_plays": Recipe(1, None, lambda sources, rules: enriched_plays(sources, rules.missing_margin), "period"),
     "classified_events": Recipe(1, "cleaned_plays", lambda plays, rules: event_features(plays, rules.null_safe_text)),
     "clutch_events": Recipe(2, "classified_events", lambda plays, rules: clutch_events(plays, window=rules.window)),
     "player_clutch_stats": Recipe(3, "clutch_events", lambda clutch, _: player_stats(clutch)),

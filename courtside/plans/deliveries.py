@@ -9,10 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.operators.cleaning import clean_plays
+from courtside.scaling.iteration import broadcast_if_short
 from courtside.scaling.scratch import materialize
 from courtside.sources import schemas
 from courtside.sources.csv_files import BYTE_ORDER_MARK, typed_field
+from courtside.sources.csv_records import QUOTED_FIELD, split_fields
 from courtside.sources.discovery import PLAYS_FILE, file_name
+from courtside.sources.lines import number_lines, read_lines, without_carriage_return
 from courtside.sources.warehouse import Warehouse
 
 LINE_COLUMNS = ("file_path", "line_no", "status")
@@ -20,28 +23,14 @@ LINE_COLUMNS = ("file_path", "line_no", "status")
 _NEEDED = schemas.required(schemas.PLAYS)
 
 # A field is wholly quoted with inner quotes doubled, or free of quotes and commas.
-# Possessive quantifiers keep the match linear, and off the stack, for fields of any length.
-_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
+_FIELD = rf'{QUOTED_FIELD}|[^",]*+'
 
 _LINES_PER_CHUNK = 1_000
 
 
-def read_delivered_plays(spark: SparkSession, root: str) -> DataFrame:
-    """``file_path`` and ``file_text`` of every play file below a folder."""
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=PLAYS_FILE)
-    return reader.load(root).selectExpr("path AS file_path", "string(content) AS file_text")
-
-
-def _unquoted(field: Column) -> Column:
-    inner = F.substr(field, F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-
 def _fields(line: Column) -> Column:
-    """The values of a line; null if the line is malformed. Most lines have no quote and need no pattern."""
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    well_formed = line.rlike(rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+\z")
-    return F.when(~line.contains('"'), F.split(line, ",")).when(well_formed, F.transform(fields, _unquoted))
+    """The values of a line; null if the line is malformed."""
+    return F.when(~line.contains('"') | line.rlike(rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"), split_fields(line))
 
 
 def _column_positions(names: Column) -> Column:
@@ -51,31 +40,48 @@ def _column_positions(names: Column) -> Column:
     return F.when(once_each, F.transform(needed, lambda wanted: F.array_position(names, wanted).cast("int")))
 
 
-def _data_lines(files: DataFrame) -> DataFrame:
-    """The non-empty lines after each header, with that header's layout. Long files are spread over tasks."""
-    lines = F.split(F.replace("file_text", F.lit("\r\n"), F.lit("\n")), "\n")
-    header = F.regexp_replace(F.col("lines")[0], f"^{BYTE_ORDER_MARK}", "")
-    names = F.transform(_fields(header), F.lower)
-    return (
-        files.where(file_name(F.col("file_path")) == PLAYS_FILE)
-        .select("file_path", lines.alias("lines"))
-        .withColumn("names", names)
-        .withColumns({"positions": _column_positions(F.col("names")), "width": F.size("names")})
+def _with_layout(rows: DataFrame, header: Column) -> DataFrame:
+    """Add the ``width`` of a header and the ``positions`` of the needed columns in it."""
+    names = F.transform(_fields(F.regexp_replace(header, f"^{BYTE_ORDER_MARK}", "")), F.lower)
+    layout = {"positions": _column_positions(F.col("names")), "width": F.size("names")}
+    return rows.withColumn("names", names).withColumns(layout).drop("names")
+
+
+def _data_lines(lines: DataFrame) -> DataFrame:
+    return lines.where("line_no > 1 AND raw_line != ''").select("file_path", "line_no", "raw_line", "positions", "width")
+
+
+def read_delivered_plays(spark: SparkSession, root: str) -> DataFrame:
+    """The data lines of every play file below a folder. A large file is read by many tasks."""
+    lines = number_lines(read_lines(spark, root, recursiveFileLookup=True, pathGlobFilter=PLAYS_FILE))
+    lines = lines.withColumn("raw_line", without_carriage_return(F.col("line")))
+    headers = _with_layout(lines.where("line_no = 1"), F.col("raw_line"))
+    readable_path = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B"))).alias("readable_path")
+    headers = materialize(headers.select("file_path", readable_path, "positions", "width"))
+    joined = lines.join(broadcast_if_short(headers, headers.count()), "file_path")
+    return _data_lines(joined.withColumn("file_path", F.col("readable_path")))
+
+
+def unpack_delivered_plays(files: DataFrame) -> DataFrame:
+    """The data lines of the play files in a table of ``file_path`` and ``file_text``, spread over the tasks."""
+    texts = files.where(file_name(F.col("file_path")) == PLAYS_FILE)
+    texts = texts.select("file_path", F.split(F.replace("file_text", F.lit("\r\n"), F.lit("\n")), "\n").alias("lines"))
+    lines = (
+        _with_layout(texts, F.col("lines")[0])
         .select("file_path", "positions", "width", F.posexplode_outer("lines").alias("offset", "raw_line"))
-        .where((F.col("offset") > 0) & (F.col("raw_line") != ""))
         .withColumn("line_no", F.col("offset").cast("bigint") + 1)
-        .repartition("file_path", F.floor(F.col("line_no") / _LINES_PER_CHUNK))
     )
+    return _data_lines(lines).repartition("file_path", F.floor(F.col("line_no") / _LINES_PER_CHUNK))
 
 
-def parse_deliveries(files: DataFrame) -> DataFrame:
+def parse_deliveries(lines: DataFrame) -> DataFrame:
     """One row per data line: its position, its status, its raw text and, if ``ok``, the cleaned play."""
     status = (
         F.when(F.col("positions").isNull(), "bad_header")
         .when(F.size("fields") == F.col("width"), "ok")
         .otherwise("bad_line")
     )
-    lines = _data_lines(files).withColumn("fields", _fields(F.col("raw_line"))).withColumn("status", status)
+    lines = lines.withColumn("fields", _fields(F.col("raw_line"))).withColumn("status", status)
     accepted = F.col("status") == "ok"
     fields = {name: F.element_at("fields", F.col("positions")[index]) for index, name in enumerate(_NEEDED)}
     texts = lines.withColumns({name: F.when(accepted, field) for name, field in fields.items()})
@@ -84,13 +90,13 @@ def parse_deliveries(files: DataFrame) -> DataFrame:
     return plays.withColumn("score_margin", F.when(accepted, F.col("score_margin")))
 
 
-def ingest_deliveries(files: DataFrame, warehouse: Warehouse) -> DataFrame:
+def ingest_deliveries(data_lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store good lines as ``delivered_plays`` and the others, with their text, as ``quarantined_lines``.
 
     Returns all stored lines with their status; the play columns of a refused line are null.
     """
     refused = F.col("status") != "ok"
-    lines = materialize(parse_deliveries(files).withColumn("raw_line", F.when(refused, F.col("raw_line"))))
+    lines = materialize(parse_deliveries(data_lines).withColumn("raw_line", F.when(refused, F.col("raw_line"))))
     plays = warehouse.write_table("delivered_plays", lines.where(~refused).drop("raw_line"))
     quarantined = warehouse.write_table("quarantined_lines", lines.where(refused).select(*LINE_COLUMNS, "raw_line"))
     return plays.unionByName(quarantined.drop("raw_line"), allowMissingColumns=True)

@@ -7,7 +7,7 @@ from courtside.operators.clutch import clutch_events_of
 from courtside.operators.feed import arrival_batches, revise_plays
 from courtside.operators.published import derive_table
 from courtside.plans.backfill import SeasonTable
-from courtside.plans.deliveries import ingest_deliveries
+from courtside.plans.deliveries import ingest_deliveries, unpack_delivered_plays
 from courtside.plans.incremental import ClutchTable, PlayerStatsTable
 from courtside.plans.play_table import PlayTable
 from courtside.scaling.scratch import scratch_folder
@@ -24,7 +24,8 @@ def _catch_up(spark: SparkSession, data_dir: str, table: PlayTable | PlayerStats
 
 def csv_delivery_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the delivered play files, typed if it is well formed and quarantined if not."""
-    return ingest_deliveries(read_source(spark, data_dir, "delivery_files"), Warehouse.temporary(spark))
+    lines = unpack_delivered_plays(read_source(spark, data_dir, "delivery_files"))
+    return ingest_deliveries(lines, Warehouse.temporary(spark))
 
 
 def play_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

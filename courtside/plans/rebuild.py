@@ -43,7 +43,7 @@ class Rebuild:
     source_root: str | None
     warehouse: Warehouse
     rules: Rules = PUBLISHED_RULES
-    multiline: bool | None = None
+    multiline: bool = True
 
     def build_table(self, name: str) -> DataFrame:
         """Replace one table and return it."""
@@ -54,7 +54,9 @@ class Rebuild:
                 material = self.warehouse.read_table(recipe.parent)
             else:
                 material = read_csv_sources(self.warehouse.spark, self.source_root, self.multiline)
-            return self.warehouse.write_table(name, recipe.make(material, self.rules))
+            rows = recipe.make(material, self.rules)
+            stored = rows.sortWithinPartitions(recipe.clustered_by) if recipe.clustered_by else rows
+            return self.warehouse.write_table(name, stored)
         except Exception as error:
             raise StageFailed(recipe.stage, name, error) from error
 

@@ -4,22 +4,25 @@ Columns are found by header name, in any order or case, and typed from the decla
 extra pass that inference takes and keeps ids and clocks as they were written.
 """
 
+import csv
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.functions.parsing import parse_exported_integer
+from courtside.scaling.iteration import broadcast_if_short
+from courtside.scaling.scratch import materialize
 from courtside.sources import schemas
 from courtside.sources.archive import Sources
+from courtside.sources.csv_records import ends_inside_field, join_continued_lines, record_pattern, split_fields
 from courtside.sources.discovery import GAMES_FILE, PLAYERS_FILE, PLAYS_FILE, discover_source
+from courtside.sources.lines import number_lines, read_lines, without_carriage_return
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 # RFC 4180: a quote inside a quoted field is doubled, and white space is part of the value.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-_OPENS_FIELD = r'(?:^|,)"(?:[^"]++|"")*+\z'
-_CLOSES_FIELD = r'^(?:[^"]++|"")*+"(?:,|\z)'
-
 
 class MissingColumns(ValueError):
     """The header of a source file lacks columns that the jobs need."""
@@ -32,47 +35,79 @@ def typed_field(text: Column, data_type: str) -> Column:
     return text.try_cast(data_type)
 
 
-def _has_multiline_fields(spark: SparkSession, path: str) -> bool:
-    """Whether some line opens a quoted field and some line closes one. Other files can be split among tasks.
+def _survey(lines: DataFrame, multiline: bool) -> DataFrame:
+    """Per file, its ``header`` and whether some line leaves a quoted field ``open``."""
+    line = F.col("line")
+    header = F.min_by(line, F.when((F.col("split_start") == 0) & ~_is_blank(line), F.col("serial")))
+    # With a set among the aggregates Spark groups by hashing; for the header alone it would sort all lines.
+    is_open = F.array_contains(F.collect_set(ends_inside_field(line) & multiline), True)
+    return lines.groupBy("file_path").agg(header.alias("header"), is_open.alias("open")).dropna(subset="header")
 
-    Asking for both keeps a stray quote or a line that was cut short from swallowing the lines after it.
-    """
-    line = F.col("value")
-    unbalanced = spark.read.text(path).where(line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1))
-    return all(unbalanced.agg(F.bool_or(line.rlike(_OPENS_FIELD)), F.bool_or(line.rlike(_CLOSES_FIELD))).first())
 
+def _is_blank(line: Column) -> Column:
+    return F.trim(line).isin("", "\r")
 
-def read_csv(spark: SparkSession, path: str, schema: schemas.Schema, multiline: bool | None = None) -> DataFrame:
-    """The declared columns of a CSV file or of a folder of part files; an absent optional column is null.
 
-    ``multiline`` says whether fields may hold line breaks. Left open, a parallel scan of the text finds out.
-    """
-    if multiline is None:
-        multiline = _has_multiline_fields(spark, path)
-    text = spark.read.csv(path, multiLine=multiline, enforceSchema=False, **_DIALECT)
-    header = {name.removeprefix(BYTE_ORDER_MARK).lower(): name for name in text.columns}
-    if missing := [name for name in schemas.required(schema) if name not in header]:
+def _column_names(header: str, schema: schemas.Schema, path: str) -> list[str]:
+    names = next(csv.reader([header.removeprefix(BYTE_ORDER_MARK).lower()]))
+    if missing := [name for name in schemas.required(schema) if name not in names]:
         raise MissingColumns(f"{path} lacks the columns {', '.join(missing)}")
-    fields = {name: text[header[name]] if name in header else F.lit(None).cast("string") for name in schema}
-    return text.select([typed_field(fields[name], schema[name]).alias(name) for name in schema])
+    return names
 
 
-def read_plays(spark: SparkSession, path: str, multiline: bool | None = None) -> DataFrame:
+def _by_layout(choices: list[Column]) -> Column:
+    """The choice that belongs to the row's ``layout``, which counts from 1."""
+    chosen = choices[0]
+    for layout, choice in enumerate(choices[1:], 2):
+        chosen = F.when(F.col("layout") == layout, choice).otherwise(chosen)
+    return chosen
+
+
+def read_csv(spark: SparkSession, path: str, schema: schemas.Schema, multiline: bool = True) -> DataFrame:
+    """The declared columns of a CSV file or of a folder of part files, each of which has a header of its own.
+
+    Every file is read in splits. Each record gives one row, and so does each damaged line, with null for the
+    fields that it lacks; an absent optional column is null too. Without ``multiline`` no field spans lines.
+    """
+    lines = read_lines(spark, path)
+    files = materialize(_survey(lines, multiline))
+    kinds = files.groupBy("header").agg(F.count("*").alias("files"), F.bool_or("open").alias("open")).collect()
+    headers = [kind.header for kind in kinds] or [""]
+    layouts = [_column_names(header, schema, path) for header in headers]
+    files = files.withColumn("layout", F.array_position(F.lit(headers), F.col("header")))
+    records = lines.join(broadcast_if_short(files, sum(kind.files for kind in kinds)), "file_path")
+
+    line = F.col("line")
+    if any(kind.open for kind in kinds):
+        patterns = [record_pattern([schema.get(name, "string") != "string" for name in names]) for names in layouts]
+        is_record = _by_layout([line.rlike(pattern) for pattern in patterns])
+        joined = join_continued_lines(number_lines(records.where("open").drop("header")), is_record)
+        records = records.where("NOT open").select(joined.columns).unionByName(joined)
+
+    def column(name: str) -> Column:
+        position = _by_layout([F.lit(names.index(name) if name in names else -1) for names in layouts])
+        return typed_field(F.nullif(F.get("fields", position), F.lit("")), schema[name]).alias(name)
+
+    data = records.where(~_is_blank(line) & (line != _by_layout(list(map(F.lit, headers)))))
+    return data.withColumn("fields", split_fields(without_carriage_return(line))).select(list(map(column, schema)))
+
+
+def read_plays(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """The typed rows of a play file."""
     return read_csv(spark, path, schemas.PLAYS, multiline)
 
 
-def read_games(spark: SparkSession, path: str, multiline: bool | None = None) -> DataFrame:
+def read_games(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """The typed rows of a game file."""
     return read_csv(spark, path, schemas.GAMES, multiline)
 
 
-def read_players(spark: SparkSession, path: str, multiline: bool | None = None) -> DataFrame:
+def read_players(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """The typed rows of a player file."""
     return read_csv(spark, path, schemas.PLAYERS, multiline)
 
 
-def read_csv_sources(spark: SparkSession, source_root: str, multiline: bool | None = None) -> Sources:
+def read_csv_sources(spark: SparkSession, source_root: str, multiline: bool = True) -> Sources:
     """The three sources, from the folder that holds them at any depth below ``source_root``."""
     folder = discover_source(spark, source_root)
     return Sources(

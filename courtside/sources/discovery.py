@@ -1,18 +1,17 @@
 """Finding the three source files in a folder tree of unknown layout."""
 
-import re
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtside.filesystem import escape_glob, exists, glob
+
 # The names under which the sources are delivered.
 PLAYS_FILE = "play_by_play.csv"
 GAMES_FILE = "game.csv"
 PLAYERS_FILE = "common_player_info.csv"
 
-# A source exported in parallel is a folder that bears the file's name and holds part files.
-_PART_FILE = r"(?<=\.csv)/part-[^/]*\z"
-
 
 class SourceNotFound(FileNotFoundError):
     """A folder tree lacks one of the three source files."""
@@ -23,14 +22,6 @@ def file_name(path: Column) -> Column:
     return F.substring_index(path, "/", -1)
 
 
-def list_tree(spark: SparkSession, root: str) -> DataFrame:
-    """``file_path`` and ``file_bytes`` of the non-empty files at any depth. No content is read."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    return files.select(
-        F.regexp_replace("path", _PART_FILE, "").alias("file_path"), F.col("length").alias("file_bytes")
-    )
-
-
 def source_folders(listing: DataFrame) -> DataFrame:
     """The folders that directly hold a play file, and whether the other two sources lie beside it.
 
@@ -54,12 +45,28 @@ def source_folders(listing: DataFrame) -> DataFrame:
     return folders.join(choice, "folder", "left").fillna(False, "chosen")
 
 
+def _shallowest_play_folders(spark: SparkSession, root: str) -> list[str]:
+    """Search level by level, so that nothing below the first level with a play file is listed."""
+    for depth in count():
+        level = escape_glob(root.rstrip("/")) + "/*" * depth
+        found = [path.removesuffix(f"/{PLAYS_FILE}") for path in glob(spark, f"{level}/{PLAYS_FILE}")]
+        if found or not any(glob(spark, f"{level}/*")):
+            return found
+
+
 def discover_source(spark: SparkSession, root: str) -> str:
-    """The folder below ``root`` from which a rebuild reads, escaped so that a reader does not take it as a glob."""
-    chosen = source_folders(list_tree(spark, root)).where("chosen").first()
-    if chosen is None:
+    """The folder below ``root`` that ``source_folders`` would choose, escaped for Spark's readers.
+
+    Folders of any name are searched. A source may be one file, or a folder of that name that holds part files.
+    """
+
+    def missing_from(folder: str) -> list[str]:
+        return [name for name in (GAMES_FILE, PLAYERS_FILE) if not exists(spark, f"{folder}/{name}")]
+
+    candidates = sorted(_shallowest_play_folders(spark, root))
+    if not candidates:
         raise SourceNotFound(f"no {PLAYS_FILE} below {root}")
-    for present, name in ((chosen.has_games, GAMES_FILE), (chosen.has_players, PLAYERS_FILE)):
-        if not present:
-            raise SourceNotFound(f"no {name} beside {chosen.folder}/{PLAYS_FILE}")
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", chosen.folder)
+    for folder in candidates:
+        if not missing_from(folder):
+            return escape_glob(folder)
+    raise SourceNotFound(f"no {missing_from(candidates[0])[0]} beside {candidates[0]}/{PLAYS_FILE}")

@@ -8,9 +8,10 @@ from random import Random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from courtside.operators.cleaning import clean_games, clean_players, clean_plays
-from courtside.plans.deliveries import ingest_deliveries, parse_deliveries, read_delivered_plays
+from courtside.plans.deliveries import ingest_deliveries, parse_deliveries, read_delivered_plays, unpack_delivered_plays
 from courtside.plans.queries import csv_delivery_ingest
 from courtside.scaling.scratch import SHARED_FOLDER_SETTING, materialize
 from courtside.sources import csv_files, schemas
@@ -69,6 +70,30 @@ def test_a_damaged_line_does_not_swallow_the_next(spark, tmp_path, damaged):
     assert players[1:] == [(2, "Finch"), (3, "Wren, Jr.")]
 
 
+@pytest.mark.parametrize("between", [0, 1_000])
+def test_a_cut_line_and_a_later_stray_quote_lose_no_row_between_them(spark, tmp_path, between):
+    good = [(number, f"Finch {number}") for number in range(1, between + 1)]
+    lines = ["person_id,display_first_last", '0,"Lark, cut sho', *(f"{n},{name}" for n, name in good), "9999,Wren 6'7\""]
+    write_tree(tmp_path, {"people.csv": "\n".join(lines)})
+    players = values(csv_files.read_players(spark, f"{tmp_path}/people.csv"), "person_id", "display_first_last")
+    assert players == [(0, "Lark, cut sho"), *good, (9999, "Wren 6'7\"")]
+
+
+def test_a_quoted_line_break_is_kept_though_many_tasks_read_the_file(spark, tmp_path, configure):
+    note = "\r\n".join(["a note, long enough to lie in several splits"] * 1_000)
+    write_tree(tmp_path, {"plays.csv": "\r\n".join([HEADER, *[LINE] * 999, LINE.replace("Layup", f'"{note}"'), *[LINE] * 999])})
+    configure({"spark.sql.files.maxPartitionBytes": "16k"})
+    plays = csv_files.read_plays(spark, f"{tmp_path}/plays.csv")
+    assert plays.select(F.spark_partition_id()).distinct().count() > 4
+    assert values(plays.groupBy("homedescription", "player3_id").count()) == [("Layup", 0, 1_998), (note, 0, 1)]
+
+
+def test_part_files_may_order_their_columns_differently(spark, tmp_path):
+    parts = {"part-0": "person_id,display_first_last\n1,Lark", "part-1": 'height,display_first_last,person_id\n6-7,"A\nB",2'}
+    players = csv_files.read_players(spark, write_tree(tmp_path, parts))
+    assert values(players) == [(1, "Lark", None, None), (2, "A\nB", "6-7", None)]
+
+
 def test_a_missing_column_is_named(spark, tmp_path):
     write_tree(tmp_path, {"people.csv": "person_id\n1\n"})
     with pytest.raises(csv_files.MissingColumns, match="display_first_last"):
@@ -115,6 +140,14 @@ def test_discovery_on_a_file_system(spark, tmp_path):
     assert csv_files.read_csv_sources(spark, root).plays.count() == 1
 
 
+@pytest.mark.parametrize("folder", ["_incoming/csv", ".cache/_csv"])
+def test_discovery_looks_into_folders_of_any_name(spark, tmp_path, folder):
+    others = {"game.csv": ",".join(schemas.GAMES), "common_player_info.csv": ",".join(schemas.PLAYERS)}
+    write_tree(tmp_path / folder, others | {"play_by_play.csv": f"{HEADER}\n{LINE}"})
+    write_tree(tmp_path, {"-first/incomplete/play_by_play.csv": HEADER})
+    assert csv_files.read_csv_sources(spark, str(tmp_path)).plays.count() == 1
+
+
 def strict_fields(line: str) -> list[str] | None:
     if not re.fullmatch(r'(?:(?:"(?:[^"]|"")*"|[^",]*),)+', line + ","):
         return None
@@ -152,7 +185,7 @@ def test_random_quoting_is_judged_like_the_plain_parser(spark):
     random = Random(2)
     notes = ["".join(random.choices(['"', '"', '""', ",", "a", " "], k=random.randint(0, 5))) for _ in range(2_000)]
     text = "\n".join([HEADER, *(LINE.replace("Layup", note) for note in [*notes, '"' + 'a,""' * 20_000 + '"'])])
-    parsed = parse_deliveries(frame(spark, schemas.DELIVERY_FILES, [("play_by_play.csv", text)]))
+    parsed = parse_deliveries(unpack_delivered_plays(frame(spark, schemas.DELIVERY_FILES, [("play_by_play.csv", text)])))
     found = values(parsed, "file_path", "line_no", "status", "homedescription", "person1type")
     assert found == list(lines_by_hand("play_by_play.csv", text))
 
@@ -176,6 +209,17 @@ def test_ingest_from_a_folder_stores_plays_and_quarantines_raw_lines(spark, tmp_
     ]
 
 
+def test_one_large_delivery_is_parsed_by_many_tasks_with_the_right_line_numbers(spark, tmp_path, configure):
+    random = Random(3)
+    text = "\r\n".join([HEADER, *(random.choice(["", "1,2", LINE.replace("Layup", f"é{n}")]) for n in range(6_000))])
+    root = write_tree(tmp_path, {"a b+c/play_by_play.csv": text})
+    configure({"spark.sql.files.maxPartitionBytes": "16k"})
+    parsed = parse_deliveries(read_delivered_plays(spark, root))
+    assert parsed.select(F.spark_partition_id()).distinct().count() > 4
+    found = values(parsed, "file_path", "line_no", "status", "homedescription", "person1type")
+    assert found == list(lines_by_hand(f"file:{root}/a b+c/play_by_play.csv", text))
+
+
 def test_a_table_is_replaced_whole_and_never_read_unfinished(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     warehouse.write_table("numbers", spark.range(5))
