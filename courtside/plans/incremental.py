@@ -19,8 +19,8 @@ from courtside.operators.player_stats import (
     shooting_rates,
     with_season_year,
 )
-from courtside.scaling.joins import key_filter
-from courtside.sources.batches import INITIAL, BatchFolders, KeyedTable
+from courtside.scaling.iteration import cached
+from courtside.sources.batches import INITIAL, KeyedTable
 from courtside.sources.schemas import CLUTCH_EVENTS, PLAY_KEY, PLAYER_STATISTICS
 
 # Beside each total lies the number of known values in it, so it can become unknown again when they go.
@@ -61,47 +61,44 @@ class ClutchTable:
     def read(self) -> DataFrame:
         return self._events.read().select(*CLUTCH_EVENTS)
 
-    def batches(self) -> list[int]:
-        """The batches that have been applied, in order."""
-        return self._events.batches()
+    def batches(self, after: int = INITIAL) -> list[int]:
+        """The batches that have been applied since the given one, in order."""
+        return self._events.batches(after)
 
     def touched_games(self, batch: int) -> DataFrame:
         """The rows of the games that a batch touched, marked as present ``before`` it and ``after`` it."""
         if batch == INITIAL:
             return self._events.read(INITIAL).withColumns({"before": F.lit(False), "after": F.lit(True)})
-        return self._events.compare(batch, key_filter(self._events.changed_keys(batch), "game_id"))
+        return self._events.compare(batch)
 
 
 class PlayerStatsTable:
-    """The statistics of a clutch table per player, or per player and season, published after every batch.
+    """The statistics of a clutch table per player, or per player and season, updated after every batch.
 
     A batch takes back what the games it touches had contributed and adds what they contribute now. Working
-    in whole games makes even the number of distinct games additive.
+    in whole games makes even the number of distinct games additive. Only those games' players are rewritten.
     """
 
     def __init__(self, clutch: ClutchTable, by: Sequence[str] = PLAYER):
         self._clutch, self._by = clutch, by
         types = CLUTCH_EVENTS | {"season_year": "int"}
         schema = {name: types[name] for name in by} | PLAYER_STATISTICS | dict.fromkeys(_KNOWN.values(), "bigint")
-        self._stats = BatchFolders(clutch.spark, f"{clutch.folder}/player_clutch_stats", schema)
+        self._stats = KeyedTable(clutch.spark, f"{clutch.folder}/player_clutch_stats", schema, ["player_id"])
 
     def start_from(self, clutch_events: DataFrame) -> None:
         """Store the clutch plays of the archive and their statistics, unless that has been done already."""
         self._clutch.start_from(clutch_events)
-        if not self._stats.has(INITIAL):
-            self._publish(INITIAL)
+        self._stats.start_from(self._statistics(self._changes(INITIAL)))
 
     def apply(self, messages: DataFrame, batch: int) -> None:
         """Merge one batch of raw messages, and count it and any batch that a stopped run left uncounted."""
         self._clutch.apply(messages, batch)
-        counted = max(self._stats.numbers(), default=INITIAL)
-        for pending in self._clutch.batches():
-            if pending > counted:
-                self._publish(pending)
+        for pending in self._clutch.batches(after=self._stats.last_batch() or INITIAL):
+            self._publish(pending)
 
     def read(self, through: float = math.inf) -> DataFrame:
         """The statistics as they stand, or as they stood after a batch."""
-        return self._stats.latest(through).select(*self._by, *PLAYER_STATISTICS)
+        return self._stats.read(through).select(*self._by, *PLAYER_STATISTICS)
 
     def read_with_changes(self) -> DataFrame:
         """The current statistics, with ``changed`` set on the rows that the starting table does not have."""
@@ -110,11 +107,18 @@ class PlayerStatsTable:
         compared = current.join(initial.select(whole_row.alias("initial")), whole_row == F.col("initial"), "left")
         return compared.select(*current.columns, F.col("initial").isNull().alias("changed"))
 
-    def _publish(self, batch: int) -> None:
+    def _changes(self, batch: int) -> DataFrame:
         events = with_season_year(attributed_events(self._clutch.touched_games(batch)))
-        changes = events.groupBy(*self._by, "game_id").agg(*_changes_within_game()).drop("game_id")
-        previous = self._stats.latest(batch - 1).select(changes.columns)
-        totals = changes.unionByName(previous).groupBy(*self._by).agg(*sums(*_COUNTERS))
+        return events.groupBy(*self._by, "game_id").agg(*_changes_within_game()).drop("game_id")
+
+    def _statistics(self, counters: DataFrame) -> DataFrame:
+        totals = counters.groupBy(*self._by).agg(*sums(*_COUNTERS))
         nullable = {total: F.expr(f"IF({known} > 0, {total}, NULL)") for total, known in _KNOWN.items()}
-        remaining = totals.where("clutch_games_played > 0").withColumns(nullable)
-        self._stats.write(batch, possessions_used(shooting_rates(remaining)))
+        return possessions_used(shooting_rates(totals.where("clutch_games_played > 0").withColumns(nullable)))
+
+    def _publish(self, batch: int) -> None:
+        changes = self._changes(batch)
+        with cached(changes):
+            players = changes.select("player_id").distinct()
+            previous = self._stats.read(within=players).select(changes.columns)
+            self._stats.replace(batch, players, self._statistics(changes.unionByName(previous)))

@@ -6,22 +6,23 @@ again is recognised and skipped.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from courtside.filesystem import committed_at, committed_children
-from courtside.scaling.joins import RowFilter, skew_safe_join
+from courtside.filesystem import committed_at, committed_children, escape_glob, glob
+from courtside.scaling.joins import skew_safe_join
 from courtside.sources.schemas import Schema, ddl, empty_table
+from courtside.sources.snapshots import Snapshot, Snapshots
 
 # The batch that holds what a table starts from. Changes are numbered from 1.
 INITIAL = 0
 
 
-def _all_rows(rows: DataFrame) -> DataFrame:
-    return rows
+class ReusedBatchNumber(ValueError):
+    """A batch has the number of one that was applied before, but other content."""
 
 
 @dataclass(frozen=True)
@@ -55,16 +56,19 @@ class BatchFolders:
 
     def latest(self, through: float = math.inf) -> DataFrame:
         """The rows of the last completed batch, for tables that are published whole each time."""
-        return self.read(self.numbers(through)[-1:])
+        is_stored = through < math.inf and self.has(through)
+        return self.read([through] if is_stored else self.numbers(through)[-1:])
 
 
 class KeyedTable:
     """A table in which a batch replaces or removes all rows of some keys, at a cost that depends on the batch.
 
-    The starting rows are never rewritten. Changes are merged with them on reading: for each key, the change
-    with the greatest ``version`` columns counts, then the latest batch. Removals are remembered with their
-    version, so changes may arrive in any order. Every ``compact_every`` batches the changes that still count
-    are gathered into one folder, which bounds what a reader has to merge.
+    The rows lie in buckets by the first key column, so whatever concerns one game reads only that game's bucket.
+    Changes go to a log that is merged with the base on reading: for each key, the change with the greatest
+    ``version`` columns counts, then the latest batch. Removals are remembered with their version, so changes may
+    arrive in any order. Every ``compact_every`` batches the log is folded into the buckets that it touched.
+
+    The number of ``buckets`` is fixed by the first write, by default as its number of shuffle partitions.
     """
 
     def __init__(
@@ -75,75 +79,138 @@ class KeyedTable:
         key: Sequence[str],
         version: Sequence[str] = (),
         compact_every: int = 32,
+        buckets: int | None = None,
     ):
+        self._spark, self._path, self._compact_every, self._bucket_count = spark, path, compact_every, buckets
         self._columns, self._key, self._version = list(schema), list(key), list(version)
-        self._compact_every = compact_every
-        change_schema = schema | {"_batch": "bigint", "_removal": "boolean"}
-        self._initial = BatchFolders(spark, f"{path}/initial", schema)
-        self._changes = BatchFolders(spark, f"{path}/changes", change_schema)
-        self._compacted = BatchFolders(spark, f"{path}/compacted", change_schema)
+        # Every change is stored as a removal of its key, with a hash of what caused it, and then any new rows.
+        self._stored = schema | {"_batch": "bigint", "_removal": "boolean", "_cause": "bigint"}
+        self._snapshots = Snapshots(spark, f"{path}/snapshots")
 
     def start_from(self, rows: DataFrame) -> None:
-        """Store the starting rows, once. They have no version, so any change supersedes them."""
-        unversioned = {name: F.lit(None).cast(self._initial.schema[name]) for name in self._version}
-        self._initial.write(INITIAL, rows.withColumns(unversioned))
-
-    def batches(self) -> list[int]:
-        """The batches that have been applied, in order."""
-        return self._changes.numbers()
+        """Store the starting rows of a table that is new. They have no version, so any change supersedes them."""
+        if self._snapshots.at() is None:
+            start = self._empty_snapshot(rows.sparkSession)
+            unknown = {name: F.lit(None).cast(self._stored[name]) for name in (*self._version, "_cause")}
+            stamped = rows.withColumns(unknown | {"_batch": F.lit(INITIAL).cast("bigint"), "_removal": F.lit(False)})
+            self._snapshots.append(start._replace(base=self._write("base", start, stamped)))
+
+    def last_batch(self) -> int | None:
+        """The number of the last batch, which is ``INITIAL`` for starting rows; ``None`` for a new table."""
+        last = self._snapshots.at()
+        return last and last.batch
+
+    def batches(self, after: int = INITIAL) -> list[int]:
+        """The batches that have been applied since the given one, in order."""
+        return [snapshot.batch for snapshot in self._snapshots.after(after)]
 
     def replace(self, batch: int, keys: DataFrame, rows: DataFrame) -> None:
-        """Make ``rows`` the only rows of ``keys``. A key without rows is removed. Both carry the version."""
-        applied = self.batches()
-        if batch not in applied and batch <= max(applied, default=INITIAL):
-            raise ValueError(f"batch {batch} is new, so its number must be above {max(applied, default=INITIAL)}")
-        removals = keys.select(*self._key, *self._version, F.lit(True).alias("_removal"))
+        """Make ``rows`` the only rows of ``keys``. A key without rows is removed. Both carry the version.
+
+        A known batch number is skipped if ``keys`` is the same in all its columns, and refused if not.
+        """
+        cause = F.xxhash64(*keys.columns).alias("_cause")
+        removals = keys.select(*self._key, *self._version, F.lit(True).alias("_removal"), cause)
+        last = self._snapshots.at() or self._empty_snapshot(keys.sparkSession)
+        if batch <= last.batch:
+            self._check_replay(batch, last.batch, removals)
+            return
         changes = rows.withColumn("_removal", F.lit(False)).unionByName(removals, allowMissingColumns=True)
-        self._changes.write(batch, changes.withColumn("_batch", F.lit(batch).cast("bigint")))
-        if len(self._unmerged(batch)[1]) >= self._compact_every:
-            self._compacted.write(batch, self._current(self._change_log(batch)))
-
-    def read(self, through: float = math.inf, only: RowFilter = _all_rows) -> DataFrame:
-        """The table as it stood after a batch. ``only`` filters on key columns, before anything is merged."""
-        log = only(self._change_log(through))
-        rows = self._current(log).where("NOT _removal").select(self._columns)
-        if not self._initial.has(INITIAL):
-            return rows
-        initial = only(self._initial.read([INITIAL]))
-        return rows.unionByName(skew_safe_join(initial, log.where("_removal"), self._key, "left_anti"))
-
-    def compare(self, batch: int, only: RowFilter = _all_rows) -> DataFrame:
-        """The stored rows, with booleans for whether each was in the table ``before`` and ``after`` a batch."""
-        log = only(self._change_log(batch - 1).unionByName(self._changes.read([batch])))
-        flags = {"before": self._is_newest(batch - 1), "after": self._is_newest(batch)}
-        rows = log.withColumns(flags).where("NOT _removal").drop("_batch", "_removal")
-        if not self._initial.has(INITIAL):
-            return rows
+        state = last._replace(batch=batch)
+        written = self._write("log", state, changes.withColumn("_batch", F.lit(batch).cast("bigint")))
+        state = state._replace(log=[*state.log, *written])
+        is_due = len({logged for logged, _ in state.log}) >= self._compact_every
+        self._snapshots.append(self._compact(state) if is_due else state)
+
+    def read(self, through: float = math.inf, within: DataFrame | None = None) -> DataFrame:
+        """The table as it stood after a batch; ``within`` limits it to the values of the first key column there."""
+        state = self._snapshots.at(through) or self._empty_snapshot(self._spark)
+        buckets = set(range(state.bucket_count)) if within is None else self._buckets_of(within, state)
+        changed = buckets & {bucket for _, bucket in state.log}
+        rows = self._limit(self._scan(state, buckets - changed), within)
+        if changed:
+            rows = rows.unionByName(self._merge(self._limit(self._scan(state, changed), within)))
+        return rows.where("NOT _removal").select(self._columns)
+
+    def compare(self, batch: int) -> DataFrame:
+        """All rows that share their first key column with a batch, marked as present ``before`` and ``after`` it."""
+        before = self._snapshots.at(batch - 1) or self._empty_snapshot(self._spark)
+        changes = self._folders("log", batch)
+        stored = self._scan(before._replace(log=[*before.log, *changes]), {bucket for _, bucket in changes})
+        stored = self._limit(stored, self.changed_keys(batch))
+        initial, log = stored.where(F.col("_batch") == INITIAL), stored.where(F.col("_batch") > INITIAL)
+
+        logged = log.withColumns({"before": self._is_newest(batch - 1), "after": self._is_newest(batch)})
         superseded = log.groupBy(*self._key).agg(F.min("_batch").alias("_since"))
-        initial = skew_safe_join(only(self._initial.read([INITIAL])), superseded, self._key, "left")
         intact = F.col("_since").isNull()
         flags = {"before": intact | (F.col("_since") == batch), "after": intact}
-        return rows.unionByName(initial.withColumns(flags).drop("_since"))
+        initial = skew_safe_join(initial, superseded, self._key, "left").withColumns(flags).drop("_since")
+        return logged.unionByName(initial).where("NOT _removal").select(*self._columns, *flags)
 
     def changed_keys(self, batch: int) -> DataFrame:
         """The keys that a batch replaced or removed."""
-        return self._changes.read([batch]).select(self._key)
-
-    def _unmerged(self, through: float) -> tuple[list[int], list[int]]:
-        """The last compaction, if there is one, and the batches since."""
-        compaction = self._compacted.numbers(through)[-1:]
-        compacted_through = max(compaction, default=INITIAL)
-        return compaction, [batch for batch in self._changes.numbers(through) if batch > compacted_through]
-
-    def _change_log(self, through: float) -> DataFrame:
-        compaction, since = self._unmerged(through)
-        recent = self._changes.read(since)
-        return self._compacted.read(compaction).unionByName(recent) if compaction else recent
+        return self._removals(batch).select(self._key)
+
+    def _empty_snapshot(self, session: SparkSession) -> Snapshot:
+        return Snapshot(INITIAL, self._bucket_count or int(session.conf.get("spark.sql.shuffle.partitions")))
+
+    def _bucket(self, state: Snapshot) -> Column:
+        return F.pmod(F.xxhash64(self._key[0]), F.lit(state.bucket_count))
+
+    def _buckets_of(self, rows: DataFrame, state: Snapshot) -> set[int]:
+        return {bucket for (bucket,) in rows.select(self._bucket(state)).distinct().collect()}
+
+    def _limit(self, rows: DataFrame, within: DataFrame | None) -> DataFrame:
+        first = self._key[:1]
+        return rows if within is None else skew_safe_join(rows, within.select(first).distinct(), first, "left_semi")
+
+    def _folder(self, kind: str, batch: int) -> str:
+        return f"{self._path}/{kind}/{batch:010d}"
+
+    def _folders(self, kind: str, batch: int) -> list[tuple[int, int]]:
+        paths = glob(self._spark, f"{escape_glob(self._folder(kind, batch))}/bucket_no=*")
+        return [(batch, int(path.rpartition("=")[2])) for path in paths]
+
+    def _write(self, kind: str, state: Snapshot, rows: DataFrame) -> list[tuple[int, int]]:
+        """Store rows by bucket, in place of what a failed attempt left behind, and name the folders made."""
+        placed = rows.select(*self._stored, self._bucket(state).alias("bucket_no")).hint("rebalance", "bucket_no")
+        writer = placed.sortWithinPartitions("bucket_no", "_batch").write.option("partitionOverwriteMode", "static")
+        writer.parquet(self._folder(kind, state.batch), mode="overwrite", partitionBy="bucket_no")
+        return self._folders(kind, state.batch)
+
+    def _scan(self, state: Snapshot, buckets: Collection[int] | None = None) -> DataFrame:
+        paths = [
+            f"{escape_glob(self._folder(kind, batch))}/bucket_no={bucket}"
+            for kind, folders in (("base", state.base), ("log", state.log))
+            for batch, bucket in folders
+            if buckets is None or bucket in buckets
+        ]
+        reader = self._spark.read.schema(ddl(self._stored))
+        return reader.parquet(*paths) if paths else empty_table(self._spark, self._stored)
+
+    def _removals(self, batch: int) -> DataFrame:
+        return self._scan(self._empty_snapshot(self._spark)._replace(log=self._folders("log", batch))).where("_removal")
+
+    def _check_replay(self, batch: int, last_batch: int, removals: DataFrame) -> None:
+        known = self._snapshots.at(batch)
+        if batch == INITIAL or known is None or known.batch != batch:
+            raise ValueError(f"batch {batch} is new, so its number must be above {last_batch}")
+        digest = F.count("*"), F.sum(F.col("_cause").cast("decimal(38, 0)"))
+        if removals.agg(*digest).first() != self._removals(batch).agg(*digest).first():
+            raise ReusedBatchNumber(f"{self._path} has had another batch {batch}; the next is {last_batch + 1}")
 
     def _is_newest(self, through: float = math.inf) -> Column:
         """Whether a logged row belongs to the change that counted for its key after the given batch."""
         stamp = F.when(F.col("_batch") <= through, F.struct(*self._version, "_batch"))
         return (stamp == F.max(stamp).over(Window.partitionBy(*self._key))).eqNullSafe(True)
 
-    def _current(self, log: DataFrame) -> DataFrame:
-        return log.withColumn("_newest", self._is_newest()).where("_newest").drop("_newest")
+    def _merge(self, stored: DataFrame) -> DataFrame:
+        """The starting rows of keys that were never changed, and the change that counts for each other key."""
+        initial, log = stored.where(F.col("_batch") == INITIAL), stored.where(F.col("_batch") > INITIAL)
+        current = log.withColumn("_newest", self._is_newest()).where("_newest").drop("_newest")
+        return current.unionByName(skew_safe_join(initial, log.where("_removal"), self._key, "left_anti"))
+
+    def _compact(self, state: Snapshot) -> Snapshot:
+        changed = {bucket for _, bucket in state.log}
+        rewritten = self._write("base", state, self._merge(self._scan(state, changed)))
+        return state._replace(base=[folder for folder in state.base if folder[1] not in changed] + rewritten, log=[])

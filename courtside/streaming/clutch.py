@@ -7,7 +7,7 @@ from courtside.operators.leaderboards import leading_scorers
 from courtside.operators.player_stats import PLAYER_SEASON
 from courtside.plans.incremental import ClutchTable, PlayerStatsTable
 from courtside.sources.batches import BatchFolders
-from courtside.streaming.jobs import RevisingJob
+from courtside.streaming.jobs import FeedJob
 
 _LEADERBOARD = {
     "season_year": "int",
@@ -19,7 +19,7 @@ _LEADERBOARD = {
 }
 
 
-class LiveClutchEvents(RevisingJob):
+class LiveClutchEvents(FeedJob):
     """The classified clutch plays among the feed's current plays, with season and player name."""
 
     def __init__(self, spark: SparkSession, folder: str, dimensions: Dimensions):
@@ -33,7 +33,7 @@ class LiveClutchEvents(RevisingJob):
         return self._clutch.read()
 
 
-class LiveLeaderboard(RevisingJob):
+class LiveLeaderboard(FeedJob):
     """The leading clutch scorers of each season, published after every batch from running player totals."""
 
     def __init__(self, spark: SparkSession, folder: str, dimensions: Dimensions):

@@ -3,23 +3,12 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from courtside.filesystem import exists
 from courtside.session import temporary_settings
 from courtside.sources import schemas
 from courtside.sources.batches import INITIAL
 
-# Without a watermark state never expires, so it lives in RocksDB instead of on the executors' heaps.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
-    # One store per partition for a join of two streams, instead of four.
-    "spark.sql.streaming.join.stateFormatVersion": 3,
-}
-
 
 def read_feed(spark: SparkSession, landing: str, max_files_per_batch: int = 1_000) -> DataFrame:
     """The messages in the Parquet files that arrive in a landing folder."""
@@ -28,15 +17,18 @@ def read_feed(spark: SparkSession, landing: str, max_files_per_batch: int = 1_00
 
 
 class FeedJob(ABC):
-    """A job on the feed that keeps its tables and its checkpoint below ``folder``, on shared storage."""
+    """A job on the feed that keeps its tables and its checkpoint below ``folder``, on shared storage.
+
+    Its state is its stored tables, of which a batch reads only the buckets that it touches. Spark keeps none.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
     @abstractmethod
-    def _writer(self, feed: DataFrame) -> DataStreamWriter:
-        """The job's transformation and sink."""
+    def apply(self, messages: DataFrame, batch: int) -> None:
+        """Bring the tables up to date with a batch. After a failure the same batch is applied again."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -45,42 +37,16 @@ class FeedJob(ABC):
     def start(self, feed: DataFrame, every: str | None = None, partitions: int | None = None) -> StreamingQuery:
         """Run a batch at an interval such as ``10 seconds``; without one, process what is there and stop.
 
-        ``partitions`` takes the place of the session's number of shuffle partitions. Every partition of state
-        costs each batch a commit, and their number is fixed at a job's first start.
+        ``partitions`` takes the place of the session's number of shuffle partitions. At a job's first start, that
+        is also the number of buckets that its tables get.
         """
-        writer = self._writer(feed).option("checkpointLocation", f"{self.folder}/checkpoint")
+        writer = feed.writeStream.foreachBatch(lambda messages, index: self.apply(messages, INITIAL + 1 + index))
+        writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         sizing = {"spark.sql.shuffle.partitions": partitions} if partitions else {}
-        with temporary_settings(self.spark, _STATE_ON_DISK | sizing):
+        with temporary_settings(self.spark, sizing):
             return writer.start()
 
     def catch_up(self, feed: DataFrame, partitions: int | None = None) -> None:
         """Process everything that has arrived since the last run, and wait for it."""
         self.start(feed, partitions=partitions).awaitTermination()
-
-
-class AppendingJob(FeedJob):
-    """A job that only ever adds rows. Spark's file sink records its files, so each row lands exactly once."""
-
-    @abstractmethod
-    def _rows(self, feed: DataFrame) -> DataFrame:
-        """The rows to append for a feed."""
-
-    def _writer(self, feed: DataFrame) -> DataStreamWriter:
-        return self._rows(feed).writeStream.format("parquet").option("path", f"{self.folder}/table")
-
-    def read(self) -> DataFrame:
-        no_rows = self._rows(schemas.empty_table(self.spark, schemas.FEED))
-        path = f"{self.folder}/table"
-        return self.spark.read.schema(no_rows.schema).parquet(path) if exists(self.spark, path) else no_rows
-
-
-class RevisingJob(FeedJob):
-    """A job whose rows are amended and withdrawn. Its state is its stored tables, so Spark keeps none."""
-
-    @abstractmethod
-    def apply(self, messages: DataFrame, batch: int) -> None:
-        """Bring the tables up to date with a batch. After a failure the same batch is applied again."""
-
-    def _writer(self, feed: DataFrame) -> DataStreamWriter:
-        return feed.writeStream.foreachBatch(lambda messages, index: self.apply(messages, INITIAL + 1 + index))

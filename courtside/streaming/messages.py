@@ -1,33 +1,58 @@
-"""Landing the feed and watching its health.
-
-To recognise a message however late it is repeated, both jobs keep every message id in Spark's state store.
-"""
+"""Landing the feed and watching its health."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
+from courtside.functions.arithmetic import sums
 from courtside.operators.cleaning import fill_margin
 from courtside.operators.feed import DELETE, MICROSECONDS, is_late, is_usable, lag_microseconds, standardize_messages
-from courtside.sources.batches import BatchFolders
-from courtside.streaming.jobs import AppendingJob, FeedJob
+from courtside.sources.batches import BatchFolders, KeyedTable
+from courtside.sources.schemas import CLEAN_PLAYS, ENVELOPE
+from courtside.streaming.jobs import FeedJob
+
+_MESSAGE_KEY = {"sent_day": "bigint", "message_id": "bigint"}
 
-_HOURLY_LAG = {
+# Lags are in exact microseconds, which keeps their mean independent of the order of arrival.
+_HOURLY_TOTALS = {
     "window_start": "timestamp",
     "messages": "bigint",
     "deletes": "bigint",
     "late_messages": "bigint",
-    "mean_lag": "double",
-    "max_lag": "double",
+    "total_lag": "decimal(38, 0)",
+    "max_lag": "bigint",
 }
 
 
-class FeedIngest(AppendingJob):
-    """Each message once, cleaned, and marked as usable or not and as late or not."""
+class SeenMessages:
+    """The ids of all messages so far. A copy was sent when its original was, so it is looked up under that day."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._ids = KeyedTable(spark, f"{folder}/seen_messages", _MESSAGE_KEY, list(_MESSAGE_KEY))
+
+    def first_deliveries(self, messages: DataFrame, batch: int) -> DataFrame:
+        """Note a batch, and return once each of its messages that no earlier batch had, however long ago."""
+        sent_day = F.floor(F.unix_seconds("sent_at") / 86_400).alias("sent_day")
+        ids = messages.select(sent_day, "message_id").distinct()
+        self._ids.replace(batch, ids, ids)
+        earlier = self._ids.read(batch - 1, within=self._ids.changed_keys(batch))
+        return messages.dropDuplicates(["message_id"]).join(earlier, "message_id", "left_anti")
+
 
-    def _rows(self, feed: DataFrame) -> DataFrame:
-        messages = fill_margin(standardize_messages(feed)).dropDuplicates(["message_id"])
-        return messages.withColumns({"usable": is_usable(), "late": is_late()})
+class FeedIngest(FeedJob):
+    """Each message once, cleaned, and marked as usable or not and as late or not. Every batch appends a folder."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._seen = SeenMessages(spark, folder)
+        schema = ENVELOPE | CLEAN_PLAYS | {"usable": "boolean", "late": "boolean"}
+        self._table = BatchFolders(spark, f"{folder}/table", schema)
+
+    def apply(self, messages: DataFrame, batch: int) -> None:
+        new = fill_margin(standardize_messages(self._seen.first_deliveries(messages, batch)))
+        self._table.write(batch, new.withColumns({"usable": is_usable(), "late": is_late()}))
+
+    def read(self) -> DataFrame:
+        return self._table.read(self._table.numbers())
 
 
 class FeedLag(FeedJob):
@@ -35,26 +60,28 @@ class FeedLag(FeedJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._reports = BatchFolders(spark, f"{folder}/hourly_lag", _HOURLY_LAG)
-
-    def _writer(self, feed: DataFrame) -> DataStreamWriter:
-        messages = feed.select("message_id", "sent_at", "received_at", "op").dropDuplicates(["message_id"])
-        # Summing exact microseconds keeps the mean independent of the order of arrival.
-        total_lag = F.sum(lag_microseconds().cast("decimal(28, 0)")).cast("double")
-        hours = messages.groupBy(F.window("sent_at", "1 hour")["start"].alias("window_start")).agg(
-            F.count("*").alias("messages"),
-            F.count_if(F.col("op") == DELETE).alias("deletes"),
-            F.count_if(is_late()).alias("late_messages"),
-            (total_lag / F.count("*") / MICROSECONDS).alias("mean_lag"),
-            (F.max(lag_microseconds()) / MICROSECONDS).alias("max_lag"),
-        )
-        return hours.writeStream.outputMode("complete").foreachBatch(self._publish)
+        self._seen = SeenMessages(spark, folder)
+        self._totals = BatchFolders(spark, f"{folder}/hourly_totals", _HOURLY_TOTALS)
 
-    def _publish(self, report: DataFrame, batch: int) -> None:
-        if self._reports.has(batch):
-            # Spark commits a batch's state only as its rows are consumed, also when the batch is repeated.
-            report.write.format("noop").mode("append").save()
-        self._reports.write(batch, report)
+    def apply(self, messages: DataFrame, batch: int) -> None:
+        new = self._seen.first_deliveries(messages, batch).select(
+            F.window("sent_at", "1 hour")["start"].alias("window_start"),
+            F.lit(1).alias("messages"),
+            (F.col("op") == DELETE).cast("int").alias("deletes"),
+            is_late().cast("int").alias("late_messages"),
+            lag_microseconds().alias("total_lag"),
+            lag_microseconds().alias("max_lag"),
+        )
+        so_far = self._totals.latest(batch - 1).unionByName(new).groupBy("window_start")
+        totals = sums("messages", "deletes", "late_messages", "total_lag")
+        self._totals.write(batch, so_far.agg(*totals, F.max("max_lag").alias("max_lag")))
 
     def read(self) -> DataFrame:
-        return self._reports.latest()
+        return self._totals.latest().select(
+            "window_start",
+            "messages",
+            "deletes",
+            "late_messages",
+            (F.col("total_lag").cast("double") / F.col("messages") / MICROSECONDS).alias("mean_lag"),
+            (F.col("max_lag") / MICROSECONDS).alias("max_lag"),
+        )

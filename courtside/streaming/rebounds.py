@@ -1,68 +1,95 @@
 """Pairing each missed shot in the feed with its rebound."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside import codes
 from courtside.functions.situations import acting_side
 from courtside.operators.feed import MICROSECONDS, is_usable, standardize_messages, upserts
-from courtside.streaming.jobs import AppendingJob
+from courtside.scaling.iteration import cached
+from courtside.sources.batches import KeyedTable
+from courtside.streaming.jobs import FeedJob
 
 # A rebound belongs to a miss if it is logged this many events, and at most this long, after it.
 _EVENT_GAPS = [1, 2]
 _MAX_DELAY = 30 * MICROSECONDS
 
+_PLAYS = {
+    "game_id": "string",
+    "message_id": "bigint",
+    "eventmsgtype": "int",
+    "player1_id": "bigint",
+    "eventnum": "bigint",
+    "sent": "bigint",
+    "side": "string",
+}
+
+_PAIRS = {
+    "miss_message_id": "bigint",
+    "rebound_message_id": "bigint",
+    "game_id": "string",
+    "shooter_id": "bigint",
+    "rebounder_id": "bigint",
+    "offensive": "boolean",
+}
+
 
 def _time_slot() -> Column:
     return F.expr(f"(sent - pmod(sent, {_MAX_DELAY})) div {_MAX_DELAY}")
 
 
-class MissRebounds(AppendingJob):
+def _misses_and_rebounds(messages: DataFrame) -> DataFrame:
+    plays = upserts(standardize_messages(messages).where(is_usable()))
+    values = {
+        "eventnum": F.col("eventnum").cast("bigint"),
+        "sent": F.unix_micros("sent_at"),
+        "side": acting_side(F.col("person1type")),
+    }
+    wanted = F.col("eventmsgtype").isin(codes.MISSED_SHOT, codes.REBOUND)
+    return plays.where(wanted).withColumns(values).select(*_PLAYS).distinct()
+
+
+def _pair(plays: DataFrame) -> DataFrame:
+    misses, rebounds = (
+        plays.where(F.col("eventmsgtype") == kind).withColumn("slot", _time_slot())
+        for kind in (codes.MISSED_SHOT, codes.REBOUND)
+    )
+    # A rebound asks for the exact event numbers and time slots its miss can have, so no game is one join key.
+    wanted = (
+        rebounds.withColumn("gap", F.explode(F.lit(_EVENT_GAPS)))
+        .withColumn("slots_back", F.explode(F.lit([0, 1])))
+        .withColumns({"eventnum": F.col("eventnum") - F.col("gap"), "slot": F.col("slot") - F.col("slots_back")})
+    )
+    matches = [F.col(f"miss.{name}") == F.col(f"rebound.{name}") for name in ("game_id", "eventnum", "slot")]
+    in_time = (F.col("rebound.sent") - F.col("miss.sent")).between(0, _MAX_DELAY)
+    return misses.alias("miss").join(wanted.alias("rebound"), [*matches, in_time], "left").selectExpr(
+        "miss.message_id AS miss_message_id",
+        "rebound.message_id AS rebound_message_id",
+        "miss.game_id",
+        "miss.player1_id AS shooter_id",
+        "rebound.player1_id AS rebounder_id",
+        "miss.side = rebound.side AS offensive",
+    )
+
+
+class MissRebounds(FeedJob):
     """Every miss with each rebound that matches it, or alone while none does. Messages count as sent.
 
-    A streaming outer join would need a watermark to give up on a miss. Instead the table receives every miss
-    and, whenever the second of the two arrives, every pair; a lone miss is hidden once it has a pair.
+    A streaming outer join would need a watermark to give up on a miss. Instead the misses and rebounds are stored
+    by game, and a batch pairs anew those of the games that it touches.
     """
 
-    def _rows(self, feed: DataFrame) -> DataFrame:
-        code = F.col("eventmsgtype")
-        plays = upserts(standardize_messages(feed).where(is_usable())).select(
-            "message_id",
-            "game_id",
-            "eventmsgtype",
-            "player1_id",
-            F.col("eventnum").cast("bigint").alias("eventnum"),
-            F.unix_micros("sent_at").alias("sent"),
-            acting_side(F.col("person1type")).alias("side"),
-        )
-        misses, rebounds = (
-            plays.where(code == kind).dropDuplicates(["message_id"]).withColumn("slot", _time_slot())
-            for kind in (codes.MISSED_SHOT, codes.REBOUND)
-        )
-        # A rebound asks for the exact event numbers and time slots its miss can have, so no game is one join key.
-        wanted = (
-            rebounds.withColumn("gap", F.explode(F.lit(_EVENT_GAPS)))
-            .withColumn("slots_back", F.explode(F.lit([0, 1])))
-            .withColumns({"eventnum": F.col("eventnum") - F.col("gap"), "slot": F.col("slot") - F.col("slots_back")})
-        )
-        miss = ("miss.message_id AS miss_message_id", "game_id", "miss.player1_id AS shooter_id")
-        pairs = (
-            misses.alias("miss")
-            .join(wanted.alias("rebound"), ["game_id", "eventnum", "slot"])
-            .where((F.col("rebound.sent") - F.col("miss.sent")).between(0, _MAX_DELAY))
-            .selectExpr(
-                *miss,
-                "rebound.message_id AS rebound_message_id",
-                "rebound.player1_id AS rebounder_id",
-                "miss.side = rebound.side AS offensive",
-            )
-        )
-        return pairs.unionByName(misses.alias("miss").selectExpr(*miss), allowMissingColumns=True)
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._plays = KeyedTable(spark, f"{folder}/plays", _PLAYS, ["game_id", "message_id"])
+        self._pairs = KeyedTable(spark, f"{folder}/pairs", _PAIRS, ["game_id", "miss_message_id"])
+
+    def apply(self, messages: DataFrame, batch: int) -> None:
+        plays = _misses_and_rebounds(messages)
+        self._plays.replace(batch, plays, plays)
+        pairs = _pair(self._plays.read(batch, within=self._plays.changed_keys(batch)))
+        with cached(pairs):
+            self._pairs.replace(batch, pairs.select("game_id", "miss_message_id").distinct(), pairs)
 
     def read(self) -> DataFrame:
-        rows, paired = super().read(), F.col("rebound_message_id").isNotNull()
-        answered = rows.where(paired).select("miss_message_id").distinct()
-        lone = rows.where(~paired).join(answered, "miss_message_id", "left_anti")
-        return rows.where(paired).unionByName(lone).select(
-            "miss_message_id", "rebound_message_id", "game_id", "shooter_id", "rebounder_id", "offensive"
-        )
+        return self._pairs.read()

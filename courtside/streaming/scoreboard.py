@@ -7,10 +7,9 @@ from courtside import codes
 from courtside.functions.parsing import clock_seconds
 from courtside.functions.situations import in_window, play_order
 from courtside.operators import feed
-from courtside.scaling.joins import key_filter
 from courtside.sources.batches import KeyedTable
 from courtside.sources.schemas import PLAY_KEY
-from courtside.streaming.jobs import RevisingJob
+from courtside.streaming.jobs import FeedJob
 
 _TIMED_PLAYS = {
     "game_id": "string",
@@ -46,7 +45,7 @@ def game_states(plays: DataFrame) -> DataFrame:
     return games.where("opened").select("*", "last.*").withColumn("in_clutch", in_clutch).select(*_SCOREBOARD)
 
 
-class LiveScoreboard(RevisingJob):
+class LiveScoreboard(FeedJob):
     """One row per game under way or over. A batch recomputes and publishes only the games that it touches."""
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -59,7 +58,7 @@ class LiveScoreboard(RevisingJob):
         plays = feed.upserts(winners).withColumn("seconds_left", clock_seconds(F.col("time_remaining")))
         self._plays.replace(batch, winners, plays.where((F.col("period") >= 1) & F.col("seconds_left").isNotNull()))
         games = self._plays.changed_keys(batch).select("game_id").distinct()
-        self._board.replace(batch, games, game_states(self._plays.read(batch, key_filter(games, "game_id"))))
+        self._board.replace(batch, games, game_states(self._plays.read(batch, within=games)))
 
     def read(self) -> DataFrame:
         return self._board.read()

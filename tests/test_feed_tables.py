@@ -12,9 +12,10 @@ from courtside.operators.published import derive_table
 from courtside.plans.backfill import SeasonTable
 from courtside.plans.incremental import ClutchTable, PlayerStatsTable
 from courtside.plans.play_table import PlayTable
-from courtside.sources import schemas
-from courtside.sources.batches import KeyedTable
-from tests.support import deletion, file_states, frame, game, make_sources, message, play, values
+from courtside.sources import batches as batch_tables
+from courtside.sources import schemas, snapshots
+from courtside.sources.batches import KeyedTable, ReusedBatchNumber
+from tests.support import deletion, file_states, final_plan, frame, game, make_sources, message, play, values
 
 ROWS = {"key": "int", "version": "int", "text": "string"}
 
@@ -32,7 +33,7 @@ def test_a_keyed_table_keeps_its_history_through_compactions(spark, tmp_path):
     change(spark, table, 3, 1, 4, "overtaken")
     change(spark, table, 7, 2, 2, "z")
 
-    assert len(list((tmp_path / "compacted").iterdir())) == 2
+    assert sorted(int(folder.name) for folder in (tmp_path / "base").iterdir()) == [0, 2, 7]
     assert values(table.read(), "text") == [("c",), ("z",)]
     assert values(table.read(through=3), "text") == [("c",), ("x",), ("y",)]
     moved = table.compare(7).where("before != after")
@@ -41,6 +42,43 @@ def test_a_keyed_table_keeps_its_history_through_compactions(spark, tmp_path):
         change(spark, table, 5, 2, 9, "out of turn")
 
 
+def test_a_reused_batch_number_with_other_messages_is_refused(spark, tmp_path):
+    table = PlayTable(spark, str(tmp_path))
+    first, second = (frame(spark, schemas.FEED, [message(1, 0, play(1, player=player))]) for player in (7, 8))
+    table.apply(first, 1)
+    table.apply(first.union(first), 1)
+    with pytest.raises(ReusedBatchNumber, match="the next is 2"):
+        table.apply(second, 1)
+    assert values(table.read(), "player1_id") == [(7,)]
+
+
+def test_one_key_touches_one_bucket_and_a_compacted_table_needs_no_exchange(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ROWS, ["key"], ["version"], compact_every=2, buckets=8)
+    table.start_from(frame(spark, ROWS, [(key, None, "old") for key in range(100)]))
+    change(spark, table, 1, 42, 1, "new")
+    for rows in (table.compare(1), table.read(within=table.changed_keys(1))):
+        assert len({Path(file).parent.name for file in rows.inputFiles()}) == 1
+        assert set(values(rows, "key")) == {(42,)}
+
+    change(spark, table, 2, 42, 2, "newer")
+    assert [len(list(base.glob("bucket_no=*"))) for base in sorted((tmp_path / "base").iterdir())] == [8, 1]
+    assert "Exchange" not in final_plan(table.read())
+    assert values(table.read().groupBy("text").count()) == [("newer", 1), ("old", 99)]
+
+
+def test_a_batch_does_not_look_through_a_long_history(spark, tmp_path, monkeypatch):
+    (tmp_path / "snapshots").mkdir()
+    for batch in range(5_000):
+        (tmp_path / "snapshots" / f"{batch:010d}.json").write_text(f'{{"batch": {batch}, "bucket_count": 4}}')
+    asked = []
+    for module, name in [(snapshots, "exists"), (batch_tables, "glob"), (batch_tables, "committed_children")]:
+        ask = getattr(module, name)
+        monkeypatch.setattr(module, name, lambda session, path, ask=ask: asked.append(path) or ask(session, path))
+    change(spark, KeyedTable(spark, str(tmp_path), ROWS, ["key"], ["version"]), 5_000, 1, 1, "x")
+    assert len(asked) < 100
+    assert [path for path in asked if not path.endswith(".json")] == [f"{tmp_path}/log/0000005000/bucket_no=*"]
+
+
 def test_the_order_of_batches_does_not_matter(spark, tmp_path):
     batches = [
         [message(1, 10, play(1, player=7)), message(5, 30, play(2, player=8))],

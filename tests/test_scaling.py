@@ -12,7 +12,6 @@ from courtside.games import queries as games
 from courtside.operators.published import derive_table
 from courtside.scaling import groups, scans
 from courtside.scaling.iteration import NotConverged, solve_linear_system
-from courtside.scaling.joins import key_filter
 from courtside.scaling.ranks import first_per_group, with_standings
 from courtside.sources.archive import read_sources
 from tests.support import final_plan, frame, values
@@ -68,11 +67,6 @@ def test_too_many_oversized_groups_to_list_are_all_split(spark, configure):
     assert oversized.count() == groups.MAX_LISTED_KEYS + 1
 
 
-@pytest.mark.parametrize("wanted", [0, 3, 500])
-def test_key_filter_keeps_the_wanted_keys(spark, wanted):
-    assert key_filter(spark.range(wanted), "id")(spark.range(1_000)).count() == wanted
-
-
 def test_standings_share_ties_and_skip_nulls(spark, configure):
     configure(KEEP_PARTITIONS)
     rows = frame(spark, {"points": "int"}, [(9,), (5,), (5,), (1,), (None,)])

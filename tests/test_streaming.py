@@ -55,6 +55,17 @@ def test_each_message_lands_once(spark, folder, deliver):
     ]
 
 
+@pytest.mark.parametrize("make_job", [FeedIngest, FeedLag, MissRebounds])
+def test_a_copy_months_later_is_dropped_though_spark_keeps_no_state(spark, folder, deliver, make_job):
+    job, first = make_job(spark, folder), message(1, 0, play(1, 2))
+    deliver(job, first, message(2, 200 * DAY, play(9, 2)))
+    before = values(job.read())
+    deliver(job, first)
+    assert values(job.read()) == before
+    assert len(before) == 2
+    assert not Path(folder, "checkpoint", "state").exists()
+
+
 def test_a_late_message_counts_in_the_hour_it_was_sent(spark, folder, deliver):
     job = FeedLag(spark, folder)
     first = message(1, 3599, play(1), lag=-0.5)
