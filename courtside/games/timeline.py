@@ -1,6 +1,7 @@
 """The accepted plays of each game in order, with the score carried from play to play."""
 
 from abc import ABC, abstractmethod
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from courtside.games.credits import credit_plays, read_descriptions
 from courtside.operators.cleaning import standardize_plays
 from courtside.quality.register import game_register
 from courtside.quality.validation import sound_plays, with_clock_and_version
-from courtside.scaling.groups import GroupJob, split_by_group_size, union_all
+from courtside.scaling.groups import GroupJob, SizedGroups, split_by_group_size, union_all
 from courtside.scaling.joins import skew_safe_join
 from courtside.scaling.scans import Scan, previous_known, running_count, scan_split_groups, scan_whole_groups
 
@@ -88,18 +89,18 @@ class ReplayedGameLog(GameLog):
         needed = in_closing_time() | F.col("score_margin").isNotNull()
         return self._replay(needed, lambda credited, _: credited.where("clutch").drop("seq"))
 
-    def _game_sizes(self) -> DataFrame:
-        """For each id as it is written, the rows of its whole game. Such ids can be filtered without parsing."""
+    @cached_property
+    def _sized_games(self) -> SizedGroups:
+        """Counted once for all jobs. Each id as it is written has the size of its whole game, so no id is parsed."""
         same_game = Window.partitionBy(canonical_game_id(F.col("game_id")))
-        return self._raw_plays.groupBy("game_id").count().withColumn("count", F.sum("count").over(same_game))
+        sizes = self._raw_plays.groupBy("game_id").count().withColumn("count", F.sum("count").over(same_game))
+        return split_by_group_size(self._raw_plays, "game_id", sizes)
 
     def _replay(self, needed: Column, job: GroupJob) -> DataFrame:
-        ordinary, oversized = split_by_group_size(self._raw_plays, "game_id", self._game_sizes())
-        timelines: list[tuple[DataFrame, Scan]] = []
-        if ordinary is not None:
-            plays = sound_plays(_parse(ordinary).repartition("game_id")).where(needed)
-            timeline = order_plays(plays, scan_whole_groups).join(self.register, "game_id")
-            timelines.append((timeline, scan_whole_groups))
+        ordinary, oversized = self._sized_games
+        plays = sound_plays(_parse(ordinary).repartition("game_id")).where(needed)
+        timeline = order_plays(plays, scan_whole_groups).join(self.register, "game_id")
+        timelines: list[tuple[DataFrame, Scan]] = [(timeline, scan_whole_groups)]
         if oversized is not None:
             plays = sound_plays(_parse(oversized)).where(needed)
             timeline = skew_safe_join(order_plays(plays, scan_split_groups), self.register, ["game_id"])

@@ -5,6 +5,8 @@ consecutive possessions, so multiplying by the matrix is a running sum over the
 work grows with the number of stints however long the games or large the line-ups.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,9 +15,9 @@ from courtside.functions.situations import side_sign
 from courtside.games.lineups import final_periods, player_stints, stint_ends
 from courtside.games.possessions import team_possessions
 from courtside.scaling.groups import per_group, split_by_group_size, union_all
-from courtside.scaling.iteration import cached, solve_linear_system
-from courtside.scaling.joins import skew_safe_join
-from courtside.scaling.scans import Scan, cut_into_blocks, running_sum, scan_blocks, scan_whole_groups
+from courtside.scaling.iteration import solve_linear_system
+from courtside.scaling.resident import resident
+from courtside.scaling.scans import BLOCK, Scan, cut_into_blocks, running_sum, scan_blocks, scan_whole_groups
 from courtside.scaling.scratch import materialize
 
 # Ratings are in points per this many possessions.
@@ -60,15 +62,15 @@ def _normal_equations(ends: DataFrame, mean: float, penalty: float) -> DataFrame
     return players.where(F.col("possessions") > 0).withColumn("diagonal", F.col("possessions") + penalty)
 
 
-def _shared_court_terms(ends: DataFrame, scan: Scan, effects: DataFrame) -> DataFrame:
+def _shared_court_terms(ends: DataFrame, scan: Scan, keys: list[str]) -> DataFrame:
     """Terms that add up, per player, to the net effect on court for their side over all their possessions.
 
-    The net effect, home less away, changes only at stint ends. Its sum over the possessions so far is the sum
-    of the changes, each times the number of possessions since it happened.
+    Each end has its player's effect as ``value``. The net effect, home less away, changes only at stint ends. Its
+    sum over the possessions so far is the sum of the changes, each times the number of possessions since.
     """
     scanned = scan(
-        skew_safe_join(ends, effects, ["player_id"]),
-        ["game_id"],
+        ends,
+        keys,
         _END_ORDER,
         net=running_sum(F.expr("-weight * value")),
         moment=running_sum(F.expr("-weight * value * position")),
@@ -81,19 +83,21 @@ def adjusted_plus_minus(credited: DataFrame, penalty: float = 500.0) -> DataFram
     plays = final_periods(credited)
     mean = per_group(plays, "game_id", _clutch_possessions).agg(F.avg("outcome")).first()[0] or 0.0
     ends = materialize(per_group(plays, "game_id", _ends))
+    system = materialize(_normal_equations(ends, mean, penalty))
 
+    parts = int(credited.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordinary, oversized = split_by_group_size(ends.select("game_id", "position", "weight", *_END_ORDER), "game_id")
-    parts: list[tuple[DataFrame, Scan]] = []
-    if ordinary is not None:
-        by_game = ordinary.repartition(len(ends.inputFiles()), "game_id")
-        parts.append((by_game.sortWithinPartitions("game_id", *_END_ORDER), scan_whole_groups))
+    whole_games = ordinary.withColumn(BLOCK, F.pmod(F.hash("game_id"), F.lit(parts)))
+    layouts = [(whole_games, scan_whole_groups, [BLOCK, "game_id"])]
     if oversized is not None:
-        parts.append((cut_into_blocks(oversized, ["game_id"], _END_ORDER), scan_blocks))
+        layouts.append((cut_into_blocks(oversized, ["game_id"], _END_ORDER), scan_blocks, ["game_id"]))
+
+    with ExitStack() as stack:
+        placed = [(stack.enter_context(resident(rows, BLOCK, parts, ["player_id"])), *how) for rows, *how in layouts]
 
-    def multiply(effects: DataFrame) -> DataFrame:
-        shrinkage = effects.selectExpr("player_id", f"{penalty}D * value AS term")
-        return union_all([shrinkage, *(_shared_court_terms(part, scan, effects) for part, scan in parts)])
+        def multiply(effects: DataFrame) -> DataFrame:
+            shrinkage = effects.selectExpr("player_id", f"{penalty}D * value AS term")
+            return union_all([shrinkage, *(_shared_court_terms(join(effects), *how) for join, *how in placed)])
 
-    with cached(*(part for part, _ in parts)):
-        solved = solve_linear_system(_normal_equations(ends, mean, penalty), ["player_id"], multiply)
+        solved = solve_linear_system(system, ["player_id"], multiply)
     return solved.select("player_id", "possessions", (mean + F.col("solution")).alias("rating"))

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtside.functions.arithmetic import lookup, sum_where
-from courtside.scaling.iteration import add_terms, broadcast_if_short, cached, checkpoint_with_totals
+from courtside.scaling.groups import group_limit
+from courtside.scaling.iteration import add_terms, save_with_totals
 from courtside.scaling.joins import skew_safe_join
-from courtside.scaling.scratch import materialize
+from courtside.scaling.resident import resident
+from courtside.scaling.scratch import Workspace, materialize
 
 _NODE = ["era", "player_id"]
 
@@ -25,6 +27,13 @@ def _nodes(links: DataFrame) -> DataFrame:
     )
 
 
+def _with_parts(links: DataFrame, nodes: DataFrame, parts: int) -> DataFrame:
+    """Give all links of a scorer the same ``part``, or several if they may be too many for one task."""
+    pieces = F.ceil(F.col("assisted") / group_limit(links.sparkSession))
+    part = F.pmod(F.hash(*_NODE, F.pmod(F.hash("assist_by"), pieces)), F.lit(parts))
+    return skew_safe_join(links, nodes, _NODE).select(*links.columns, part.alias("part"))
+
+
 def playmaker_ranks(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Per era and player, their assists and their score. The scores of an era add up to 1.
 
@@ -40,14 +49,15 @@ def playmaker_ranks(links: DataFrame, iterations: int = 20, damping: float = 0.8
     era = F.col("era")
     unshared = [f"sum(IF(era = '{name}' AND assisted = 0, score, 0)) AS `{name}`" for name in sizes]
     even = {name: 1 / size for name, size in sizes.items()}
-    scores, stranded = checkpoint_with_totals(nodes.withColumn("score", lookup(even, era, default=0.0)), *unshared)
-    with cached(links):
+    spark = links.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    with Workspace(spark, keep=1) as steps, resident(_with_parts(links, nodes, parts), "part", parts, _NODE) as join:
+        scores, stranded = save_with_totals(steps, nodes.withColumn("score", lookup(even, era, default=0.0)), *unshared)
         for _ in range(iterations):
-            shares = scores.selectExpr(*_NODE, "try_divide(score, assisted) AS share")
-            passed = skew_safe_join(links, broadcast_if_short(shares, sum(sizes.values())), _NODE)
+            passed = join(scores.where("assisted > 0").selectExpr(*_NODE, "score / assisted AS share"))
             terms = passed.selectExpr("era", "assist_by AS player_id", "baskets * share AS term")
             floor = {name: (1 - damping + damping * stranded[name]) / size for name, size in sizes.items()}
             score = lookup(floor, era, default=0.0) + damping * F.col("score")
             updated = add_terms(scores, _NODE, terms, "score").withColumn("score", score)
-            scores, stranded = checkpoint_with_totals(updated, *unshared)
-    return scores.drop("assisted")
+            scores, stranded = save_with_totals(steps, updated, *unshared)
+        return materialize(scores.drop("assisted"))

@@ -6,6 +6,8 @@
    that is certain to hold enough neighbours.
 3. Each profile looks up the cells that its radius reaches, on a grid about as fine as that radius. Crowded
    regions thus use fine grids and sparse ones coarse grids, and nothing within the radius is missed.
+4. A crowded cell gives no players but its parts on the next finer grid. The box around a cell's candidates rules
+   it out or shortens the radius, so a lone profile next to a crowd is compared with only the crowd's near edge.
 """
 
 import math
@@ -13,10 +15,12 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtside.functions.arithmetic import clamp
 from courtside.models.profiles import PROFILE
+from courtside.scaling.groups import union_all
 from courtside.scaling.ranks import first_per_group
 from courtside.scaling.scans import BLOCK, cut_into_blocks, one_block_per_task
-from courtside.scaling.scratch import materialize
+from courtside.scaling.scratch import Workspace, materialize
 
 # Grid level n has 2**n cells along each axis of the unit cube. The curve runs through the finest grid.
 _FINEST_LEVEL = 15
@@ -24,6 +28,11 @@ _FINEST_LEVEL = 15
 # How many candidates on either side along the curve bound the radius, per neighbour wanted.
 _CURVE_REACH = 4
 
+# A cell with more candidates is crowded.
+_CELL_LIMIT = 64
+
+_CELL = ["level", *(f"cell_{axis}" for axis in PROFILE)]
+
 _DIAMETER = math.sqrt(len(PROFILE))
 
 # Added to every radius, so that a candidate right on its edge is not lost to floating-point error.
@@ -53,29 +62,61 @@ def _search_radii(candidates: DataFrame, wanted: int) -> DataFrame:
     nearby = one_block_per_task(curve).withColumn("nearby", F.collect_list(F.struct(*PROFILE)).over(adjacent))
     enough = F.get(F.sort_array(F.transform("nearby", _distance)), wanted - 1)
     radii = nearby.groupBy(*PROFILE).agg((F.coalesce(F.min(enough), F.lit(_DIAMETER)) + _SLACK).alias("radius"))
-    return radii.withColumn("level", F.least(F.floor(-F.log2("radius")), F.lit(_FINEST_LEVEL)).cast("int"))
+    return radii.withColumn("level", clamp(F.floor(-F.log2("radius")), 0, _FINEST_LEVEL).cast("int"))
 
 
 def _cell(coordinate: Column) -> Column:
     return F.floor(coordinate * 2 ** F.col("level"))
 
 
-def _within_radius(searches: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Each searched profile with every candidate inside its radius."""
-    levels = [row.level for row in searches.select("level").distinct().collect()]
-    index = candidates.withColumn("level", F.explode(F.lit(levels).cast("array<int>"))).select(
-        "level",
-        *(_cell(F.col(axis)).alias(f"cell_{axis}") for axis in PROFILE),
-        F.struct(*PROFILE).alias("other"),
-        F.col("player_id").alias("neighbour_id"),
+def grid_cells(candidates: DataFrame) -> DataFrame:
+    """The occupied cells of all grids: their ``count`` of candidates, the box around these, and the ``members``.
+
+    A crowded cell lists no members. On the finest grid, which cannot be split, every candidate has a row of its own.
+    """
+    placed = candidates.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(_FINEST_LEVEL)))).withColumns(
+        {f"cell_{axis}": _cell(F.col(axis)) for axis in PROFILE}
+        | {"single": F.when(F.col("level") == _FINEST_LEVEL, F.col("player_id")).otherwise(0)}
+    )
+    key = [*_CELL, "single"]
+    boxes = placed.groupBy(*key).agg(
+        F.count("*").alias("count"),
+        F.struct(*(F.min(axis).alias(axis) for axis in PROFILE)).alias("low"),
+        F.struct(*(F.max(axis).alias(axis) for axis in PROFILE)).alias("high"),
     )
-    probes, radius = searches, F.col("radius")
+    members = first_per_group(placed, key, ["player_id"], _CELL_LIMIT).groupBy(*key)
+    members = members.agg(F.collect_list(F.struct("player_id", *PROFILE)).alias("members"))
+    cells = boxes.join(members, key).drop("single")
+    return cells.withColumn("members", F.when(F.col("count") <= _CELL_LIMIT, F.col("members")))
+
+
+def _cells_in_reach(probes: DataFrame, cells: DataFrame, wanted: int) -> DataFrame:
+    """The probed cells whose box is within the radius, which ends at the far corner of any box with enough in it."""
+    gaps = [(F.col(f"low.{axis}") - F.col(axis), F.col(axis) - F.col(f"high.{axis}")) for axis in PROFILE]
+    nearest = F.sqrt(sum(F.greatest(*gap, F.lit(0.0)) ** 2 for gap in gaps))
+    farthest = F.sqrt(sum(F.least(*gap) ** 2 for gap in gaps))
+    enough = F.min(F.when(F.col("count") >= wanted, farthest + _SLACK)).over(Window.partitionBy(*PROFILE))
+    in_reach = nearest <= F.col("radius")
+    # The planner sizes the probes as they were before they were multiplied, so they may not be broadcast.
+    met = probes.join(cells.hint("merge"), _CELL).where(in_reach)
+    return met.withColumn("radius", F.least("radius", enough)).where(in_reach)
+
+
+def _within_radius(searches: DataFrame, cells: DataFrame, wanted: int, workspace: Workspace) -> DataFrame:
+    """Each searched profile with every candidate inside its radius."""
+    probes, radius, reached = searches, F.col("radius"), []
     for axis in PROFILE:
-        cells = F.sequence(_cell(F.greatest(F.col(axis) - radius, F.lit(0))), _cell(F.col(axis) + radius))
-        probes = probes.withColumn(f"cell_{axis}", F.explode(cells))
-    # The planner sizes both sides as they were before they were multiplied, so neither may be broadcast.
-    pairs = probes.join(index.hint("merge"), ["level", *(f"cell_{axis}" for axis in PROFILE)])
-    return pairs.withColumn("distance", _distance(F.col("other"))).where(F.col("distance") <= radius)
+        along = F.sequence(_cell(F.greatest(F.col(axis) - radius, F.lit(0))), _cell(F.col(axis) + radius))
+        probes = probes.withColumn(f"cell_{axis}", F.explode(along))
+    near_members = F.filter("members", lambda other: _distance(other) <= radius)
+    while not reached or not probes.isEmpty():
+        met = _cells_in_reach(probes, cells, wanted).select(*PROFILE, radius, *_CELL, near_members.alias("members"))
+        reached.append(workspace.save(met))
+        probes = reached[-1].where("members IS NULL").drop("members").withColumn("level", F.col("level") + 1)
+        for cell in _CELL[1:]:
+            probes = probes.withColumn(cell, F.explode(F.array(2 * F.col(cell), 2 * F.col(cell) + 1)))
+    pairs = union_all(reached).withColumn("other", F.explode("members"))
+    return pairs.withColumns({"neighbour_id": F.col("other.player_id"), "distance": _distance(F.col("other"))})
 
 
 def nearest_players(profiles: DataFrame, k: int = 5) -> DataFrame:
@@ -83,8 +124,10 @@ def nearest_players(profiles: DataFrame, k: int = 5) -> DataFrame:
     profiles = materialize(profiles)
     wanted, by_distance = k + 1, ["distance", "neighbour_id"]
     candidates = first_per_group(profiles, PROFILE, ["player_id"], wanted).drop("place")
-    pairs = _within_radius(materialize(_search_radii(candidates, wanted)), candidates)
-    nearest = first_per_group(pairs.select(*PROFILE, *by_distance), PROFILE, by_distance, wanted).drop("place")
-    others = profiles.join(materialize(nearest), list(PROFILE)).where(F.col("neighbour_id") != F.col("player_id"))
+    with Workspace(profiles.sparkSession) as workspace:
+        cells = workspace.save(grid_cells(candidates))
+        pairs = _within_radius(_search_radii(candidates, wanted), cells, wanted, workspace)
+        nearest = materialize(first_per_group(pairs.select(*PROFILE, *by_distance), PROFILE, by_distance, wanted))
+    others = profiles.join(nearest.drop("place"), list(PROFILE)).where(F.col("neighbour_id") != F.col("player_id"))
     placed = first_per_group(others, ["player_id"], by_distance, k)
     return placed.select("player_id", "place", "neighbour_id", "distance")

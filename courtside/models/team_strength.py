@@ -3,6 +3,7 @@
 Every team also wins and loses once against an imaginary team of strength 1, which fixes the scale and keeps the
 rating of an unbeaten team finite. The log-strengths are found by Newton's method. A step whose largest change
 to any game's log-odds is d is shortened by the factor log(1 + d) / d, which guarantees progress from any start.
+Steps cost passes over the cluster, so they start from a guess that tasks make for blocks of teams.
 """
 
 import math
@@ -15,111 +16,108 @@ from pyspark.sql import functions as F
 from courtside.functions.arithmetic import logistic, safe_ratio, sum_where, sums
 from courtside.games.credits import possessions_used
 from courtside.quality.register import team_games
-from courtside.scaling.groups import split_by_group_size, union_all
+from courtside.scaling.groups import group_limit
 from courtside.scaling.iteration import NotConverged, solve_linear_system
 from courtside.scaling.joins import skew_safe_join
-from courtside.scaling.scratch import materialize
+from courtside.scaling.resident import resident
+from courtside.scaling.scratch import Workspace, materialize
+from courtside.scaling.workers import ship_library
 
 _TEAM = ["season_year", "team_id"]
-_RATINGS = "season_year int, team_id bigint, games bigint, wins bigint, strength double"
+_OPPONENT = ["season_year", "opponent_id"]
+_GUESSES = "season_year int, team_id bigint, log_strength double"
 
-# Convergence is quadratic, so after a step this short the remaining error is about its square.
-_LAST_STEP = 1e-5
+# The ratings are found once expected and actual wins differ by less than this per game.
+_SOLVED = 1e-12
+_STEP_TOLERANCE = 1e-4
 _MAX_STEPS = 100
+_MAX_SWEEPS = 10_000
 
 # A strong team is expected to win over 55% of its games against a team of strength 1.
 _STRONG = 0.55 / 0.45
 
 
-def _rate_within_tasks(pairings: DataFrame) -> DataFrame:
-    """Solve each season in one task. The function is self-contained, so executors need only NumPy."""
-
-    def rate(season: pd.DataFrame) -> pd.DataFrame:
-        teams = season.groupby(_TEAM, as_index=False)[["games", "wins"]].sum()
-        team, opponent = (teams.team_id.searchsorted(season[column]) for column in ("team_id", "opponent_id"))
-        games, log_strength = season.games.to_numpy(), np.zeros(len(teams))
-        for _ in range(_MAX_STEPS):
-            chance = 1 / (1 + np.exp(log_strength[opponent] - log_strength[team]))
-            extra = 1 / (1 + np.exp(-log_strength))
-            weight = games * chance * (1 - chance)
-            diagonal = np.bincount(team, weight) + 2 * extra * (1 - extra)
-            residual = teams.wins.to_numpy() + 1 - np.bincount(team, games * chance) - 2 * extra
-            step = conjugate_gradient(team, opponent, weight, diagonal, residual)
-            reach = 2 * np.abs(step).max()
-            log_strength += step * (np.log1p(reach) / reach if reach else 1)
-            if reach < _LAST_STEP:
-                return teams.assign(strength=np.exp(log_strength))
-        raise ArithmeticError(f"the ratings of {teams.season_year[0]} do not converge")
-
-    def conjugate_gradient(team, opponent, weight, diagonal, residual) -> np.ndarray:
-        solution, direction = np.zeros_like(residual), residual / diagonal
-        error = first_error = residual @ direction
-        while error > 1e-20 * first_error:
-            image = diagonal * direction - np.bincount(team, weight * direction[opponent])
-            stride = error / (direction @ image)
-            solution, residual = solution + stride * direction, residual - stride * image
-            previous, error = error, residual @ (residual / diagonal)
-            direction = residual / diagonal + error / previous * direction
-        return solution
-
-    return pairings.groupBy("season_year").applyInPandas(rate, _RATINGS)
+def _sweep_block(pairings: pd.DataFrame) -> pd.DataFrame:
+    """Zermelo's iteration among the teams of one block. A team's row against itself stands for all other blocks."""
+    teams = pairings.groupby(_TEAM, as_index=False)[["games", "wins"]].sum()
+    team, opponent = (teams.team_id.searchsorted(pairings[column]) for column in ("team_id", "opponent_id"))
+    games, wins, strength = pairings.games.to_numpy(), teams.wins.to_numpy() + 1, np.ones(len(teams))
+    for _ in range(_MAX_SWEEPS):
+        opposing = np.where(team == opponent, 1, strength[opponent])
+        expected = strength * (np.bincount(team, games / (strength[team] + opposing)) + 2 / (strength + 1))
+        strength *= wins / expected
+        if np.abs(wins - expected).max() < _SOLVED / 10:
+            break
+    return teams[_TEAM].assign(log_strength=np.log(strength))
+
+
+def _first_guess(pairings: DataFrame) -> DataFrame:
+    """For each team, a ``log_strength`` from within a block of teams whose pairings fit in one task."""
+    ship_library(pairings.sparkSession)
+    teams_per_block = math.isqrt(group_limit(pairings.sparkSession))
+    seasons = pairings.groupBy("season_year").agg(F.ceil(F.count_distinct("team_id") / teams_per_block).alias("blocks"))
+    block, opposing_block = (F.pmod(F.hash(team), F.col("blocks")) for team in ("team_id", "opponent_id"))
+    opponent = F.when(block == opposing_block, F.col("opponent_id")).otherwise(F.col("team_id"))
+    # A season year has at most four digits, which bounds the broadcast.
+    return (
+        pairings.join(F.broadcast(seasons), "season_year")
+        .groupBy(*_TEAM, block.alias("block"), opponent.alias("opponent_id"))
+        .agg(*sums("games", "wins"))
+        .groupBy("season_year", "block")
+        .applyInPandas(_sweep_block, _GUESSES)
+    )
 
 
 def _as_opponents(teams: DataFrame, value: Column) -> DataFrame:
     return teams.select("season_year", F.col("team_id").alias("opponent_id"), value)
 
 
-def _newton_step(pairings: DataFrame, teams: DataFrame) -> DataFrame:
-    """The teams with their ``log_strength`` and, as ``solution``, the full Newton step from it."""
+def _linearize(pairings: DataFrame, teams: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The pairings with their ``weight``, and the teams with their surplus of wins as the ``target`` of a step."""
     own, games = F.col("log_strength"), F.col("games")
     chance, extra = logistic(own - F.col("opposing")), logistic(own)
-    matches = materialize(
-        pairings.join(teams, _TEAM)
-        .join(_as_opponents(teams, own.alias("opposing")), ["season_year", "opponent_id"])
+    matches = (
+        pairings.join(teams.select(*_TEAM, own), _TEAM)
+        .join(_as_opponents(teams, own.alias("opposing")), _OPPONENT)
         .withColumns({"surplus": F.col("wins") - games * chance, "weight": games * chance * (1 - chance)})
     )
-    system = materialize(
-        matches.groupBy(*_TEAM, "log_strength").agg(
-            (F.sum("surplus") + 1 - 2 * extra).alias("target"),
-            (F.sum("weight") + 2 * extra * (1 - extra)).alias("diagonal"),
-        )
+    return matches, matches.groupBy(*_TEAM, "log_strength").agg(
+        *sums("games", "wins"),
+        (F.sum("surplus") + 1 - 2 * extra).alias("target"),
+        (F.sum("weight") + 2 * extra * (1 - extra)).alias("diagonal"),
     )
 
-    def multiply(vector: DataFrame) -> DataFrame:
-        against = matches.join(_as_opponents(vector, F.col("value")), ["season_year", "opponent_id"])
-        alone = system.join(vector, _TEAM).selectExpr(*_TEAM, "diagonal * value AS term")
-        return alone.unionByName(against.selectExpr(*_TEAM, "-weight * value AS term"))
-
-    return solve_linear_system(system, _TEAM, multiply, tolerance=_LAST_STEP)
-
-
-def _rate_across_cluster(pairings: DataFrame) -> DataFrame:
-    """Solve seasons of any size together, with joins."""
-    pairings = materialize(pairings)
-    records = pairings.groupBy(*_TEAM).agg(*sums("games", "wins"))
-    teams = records.select(*_TEAM, F.lit(0.0).alias("log_strength"))
-    for _ in range(_MAX_STEPS):
-        stepped = _newton_step(pairings, teams)
-        reach = 2 * stepped.agg(F.max(F.abs("solution"))).first()[0]
-        step = F.col("solution") * (math.log1p(reach) / reach if reach else 1)
-        teams = stepped.select(*_TEAM, (F.col("log_strength") + step).alias("log_strength"))
-        if reach < _LAST_STEP:
-            return records.join(teams.select(*_TEAM, F.exp("log_strength").alias("strength")), _TEAM)
-    raise NotConverged(f"no ratings within {_MAX_STEPS} steps")
 
+def _newton_step(matches: DataFrame, system: DataFrame) -> DataFrame:
+    """The teams with their ``log_strength`` after one step."""
+    parts = int(matches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    entries = matches.selectExpr(*_TEAM, "opponent_id", "-weight AS entry").union(
+        system.select(*_TEAM, "team_id", "diagonal")
+    )
+    part = F.pmod(F.hash(*_OPPONENT, F.pmod(F.hash("team_id"), F.lit(math.isqrt(parts)))), F.lit(parts))
+    with resident(entries.withColumn("part", part), "part", parts, _OPPONENT) as join:
 
-def team_strengths(register: DataFrame) -> DataFrame:
-    """Per season and team, its record and the strength at which its expected wins equal its actual wins.
+        def multiply(vector: DataFrame) -> DataFrame:
+            return join(_as_opponents(vector, F.col("value"))).selectExpr(*_TEAM, "entry * value AS term")
 
-    Games are first reduced to one row per pairing. A season whose pairings are counted to fit in one task is
-    solved there; a larger one stays distributed.
-    """
-    pairings = team_games(register).groupBy(*_TEAM, "opponent_id").agg(
-        F.count("*").alias("games"), F.count_if("won").alias("wins")
-    )
-    seasons = split_by_group_size(pairings, "season_year")
-    methods = ((seasons.ordinary, _rate_within_tasks), (seasons.oversized, _rate_across_cluster))
-    return union_all(rate(part) for part, rate in methods if part is not None)
+        solved = solve_linear_system(system, _TEAM, multiply, _STEP_TOLERANCE)
+    reach = 2 * solved.agg(F.max(F.abs("solution"))).first()[0]
+    return solved.withColumn("log_strength", F.col("log_strength") + F.col("solution") * math.log1p(reach) / reach)
+
+
+def team_strengths(register: DataFrame) -> DataFrame:
+    """Per season and team, its record and the strength at which its expected wins equal its actual wins."""
+    with Workspace(register.sparkSession) as workspace, Workspace(register.sparkSession, keep=1) as steps:
+        results = team_games(register).groupBy(*_TEAM, "opponent_id")
+        pairings = workspace.save(results.agg(F.count("*").alias("games"), F.count_if("won").alias("wins")))
+        teams = workspace.save(_first_guess(pairings))
+        for _ in range(_MAX_STEPS):
+            matches, system = _linearize(pairings, teams)
+            system = steps.save(system)
+            if system.where(F.abs("target") > _SOLVED * F.col("games")).isEmpty():
+                return materialize(system.select(*_TEAM, "games", "wins", F.exp("log_strength").alias("strength")))
+            teams = _newton_step(matches, system)
+    raise NotConverged(f"no ratings within {_MAX_STEPS} steps")
 
 
 def opposition_faced(clutch: DataFrame, strengths: DataFrame) -> DataFrame:

@@ -4,25 +4,24 @@ from collections.abc import Callable, Iterable
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtside.scaling.iteration import broadcast_if_short
 from courtside.scaling.scans import Scan, scan_split_groups, scan_whole_groups
+from courtside.scaling.scratch import materialize
 
 # The session setting for the most rows that one group may bring to one task.
 GROUP_LIMIT_SETTING = "spark.courtside.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 100_000
 
-# The most oversized keys that are fetched to be written into a filter.
-MAX_LISTED_KEYS = 1_000
-
 GroupJob = Callable[[DataFrame, Scan], DataFrame]
 
 
 class SizedGroups(NamedTuple):
-    """The rows of the groups that fit in one task, and all other rows. ``None`` stands for no rows."""
+    """The rows of the groups that fit in one task, and all other rows, if there are any."""
 
-    ordinary: DataFrame | None
+    ordinary: DataFrame
     oversized: DataFrame | None
 
 
@@ -31,21 +30,23 @@ def union_all(parts: Iterable[DataFrame], allow_missing: bool = False) -> DataFr
     return reduce(lambda left, right: left.unionByName(right, allow_missing), parts)
 
 
+def group_limit(spark: SparkSession) -> int:
+    """The most rows that one group may bring to one task."""
+    return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
+
+
 def split_by_group_size(rows: DataFrame, key: str, sizes: DataFrame | None = None) -> SizedGroups:
-    """Set the oversized groups apart. If they are too many to list, every group is treated as oversized.
+    """Set the oversized groups apart, however many they are. Null is a key like any other.
 
     ``sizes`` gives the ``count`` to judge each key by, where that is not simply its number of rows.
     """
-    limit = int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
-    too_large = (rows.groupBy(key).count() if sizes is None else sizes).where(F.col("count") > limit)
-    listed = [row[key] for row in too_large.take(MAX_LISTED_KEYS + 1)]
-    if not listed:
+    sizes = rows.groupBy(key).count() if sizes is None else sizes
+    too_large = sizes.where(F.col("count") > group_limit(rows.sparkSession))
+    if too_large.isEmpty():
         return SizedGroups(rows, None)
-    if len(listed) > MAX_LISTED_KEYS:
-        return SizedGroups(None, rows)
-    is_listed = F.col(key).isin([value for value in listed if value is not None])
-    oversized = F.when(F.col(key).isNull(), None in listed).otherwise(is_listed)
-    return SizedGroups(rows.where(~oversized), rows.where(oversized))
+    keys = materialize(too_large.select(F.col(key).alias("_oversized")))
+    keys, is_oversized = broadcast_if_short(keys, keys.count()), F.col(key).eqNullSafe(F.col("_oversized"))
+    return SizedGroups(rows.join(keys, is_oversized, "left_anti"), rows.join(keys, is_oversized, "left_semi"))
 
 
 def per_group(rows: DataFrame, key: str, job: GroupJob) -> DataFrame:
@@ -55,9 +56,7 @@ def per_group(rows: DataFrame, key: str, job: GroupJob) -> DataFrame:
     the key reuses that placement. Oversized groups are never brought together.
     """
     ordinary, oversized = split_by_group_size(rows, key)
-    results = []
-    if ordinary is not None:
-        results.append(job(ordinary.repartition(key), scan_whole_groups))
+    results = [job(ordinary.repartition(key), scan_whole_groups)]
     if oversized is not None:
         results.append(job(oversized, scan_split_groups))
     return union_all(results)

@@ -6,15 +6,11 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from courtside.scaling.scratch import materialize, scratch_folder
+from courtside.scaling.scratch import Workspace, materialize
 
 # The longest vector, of a key and a number per row, that is sent whole to every executor: about 50 MB.
 MAX_BROADCAST_ROWS = 1_000_000
 
-# A checkpoint keeps its plan's size estimate, and a step that joins the state with itself squares that number
-# until the planner stalls on it. Writing the state as a table every so many steps resets it.
-_STEPS_PER_TABLE = 8
-
 
 class NotConverged(RuntimeError):
     """An iteration reached its step limit before its tolerance."""
@@ -37,14 +33,10 @@ def broadcast_if_short(vector: DataFrame, length: int) -> DataFrame:
     return F.broadcast(vector) if length <= MAX_BROADCAST_ROWS else vector
 
 
-def checkpoint_with_totals(state: DataFrame, *totals: str) -> tuple[DataFrame, dict]:
+def save_with_totals(steps: Workspace, state: DataFrame, *totals: str) -> tuple[DataFrame, dict]:
     """Save the state of an iteration to shared storage, computing named SQL aggregates of it in the same pass."""
-    context = state.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(scratch_folder(state.sparkSession))
     observation = Observation()
-    saved = state.observe(observation, *map(F.expr, totals)).checkpoint()
-    return saved, observation.get
+    return steps.save(state.observe(observation, *map(F.expr, totals))), observation.get
 
 
 def add_terms(state: DataFrame, keys: Sequence[str], terms: DataFrame, name: str) -> DataFrame:
@@ -63,7 +55,7 @@ def solve_linear_system(
 ) -> DataFrame:
     """Solve ``A x = target`` for a symmetric positive definite ``A`` that is never written out.
 
-    ``system`` has one row per unknown: the keys, ``target`` and ``diagonal``, which need only approximate the
+    ``system`` is stored, with a row per unknown: the keys, ``target`` and ``diagonal``, which need only be near the
     diagonal of ``A``. ``multiply`` takes a vector (the keys and ``value``) and returns rows of the keys and a
     ``term`` that add up to ``A`` times it. The result is ``system`` with a ``solution`` column.
 
@@ -71,30 +63,28 @@ def solve_linear_system(
     which needs one pass per step. It stops once the residual has shrunk by the factor ``tolerance``.
     """
     zero = F.lit(0.0)
-    start = system.withColumns({"solution": zero, "residual": F.col("target"), "direction": zero, "image": zero})
-    state, counted = checkpoint_with_totals(start, "count(*) AS unknowns")
+    state = system.withColumns({"solution": zero, "residual": F.col("target"), "direction": zero, "image": zero})
     errors, stride = [], 1.0
-    for step in range(1, max_steps + 1):
-        if step % _STEPS_PER_TABLE == 0:
-            state = materialize(state)
-        vector = broadcast_if_short(state.selectExpr(*keys, "residual / diagonal AS value"), counted["unknowns"])
-        state, totals = checkpoint_with_totals(
-            add_terms(state, keys, multiply(vector), "product"),
-            "sum(residual / diagonal * residual) AS error",
-            "sum(residual / diagonal * product) AS curvature",
-        )
-        errors.append(totals["error"] or 0.0)
-        if errors[-1] <= tolerance**2 * errors[0]:
-            return state.select(*system.columns, "solution")
-        momentum = errors[-1] / errors[-2] if len(errors) > 1 else 0.0
-        stride = errors[-1] / (totals["curvature"] - momentum * errors[-1] / stride)
-        direction = f"(residual / diagonal + {momentum}D * direction)"
-        image = f"(product + {momentum}D * image)"
-        state = state.selectExpr(
-            *system.columns,
-            f"solution + {stride}D * {direction} AS solution",
-            f"residual - {stride}D * {image} AS residual",
-            f"{direction} AS direction",
-            f"{image} AS image",
-        )
+    with Workspace(system.sparkSession, keep=1) as steps:
+        for _ in range(max_steps):
+            state, totals = save_with_totals(
+                steps,
+                add_terms(state, keys, multiply(state.selectExpr(*keys, "residual / diagonal AS value")), "product"),
+                "sum(residual / diagonal * residual) AS error",
+                "sum(residual / diagonal * product) AS curvature",
+            )
+            errors.append(totals["error"] or 0.0)
+            if errors[-1] <= tolerance**2 * errors[0]:
+                return materialize(state.select(*system.columns, "solution"))
+            momentum = errors[-1] / errors[-2] if len(errors) > 1 else 0.0
+            stride = errors[-1] / (totals["curvature"] - momentum * errors[-1] / stride)
+            direction = f"(residual / diagonal + {momentum}D * direction)"
+            image = f"(product + {momentum}D * image)"
+            state = state.selectExpr(
+                *system.columns,
+                f"solution + {stride}D * {direction} AS solution",
+                f"residual - {stride}D * {image} AS residual",
+                f"{direction} AS direction",
+                f"{image} AS image",
+            )
     raise NotConverged(f"no solution within {max_steps} steps")

@@ -125,7 +125,7 @@ def one_block_per_task(blocks: DataFrame) -> DataFrame:
 
 
 def scan_blocks(rows: DataFrame, keys: Sequence[str], order: Order, **values: Running) -> DataFrame:
-    """The scan for rows that ``cut_into_blocks`` has numbered by the same keys and order."""
+    """The scan for rows that ``cut_into_blocks`` has numbered by the same keys and order, placed by block."""
     ends = rows.groupBy(*keys, BLOCK).agg(*(v.at_block_end(order).alias(name) for name, v in values.items()))
     earlier = Window.partitionBy(*keys).orderBy(BLOCK)
     passed_on = [
@@ -139,7 +139,7 @@ def scan_blocks(rows: DataFrame, keys: Sequence[str], order: Order, **values: Ru
     ).where("_continued")
 
     # Only the first group of a block can have begun earlier, so there is at most one heir per block.
-    local = scan_whole_groups(one_block_per_task(rows), [*keys, BLOCK], order, **values)
+    local = scan_whole_groups(rows, [*keys, BLOCK], order, **values)
     joined = local.join(F.broadcast(inherited), F.struct(*keys, BLOCK) == F.col("_heir"), "left")
     resumed = {name: v.resume(F.col("_inherited")[name], F.col(name)) for name, v in values.items()}
     return joined.withColumns(resumed).drop(BLOCK, *inherited.columns)
@@ -147,7 +147,7 @@ def scan_blocks(rows: DataFrame, keys: Sequence[str], order: Order, **values: Ru
 
 def scan_split_groups(rows: DataFrame, keys: Sequence[str], order: Order, **values: Running) -> DataFrame:
     """The scan for groups of unknown or excessive size."""
-    return scan_blocks(cut_into_blocks(rows, keys, order), keys, order, **values)
+    return scan_blocks(one_block_per_task(cut_into_blocks(rows, keys, order)), keys, order, **values)
 
 
 def number_runs(rows: DataFrame, keys: Sequence[str], order: Order, state: Column, name: str, scan: Scan) -> DataFrame:

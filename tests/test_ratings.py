@@ -5,17 +5,18 @@ from random import Random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from courtside.games.timeline import ReplayedGameLog
-from courtside.models import queries
-from courtside.models.neighbours import nearest_players
+from courtside.models import assist_network, queries
+from courtside.models.neighbours import grid_cells, nearest_players
 from courtside.models.profiles import PROFILE
 from courtside.models.team_strength import opposition_faced, team_strengths
 from courtside.quality.register import game_register
 from courtside.scaling import iteration
 from courtside.scaling.groups import GROUP_LIMIT_SETTING
 from courtside.sources import schemas
-from tests.support import defined, frame, game, make_sources, play, values
+from tests.support import defined, final_plan, frame, game, make_sources, play, values
 
 
 def table(name: str, data_dir: str) -> pd.DataFrame:
@@ -88,7 +89,24 @@ def test_adjusted_plus_minus_with_an_oversized_game_and_no_broadcast(spark, mess
     assert_close(queries.adjusted_clutch_plus_minus(spark, messy_dir), ridge_by_hand(messy_dir), rtol=1e-8)
 
 
-@pytest.mark.parametrize("group_limit", [1_000, 2], ids=["within tasks", "across the cluster"])
+@pytest.mark.parametrize(
+    ("query", "module"),
+    [(queries.adjusted_clutch_plus_minus, iteration), (queries.assist_network_rank, assist_network)],
+)
+def test_a_step_does_not_shuffle_the_large_side(spark, messy_dir, configure, monkeypatch, query, module):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr(iteration, "MAX_BROADCAST_ROWS", 0)
+
+    def stop_with_plan(state, keys, terms, name):
+        raise InterruptedError(final_plan(terms))
+
+    monkeypatch.setattr(module, "add_terms", stop_with_plan)
+    with pytest.raises(InterruptedError, match="InMemoryTableScan") as stopped:
+        query(spark, messy_dir)
+    assert "Exchange" not in str(stopped.value).split("InMemoryTableScan")[0]
+
+
+@pytest.mark.parametrize("group_limit", [1_000, 2], ids=["one block", "many blocks"])
 def test_team_strengths_make_expected_wins_equal_actual_wins(spark, configure, group_limit):
     configure({GROUP_LIMIT_SETTING: group_limit})
     wins = [(2014, 1, 2)] * 12 + [(2014, 2, 3), (2014, 3, 2), (2014, 2, 3), (2015, 2, 1), (2016, 1, 2), (2016, 2, 1)]
@@ -137,3 +155,16 @@ def test_neighbours_are_exact_among_copies_clusters_and_outliers(spark, configur
     for player, neighbour, distance in pairs:
         assert player != neighbour
         assert distance == pytest.approx(np.linalg.norm(np.subtract(profiles[player][1:], profiles[neighbour][1:])))
+
+
+def test_a_crowd_with_outliers_has_no_hot_cell(spark):
+    points = np.vstack([np.eye(4), np.random.default_rng(4).normal(0.4, 0.02, (30_000, 4))])
+    schema = {"player_id": "bigint"} | dict.fromkeys(PROFILE, "double")
+    profiles = frame(spark, schema, [(player, *point) for player, point in enumerate(points)])
+    per_key = grid_cells(profiles).groupBy("level", *(f"cell_{axis}" for axis in PROFILE))
+    assert per_key.agg(F.sum(F.array_size("members")).alias("players")).where("players > 64").count() == 0
+
+    found = nearest_players(profiles).toPandas().sort_values(["player_id", "place"])
+    distances = found.distance.to_numpy().reshape(len(points), 5)
+    for player in range(100):
+        np.testing.assert_allclose(distances[player], np.sort(np.linalg.norm(points - points[player], axis=1))[1:6])

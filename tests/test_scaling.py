@@ -8,11 +8,14 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from courtside.filesystem import exists, remove_folder
 from courtside.games import queries as games
 from courtside.operators.published import derive_table
-from courtside.scaling import groups, scans
+from courtside.scaling import groups, iteration, scans
 from courtside.scaling.iteration import NotConverged, solve_linear_system
 from courtside.scaling.ranks import first_per_group, with_standings
+from courtside.scaling.resident import resident
+from courtside.scaling.scratch import Workspace
 from courtside.sources.archive import read_sources
 from tests.support import final_plan, frame, values
 
@@ -60,11 +63,32 @@ def test_an_oversized_group_is_spread_over_tasks(spark, configure):
     assert numbered.count() == 30_000
 
 
-def test_too_many_oversized_groups_to_list_are_all_split(spark, configure):
-    configure({groups.GROUP_LIMIT_SETTING: 0})
-    ordinary, oversized = groups.split_by_group_size(spark.range(groups.MAX_LISTED_KEYS + 1), "id")
-    assert ordinary is None
-    assert oversized.count() == groups.MAX_LISTED_KEYS + 1
+def test_many_oversized_groups_leave_the_ordinary_ones_alone(spark, configure):
+    configure({groups.GROUP_LIMIT_SETTING: 1})
+    ordinary, oversized = groups.split_by_group_size(spark.range(1_500).union(spark.range(1_510)), "id")
+    assert (ordinary.count(), oversized.count()) == (10, 3_000)
+
+
+def test_a_resident_table_is_not_shuffled_when_the_vector_is_too_long_to_broadcast(spark, configure, monkeypatch):
+    configure(NO_BROADCASTS)
+    monkeypatch.setattr(iteration, "MAX_BROADCAST_ROWS", 0)
+    rows = spark.range(1_000).selectExpr("id", "id % 7 AS key", "int(id % 4) AS part")
+    with resident(rows, "part", 4, ["key"]) as join:
+        joined = join(spark.range(7).selectExpr("id AS key", "10 * id AS value"))
+        totals = scans.scan_whole_groups(joined, ["part"], ["id"], total=scans.running_sum(F.col("value")))
+        above_the_rows = final_plan(totals).split("InMemoryTableScan")[0]
+        assert joined.where("value = 10 * (id % 7)").count() == 1_000
+    assert "ShuffledHashJoin" in above_the_rows
+    assert "Exchange" not in above_the_rows
+
+
+def test_a_workspace_keeps_only_its_latest_tables_and_removes_nothing_else(spark, tmp_path):
+    with Workspace(spark, keep=2) as steps:
+        files = [steps.save(spark.range(3)).inputFiles()[0] for _ in range(3)]
+        assert [exists(spark, file) for file in files] == [False, True, True]
+    assert not exists(spark, files[-1])
+    with pytest.raises(PermissionError):
+        remove_folder(spark, str(tmp_path))
 
 
 def test_standings_share_ties_and_skip_nulls(spark, configure):
