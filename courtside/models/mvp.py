@@ -25,8 +25,8 @@ SEASON_LINES = (
     "clutch_possessions",
 )
 
-# The lines that the model sees per game played.
-_RATED_LINES = ("points", "rebounds", "assists", "clutch_points")
+# The lines that the model sees per game played, chosen by forward selection within the seasons before 2018.
+_RATED_LINES = ("points", "rebounds", "turnovers", "assists")
 
 # A figure counts as at most this many standard deviations from its season's mean.
 _MAX_DEVIATIONS = 4.0
@@ -90,35 +90,22 @@ def _standardize(players: DataFrame) -> tuple[DataFrame, list[Column]]:
     return _with_season_totals(players, *norms), inputs
 
 
-def _within_budget(candidates: DataFrame, budget: float) -> DataFrame:
-    """Scale down the shares of a season in which they add up to more votes than there are to give."""
-    share = F.col("predicted_share")
-    claimed = _with_season_totals(candidates, F.sum(share).alias("claimed"))
-    scale = F.when(F.col("claimed") > budget, budget / F.col("claimed")).otherwise(1.0)
-    return claimed.withColumn("predicted_share", share * scale).drop("claimed")
-
-
 def _place_candidates(seasons: DataFrame, scan: Scan) -> DataFrame:
     placed = scan(seasons, ["season_year"], [-F.col("predicted_share"), "player_id"], predicted_place=running_count())
     return placed.withColumn("predicted_place", F.col("predicted_place").cast("int"))
 
 
 def forecast_votes(features: DataFrame, first_held_out: int = FIRST_HELD_OUT_SEASON) -> VoteForecast:
-    """Learn vote share from the seasons before ``first_held_out`` and apply it to the rest.
-
-    No season is predicted more votes in total than the most generous of the training seasons gave.
-    """
+    """Learn vote share from the seasons before ``first_held_out`` and apply it to the rest."""
     features = materialize(features)
     players, inputs = _standardize(features)
     held_out, label = F.col("season_year") >= first_held_out, F.col("vote_share")
     labelled = ~held_out & label.isNotNull()
-    seasons = features.where(labelled).groupBy("season_year").agg(*sums("vote_share"), F.count("*").alias("players"))
-    budget, baseline = seasons.agg(F.max(label), safe_ratio(F.sum(label), F.sum("players"))).fillna(0.0).first()
+    baseline = features.where(labelled).agg(F.avg(label)).first()[0] or 0.0
 
     cases = players.where(labelled).withColumns({"rate": label, "trials": F.lit(1)})
     share = fit_probability(cases, inputs, untrained=0.0).alias("predicted_share")
-    candidates = players.where(held_out).select("season_year", "player_id", label, share)
-    scored = materialize(_within_budget(candidates, budget))
+    scored = materialize(players.where(held_out).select("season_year", "player_id", label, share))
     accuracy = scored.agg(
         F.count(label).alias("labelled_rows"),
         F.avg((F.col("predicted_share") - label) ** 2).alias("model_mse"),

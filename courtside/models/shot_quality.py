@@ -3,35 +3,37 @@
 The shooter is left out on purpose: what a player makes beyond the prediction is then their own doing.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside.functions.arithmetic import indicator, safe_ratio, sums
 from courtside.models.logistic import FIRST_HELD_OUT_SEASON, fit_probability, tally_cases
+from courtside.scaling.joins import skew_safe_join
 from courtside.scaling.scratch import materialize
 
 # The effect of distance is piecewise linear, with bends at these many feet.
 _DISTANCE_BENDS = (3, 8, 16, 30)
 
-# A kind of shot gets a weight of its own if it makes up this share of the shots, so at most 200 kinds do.
-_COMMON_SHARE = 0.005
+# The rate of each kind of shot counts this many extra shots at the overall rate.
+_PRIOR_SHOTS = 20
 
 
-def _common_kinds(cases: DataFrame) -> list[int]:
-    shots = cases.agg(F.sum("trials")).first()[0] or 0
-    kinds = cases.dropna(subset="kind").groupBy("kind").agg(*sums("trials"))
-    return sorted(row.kind for row in kinds.where(F.col("trials") >= _COMMON_SHARE * shots).collect())
+def _kind_effects(cases: DataFrame) -> DataFrame:
+    """For every kind of shot, however rare, by how much its smoothed log-odds differ from those of all shots."""
+    made, shots = F.sum(F.col("rate") * F.col("trials")), F.sum("trials")
+    overall = cases.agg((made + 1) / (shots + 2)).first()[0] or 0.5
+    rate = (made + _PRIOR_SHOTS * overall) / (shots + _PRIOR_SHOTS)
+    effect = F.log(rate / (1 - rate) * (1 - overall) / overall)
+    return materialize(cases.groupBy("kind").agg(effect.alias("kind_effect")))
 
 
-def _features(kinds: Sequence[int]) -> list[Column]:
+def _features() -> list[Column]:
     feet = F.coalesce("feet", F.lit(0))
     return [
         F.col("three_pt"),
         indicator(F.col("feet").isNull()),
         *(F.least(feet, F.lit(bend)) / bend for bend in _DISTANCE_BENDS),
-        *(indicator(F.col("kind") == kind) for kind in kinds),
+        F.coalesce("kind_effect", F.lit(0.0)),
     ]
 
 
@@ -45,8 +47,9 @@ def make_chances(credited: DataFrame, first_held_out: int = FIRST_HELD_OUT_SEASO
     )
     held_out = F.col("season_year") >= first_held_out
     cases = tally_cases(shots.where(~held_out), ["kind", "three_pt", "feet"], F.col("fgm"))
-    chance = fit_probability(cases, _features(_common_kinds(cases)))
-    return shots.where(held_out).select(*published, chance.alias("make_prob"))
+    kinds = _kind_effects(cases)
+    chance = fit_probability(cases.join(kinds, "kind", "left"), _features())
+    return skew_safe_join(shots.where(held_out), kinds, ["kind"], "left").select(*published, chance.alias("make_prob"))
 
 
 def shot_making(scored_shots: DataFrame) -> DataFrame:

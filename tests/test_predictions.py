@@ -66,6 +66,24 @@ def test_shot_quality(credited, plays):
     assert predictions(flipped, *columns) == pytest.approx(predictions(scored, *columns), rel=1e-9)
 
 
+def test_a_rare_kind_of_shot_gets_its_own_estimate(spark):
+    shots = spark.range(40_003).selectExpr(
+        "'1' AS game_id",
+        "int(id) AS eventnum",
+        "1L AS player_id",
+        "true AS clutch",
+        "0 AS three_pt",
+        "1 AS fga",
+        "10 AS feet",
+        "IF(id < 3, 2020, 2010) AS season_year",
+        "int(CASE WHEN id < 3 THEN id WHEN id < 103 THEN 1 ELSE 0 END) AS eventmsgactiontype",
+        "int(id < 103 OR id % 2 = 0) AS fgm",
+    )
+    common, rare, unseen = predictions(make_chances(shots), "eventnum", "make_prob")
+    assert [common, unseen] == pytest.approx([0.5, 0.5], abs=0.01)
+    assert rare > 0.9
+
+
 def test_shot_making_allows_for_difficulty(spark):
     shots = [(1, 1, 0.5), (1, 1, 0.5), (1, 1, 0.5), (1, 0, 0.5), (2, 1, 1.0), (None, 1, 0.5)]
     rated = shot_making(frame(spark, {"player_id": "bigint", "fgm": "int", "make_prob": "double"}, shots))
