@@ -24,9 +24,9 @@ def in_window(margin: str, window: ClutchWindow = CLUTCH) -> Column:
     return in_closing_time(window) & F.col(margin).between(-window.max_margin, window.max_margin)
 
 
-def play_order() -> list[Column]:
+def play_order(number: str = "eventnum") -> list[Column]:
     """Ascending keys for the plays of a game. The clock outranks the number, as late entries are numbered last."""
-    return [F.col("period"), -F.col("seconds_left"), F.col("eventnum")]
+    return [F.col("period"), -F.col("seconds_left"), F.col(number)]
 
 
 def final_minutes_flag(seconds_left: Column, cutoff: int = FINAL_STRETCH_SECONDS) -> Column:

@@ -7,13 +7,15 @@ signature holds, so it is never stale.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtside import __version__
 from courtside.filesystem import exists
 from courtside.games.timeline import GameLog, ReplayedGameLog
 from courtside.scaling.groups import GroupJob, per_group
 from courtside.sources.archive import read_source, source_signature
 from courtside.sources.warehouse import Warehouse
 
+# Raise this whenever a change of the rules alters the credited plays. A test fails until that is done.
+FORMAT_VERSION = 1
+
 _INPUTS = ("play_by_play", "games")
 
 
@@ -32,7 +34,7 @@ class StoredGameLog(GameLog):
 
 
 def _logs(spark: SparkSession, data_dir: str) -> Warehouse:
-    return Warehouse(spark, f"{data_dir}/game_log/{__version__}")
+    return Warehouse(spark, f"{data_dir}/game_log/format-{FORMAT_VERSION}")
 
 
 def _replayed(spark: SparkSession, data_dir: str) -> GameLog:

@@ -69,13 +69,17 @@ def totals_per_game(raw_plays: DataFrame, *by: str, **totals: Column) -> DataFra
 
 
 def _carry_margin_forward(plays: DataFrame) -> DataFrame:
-    """Give each play without a margin the last one of its game. Copies of a play share one lookup."""
-    moment = ["game_id", "period", "seconds_left", "eventnum"]
-    timed = plays.withColumn("seconds_left", clock_seconds(F.col("time_remaining")))
+    """Give each play without a margin the last one of its game. Copies of a play share one lookup.
+
+    A play without a number is placed by its period and clock, after the numbered plays of that second.
+    """
+    moment = ["game_id", "period", "seconds_left", "turn"]
+    turn = F.coalesce(F.col("eventnum").cast("bigint"), F.lit(2**31))
+    timed = plays.withColumns({"seconds_left": clock_seconds(F.col("time_remaining")), "turn": turn})
 
     def carry(games: DataFrame, scan: Scan) -> DataFrame:
         moments = games.dropna(subset=moment).groupBy(*moment).agg(F.max("score_margin").alias("logged"))
-        return scan(moments, ["game_id"], play_order(), carried=last_known(F.col("logged")))
+        return scan(moments, ["game_id"], play_order("turn"), carried=last_known(F.col("logged")))
 
     with_carried = skew_safe_join(timed, per_group(timed, "game_id", carry), moment, "left")
     return with_carried.withColumn("score_margin", F.coalesce("score_margin", "carried")).select(plays.columns)
@@ -85,7 +89,7 @@ def fill_margin(plays: DataFrame, strategy: MarginStrategy = "zero") -> DataFram
     """Leave no margin null. The log gives one only when the score changes or a period ends.
 
     ``zero`` counts every other play as a tie. ``carry_forward`` uses the last known score, and a tie only
-    before the first score or for a play that cannot be placed in its game.
+    before the first score or for a play without a game, a period or a readable clock.
     """
     if strategy == "carry_forward":
         plays = _carry_margin_forward(plays)

@@ -60,8 +60,9 @@ def era_rates(totals: DataFrame) -> DataFrame:
 
 
 def era_summary(clutch: DataFrame) -> DataFrame:
-    """One row per era that has clutch events."""
-    return era_rates(era_totals(clutch)).select("era", *_VOLUMES, *_TOTALS, *_ATTEMPTS, *_RATES)
+    """One row per era that has clutch events, in time order with the unknown era last. There are five at most."""
+    summary = era_rates(era_totals(clutch)).select("era", *_VOLUMES, *_TOTALS, *_ATTEMPTS, *_RATES)
+    return summary.coalesce(1).sortWithinPartitions("era")
 
 
 def era_report(summary: DataFrame) -> DataFrame:

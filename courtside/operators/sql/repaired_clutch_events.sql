@@ -16,12 +16,12 @@ SELECT game_id, season_id, eventnum, seconds_left, margin AS score_margin,
 FROM (
     SELECT *,
         lower(concat(homedescription, '|', visitordescription)) AS said,
-        coalesce(score_margin, if(eventnum IS NULL, 0, last_value(score_margin IGNORE NULLS) OVER so_far), 0) AS margin
+        coalesce(score_margin, last_value(score_margin IGNORE NULLS) OVER so_far, 0) AS margin
     FROM standard_plays JOIN clock_readings USING (time_remaining)
     WHERE period IS NOT NULL
     WINDOW so_far AS (
-        PARTITION BY game_id, eventnum IS NULL
-        ORDER BY period, seconds_left DESC, eventnum, score_margin NULLS LAST ROWS UNBOUNDED PRECEDING)
+        PARTITION BY game_id
+        ORDER BY period, seconds_left DESC, eventnum NULLS LAST, score_margin NULLS LAST ROWS UNBOUNDED PRECEDING)
 )
 JOIN games_load USING (game_id)
 LEFT JOIN players_load ON person_id = player1_id

@@ -25,16 +25,18 @@ def _follow_careers(games: DataFrame, scan: Scan) -> DataFrame:
         career_points=running_sum(F.col("clutch_points")),
         career_possessions=running_sum(F.col("clutch_possessions")),
     )
-    earlier = careers.select(
-        "player_id",
-        (F.col("game_no") + RECENT_GAMES).alias("game_no"),
-        F.col("career_points").alias("earlier_points"),
-        F.col("career_possessions").alias("earlier_possessions"),
-    )
+    totals = {"earlier_points": "career_points", "earlier_possessions": "career_possessions"}
+    if scan is scan_whole_groups:
+        in_order = Window.partitionBy("player_id").orderBy("game_date", "game_id")
+        careers = careers.withColumns({name: F.lag(now, RECENT_GAMES).over(in_order) for name, now in totals.items()})
+    else:
+        later = (F.col("game_no") + RECENT_GAMES).alias("game_no")
+        earlier = careers.select("player_id", later, *(F.col(now).alias(name) for name, now in totals.items()))
+        careers = careers.join(earlier, ["player_id", "game_no"], "left")
     points, possessions = (
         F.col(f"career_{total}") - F.coalesce(f"earlier_{total}", F.lit(0)) for total in ("points", "possessions")
     )
-    return careers.join(earlier, ["player_id", "game_no"], "left").select(
+    return careers.select(
         "player_id",
         "game_id",
         "game_date",

@@ -8,6 +8,9 @@ from courtside.functions.seasons import era_label
 from courtside.players.comparisons import clutch_vs_rest
 from courtside.scaling.scratch import materialize
 
+# A variance of rates that is smaller than this is rounding error.
+_NO_VARIANCE = 1e-12
+
 
 def regressed_accuracy(clutch: DataFrame) -> DataFrame:
     """Each shooter's clutch field-goal rate, drawn towards the league's as far as their attempts leave doubt.
@@ -39,22 +42,30 @@ def skill_persistence(credited: DataFrame) -> DataFrame:
     """Per era, whether shooting better in the clutch than otherwise carries over to a player's next season.
 
     ``edge_correlation`` relates that edge in consecutive seasons; near 0, clutch shooting is not a lasting
-    skill of its own. ``rest_correlation`` does the same for ordinary shooting, as a yardstick.
+    skill of its own. ``rest_correlation`` does the same for ordinary shooting, as a yardstick. A pair of seasons
+    weighs as much as the harmonic mean of its clutch attempts. ``standard_error`` is that of a correlation which
+    is really 0, given how many equal pairs the weighted ones are worth.
     """
     seasons = clutch_vs_rest(credited.dropna(subset="season_year"), by=("player_id", "season_year"))
-    shooting = F.struct(
-        "season_year", (F.col("clutch_fg_pct") - F.col("rest_fg_pct")).alias("edge"), F.col("rest_fg_pct").alias("rest")
-    )
+    edge = F.col("clutch_fg_pct") - F.col("rest_fg_pct")
+    shooting = F.struct("season_year", "clutch_fga", edge.alias("edge"), F.col("rest_fg_pct").alias("rest"))
     career = Window.partitionBy("player_id").orderBy("season_year")
     pairs = seasons.select(shooting.alias("first"), F.lead(shooting).over(career).alias("second"))
+    weight = 2 / (1 / F.col("first.clutch_fga") + 1 / F.col("second.clutch_fga"))
+
+    def covariance(left: Column, right: Column) -> Column:
+        product, left_mean, right_mean = (F.sum(weight * value) / F.sum(weight) for value in (left * right, left, right))
+        return product - left_mean * right_mean
 
     def correlation(measure: str) -> Column:
-        first, second = f"first.{measure}", f"second.{measure}"
-        spread = F.stddev_pop(first) * F.stddev_pop(second)
-        return safe_ratio(F.covar_pop(first, second), spread).alias(f"{measure}_correlation")
+        first, second = F.col(f"first.{measure}"), F.col(f"second.{measure}")
+        variances = covariance(first, first), covariance(second, second)
+        spread = F.when(F.least(*variances) > _NO_VARIANCE, F.sqrt(variances[0] * variances[1]))
+        return (covariance(first, second) / spread).alias(f"{measure}_correlation")
 
+    standard_error = (F.sqrt(F.sum(weight * weight)) / F.sum(weight)).alias("standard_error")
     return (
         pairs.where(F.col("second.season_year") == F.col("first.season_year") + 1)
         .groupBy(era_label(F.col("first.season_year")).alias("era"))
-        .agg(F.count("*").alias("season_pairs"), correlation("edge"), correlation("rest"))
+        .agg(F.count("*").alias("season_pairs"), correlation("edge"), correlation("rest"), standard_error)
     )

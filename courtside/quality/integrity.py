@@ -59,18 +59,21 @@ def integrity_audit(sources: Sources) -> DataFrame:
         "bad_clock": F.col("seconds_left").isNull(),
         "bad_margin": (margin != "") & parse_margin(margin).isNull(),
     }
+    # Both sides of the comparison come from this one join, so that Spark scans the plays for it only once.
+    matched = played.join(game_ids.withColumn("listed", F.lit(True)), "game_id", "full")
+    unknown_game = F.when(F.col("listed").isNull(), F.col("plays")).alias("unknown_game")
     return union_all(
         [
             _table_report(
                 "play_by_play",
                 _key_findings(plays, PLAY_KEY, has_several_versions(), **play_checks),
-                played.join(game_ids, "game_id", "left_anti").select(F.col("plays").alias("unknown_game")),
+                matched.select(unknown_game),
                 acted.join(person_ids, "person_id", "left_anti").select(F.col("plays").alias("unknown_player")),
             ),
             _table_report(
                 "games",
                 _key_findings(games, ("game_id",), F.count_distinct(F.struct(*cleaning.GAME_COLUMNS)) > 1),
-                game_ids.join(played, "game_id", "left_anti").select(F.lit(1).alias("no_plays")),
+                matched.select(F.col("plays").isNull().cast("int").alias("no_plays")),
             ),
             _table_report(
                 "players",

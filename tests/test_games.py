@@ -1,9 +1,11 @@
 """Validation, the timeline and what follows from it, on games worked out by hand. Names are made up."""
 
+import hashlib
+
 from courtside.cli import main
 from courtside.games import flow, lineups, queries
 from courtside.games.possessions import team_possessions
-from courtside.games.stored_log import StoredGameLog, read_game_log
+from courtside.games.stored_log import FORMAT_VERSION, StoredGameLog, read_game_log
 from courtside.games.timeline import GameLog, ReplayedGameLog
 from courtside.operators.cleaning import standardize_plays
 from courtside.quality.register import game_register
@@ -142,3 +144,9 @@ def test_a_stored_log_is_used_until_the_sources_change(spark, tmp_path):
 
     write_tables(tmp_path, **messy_league(seed=2))
     assert isinstance(read_game_log(spark, data_dir), ReplayedGameLog)
+
+
+def test_the_format_version_rises_with_any_change_of_the_credited_plays(spark, messy_dir):
+    credited = read_game_log(spark, messy_dir).credited()
+    digest = hashlib.sha256(repr((credited.dtypes, values(credited))).encode()).hexdigest()
+    assert (FORMAT_VERSION, digest[:16]) == (1, "318d2595104b0ed6")
