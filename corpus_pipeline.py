@@ -29,7 +29,7 @@ def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the lines that ten or more documents have, and correct ``n_chars``. Every document stays, even if emptied."""
+    """Drop the lines that ten or more documents have, and correct ``n_chars``. Emptied documents stay."""
     document = F.col("document")
     if "n_chars" in docs.columns:
         length = F.length("document.text").cast(docs.schema["n_chars"].dataType)

@@ -57,7 +57,9 @@ class PieceCodec:
         self._segmenter = SentencePieceProcessor(model_proto=_without_normalisation(model))
         self._split = _MARKED_WORD.findall if encodes_words_apart(model) else lambda text: [text]
         self._memo = WordMemo(self._packed_ids)
-        self._widths = np.array([1 if piece.type == piece.BYTE else len(piece.piece.encode()) for piece in model.pieces])
+        self._widths = np.array(
+            [1 if piece.type == piece.BYTE else len(piece.piece.encode()) for piece in model.pieces]
+        )
         self._first, self._last = (
             np.array([marker] * (marker >= 0), np.int32) for marker in (self._library.bos_id(), self._library.eos_id())
         )

@@ -7,12 +7,11 @@ bucket by bucket and never shuffle them. The live runs grow with the logarithm o
 
 import json
 import uuid
-from bisect import bisect_left
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.filesystem import committed_at, exists, read_file, write_file
+from courtside.filesystem import committed_at, count_consecutive, exists, read_file, write_file
 from courtside.scaling.groups import union_all
 
 FANOUT = 3
@@ -47,10 +46,7 @@ class SortedRuns:
 
     def batch_count(self) -> int:
         """How many batches have been added, found by bisection rather than by listing the folder."""
-        limit = 1
-        while self._is_written(0, limit):
-            limit *= 2
-        return bisect_left(range(limit), True, key=lambda number: not self._is_written(0, number))
+        return count_consecutive(lambda number: self._is_written(0, number))
 
     def live_runs(self) -> list[tuple[int, int]]:
         """The level and number of the runs that together hold every batch once, oldest first."""

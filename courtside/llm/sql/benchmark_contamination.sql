@@ -10,16 +10,20 @@ WITH texts AS (
     SELECT id, words, least(len(words), 10) AS width, unnest(range(1, len(words) - least(len(words), 10) + 2)) AS first
     FROM worded WHERE is_item AND len(words) > 0
 ), windows AS (
-    SELECT DISTINCT id AS item_id, width, array_to_string(words[first:first + width - 1], ' ') AS phrase FROM item_starts
+    SELECT DISTINCT id AS item_id, width, array_to_string(words[first:first + width - 1], ' ') AS phrase
+    FROM item_starts
 ), numbered AS (
     SELECT id AS doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM worded WHERE NOT is_item
 ), runs AS (
-    SELECT doc_id, place, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS run
+    SELECT doc_id, place,
+        list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS run
     FROM numbered
 ), phrases AS (
-    SELECT doc_id, place, array_to_string(run[:unnest((SELECT list(DISTINCT width) FROM windows))], ' ') AS phrase FROM runs
+    SELECT doc_id, place, array_to_string(run[:unnest((SELECT list(DISTINCT width) FROM windows))], ' ') AS phrase
+    FROM runs
 ), hits AS (
-    SELECT doc_id, item_id::VARCHAR AS item, unnest(range(place, place + width)) AS place FROM phrases JOIN windows USING (phrase)
+    SELECT doc_id, item_id::VARCHAR AS item, unnest(range(place, place + width)) AS place
+    FROM phrases JOIN windows USING (phrase)
 ), totals AS (
     SELECT doc_id, count(DISTINCT place) AS n_hit, list_sort(list(DISTINCT item)) AS items FROM hits GROUP BY doc_id
 )

@@ -8,6 +8,8 @@ WITH rules(verdict, host, path) AS (
            regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
     FROM pages
 )
-SELECT page_id, located.host, located.path, rules.host || rules.path AS rule, coalesce(rules.verdict, 'allow') AS verdict
-FROM located LEFT JOIN rules ON ends_with('.' || located.host, '.' || rules.host) AND starts_with(located.path, rules.path)
+SELECT page_id, located.host, located.path, rules.host || rules.path AS rule,
+       coalesce(rules.verdict, 'allow') AS verdict
+FROM located
+LEFT JOIN rules ON ends_with('.' || located.host, '.' || rules.host) AND starts_with(located.path, rules.path)
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rules.host || rules.path) DESC) = 1

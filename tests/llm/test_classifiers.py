@@ -72,7 +72,8 @@ def test_wide_filters_learn_word_order():
 
 
 def test_one_word_at_the_end_of_a_long_text_is_found():
-    model = fit_convolution(sample_of((f"{prose(n, 50)} {RUDE * (n % 2)} {prose(n + 999, 9)}", n % 2) for n in range(200)))
+    examples = [(f"{prose(n, 50)} {RUDE * (n % 2)} {prose(n + 999, 9)}", n % 2) for n in range(200)]
+    model = fit_convolution(sample_of(examples))
     clean, rude, empty = model.scores([LONG_TEXT.encode(), f"{LONG_TEXT} {RUDE.upper()}!".encode(), b""])
     assert max(clean, empty) < 0.5 < rude
 
@@ -87,7 +88,9 @@ def test_attention_finds_the_one_passage_that_spoils_a_text():
     assert bad.attention[3:5].sum() > 0.5
 
 
-@pytest.mark.parametrize(("query", "label", "least"), [(toxicity_scores, "toxic", 0.92), (quality_scores, "quality", 0.97)])
+@pytest.mark.parametrize(
+    ("query", "label", "least"), [(toxicity_scores, "toxic", 0.92), (quality_scores, "quality", 0.97)]
+)
 def test_held_out_accuracy(spark, small_dir, query, label, least):
     data_dir = str(Path(small_dir).with_name("sf0.1"))
     found = query(spark, data_dir).where("held_out").join(read_table(spark, data_dir, "labels"), "doc_id").toPandas()
@@ -99,7 +102,8 @@ def test_scores_ignore_held_out_labels_languages_and_partitions(spark, tiny_dir,
     docs, labels = read_table(spark, tiny_dir, "documents"), read_table(spark, tiny_dir, "labels")
     flipped = {name: F.when(is_held_out(), 1 - F.col(name)).otherwise(F.col(name)) for name in ("quality", "toxic")}
     disturbed = score(docs.withColumn("lang", F.lit("xx")).repartition(3), labels.withColumns(flipped).repartition(5))
-    np.testing.assert_allclose(*(values(rows, "doc_id", "score") for rows in (disturbed, score(docs, labels))), atol=1e-5)
+    found, expected = (values(rows, "doc_id", "score") for rows in (disturbed, score(docs, labels)))
+    np.testing.assert_allclose(found, expected, atol=1e-5)
 
 
 @SCORERS
@@ -107,7 +111,8 @@ def test_odd_rows(spark, score):
     rows = ODD_DOCUMENTS + [(100 + n, f"{prose(n, 20)} {RUDE * (n % 2)}", "en") for n in range(40)]
     labels = [(100 + n, n % 2, n % 2) for n in range(40)] + [(doc_id, 0, 0) for doc_id, *_ in ODD_DOCUMENTS]
     labels += [(101, 0, 0), (102, None, None), (104, 7, 7), (404, 1, 1)]
-    scored = values(score(documents(spark, rows), with_clashes(frame(spark, LABELS, labels))), "doc_id", "score", "held_out")
+    result = score(documents(spark, rows), with_clashes(frame(spark, LABELS, labels)))
+    scored = values(result, "doc_id", "score", "held_out")
     assert [row[:1] for row in scored] == in_order(row[:1] for row in rows)
     assert all(0 <= value <= 1 and held_out is not None for _, value, held_out in scored)
     by_id = {doc_id: value for doc_id, value, _ in scored}

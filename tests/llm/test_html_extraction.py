@@ -15,6 +15,8 @@ from courtside.llm.queries import page_main_text
 from tests.llm.support import LONG_TEXT, PAGES, prose, sample_rows, with_clashes
 from tests.support import frame, values
 
+SCRAPS = "<p> </p> <div> </div> <li> <td> <tr> <svg> <![x <!-- <a href=x> < &#xD800; & x".split()
+
 
 def extracted(spark, pages, range_count=None):
     return values(extract_main_text(with_clashes(frame(spark, PAGES, pages)), range_count), "page_id", "blocks")
@@ -41,7 +43,7 @@ def test_the_alignment_is_a_longest_common_subsequence(ours, theirs, max_table_b
     assert all(ours[position] in remaining for position in positions)
 
 
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <td> <tr> <svg> <![x <!-- <a href=x> < &#xD800; & x".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_no_markup_stops_the_parser(parts):
     assert all(text == text.strip() != "" for text in own("".join(parts)))
 
@@ -81,7 +83,8 @@ def test_marked_furniture_goes_even_without_a_neighbour():
         <ul><li>x<li><a href="/y">y</a></ul><table><tr><td>1<td>2</table><p>and a paragraph that is most of this page
         <section class="comments"><article><p>First!</p></article></section></article></main>
         <aside>More</aside><footer>&copy;</footer></form>"""
-    assert own(page) == ["Café & bar", "One bold", "two!", "x", "y", "1", "2", "and a paragraph that is most of this page"]
+    last = "and a paragraph that is most of this page"
+    assert own(page) == ["Café & bar", "One bold", "two!", "x", "y", "1", "2", last]
 
 
 def test_a_declared_article_keeps_shared_prose_but_not_shared_widgets():
@@ -98,8 +101,9 @@ def test_a_copy_is_passed_over_for_the_other_neighbour():
 def test_odd_rows(spark):
     twice = (3, "http://a.test/3", plain_page("Twice"))
     many = LONG_TEXT.split()[:20_000]
-    pages = [(1, "http://a.test/1", None), (2, None, "bare"), twice, twice, (None, "no scheme", "bare"), (4, "x://", "")]
-    pages += [(5, "http://b.test/1", "<div>" * 5000 + plain_page(*many, LONG_TEXT)), (6, "http://B.test/2", plain_page(*many, "x"))]
+    pages = [(1, "http://a.test/1", None), (2, None, "bare"), twice, twice, (None, "no scheme", "bare")]
+    pages += [(4, "x://", ""), (5, "http://b.test/1", "<div>" * 5000 + plain_page(*many, LONG_TEXT))]
+    pages += [(6, "http://B.test/2", plain_page(*many, "x"))]
     assert extracted(spark, pages) == [
         (None, ["bare"]),
         (1, []),

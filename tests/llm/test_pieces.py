@@ -62,7 +62,9 @@ def test_odd_rows_round_trip_and_their_spans_tile_the_text(spark):
     library, path = variant()[0], tokenizer_path(PIECE_MODEL)
     encoded = encode_pieces(documents(spark, ODD_DOCUMENTS), path)
     texts = [(doc_id, text or "") for doc_id, text, _ in ODD_DOCUMENTS]
-    expected = [(doc_id, library.encode(text, add_bos=True, add_eos=True), 0, len(text.encode())) for doc_id, text in texts]
+    expected = [
+        (doc_id, library.encode(text, add_bos=True, add_eos=True), 0, len(text.encode())) for doc_id, text in texts
+    ]
     ends = encoded.selectExpr("doc_id", "ids", "offsets[0] AS first", "offsets[int(n_tokens)] AS last")
     assert values(ends) == in_order(expected)
     assert values(decode_pieces(encoded, path)) == in_order((row[0], library.decode(row[1])) for row in expected)

@@ -5,6 +5,7 @@ import pytest
 
 from courtside.definitions import sql_definition
 from courtside.llm import queries
+from courtside.llm.__main__ import main
 from tests.support import assert_same_rows
 
 
@@ -18,3 +19,8 @@ def test_query_matches_its_definition(spark, small_dir, query):
             database.read_parquet(f"{small_dir}/{name}.parquet").create_view(name)
         expected = database.sql(sql_definition(query.__name__)).to_arrow_table()
     assert_same_rows(query(spark, small_dir), expected)
+
+
+def test_the_command_stores_a_result(spark, tiny_dir, tmp_path):
+    main(["page_main_text", tiny_dir, f"{tmp_path}/out"])
+    assert spark.read.parquet(f"{tmp_path}/out").count() == queries.read_table(spark, tiny_dir, "pages").count()

@@ -19,7 +19,7 @@ def judged(spark, pages, rules, **options):
 
 
 def test_the_cascade_is_exact_where_its_first_level_is_not(spark):
-    universe = spark.range(100_000).select(F.col("id").cast("string").alias("key"), (F.col("id") < 2000).alias("listed"))
+    universe = spark.range(100_000).selectExpr("string(id) AS key", "id < 2000 AS listed")
     cascade, key = build_cascade(universe.where("listed"), universe), F.col("key")
     assert len(cascade.levels) > 2
     assert universe.where(cascade.levels[0].might_contain(key)).count() > 2500
