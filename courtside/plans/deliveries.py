@@ -48,7 +48,8 @@ def _with_layout(rows: DataFrame, header: Column) -> DataFrame:
 
 
 def _data_lines(lines: DataFrame) -> DataFrame:
-    return lines.where("line_no > 1 AND raw_line != ''").select("file_path", "line_no", "raw_line", "positions", "width")
+    data = lines.where("line_no > 1 AND raw_line != ''")
+    return data.select("file_path", "line_no", "raw_line", "positions", "width")
 
 
 def read_delivered_plays(spark: SparkSession, root: str) -> DataFrame:

@@ -53,9 +53,11 @@ def skill_persistence(credited: DataFrame) -> DataFrame:
     pairs = seasons.select(shooting.alias("first"), F.lead(shooting).over(career).alias("second"))
     weight = 2 / (1 / F.col("first.clutch_fga") + 1 / F.col("second.clutch_fga"))
 
+    def mean(value: Column) -> Column:
+        return F.sum(weight * value) / F.sum(weight)
+
     def covariance(left: Column, right: Column) -> Column:
-        product, left_mean, right_mean = (F.sum(weight * value) / F.sum(weight) for value in (left * right, left, right))
-        return product - left_mean * right_mean
+        return mean(left * right) - mean(left) * mean(right)
 
     def correlation(measure: str) -> Column:
         first, second = F.col(f"first.{measure}"), F.col(f"second.{measure}")

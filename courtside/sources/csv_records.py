@@ -31,7 +31,8 @@ def ends_inside_field(line: Column) -> Column:
 
 def record_pattern(is_typed: Sequence[bool]) -> str:
     """Matches a line that is surely a record: it has all fields, and digits in a typed one before any quote."""
-    evidence = [rf'(?:[^",]*+,){{{position}}}[-+\s]*+[0-9][^",]*+(?!")' for position, typed in enumerate(is_typed) if typed]
+    positions = [position for position, typed in enumerate(is_typed) if typed]
+    evidence = [rf'(?:[^",]*+,){{{position}}}[-+\s]*+[0-9][^",]*+(?!")' for position in positions]
     fields = ",".join(_TYPED_FIELD if typed else _FIELD for typed in is_typed)
     return rf"^(?={'|'.join(evidence) or '(?!)'}){fields}\r?\z"
 

@@ -19,6 +19,10 @@ def ranked(player_id, name, **figures):
     return {"player_id": player_id, "player_name": name} | enough | figures
 
 
+def shooting(player_id, name, rate):
+    return ranked(player_id, name, clutch_fg_pct=rate)
+
+
 def using(player_id, name, usage, efficiency):
     return ranked(player_id, name, usage_per_game=usage, points_per_poss=efficiency)
 
@@ -28,7 +32,7 @@ def using(player_id, name, usage, efficiency):
     [
         (
             leaderboards.top_fg_pct,
-            [ranked(*who, clutch_fg_pct=rate) for *who, rate in [(9, "z", 0.6), (1, "Z", 0.5), (1, "a", 0.5), (2, "A", 0.5)]],
+            [shooting(9, "z", 0.6), shooting(1, "Z", 0.5), shooting(1, "a", 0.5), shooting(2, "A", 0.5)],
             [ranked(0, "x", clutch_fg_pct=1.0, clutch_fg_attempts=attempts) for attempts in (49, None)],
         ),
         (

@@ -73,15 +73,16 @@ def test_a_damaged_line_does_not_swallow_the_next(spark, tmp_path, damaged):
 @pytest.mark.parametrize("between", [0, 1_000])
 def test_a_cut_line_and_a_later_stray_quote_lose_no_row_between_them(spark, tmp_path, between):
     good = [(number, f"Finch {number}") for number in range(1, between + 1)]
-    lines = ["person_id,display_first_last", '0,"Lark, cut sho', *(f"{n},{name}" for n, name in good), "9999,Wren 6'7\""]
-    write_tree(tmp_path, {"people.csv": "\n".join(lines)})
+    lines = ['0,"Lark, cut sho', *(f"{n},{name}" for n, name in good), "9999,Wren 6'7\""]
+    write_tree(tmp_path, {"people.csv": "\n".join(["person_id,display_first_last", *lines])})
     players = values(csv_files.read_players(spark, f"{tmp_path}/people.csv"), "person_id", "display_first_last")
     assert players == [(0, "Lark, cut sho"), *good, (9999, "Wren 6'7\"")]
 
 
 def test_a_quoted_line_break_is_kept_though_many_tasks_read_the_file(spark, tmp_path, configure):
     note = "\r\n".join(["a note, long enough to lie in several splits"] * 1_000)
-    write_tree(tmp_path, {"plays.csv": "\r\n".join([HEADER, *[LINE] * 999, LINE.replace("Layup", f'"{note}"'), *[LINE] * 999])})
+    lines = [HEADER, *[LINE] * 999, LINE.replace("Layup", f'"{note}"'), *[LINE] * 999]
+    write_tree(tmp_path, {"plays.csv": "\r\n".join(lines)})
     configure({"spark.sql.files.maxPartitionBytes": "16k"})
     plays = csv_files.read_plays(spark, f"{tmp_path}/plays.csv")
     assert plays.select(F.spark_partition_id()).distinct().count() > 4
@@ -89,7 +90,10 @@ def test_a_quoted_line_break_is_kept_though_many_tasks_read_the_file(spark, tmp_
 
 
 def test_part_files_may_order_their_columns_differently(spark, tmp_path):
-    parts = {"part-0": "person_id,display_first_last\n1,Lark", "part-1": 'height,display_first_last,person_id\n6-7,"A\nB",2'}
+    parts = {
+        "part-0": "person_id,display_first_last\n1,Lark",
+        "part-1": 'height,display_first_last,person_id\n6-7,"A\nB",2',
+    }
     players = csv_files.read_players(spark, write_tree(tmp_path, parts))
     assert values(players) == [(1, "Lark", None, None), (2, "A\nB", "6-7", None)]
 
@@ -185,7 +189,8 @@ def test_random_quoting_is_judged_like_the_plain_parser(spark):
     random = Random(2)
     notes = ["".join(random.choices(['"', '"', '""', ",", "a", " "], k=random.randint(0, 5))) for _ in range(2_000)]
     text = "\n".join([HEADER, *(LINE.replace("Layup", note) for note in [*notes, '"' + 'a,""' * 20_000 + '"'])])
-    parsed = parse_deliveries(unpack_delivered_plays(frame(spark, schemas.DELIVERY_FILES, [("play_by_play.csv", text)])))
+    files = frame(spark, schemas.DELIVERY_FILES, [("play_by_play.csv", text)])
+    parsed = parse_deliveries(unpack_delivered_plays(files))
     found = values(parsed, "file_path", "line_no", "status", "homedescription", "person1type")
     assert found == list(lines_by_hand("play_by_play.csv", text))
 

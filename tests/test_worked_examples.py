@@ -84,7 +84,11 @@ EXPECTED = {
     ),
     "clutch_definition_sweep": (
         "overtime AND (max_margin, max_seconds) IN ((3, 60), (5, 300), (10, 120))",
-        [(3, 60, True, 3, 1, 3, 1, 1.0, 1), (5, 300, True, 6, 1, 6, 3, 2 / 3, 1), (10, 120, True, 6, 2, 3, 3, 1 / 3, 1)],
+        [
+            (3, 60, True, 3, 1, 3, 1, 1.0, 1),
+            (5, 300, True, 6, 1, 6, 3, 2 / 3, 1),
+            (10, 120, True, 6, 2, 3, 3, 1 / 3, 1),
+        ],
     ),
     "team_clutch_records": (
         "true",
@@ -118,7 +122,7 @@ def test_the_audit_and_the_fanout_count_each_kind_of_dirt(spark, tmp_path):
     plays = [play(1), play(1, game_id="001"), play(2), play(2, clock="4:75"), play(None, player=0, margin="tie")]
     plays += [play(1, game_id="9", player=9), play(2, game_id="9", player=9), play(1, game_id=None, player=9)]
     games = [game("1"), game("01", game_date=MAY), game("2"), game("2"), game(None)]
-    players = [person(1, "Ada Lark"), person(1, "A. Lark"), person(1, "ADA LARK"), person(2, ""), person(None, "Nobody")]
+    players = [person(1, "Ada Lark"), person(1, "A. Lark"), person(1, "ADA LARK"), person(2, ""), person(None, "X")]
     data_dir = write_tables(tmp_path, play_by_play=plays, games=games, players=players)
 
     assert values(run(spark, "source_integrity_audit", data_dir)) == [
@@ -164,6 +168,7 @@ def test_seasons_of_one_shot_weigh_little_in_the_persistence_of_skill(spark, tmp
 
 
 def test_a_play_without_a_number_gets_the_margin_of_its_time(spark, tmp_path):
-    plays = [play(1, 1, "4:00", margin="3"), play(None, 2, "3:30"), play(2, 1, "3:00", margin="30"), play(None, 2, "2:00")]
+    plays = [play(1, 1, "4:00", margin="3"), play(None, 2, "3:30")]
+    plays += [play(2, 1, "3:00", margin="30"), play(None, 2, "2:00")]
     repaired = run(spark, "repaired_clutch_events", write_tables(tmp_path, play_by_play=plays, games=[game()]))
     assert values(repaired, "seconds_left", "score_margin") == [(210, 3), (240, 3)]
