@@ -11,6 +11,9 @@ from pyspark.sql import SparkSession
 # Spark writes this file last, once every task of a write has committed.
 _COMMIT_MARKER = "_SUCCESS"
 
+# The only folders that the library ever removes.
+_temporary_folders: set[str] = set()
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -61,13 +64,16 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
         raise FileExistsError(path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    _temporary_folders.add(path)
 
 
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that this application made with ``make_temporary_folder``, ahead of its end."""
-    file_system, location = _locate(spark, path)
-    if not file_system.cancelDeleteOnExit(location):
+    if path not in _temporary_folders:
         raise PermissionError(f"{path} is not a temporary folder of this application")
+    _temporary_folders.remove(path)
+    file_system, location = _locate(spark, path)
+    file_system.cancelDeleteOnExit(location)
     file_system.delete(location, True)
 
 

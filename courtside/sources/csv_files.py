@@ -35,7 +35,7 @@ def typed_field(text: Column, data_type: str) -> Column:
     return text.try_cast(data_type)
 
 
-def _survey(lines: DataFrame, multiline: bool) -> DataFrame:
+def _describe_files(lines: DataFrame, multiline: bool) -> DataFrame:
     """Per file, its ``header`` and whether some line leaves a quoted field ``open``."""
     line = F.col("line")
     header = F.min_by(line, F.when((F.col("split_start") == 0) & ~_is_blank(line), F.col("serial")))
@@ -70,7 +70,7 @@ def read_csv(spark: SparkSession, path: str, schema: schemas.Schema, multiline:
     fields that it lacks; an absent optional column is null too. Without ``multiline`` no field spans lines.
     """
     lines = read_lines(spark, path)
-    files = materialize(_survey(lines, multiline))
+    files = materialize(_describe_files(lines, multiline))
     kinds = files.groupBy("header").agg(F.count("*").alias("files"), F.bool_or("open").alias("open")).collect()
     headers = [kind.header for kind in kinds] or [""]
     layouts = [_column_names(header, schema, path) for header in headers]
