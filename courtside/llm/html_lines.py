@@ -16,7 +16,8 @@ _UNSEEN = frozenset("audio button canvas iframe noscript script select style svg
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PROSE = _HEADINGS | frozenset("blockquote caption dd dl dt figcaption figure hgroup li ol p pre summary ul".split())
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
-_BOXES = frozenset("address article body center details div fieldset main section table tbody td th thead tr".split())
+_TABLES = frozenset("table tbody td tfoot th thead tr".split())
+_BOXES = _TABLES | frozenset("address article body center details div fieldset main section".split())
 _BREAKS = frozenset("br hr".split())
 _BLOCKS = _PROSE | _FURNITURE | _BOXES
 
@@ -79,6 +80,10 @@ def _name_words(names: str) -> frozenset[str]:
     return frozenset(word.lower() for word in _NAME_WORDS.findall(names))
 
 
+def _is_hidden(attributes: dict[str, str | None]) -> bool:
+    return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
+
+
 class _LineParser(HTMLParser):
     """Follows the open blocks, forgiving end tags that are missing or stray."""
 
@@ -94,9 +99,9 @@ class _LineParser(HTMLParser):
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         if self._unseen:
-            if tag == self._unseen[0]:
+            if tag == self._unseen[0] or tag in _BLOCKS:
                 self._unseen.append(tag)
-        elif tag in _UNSEEN:
+        elif tag in _UNSEEN or tag == "span" and _is_hidden(dict(attributes)):
             self._unseen.append(tag)
         elif tag == "a":
             self._in_link = "href" in dict(attributes)
@@ -109,14 +114,14 @@ class _LineParser(HTMLParser):
             self._start_element(tag, {name: value or "" for name, value in attributes})
 
     def handle_endtag(self, tag: str) -> None:
-        if self._unseen:
-            if tag == self._unseen[0]:
-                self._unseen.pop()
+        if tag in self._unseen:
+            while self._unseen.pop() != tag:
+                pass
         elif tag == "a":
             self._in_link = False
         elif tag in _BLOCKS:
             self._end_line()
-            self._in_link = False
+            self._in_link, self._unseen = False, []
             while self._open_tags[tag] and self._end_element() != tag:
                 pass
 
@@ -140,7 +145,9 @@ class _LineParser(HTMLParser):
         words = _name_words(f"{classes} {attributes.get('id', '')} {role}")
         slot = xxh32_intdigest(f"{tag} {_SERIAL_NUMBER.sub('', classes)}".encode(), parent.slot)
         element = _Element(tag, parent.slot if tag == "body" else slot, start=len(self.lines))
-        element.box = (parent.box or parent) if tag in _PROSE else None
+        # Outside an article, a table may be what lays out the page.
+        if tag in _PROSE or tag in _TABLES and (self._open_tags["article"] or self._open_tags["main"]):
+            element.box = parent.box or parent
         element.is_prose = tag in _HEADINGS or tag in _PROSE | {"td", "th"} and not classes
         if "article" in (tag, role) or attributes.get("itemprop") == "articleBody":
             element.content_rank = 2
@@ -150,8 +157,7 @@ class _LineParser(HTMLParser):
         # Inside an article, a header holds its headline.
         is_page_header = (tag == "header" or "header" in words) and not self._open_tags["article"]
         is_named = tag in _FURNITURE - {"header"} or not words.isdisjoint(_FURNITURE_WORDS)
-        is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
-        element.is_furniture = tag not in ("body", "main") and bool(is_page_header or is_named or is_hidden)
+        element.is_furniture = tag not in ("body", "main") and (is_page_header or is_named or _is_hidden(attributes))
         self.elements.append(element)
         self._open.append(element)
         self._open_tags[tag] += 1

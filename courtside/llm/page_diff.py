@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter, deque
-from collections.abc import Hashable, Iterator, Sequence
+from collections.abc import Collection, Hashable, Iterable, Iterator, Sequence
 
 import numpy as np
 
@@ -10,6 +10,9 @@ from courtside.llm.html_lines import Line, Zone
 
 _NUMBER = re.compile(r"\d+")
 
+# How many times more the text after a headline counts than other text, such as a long thread of comments.
+_HEADLINE_FAVOUR = 5
+
 # The largest table of an alignment, in bits. Larger alignments are halved first.
 _MAX_TABLE_BITS = 1 << 26
 
@@ -68,28 +71,42 @@ def common_subsequence(
 
 def _likeness(line: Line) -> Hashable:
     """What a line is compared by. Menus, adverts and dates change their wording from page to page, not their slot."""
-    if line.zone == Zone.ARTICLE:
-        return line.text
-    if line.zone == Zone.FURNITURE or line.is_link:
+    if line.zone == Zone.FURNITURE or line.is_link and not line.is_headline:
         return line.slot
-    return line.text if line.is_prose else _NUMBER.sub("0", line.text)
+    return line.text if line.is_prose or line.zone == Zone.ARTICLE else _NUMBER.sub("0", line.text)
 
 
-def _main_box(lines: dict[int, Line]) -> range:
-    """The lines from the first to the last box that has the same slot as the box with the most text."""
-    lengths = Counter()
-    for line in lines.values():
+def _main_slot(lines: Iterable[Line]) -> int:
+    """The slot of the box with the most text outside links, favouring one whose prose follows a headline."""
+    lengths, favoured, after_headline = Counter(), set(), False
+    for line in lines:
         lengths[line.box] += 0 if line.is_link else len(line.text)
-    [((slot, _, _), _)] = lengths.most_common(1)
-    boxes = [box for box in lengths if box[0] == slot]
+        if line.is_prose and not line.is_link:
+            if after_headline:
+                favoured.add(line.box)
+            after_headline = line.is_headline
+    return max(lengths, key=lambda box: lengths[box] * (_HEADLINE_FAVOUR if box in favoured else 1))[0]
+
+
+def _main_range(lines: Collection[Line]) -> range:
+    """The line numbers from the first to the last box of the main slot."""
+    slot = _main_slot(lines)
+    boxes = [line.box for line in lines if line.box[0] == slot]
     return range(min(start for _, start, _ in boxes), max(stop for _, _, stop in boxes))
 
 
+def _body_copy(lines: list[Line]) -> set[int]:
+    """The numbers of a declared article's headline and of the prose in its main boxes."""
+    article = {at: line for at, line in enumerate(lines) if line.zone == Zone.ARTICLE and line.is_prose}
+    slot = _main_slot(article.values()) if article else None
+    return {at for at, line in article.items() if line.is_headline or line.box[0] == slot}
+
+
 def own_lines(lines: list[Line], neighbours: Sequence[list[Line]]) -> tuple[list[str], int]:
     """The text of the lines that are the page's own, and the number deleted as shared.
 
-    The page is compared with the first of the ``neighbours`` that is not a copy of it. Shared prose stays if it is
-    inside a declared article, since two articles may well have a paragraph in common. Some furniture has no
+    The page is compared with the first of the ``neighbours`` that is not a copy of it. The body of a declared article
+    stays even if shared, since two articles may well have a paragraph in common. Some furniture has no
     counterpart, such as a page's extra comments, or all of it on a site of one page. So a check follows that drops
     what is marked as furniture, and where no article is declared, what lies outside the main box of text.
     """
@@ -97,10 +114,10 @@ def own_lines(lines: list[Line], neighbours: Sequence[list[Line]]) -> tuple[list
     likenesses = list(map(_likeness, lines))
     alignments = (set(common_subsequence(likenesses, list(map(_likeness, other)))) for other in neighbours)
     shared = next((aligned for aligned in alignments if not aligned >= content), set())
-    deleted = {at for at in shared if not (lines[at].zone == Zone.ARTICLE and lines[at].is_prose)}
+    deleted = shared - _body_copy(lines)
 
     own = {at: lines[at] for at in sorted(content - deleted)}
     if any(line.zone == Zone.UNMARKED for line in own.values()):
-        main = _main_box(own)
+        main = _main_range(own.values())
         own = {at: line for at, line in own.items() if line.is_headline or at in main}
     return [line.text for line in own.values()], len(deleted)

@@ -88,8 +88,17 @@ def test_marked_furniture_goes_even_without_a_neighbour():
 
 
 def test_a_declared_article_keeps_shared_prose_but_not_shared_widgets():
-    first, second = (f"<article><p>Own {n}</p><p>Quoted.</p><div>Print this</div></article>" for n in "ab")
-    assert own(first, second) == ["Own a", "Quoted."]
+    page = "<article><p>Own text {0}<p>Quoted.<table><td>Yes</table><div>Print this</div><div><p>Join us<p><a href>{0}"
+    assert own(page.format("a"), page.format("b")) == ["Own text a", "Quoted.", "Yes"]
+
+
+def test_a_short_article_outweighs_its_unmarked_comments():
+    page = f"<div class=a><h1>Title</h1><p>{prose(1, 20)}</div><div class=b><p>{prose(2, 30)}<p>{prose(3, 30)}</div>"
+    assert own(page) == ["Title", prose(1, 20)]
+
+
+def test_what_is_unseen_ends_with_the_block_around_it():
+    assert own("<p>a<button>b</p><p>c<span style='display: none'>d<span>e</span>f</span>g") == ["a", "cg"]
 
 
 def test_a_copy_is_passed_over_for_the_other_neighbour():
