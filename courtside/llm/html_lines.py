@@ -135,6 +135,9 @@ class _LineParser(HTMLParser):
         return self.parse_bogus_comment(position, report)
 
     def close(self) -> None:
+        """A page that is cut off inside a tag or a comment ends before it, as in browsers."""
+        if self.rawdata.startswith("<"):
+            self.rawdata = ""
         super().close()
         self._end_line()
         while self._open:

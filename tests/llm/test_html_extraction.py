@@ -101,6 +101,11 @@ def test_what_is_unseen_ends_with_the_block_around_it():
     assert own("<p>a<button>b</p><p>c<span style='display: none'>d<span>e</span>f</span>g") == ["a", "cg"]
 
 
+@pytest.mark.parametrize("ending", ['<a href="x', "</p", "<!-- " * 100_000, "<script>x"], ids=len)
+def test_a_page_that_is_cut_off_leaves_no_markup(ending):
+    assert own(f"<p>a < b{ending}") == ["a < b"]
+
+
 def test_a_copy_is_passed_over_for_the_other_neighbour():
     page = plain_page("Menu", "Story")
     assert own(page, page, plain_page("Menu", "Other")) == ["Story"]
