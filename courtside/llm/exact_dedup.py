@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside.llm.batches import map_texts
-from courtside.llm.documents import ascii_lower, join_listed, keyed_texts, with_value
+from courtside.llm.documents import ascii_lower, keyed_texts, with_value
 from courtside.scaling.groups import union_all
+from courtside.scaling.iteration import broadcast_if_short
 from courtside.scaling.joins import skew_safe_join
 from courtside.scaling.scratch import Workspace, materialize
 
@@ -91,27 +92,33 @@ def fingerprint_texts(
     return texts.select("row_key", "copies", F.array("n_bytes", *hashes).alias("fingerprint"), *measured)
 
 
-def _compare_with_last(chunks: DataFrame) -> DataFrame:
-    """Per text, the ``keeper`` (the largest key with its fingerprint) and whether all their chunks are the ``same``."""
-    place = ["fingerprint", "chunk_no"]
-    last = chunks.groupBy(*place).agg(F.max(F.struct("row_key", "text")).alias("last"))
-    return (
-        skew_safe_join(chunks, last, place)
-        .groupBy("row_key", "copies", F.col("last.row_key").alias("keeper"))
-        .agg(F.every(F.col("text") == F.col("last.text")).alias("same"))
-    )
+def _propose_keepers(prints: DataFrame) -> DataFrame:
+    """The texts that share their fingerprint with another, each with the largest key that has it as ``keeper``."""
+    groups = prints.groupBy("fingerprint").agg(F.max("row_key").alias("keeper"), F.count("*").alias("texts"))
+    proposed = skew_safe_join(prints, groups.where("texts > 1"), ["fingerprint"])
+    return proposed.select("row_key", "copies", "fingerprint", "keeper")
+
+
+def _unlike_their_keeper(chunks: DataFrame) -> DataFrame:
+    """The ``row_key`` of each chunk that is not, byte for byte, the keeper's chunk of the same number."""
+    is_keeper = F.col("row_key") == F.col("keeper")
+    unmatched = chunks.where(~is_keeper).join(chunks.where(is_keeper), ["keeper", "chunk_no", "text"], "left_anti")
+    return unmatched.select("row_key")
 
 
-def _confirmed_keepers(chunks: DataFrame, workspace: Workspace) -> DataFrame:
-    """The keeper of every text. Texts that only collide with their keeper are compared again among themselves."""
+def _confirm_keepers(docs: DataFrame, prints: DataFrame, normalise: TextExpression, chunk_bytes: int) -> DataFrame:
+    """The ``keeper`` of every text with a copy. Texts that only collide with theirs start over among themselves."""
     confirmed = []
-    while True:
-        chunks = workspace.save(chunks)
-        compared = workspace.save(_compare_with_last(chunks))
-        confirmed.append(compared.where("same").drop("same"))
-        if compared.where("NOT same").count() == 0:
-            return union_all(confirmed)
-        chunks = chunks.join(compared.where("NOT same"), "row_key", "left_semi")
+    with Workspace(docs.sparkSession) as workspace:
+        while True:
+            proposed = workspace.save(_propose_keepers(prints))
+            keepers = broadcast_if_short(proposed.select("row_key", "keeper"), proposed.count())
+            texts = keyed_texts(docs).join(keepers, "row_key").withColumn("text", normalise(F.col("text")))
+            unlike = workspace.save(_unlike_their_keeper(workspace.save(_chunks(texts, chunk_bytes))))
+            confirmed.append(proposed.join(unlike, "row_key", "left_anti"))
+            if unlike.count() == 0:
+                return materialize(union_all(confirmed).drop("fingerprint"))
+            prints = proposed.join(unlike, "row_key", "left_semi").drop("keeper")
 
 
 def exact_duplicate_groups(
@@ -129,13 +136,7 @@ def exact_duplicate_groups(
     give no rows. Only texts that share a fingerprint are compared, a chunk at a time however long they are.
     """
     prints = materialize(fingerprint_texts(docs, normalise, measures, chunk_bytes, primes))
-    with Workspace(docs.sparkSession) as workspace:
-        shared = prints.groupBy("fingerprint").count().where("count > 1")
-        suspects = skew_safe_join(prints, shared, ["fingerprint"], "left_semi")
-        suspects = workspace.save(suspects.select("row_key", "copies", "fingerprint"))
-        texts = keyed_texts(join_listed(docs, suspects, "left_semi")).withColumn("text", normalise(F.col("text")))
-        members = materialize(_confirmed_keepers(_chunks(texts, chunk_bytes).join(suspects, "row_key"), workspace))
-
+    members = _confirm_keepers(docs, prints, normalise, chunk_bytes)
     sizes = members.groupBy("keeper").agg(F.sum("copies").alias("group_size"))
     rows = prints.join(skew_safe_join(members.drop("copies"), sizes, ["keeper"]), "row_key", "left")
     keeper = F.coalesce("keeper", "row_key")
