@@ -97,15 +97,24 @@ class ConvolutionalClassifier:
         return places
 
 
+def _recurring_buckets(texts: list[np.ndarray]) -> pd.Index:
+    """The buckets that more than one text has."""
+    seen = np.concatenate([np.unique(buckets) for buckets in texts])
+    seen.sort()
+    return pd.Index(pd.unique(seen[1:][seen[1:] == seen[:-1]]))
+
+
 def _bucket_evidence(texts: list[np.ndarray], labels: np.ndarray, count: int) -> np.ndarray:
     """For each row, from 0 to 1, how far Wilson's lower bound on its texts' share of label 1 is above the average.
 
     Max pooling passes gradients to a few words per text. From a random start these are seldom the telling ones, and
     the network learns its examples by their rare words. Starting the embeddings at this estimate avoids that.
     """
-    present = [np.unique(rows[rows >= 0]) for rows in texts]
-    rows, row_labels = np.concatenate(present), np.repeat(labels, list(map(len, present)))
-    trials, hits = np.bincount(rows, minlength=count), np.bincount(rows, row_labels, count)
+    trials, hits = np.zeros((2, count), np.float32)
+    for rows, label in zip(texts, labels):
+        present = np.unique(rows[rows >= 0])
+        trials[present] += 1
+        hits[present] += label
     margin = _DOUBT * np.sqrt(hits * (trials - hits) / trials + _DOUBT**2 / 4)
     lower_bound = (hits + _DOUBT**2 / 2 - margin) / (trials + _DOUBT**2)
     return np.maximum(0, lower_bound - labels.mean()) / (1 - labels.mean())
@@ -114,9 +123,8 @@ def _bucket_evidence(texts: list[np.ndarray], labels: np.ndarray, count: int) ->
 def fit_convolution(sample: Sample, steps: int = 300, batch_size: int = 32, seed: int = 0) -> ConvolutionalClassifier:
     """Train the embeddings, the filters and the output layer by backpropagation. The same sample gives the same fit."""
     random = np.random.default_rng(seed)
-    hashed = [word_buckets([text])[0] for text in sample.texts]
-    seen, text_counts = np.unique(np.concatenate([np.unique(buckets) for buckets in hashed]), return_counts=True)
-    known = pd.Index(seen[text_counts > 1])
+    texts = [word_buckets([text])[0] for text in sample.texts]
+    known = _recurring_buckets(texts)
 
     def noise(scale: float, *shape: int) -> np.ndarray:
         return scale * random.standard_normal(shape, np.float32)
@@ -130,7 +138,8 @@ def fit_convolution(sample: Sample, steps: int = 300, batch_size: int = 32, seed
     # Each filter starts out attentive to one dimension.
     weights["filters"][np.arange(len(_TAPS)), np.arange(len(_TAPS)) % DIMENSIONS] += 0.5
     model = ConvolutionalClassifier(known, noise(0.01, len(known) + 1, DIMENSIONS), weights)
-    texts = [model.rows_of(buckets) for buckets in hashed]
+    for buckets in texts:
+        buckets[:] = model.rows_of(buckets)
     evidence = _bucket_evidence(texts, sample.labels, len(known))
     model.embeddings[np.arange(len(known)), known.to_numpy() % DIMENSIONS] = evidence
     model.embeddings[-1] = 0
