@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtside.filesystem import committed_at, committed_children, escape_glob, glob
+from courtside.scaling.groups import union_all
 from courtside.scaling.joins import skew_safe_join
 from courtside.sources.schemas import Schema, ddl, empty_table
 from courtside.sources.snapshots import Snapshot, Snapshots
@@ -127,18 +128,17 @@ class KeyedTable:
         state = self._snapshots.at(through) or self._empty_snapshot(self._spark)
         buckets = set(range(state.bucket_count)) if within is None else self._buckets_of(within, state)
         changed = buckets & {bucket for _, bucket in state.log}
-        rows = self._limit(self._scan(state, buckets - changed), within)
+        parts = self._open(state, buckets - changed, within) if buckets != changed or not changed else ()
         if changed:
-            rows = rows.unionByName(self._merge(self._limit(self._scan(state, changed), within)))
-        return rows.where("NOT _removal").select(self._columns)
+            parts += self._merge(*self._open(state, changed, within))
+        return union_all(parts).where("NOT _removal").select(self._columns)
 
     def compare(self, batch: int) -> DataFrame:
         """All rows that share their first key column with a batch, marked as present ``before`` and ``after`` it."""
         before = self._snapshots.at(batch - 1) or self._empty_snapshot(self._spark)
         changes = self._folders("log", batch)
-        stored = self._scan(before._replace(log=[*before.log, *changes]), {bucket for _, bucket in changes})
-        stored = self._limit(stored, self.changed_keys(batch))
-        initial, log = stored.where(F.col("_batch") == INITIAL), stored.where(F.col("_batch") > INITIAL)
+        after = before._replace(log=[*before.log, *changes])
+        initial, log = self._open(after, {bucket for _, bucket in changes}, self.changed_keys(batch))
 
         logged = log.withColumns({"before": self._is_newest(batch - 1), "after": self._is_newest(batch)})
         superseded = log.groupBy(*self._key).agg(F.min("_batch").alias("_since"))
@@ -160,10 +160,6 @@ class KeyedTable:
     def _buckets_of(self, rows: DataFrame, state: Snapshot) -> set[int]:
         return {bucket for (bucket,) in rows.select(self._bucket(state)).distinct().collect()}
 
-    def _limit(self, rows: DataFrame, within: DataFrame | None) -> DataFrame:
-        first = self._key[:1]
-        return rows if within is None else skew_safe_join(rows, within.select(first).distinct(), first, "left_semi")
-
     def _folder(self, kind: str, batch: int) -> str:
         return f"{self._path}/{kind}/{batch:010d}"
 
@@ -174,22 +170,30 @@ class KeyedTable:
     def _write(self, kind: str, state: Snapshot, rows: DataFrame) -> list[tuple[int, int]]:
         """Store rows by bucket, in place of what a failed attempt left behind, and name the folders made."""
         placed = rows.select(*self._stored, self._bucket(state).alias("bucket_no")).hint("rebalance", "bucket_no")
-        writer = placed.sortWithinPartitions("bucket_no", "_batch").write.option("partitionOverwriteMode", "static")
+        writer = placed.write.option("partitionOverwriteMode", "static")
         writer.parquet(self._folder(kind, state.batch), mode="overwrite", partitionBy="bucket_no")
         return self._folders(kind, state.batch)
 
-    def _scan(self, state: Snapshot, buckets: Collection[int] | None = None) -> DataFrame:
+    def _scan(self, buckets: Collection[int] | None = None, **folders: Sequence[Sequence[int]]) -> DataFrame:
         paths = [
             f"{escape_glob(self._folder(kind, batch))}/bucket_no={bucket}"
-            for kind, folders in (("base", state.base), ("log", state.log))
-            for batch, bucket in folders
+            for kind, listed in folders.items()
+            for batch, bucket in listed
             if buckets is None or bucket in buckets
         ]
         reader = self._spark.read.schema(ddl(self._stored))
         return reader.parquet(*paths) if paths else empty_table(self._spark, self._stored)
 
+    def _open(self, state: Snapshot, buckets: set[int], within: DataFrame | None = None) -> tuple[DataFrame, ...]:
+        """The starting rows and the changes of some buckets. Apart, the planner can see how few the changes are."""
+        parts = self._scan(buckets, base=state.base), self._scan(buckets, settled=state.settled, log=state.log)
+        if within is None:
+            return parts
+        wanted = within.select(self._key[0]).distinct()
+        return tuple(skew_safe_join(rows, wanted, wanted.columns, "left_semi") for rows in parts)
+
     def _removals(self, batch: int) -> DataFrame:
-        return self._scan(self._empty_snapshot(self._spark)._replace(log=self._folders("log", batch))).where("_removal")
+        return self._scan(log=self._folders("log", batch)).where("_removal")
 
     def _check_replay(self, batch: int, last_batch: int, removals: DataFrame) -> None:
         known = self._snapshots.at(batch)
@@ -204,13 +208,17 @@ class KeyedTable:
         stamp = F.when(F.col("_batch") <= through, F.struct(*self._version, "_batch"))
         return (stamp == F.max(stamp).over(Window.partitionBy(*self._key))).eqNullSafe(True)
 
-    def _merge(self, stored: DataFrame) -> DataFrame:
+    def _merge(self, initial: DataFrame, log: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The starting rows of keys that were never changed, and the change that counts for each other key."""
-        initial, log = stored.where(F.col("_batch") == INITIAL), stored.where(F.col("_batch") > INITIAL)
         current = log.withColumn("_newest", self._is_newest()).where("_newest").drop("_newest")
-        return current.unionByName(skew_safe_join(initial, log.where("_removal"), self._key, "left_anti"))
+        return skew_safe_join(initial, log.where("_removal"), self._key, "left_anti"), current
 
     def _compact(self, state: Snapshot) -> Snapshot:
         changed = {bucket for _, bucket in state.log}
-        rewritten = self._write("base", state, self._merge(self._scan(state, changed)))
-        return state._replace(base=[folder for folder in state.base if folder[1] not in changed] + rewritten, log=[])
+        initial, current = self._merge(*self._open(state, changed))
+
+        def rewritten(kind: str, rows: DataFrame) -> list[Sequence[int]]:
+            untouched = [(batch, bucket) for batch, bucket in getattr(state, kind) if bucket not in changed]
+            return untouched + self._write(kind, state, rows)
+
+        return state._replace(base=rewritten("base", initial), settled=rewritten("settled", current), log=[])

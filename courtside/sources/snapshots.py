@@ -12,11 +12,15 @@ from courtside.filesystem import count_consecutive, exists, read_file, write_fil
 
 
 class Snapshot(NamedTuple):
-    """A table after a ``batch``. ``base`` and ``log`` list its live folders, each as a batch and a bucket."""
+    """A table after a ``batch``, as lists of its live folders, each named by a batch and a bucket.
+
+    ``base`` holds starting rows, ``settled`` the changes that counted at the last compaction, and ``log`` those since.
+    """
 
     batch: int
     bucket_count: int
     base: Sequence[Sequence[int]] = ()
+    settled: Sequence[Sequence[int]] = ()
     log: Sequence[Sequence[int]] = ()
 
 
@@ -46,7 +50,7 @@ class Snapshots(Sequence[Snapshot]):
         return [self[number] for number in range(self._count_through(batch), len(self))]
 
     def _count_through(self, batch: float) -> int:
-        return bisect_right(self, batch, key=lambda snapshot: snapshot.batch)
+        return len(self) if batch == math.inf else bisect_right(self, batch, key=lambda snapshot: snapshot.batch)
 
     def _path(self, number: int) -> str:
         return f"{self._folder}/{number:010d}.json"
