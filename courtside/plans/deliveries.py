@@ -13,7 +13,7 @@ from courtside.scaling.iteration import broadcast_if_short
 from courtside.scaling.scratch import materialize
 from courtside.sources import schemas
 from courtside.sources.csv_files import BYTE_ORDER_MARK, typed_field
-from courtside.sources.csv_records import QUOTED_FIELD, split_fields
+from courtside.sources.csv_records import QUOTED_FIELD, split_fields, unquoted
 from courtside.sources.discovery import PLAYS_FILE, file_name
 from courtside.sources.lines import number_lines, read_lines, without_carriage_return
 from courtside.sources.warehouse import Warehouse
@@ -30,7 +30,8 @@ _LINES_PER_CHUNK = 1_000
 
 def _fields(line: Column) -> Column:
     """The values of a line; null if the line is malformed."""
-    return F.when(~line.contains('"') | line.rlike(rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"), split_fields(line))
+    values = F.transform(split_fields(line), unquoted)
+    return F.when(~line.contains('"') | line.rlike(rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"), values)
 
 
 def _column_positions(names: Column) -> Column:

@@ -9,12 +9,18 @@ import csv
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.functions.parsing import parse_exported_integer
+from courtside.functions.parsing import blank_to_null, parse_exported_integer
 from courtside.scaling.iteration import broadcast_if_short
 from courtside.scaling.scratch import materialize
 from courtside.sources import schemas
 from courtside.sources.archive import Sources
-from courtside.sources.csv_records import ends_inside_field, join_continued_lines, record_pattern, split_fields
+from courtside.sources.csv_records import (
+    ends_inside_field,
+    join_continued_lines,
+    record_pattern,
+    split_fields,
+    unquoted,
+)
 from courtside.sources.discovery import GAMES_FILE, PLAYERS_FILE, PLAYS_FILE, discover_source
 from courtside.sources.lines import number_lines, read_lines, without_carriage_return
 
@@ -84,12 +90,15 @@ def read_csv(spark: SparkSession, path: str, schema: schemas.Schema, multiline:
         joined = join_continued_lines(number_lines(records.where("open").drop("header")), is_record)
         records = records.where("NOT open").select(joined.columns).unionByName(joined)
 
-    def column(name: str) -> Column:
+    def text_of(name: str) -> Column:
         position = _by_layout([F.lit(names.index(name) if name in names else -1) for names in layouts])
-        return typed_field(F.nullif(F.get("fields", position), F.lit("")), schema[name]).alias(name)
+        return unquoted(F.get("fields", position)).alias(name)
 
     data = records.where(~_is_blank(line) & (line != _by_layout(list(map(F.lit, headers)))))
-    return data.withColumn("fields", split_fields(without_carriage_return(line))).select(list(map(column, schema)))
+    split = data.withColumn("fields", split_fields(without_carriage_return(line)))
+    # Passing through a generator keeps later filters from being pushed down, where each would split the line again.
+    texts = split.select(F.inline(F.array(F.struct(*map(text_of, schema)))))
+    return texts.select([typed_field(blank_to_null(texts[name]), schema[name]).alias(name) for name in schema])
 
 
 def read_plays(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:

@@ -38,16 +38,16 @@ def record_pattern(is_typed: Sequence[bool]) -> str:
 
 
 def split_fields(record: Column) -> Column:
-    """The values of a record. Most records have no quote and need no pattern."""
-
-    def unquoted(field: Column) -> Column:
-        inner = F.substr(field, F.lit(2), F.length(field) - 2)
-        is_quoted = field.startswith('"') & field.endswith('"')
-        return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
+    """The fields of a record, still in their quotes. Most records have no quote and need no pattern."""
     ended = F.concat(record, F.when(ends_inside_field(record), '",').otherwise(","))
     fields = F.regexp_extract_all(ended, F.lit(f"({QUOTED_FIELD}|[^,]*+),"))
-    return F.when(record.contains('"'), F.transform(fields, unquoted)).otherwise(F.split(record, ","))
+    return F.when(record.contains('"'), fields).otherwise(F.split(record, ","))
+
+
+def unquoted(field: Column) -> Column:
+    """The value of a field."""
+    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
 
 
 def _gather_records(doubtful: DataFrame, scan: Scan) -> DataFrame:
