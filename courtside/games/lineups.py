@@ -68,6 +68,13 @@ def player_stints(credited: DataFrame, scan: Scan) -> DataFrame:
     )
 
 
+def both_ends() -> Column:
+    """Generator: a stint's first ``seq`` with the ``sign`` -1, and its last with +1."""
+    begins = F.struct(F.col("from_seq").alias("seq"), F.lit(-1).alias("sign"))
+    ends = F.struct(F.col("to_seq").alias("seq"), F.lit(1).alias("sign"))
+    return F.inline(F.array(begins, ends))
+
+
 def stint_ends(stints: DataFrame, events: DataFrame, scan: Scan) -> DataFrame:
     """Both ends of every stint, with the running totals of the game's events at that moment.
 
@@ -76,20 +83,17 @@ def stint_ends(stints: DataFrame, events: DataFrame, scan: Scan) -> DataFrame:
     This takes one pass over stints and events, where pairing them would take their product.
     """
     measures = [name for name in events.columns if name not in ("game_id", "seq")]
-    ends = F.array(
-        F.struct(F.col("from_seq").alias("seq"), F.lit(-1).alias("sign")),
-        F.struct(F.col("to_seq").alias("seq"), F.lit(1).alias("sign")),
-    )
-    moments = stints.select("game_id", "side", "player_id", F.inline(ends)).unionByName(
+    moments = stints.select("game_id", "side", "player_id", both_ends()).unionByName(
         events.withColumn("sign", F.lit(0)), allowMissingColumns=True
     )
     totals = {name: running_sum(F.coalesce(name, F.lit(0))) for name in measures}
     return scan(moments, ["game_id"], ["seq", "sign", "side", "player_id"], **totals).where(F.col("sign") != 0)
 
 
-def final_periods(credited: DataFrame) -> DataFrame:
+def final_periods(credited: DataFrame, *keep: str) -> DataFrame:
     """The fourth periods, where all clutch plays lie, stored for analyses that read them twice."""
-    return materialize(credited.where(F.col("period") == codes.FINAL_PERIOD).select(*_STINT_INPUTS, *_SCORING_INPUTS))
+    plays = credited.where(F.col("period") == codes.FINAL_PERIOD)
+    return materialize(plays.select(*_STINT_INPUTS, *_SCORING_INPUTS, *keep))
 
 
 def _points_on_court(plays: DataFrame, scan: Scan) -> DataFrame:

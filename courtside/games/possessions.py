@@ -13,14 +13,19 @@ _BALL_EVENTS = (codes.MADE_SHOT, codes.MISSED_SHOT, codes.FREE_THROW, codes.REBO
 _SITUATION = ("seconds_left", "margin_before", "clutch")
 
 
+def number_possessions(credited: DataFrame, scan: Scan, *keep: str) -> DataFrame:
+    """The plays on the ball with the ``keep`` columns, each with the ``possession_no`` that it has in its game."""
+    on_ball = credited.where(F.col("side").isNotNull() & F.col("eventmsgtype").isin(*_BALL_EVENTS))
+    plays = on_ball.select("game_id", "seq", "period", "side", *keep)
+    return number_runs(plays, ["game_id"], ["seq"], F.struct("period", "side"), "possession_no", scan)
+
+
 def team_possessions(credited: DataFrame, scan: Scan) -> DataFrame:
     """One row per unbroken run of one side's plays on the ball in a period.
 
     An offensive rebound continues the possession; fouls, timeouts and substitutions interrupt nothing.
     """
-    on_ball = credited.where(F.col("side").isNotNull() & F.col("eventmsgtype").isin(*_BALL_EVENTS))
-    plays = on_ball.select("game_id", "seq", "period", "side", "points", *_SITUATION)
-    numbered = number_runs(plays, ["game_id"], ["seq"], F.struct("period", "side"), "possession_no", scan)
+    numbered = number_possessions(credited, scan, "points", *_SITUATION)
     return numbered.groupBy("game_id", "possession_no", "period", "side").agg(
         F.min("seq").alias("first_seq"),
         F.max("seq").alias("last_seq"),

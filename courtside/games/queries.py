@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtside.games import expectancy, flow, lineups, possessions, splits
+from courtside.games import expectancy, flow, lineups, possessions, splits, units
 from courtside.games.credits import CREDIT_COLUMNS
 from courtside.games.stored_log import read_game_log
 from courtside.games.timeline import TIMELINE_COLUMNS
@@ -56,6 +56,11 @@ def clutch_plus_minus(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineups.plus_minus(read_game_log(spark, data_dir).credited())
 
 
+def clutch_lineup_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clutch points for and against each five-player unit, and its net rating."""
+    return units.lineup_ratings(read_game_log(spark, data_dir).credited())
+
+
 def win_expectancy_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the home side won from each margin in each minute of the fourth period."""
     return expectancy.win_expectancy(read_game_log(spark, data_dir).credited())

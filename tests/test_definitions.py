@@ -29,6 +29,7 @@ FOLLOW_GROUPS_IN_ORDER = [
     "team_possessions",
     "player_stints",
     "clutch_plus_minus",
+    "clutch_lineup_ratings",
     "repaired_clutch_events",
 ]
 
