@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from courtside.operators.cleaning import clean_players, clean_plays, standardize_plays
+from courtside.operators.feed import revise_plays
 from courtside.quality import diagnostics, integrity, register, validation
+from courtside.quality.versions import diff_versions
 from courtside.sources.archive import read_source, read_sources
 from courtside.sources.warehouse import Warehouse
 
@@ -49,3 +51,9 @@ def play_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plays that cannot be placed in a game, with the reason. The accepted ones are stored beside them."""
     plays = standardize_plays(read_source(spark, data_dir, "play_by_play"))
     return validation.quarantine_plays(plays, game_register(spark, data_dir), Warehouse.temporary(spark)).rejected
+
+
+def source_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plays that the archive gains, loses or has changed once the whole feed is applied to it."""
+    old = clean_plays(read_source(spark, data_dir, "play_by_play"))
+    return diff_versions(old, revise_plays(old, read_source(spark, data_dir, "play_feed")))
