@@ -14,18 +14,21 @@ from courtside.games.stored_log import store_game_log
 from courtside.operators.cleaning import Dimensions, clean_dimensions, clean_plays
 from courtside.operators.published import PUBLISHED_TABLES, derive_table
 from courtside.plans.backfill import SeasonTable
+from courtside.plans.consolidation import consolidate_deliveries
 from courtside.plans.deliveries import ingest_deliveries, read_delivered_plays
 from courtside.plans.incremental import ClutchTable, PlayerStatsTable
 from courtside.plans.play_table import PlayTable
 from courtside.plans.queries import revised_clutch_events
 from courtside.plans.rebuild import STAGES, Rebuild, StageFailed
 from courtside.plans.reports import REPORTS, stored_report
+from courtside.quality.versions import diff_versions
 from courtside.scaling.iteration import cached
 from courtside.scaling.scratch import materialize
 from courtside.session import build_session
 from courtside.settings import CLUTCH, LIST_LENGTH, ClutchWindow, Rules
 from courtside.sources import schemas
 from courtside.sources.archive import read_sources
+from courtside.sources.discovery import SourceNotFound
 from courtside.sources.warehouse import UnfinishedTable, Warehouse
 from courtside.streaming.clutch import LiveClutchEvents, LiveLeaderboard
 from courtside.streaming.jobs import read_feed
@@ -99,6 +102,18 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(lines.groupBy("status").count())
 
 
+def consolidate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Build the ten published tables from all complete deliveries below a folder."""
+    _show(consolidate_deliveries(spark, args.delivery_root, args.output_root, _rules(args)))
+
+
+def diff(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store what differs between two Parquet tables of cleaned plays, and print the totals by kind of change."""
+    differences = diff_versions(spark.read.parquet(args.old), spark.read.parquet(args.new))
+    stored = Warehouse(spark, args.output_root).write_table("source_version_diff", differences)
+    _show(stored.groupBy("change").sum("old_rows", "new_rows", "old_clutch_rows", "new_clutch_rows"))
+
+
 def merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply one batch of feed messages to the stored plays and player statistics, creating them at first use."""
     sources = read_sources(spark, args.data_dir)
@@ -178,6 +193,8 @@ def build_parser() -> argparse.ArgumentParser:
     querying.add_argument("--output-root", help="store the result below this folder instead of previewing it")
 
     command(ingest, "delivery_root", "output_root")
+    command(consolidate, "delivery_root", "output_root", parents=[_rule_options()])
+    command(diff, "old", "new", "output_root")
     command(merge, "data_dir", "folder", "messages").add_argument("--batch", type=int, required=True)
 
     backfilling = command(backfill, "data_dir", "table")
@@ -201,7 +218,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     _log.setLevel(logging.INFO)
     try:
         args.run(build_session(), args)
-    except (AnalysisException, StageFailed, UnfinishedTable, ValueError) as failure:
+    except (AnalysisException, SourceNotFound, StageFailed, UnfinishedTable, ValueError) as failure:
         _log.error("%s", failure)
         return 1
     return 0

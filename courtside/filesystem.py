@@ -39,10 +39,11 @@ def escape_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def glob(spark: SparkSession, pattern: str) -> Iterator[str]:
+def glob(spark: SparkSession, pattern: str, files_only: bool = False) -> Iterator[str]:
     """The paths that match, among them those with a leading ``_`` or ``.`` that Spark's readers pass over."""
     file_system, location = _locate(spark, pattern)
-    return (status.getPath().toString() for status in file_system.globStatus(location) or ())
+    matches = file_system.globStatus(location) or ()
+    return (status.getPath().toString() for status in matches if not files_only or status.isFile())
 
 
 def committed_at(spark: SparkSession, folder: str) -> int | None:

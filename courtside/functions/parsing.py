@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 _DIGITS = r"^[0-9]+\z"
 _INTEGER = r"^\s*[+-]?[0-9]+\s*\z"
 _INTEGER_WITH_POINT = r"^\s*[+-]?[0-9]+(?:\.0)?\s*\z"
+_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _CLOCK = r"^[0-9]{1,2}:[0-5][0-9]\z"
 
 
@@ -35,6 +36,11 @@ def parse_exported_integer(text: Column, data_type: str) -> Column:
     return F.when(text.rlike(_INTEGER_WITH_POINT), F.substring_index(text, ".", 1).try_cast(data_type))
 
 
+def parse_date(text: Column) -> Column:
+    """A day of the calendar that is written exactly as ``YYYY-MM-DD``."""
+    return F.when(text.rlike(_DATE), text.try_cast("date"))
+
+
 def parse_margin(text: Column) -> Column:
     """The home side's lead, which the log gives as a signed number or as ``TIE``."""
     return F.when(text == "TIE", 0).otherwise(parse_integer(text))

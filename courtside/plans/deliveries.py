@@ -1,4 +1,4 @@
-"""Strict ingest of delivered play files, each of which has a header of its own.
+"""Strict ingest of delivered CSV files, each of which has a header of its own.
 
 Spark's CSV reader binds all files to one header, repairs stray quotes silently and has no line numbers. Here
 every line is checked against its own file's header and kept with its position, so a supplier can be told
@@ -8,19 +8,25 @@ exactly what was refused.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtside.filesystem import escape_glob
+from courtside.functions.parsing import parse_date
 from courtside.operators.cleaning import clean_plays
 from courtside.scaling.iteration import broadcast_if_short
 from courtside.scaling.scratch import materialize
 from courtside.sources import schemas
 from courtside.sources.csv_files import BYTE_ORDER_MARK, typed_field
 from courtside.sources.csv_records import QUOTED_FIELD, split_fields, unquoted
-from courtside.sources.discovery import PLAYS_FILE, file_name
+from courtside.sources.discovery import GAMES_FILE, PLAYERS_FILE, PLAYS_FILE, file_name, find_deliveries
 from courtside.sources.lines import number_lines, read_lines, without_carriage_return
 from courtside.sources.warehouse import Warehouse
 
 LINE_COLUMNS = ("file_path", "line_no", "status")
 
-_NEEDED = schemas.required(schemas.PLAYS)
+_NEEDED = {
+    PLAYS_FILE: schemas.required(schemas.PLAYS),
+    GAMES_FILE: schemas.required(schemas.GAMES),
+    PLAYERS_FILE: schemas.required(schemas.PLAYERS),
+}
 
 # A field is wholly quoted with inner quotes doubled, or free of quotes and commas.
 _FIELD = rf'{QUOTED_FIELD}|[^",]*+'
@@ -36,7 +42,8 @@ def _fields(line: Column) -> Column:
 
 def _column_positions(names: Column) -> Column:
     """Where each needed column stands in a header, from 1; null unless each is there exactly once."""
-    needed = F.lit(list(_NEEDED))
+    source = file_name(F.col("file_path"))
+    needed = F.coalesce(*(F.when(source == name, F.lit(list(columns))) for name, columns in _NEEDED.items()))
     once_each = F.forall(needed, lambda wanted: F.size(F.filter(names, lambda name: name == wanted)) == 1)
     return F.when(once_each, F.transform(needed, lambda wanted: F.array_position(names, wanted).cast("int")))
 
@@ -53,9 +60,9 @@ def _data_lines(lines: DataFrame) -> DataFrame:
     return data.select("file_path", "line_no", "raw_line", "positions", "width")
 
 
-def read_delivered_plays(spark: SparkSession, root: str) -> DataFrame:
-    """The data lines of every play file below a folder. A large file is read by many tasks."""
-    lines = number_lines(read_lines(spark, root, recursiveFileLookup=True, pathGlobFilter=PLAYS_FILE))
+def read_data_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The data lines of source files, each with the layout of its header. A large file is read by many tasks."""
+    lines = number_lines(read_lines(spark, paths))
     lines = lines.withColumn("raw_line", without_carriage_return(F.col("line")))
     headers = _with_layout(lines.where("line_no = 1"), F.col("raw_line"))
     readable_path = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B"))).alias("readable_path")
@@ -64,6 +71,12 @@ def read_delivered_plays(spark: SparkSession, root: str) -> DataFrame:
     return _data_lines(joined.withColumn("file_path", F.col("readable_path")))
 
 
+def read_delivered_plays(spark: SparkSession, root: str) -> DataFrame:
+    """The data lines of every play file below a folder, whatever the folders on the way are called."""
+    folders = [escape_glob(delivery.folder) for delivery in find_deliveries(spark, root)]
+    return read_data_lines(spark, [f"{folder}/{PLAYS_FILE}" for folder in folders])
+
+
 def unpack_delivered_plays(files: DataFrame) -> DataFrame:
     """The data lines of the play files in a table of ``file_path`` and ``file_text``, spread over the tasks."""
     texts = files.where(file_name(F.col("file_path")) == PLAYS_FILE)
@@ -76,20 +89,32 @@ def unpack_delivered_plays(files: DataFrame) -> DataFrame:
     return _data_lines(lines).repartition("file_path", F.floor(F.col("line_no") / _LINES_PER_CHUNK))
 
 
-def parse_deliveries(lines: DataFrame) -> DataFrame:
-    """One row per data line: its position, its status, its raw text and, if ``ok``, the cleaned play."""
+def judge_lines(lines: DataFrame) -> DataFrame:
+    """One row per data line: its position, its status, its raw text and, if ``ok``, the needed columns' ``texts``."""
     status = (
         F.when(F.col("positions").isNull(), "bad_header")
         .when(F.size("fields") == F.col("width"), "ok")
         .otherwise("bad_line")
     )
     lines = lines.withColumn("fields", _fields(F.col("raw_line"))).withColumn("status", status)
-    accepted = F.col("status") == "ok"
-    fields = {name: F.element_at("fields", F.col("positions")[index]) for index, name in enumerate(_NEEDED)}
-    texts = lines.withColumns({name: F.when(accepted, field) for name, field in fields.items()})
-    raw_plays = texts.withColumns({name: typed_field(F.col(name), kind) for name, kind in _NEEDED.items()})
-    plays = clean_plays(raw_plays, *LINE_COLUMNS, "raw_line")
-    return plays.withColumn("score_margin", F.when(accepted, F.col("score_margin")))
+    texts = F.transform("positions", lambda position: F.element_at("fields", position))
+    return lines.select(*LINE_COLUMNS, "raw_line", F.when(F.col("status") == "ok", texts).alias("texts"))
+
+
+def with_source_columns(judged: DataFrame, source_file: str) -> DataFrame:
+    """Add to judged lines of one kind of file its columns in their declared types, null where unreadable."""
+
+    def typed(text: Column, kind: str) -> Column:
+        return parse_date(text) if kind == "date" else typed_field(text, kind)
+
+    needed = enumerate(_NEEDED[source_file].items())
+    return judged.withColumns({name: typed(F.get("texts", index), kind) for index, (name, kind) in needed})
+
+
+def parse_deliveries(lines: DataFrame) -> DataFrame:
+    """One row per data line: its position, its status, its raw text and, if ``ok``, the cleaned play."""
+    plays = clean_plays(with_source_columns(judge_lines(lines), PLAYS_FILE), *LINE_COLUMNS, "raw_line")
+    return plays.withColumn("score_margin", F.when(F.col("status") == "ok", F.col("score_margin")))
 
 
 def ingest_deliveries(data_lines: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from courtside.operators.published import PUBLISHED_TABLES
 from courtside.scaling.groups import union_all
 from courtside.settings import PUBLISHED_RULES, Rules
+from courtside.sources.archive import Sources
 from courtside.sources.csv_files import read_csv_sources
 from courtside.sources.warehouse import Warehouse
 
@@ -37,10 +38,11 @@ def _tables_of(stage: int) -> list[str]:
 class Rebuild:
     """Builds the published tables into a warehouse, each from the stored table before it.
 
-    Only the first table needs the CSV files below ``source_root``; ``multiline`` is passed to their reader.
+    Only the first table needs the ``source``: the typed tables themselves, or the folder below which the CSV files
+    lie, whose reader is given ``multiline``.
     """
 
-    source_root: str | None
+    source: Sources | str | None
     warehouse: Warehouse
     rules: Rules = PUBLISHED_RULES
     multiline: bool = True
@@ -52,8 +54,10 @@ class Rebuild:
         try:
             if recipe.parent:
                 material = self.warehouse.read_table(recipe.parent)
+            elif isinstance(self.source, Sources):
+                material = self.source
             else:
-                material = read_csv_sources(self.warehouse.spark, self.source_root, self.multiline)
+                material = read_csv_sources(self.warehouse.spark, self.source, self.multiline)
             rows = recipe.make(material, self.rules)
             stored = rows.sortWithinPartitions(recipe.clustered_by) if recipe.clustered_by else rows
             return self.warehouse.write_table(name, stored)

@@ -1,6 +1,8 @@
 """Finding the three source files in a folder tree of unknown layout."""
 
+from collections.abc import Iterator
 from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +13,24 @@ from courtside.filesystem import escape_glob, exists, glob
 PLAYS_FILE = "play_by_play.csv"
 GAMES_FILE = "game.csv"
 PLAYERS_FILE = "common_player_info.csv"
+SOURCE_FILES = (PLAYS_FILE, GAMES_FILE, PLAYERS_FILE)
 
 
 class SourceNotFound(FileNotFoundError):
     """A folder tree lacks one of the three source files."""
 
 
+class Delivery(NamedTuple):
+    """A folder with a play file, and whether the other two sources lie beside it."""
+
+    folder: str
+    has_games: bool
+    has_players: bool
+
+    def is_complete(self) -> bool:
+        return self.has_games and self.has_players
+
+
 def file_name(path: Column) -> Column:
     """The last segment of a path."""
     return F.substring_index(path, "/", -1)
@@ -45,13 +59,31 @@ def source_folders(listing: DataFrame) -> DataFrame:
     return folders.join(choice, "folder", "left").fillna(False, "chosen")
 
 
-def _shallowest_play_folders(spark: SparkSession, root: str) -> list[str]:
-    """Search level by level, so that nothing below the first level with a play file is listed."""
+def _levels(spark: SparkSession, root: str) -> Iterator[str]:
+    """For each depth of a tree, the pattern of its folders. Patterns also match names that Spark's listing hides."""
     for depth in count():
         level = escape_glob(root.rstrip("/")) + "/*" * depth
-        found = [path.removesuffix(f"/{PLAYS_FILE}") for path in glob(spark, f"{level}/{PLAYS_FILE}")]
-        if found or not any(glob(spark, f"{level}/*")):
+        if not any(glob(spark, f"{level}/*")):
+            return
+        yield level
+
+
+def find_deliveries(spark: SparkSession, root: str) -> list[Delivery]:
+    """Every folder below ``root``, of any name, that directly holds a play file. Empty files count as present."""
+    if not exists(spark, root):
+        raise SourceNotFound(f"there is no folder {root}")
+    names = "{" + ",".join(SOURCE_FILES) + "}"
+    files = {path for level in _levels(spark, root) for path in glob(spark, f"{level}/{names}", files_only=True)}
+    folders = sorted(path.removesuffix(f"/{PLAYS_FILE}") for path in files if path.endswith(f"/{PLAYS_FILE}"))
+    return [Delivery(at, f"{at}/{GAMES_FILE}" in files, f"{at}/{PLAYERS_FILE}" in files) for at in folders]
+
+
+def _shallowest_play_folders(spark: SparkSession, root: str) -> list[str]:
+    """Search level by level, so that nothing below the first level with a play file is listed."""
+    for level in _levels(spark, root):
+        if found := [path.removesuffix(f"/{PLAYS_FILE}") for path in glob(spark, f"{level}/{PLAYS_FILE}")]:
             return found
+    return []
 
 
 def discover_source(spark: SparkSession, root: str) -> str:

@@ -9,7 +9,7 @@ from courtside.scaling.scratch import materialize
 _SPLIT = ["file_path", "split_start"]
 
 
-def read_lines(spark: SparkSession, path: str, **options) -> DataFrame:
+def read_lines(spark: SparkSession, path: str | list[str], **options) -> DataFrame:
     """Every ``line`` with its ``file_path``, its ``split_start`` and a ``serial`` that counts up within the split.
 
     Lines end at a line feed; a carriage return before it is still part of the line.
