@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from courtside.llm.batches import map_texts
 from courtside.llm.documents import ascii_lower, keyed_texts, with_value
+from courtside.llm.sieve import sifted_join
 from courtside.scaling.groups import union_all
-from courtside.scaling.iteration import broadcast_if_short
 from courtside.scaling.joins import skew_safe_join
 from courtside.scaling.scratch import Workspace, materialize
 
@@ -28,6 +28,12 @@ PRIMES = (2_147_483_647, 2_147_483_629)
 # Up to here the sum of a chunk's terms fits in a long as well.
 _MAX_CHUNK_BYTES = 1 << 24
 
+# The copies of a chunk are compared in lanes of about so many bytes, so a huge group spreads over many tasks.
+LANE_BYTES = 8 << 20
+
+# What a shuffled row costs beside its chunk.
+_ROW_BYTES = 100
+
 TextExpression = Callable[[Column], Column]
 
 
@@ -92,18 +98,21 @@ def fingerprint_texts(
     return texts.select("row_key", "copies", F.array("n_bytes", *hashes).alias("fingerprint"), *measured)
 
 
-def _propose_keepers(prints: DataFrame) -> DataFrame:
-    """The texts that share their fingerprint with another, each with the largest key that has it as ``keeper``."""
+def _propose_keepers(prints: DataFrame, chunk_bytes: int) -> DataFrame:
+    """The texts that share a fingerprint, with the largest key that has it as ``keeper`` and the group's ``lanes``."""
     groups = prints.groupBy("fingerprint").agg(F.max("row_key").alias("keeper"), F.count("*").alias("texts"))
     proposed = skew_safe_join(prints, groups.where("texts > 1"), ["fingerprint"])
-    return proposed.select("row_key", "copies", "fingerprint", "keeper")
+    row_bytes = F.least(F.col("fingerprint")[0], F.lit(chunk_bytes)) + _ROW_BYTES
+    lanes = F.ceil(F.col("texts") * row_bytes / LANE_BYTES)
+    return proposed.select("row_key", "copies", "fingerprint", "keeper", lanes.alias("lanes"))
 
 
 def _unlike_their_keeper(chunks: DataFrame) -> DataFrame:
     """The ``row_key`` of each chunk that is not, byte for byte, the keeper's chunk of the same number."""
     is_keeper = F.col("row_key") == F.col("keeper")
-    unmatched = chunks.where(~is_keeper).join(chunks.where(is_keeper), ["keeper", "chunk_no", "text"], "left_anti")
-    return unmatched.select("row_key")
+    copies = chunks.where(~is_keeper).withColumn("lane", F.pmod(F.xxhash64("row_key"), "lanes") + 1)
+    originals = chunks.where(is_keeper).withColumn("lane", F.explode(F.sequence(F.lit(1), "lanes")))
+    return copies.join(originals.hint("merge"), ["keeper", "lane", "chunk_no", "text"], "left_anti").select("row_key")
 
 
 def _confirm_keepers(docs: DataFrame, prints: DataFrame, normalise: TextExpression, chunk_bytes: int) -> DataFrame:
@@ -111,9 +120,9 @@ def _confirm_keepers(docs: DataFrame, prints: DataFrame, normalise: TextExpressi
     confirmed = []
     with Workspace(docs.sparkSession) as workspace:
         while True:
-            proposed = workspace.save(_propose_keepers(prints))
-            keepers = broadcast_if_short(proposed.select("row_key", "keeper"), proposed.count())
-            texts = keyed_texts(docs).join(keepers, "row_key").withColumn("text", normalise(F.col("text")))
+            proposed = workspace.save(_propose_keepers(prints, chunk_bytes))
+            texts = sifted_join(keyed_texts(docs), proposed.select("row_key", "keeper", "lanes"), "inner")
+            texts = texts.withColumn("text", normalise(F.col("text")))
             unlike = workspace.save(_unlike_their_keeper(workspace.save(_chunks(texts, chunk_bytes))))
             confirmed.append(proposed.join(unlike, "row_key", "left_anti"))
             if unlike.count() == 0:

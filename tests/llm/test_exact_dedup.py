@@ -5,8 +5,8 @@ from random import Random
 
 import pytest
 
+from courtside.llm import exact_dedup, sieve
 from courtside.llm.exact_dedup import BASE, PRIMES, exact_duplicate_groups, fingerprint_texts
-from courtside.scaling import iteration
 from tests.llm.support import LONG_TEXT, ODD_DOCUMENTS, documents, in_order
 from tests.support import values
 
@@ -35,8 +35,9 @@ def test_odd_rows(spark):
     assert values(exact_duplicate_groups(documents(spark, rows))) == in_order(by_grouping(rows))
 
 
-def test_texts_whose_fingerprints_collide_are_told_apart_also_without_a_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(iteration, "MAX_BROADCAST_ROWS", 0)
+def test_texts_whose_fingerprints_collide_are_told_apart_also_across_lanes(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "LANE_BYTES", 500)
+    monkeypatch.setattr(sieve, "MAX_BLOCKS", 1)
     random = Random(5)
     rows = [(doc_id, "".join(random.choices("aAb", k=3))) for doc_id in range(60)]
     found = exact_duplicate_groups(documents(spark, rows), chunk_bytes=2, primes=(2,))
