@@ -20,7 +20,11 @@ _LEAST_HASHES = 5
 
 
 class CascadeTooLarge(ValueError):
-    """The listed keys need more bits than may be sent to every executor."""
+    """The listed keys need at least ``bits``, which is more than may be sent to every executor."""
+
+    def __init__(self, bits: int, max_bits: int):
+        super().__init__(f"the listed keys need at least {bits} bits, and {max_bits} are allowed")
+        self.bits = bits
 
 
 def collect_bitmap(rows: DataFrame, position: Column, bits: int) -> bytes:
@@ -94,8 +98,8 @@ def build_cascade(listed: DataFrame, universe: DataFrame, max_bits: int = MAX_CA
         while count := included.count():
             hashes = max(_LEAST_HASHES, math.ceil(math.log2(max(excluded_count, 1) / count)))
             bits = 64 * math.ceil(count * hashes / math.log(2) / 64)
-            if bits + sum(8 * len(level.bitmap) for level in levels) > max_bits:
-                raise CascadeTooLarge(f"the listed keys need more than {max_bits} bits")
+            if (total := bits + sum(8 * len(level.bitmap) for level in levels)) > max_bits:
+                raise CascadeTooLarge(total, max_bits)
             position = F.explode(F.array(*_positions(F.col("key"), len(levels), hashes, bits)))
             levels.append(BloomFilter(collect_bitmap(included, position, bits), hashes, salt=len(levels)))
             mistaken = workspace.save(_difference(excluded.where(levels[-1].might_contain(F.col("key"))), included))

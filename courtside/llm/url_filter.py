@@ -5,12 +5,16 @@ rules: so many labels from the end of its host, and so many characters from the
 keys of all pages are the universe over which the cascades are exact.
 """
 
+import math
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtside.llm.bloom import MAX_CASCADE_BITS, build_cascade
+from courtside.llm.bloom import MAX_CASCADE_BITS, Cascade, CascadeTooLarge, build_cascade
 from courtside.llm.documents import ascii_lower, text_or_empty
 from courtside.llm.urls import url_host, url_path
+from courtside.scaling.scratch import Workspace, materialize
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -43,6 +47,31 @@ def _longest(keys: Column) -> Column:
     return F.reduce(keys, F.get(keys, 0), lambda best, key: F.when(F.length(key) > F.length(best), key).otherwise(best))
 
 
+def _shards(rules: DataFrame, universe: DataFrame, max_bits: int, depth: int = 0) -> Iterator[tuple[Cascade, Cascade]]:
+    """The cascades of the listed and of the blocking keys, for as many shares of the rules as it takes to fit."""
+    try:
+        listed = build_cascade(rules, universe, max_bits)
+        blocking = build_cascade(rules.where(F.col("verdict") == BLOCK), rules, max_bits)
+    except CascadeTooLarge as excess:
+        if rules.select("key").distinct().count() == 1:
+            raise
+        # The levels that were not reached are allowed as many bits again.
+        parts = math.ceil(2 * excess.bits / max_bits)
+        share = F.pmod(F.hash(F.lit(depth), "key"), F.lit(parts))
+        for part in range(parts):
+            yield from _shards(rules.where(share == part), universe, max_bits, depth + 1)
+    else:
+        yield listed, blocking
+
+
+def _apply_shard(judged: DataFrame, candidates: Column, listed: Cascade, blocking: Cascade) -> DataFrame:
+    """Replace a page's ``rule`` and ``verdict`` where one of these rules beats the one it has."""
+    rule, best = F.col("rule"), F.col("best")
+    fitting = F.filter(candidates, lambda key: key.eqNullSafe(rule) | listed.contains(key))
+    verdict = F.when(best.eqNullSafe(rule), F.col("verdict")).when(blocking.contains(best), BLOCK).otherwise(ALLOW)
+    return judged.withColumn("best", _longest(fitting)).withColumns({"rule": best, "verdict": verdict}).drop("best")
+
+
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, max_bits: int = MAX_CASCADE_BITS) -> DataFrame:
     """One row per page: ``page_id``, ``host``, ``path``, the ``rule`` that decides (or null) and the ``verdict``.
 
@@ -52,14 +81,17 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, max_bit
     or a verdict are ignored. Pages that no rule fits get the ``default``, as does a URL that is null or has no
     ``://``, whose host and path are empty. Repeated pages are repeated in the result; no pages give no rows.
 
-    The pages are neither joined nor shuffled. Each cascade has at most ``max_bits``, or ``CascadeTooLarge`` is raised.
+    The pages are neither joined nor shuffled. No cascade has more than ``max_bits``: rules that need more are dealt
+    into shards, which are applied in one pass over the URLs each, with the same result.
     """
     usable = _usable_rules(rules)
     located = pages.select("page_id", url_host().alias("host"), url_path().alias("path"))
     candidates = _candidate_keys(usable)
-    listed = build_cascade(usable, located.select(F.explode(candidates).alias("key")), max_bits)
-    blocking = build_cascade(usable.where(F.col("verdict") == BLOCK), usable, max_bits)
+    shards = _shards(usable, located.select(F.explode(candidates).alias("key")), max_bits)
 
-    rule = F.col("rule")
-    verdict = F.when(rule.isNull(), default).when(blocking.contains(rule), BLOCK).otherwise(ALLOW)
-    return located.withColumn("rule", _longest(F.filter(candidates, listed.contains))).withColumn("verdict", verdict)
+    unjudged = located.withColumns({"rule": F.lit(None).cast("string"), "verdict": F.lit(default)})
+    judged, shard = unjudged, next(shards)
+    with Workspace(pages.sparkSession, keep=1) as passes:
+        for following in shards:
+            judged, shard = passes.save(_apply_shard(judged, candidates, *shard)), following
+        return _apply_shard(judged if judged is unjudged else materialize(judged), candidates, *shard)

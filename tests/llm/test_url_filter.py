@@ -5,7 +5,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from courtside.llm.bloom import CascadeTooLarge, build_cascade
+from courtside.llm.bloom import MAX_CASCADE_BITS, CascadeTooLarge, build_cascade
 from courtside.llm.queries import URL_RULES, url_verdicts
 from courtside.llm.url_filter import judge_urls
 from tests.llm.support import PAGES, with_clashes
@@ -48,7 +48,8 @@ def test_odd_urls(spark):
     assert judged(spark, pages, URL_RULES) == [(page_id, *expected[url]) for page_id, url in pages]
 
 
-def test_random_rules_with_ties_and_conflicts_match_a_plain_search(spark):
+@pytest.mark.parametrize("max_bits", [MAX_CASCADE_BITS, 768], ids=["one cascade", "shards"])
+def test_random_rules_with_ties_and_conflicts_match_a_plain_search(spark, max_bits):
     random = Random(1)
 
     def place():
@@ -64,7 +65,8 @@ def test_random_rules_with_ties_and_conflicts_match_a_plain_search(spark):
         return (best[1] + best[2], best[0]) if best else (None, "block")
 
     pages = [(number, f"http://{host}{path}") for number, (host, path) in enumerate(places)]
-    found = judged(spark, pages, [*rules, (None, "a", "/x/x/x"), ("allow", None, None)], default="block")
+    ignored = [(None, "a", "/x/x/x"), ("allow", None, None)]
+    found = judged(spark, pages, rules + ignored, default="block", max_bits=max_bits)
     assert found == [(number, *where, *decide(*where)) for number, where in enumerate(places)]
 
 
