@@ -4,7 +4,7 @@ Each stage takes the session, the documents that the stage before it kept, and t
 return the columns they were given. What they do with nulls, repeated rows and empty tables is what their
 operators do; none of these stops a run.
 
-    spark-submit corpus_pipeline.py DATA_DIR OUTPUT
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT [--stages FOLDER]
 """
 
 import argparse
@@ -21,6 +21,7 @@ from courtside.llm.simhash import drop_near_duplicates
 from courtside.llm.toxicity import drop_toxic
 from courtside.scaling.scratch import Workspace, materialize
 from courtside.session import build_session
+from courtside.sources.warehouse import Warehouse
 
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,12 +74,30 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return materialize(last(spark, docs, sf_dir))
 
 
+def resume(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
+    """As ``run``, but keep each stage's table below ``folder`` and continue after those that are finished.
+
+    A table counts only if its write completed after that of the stage before it. The folder belongs to one version
+    of the input: changes to the documents, labels or benchmark are not noticed.
+    """
+    docs, stored, previous = read_table(spark, sf_dir, "documents"), Warehouse(spark, folder), 0
+    for name, stage in STAGES:
+        finished = stored.finished_at(name)
+        if finished is None or finished < previous:
+            stored.write_table(name, stage(spark, docs, sf_dir))
+        docs, previous = stored.read_table(name), stored.finished_at(name)
+    return docs
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description="Clean and tokenise a corpus.")
     parser.add_argument("data_dir", help="holds documents.parquet, labels.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the token ids")
+    parser.add_argument("--stages", metavar="FOLDER", help="keep the stages' tables here and skip the finished ones")
     arguments = parser.parse_args()
-    run(build_session("corpus-pipeline"), arguments.data_dir).write.parquet(arguments.output)
+    spark = build_session("corpus-pipeline")
+    ids = resume(spark, arguments.data_dir, arguments.stages) if arguments.stages else run(spark, arguments.data_dir)
+    ids.write.parquet(arguments.output)
 
 
 if __name__ == "__main__":

@@ -43,5 +43,22 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, data_dir):
     assert tables[-1].where(F.length("ids") == 4 * F.col("n_tokens")).count() == len(CLEAN) + 7
 
 
+def test_resuming_repeats_an_unfinished_stage_and_those_after_it(spark, data_dir, tmp_path, monkeypatch):
+    ran = []
+
+    def dropping(doc_id):
+        def stage(spark, docs, sf_dir):
+            ran.append(doc_id)
+            return docs.where(f"doc_id >= 300 AND doc_id != {doc_id}")
+
+        return f"without_{doc_id}", stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping(299), dropping(300), dropping(301)])
+    corpus_pipeline.resume(spark, data_dir, str(tmp_path))
+    (tmp_path / "without_300/_SUCCESS").unlink()
+    assert values(corpus_pipeline.resume(spark, data_dir, str(tmp_path)), "doc_id") == [(302,)]
+    assert ran == [299, 300, 301, 300, 301]
+
+
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, [], [], [])).count() == 0
