@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtside.scaling.iteration import broadcast_if_short
+from courtside.llm.sieve import sifted_join
 from courtside.scaling.scratch import materialize
 
 
@@ -45,11 +45,14 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(row_key(docs).alias("row_key"), text_or_empty().alias("text"))
 
 
+def keyed_documents(docs: DataFrame) -> DataFrame:
+    """The ``row_key`` of each document, and all its columns as the struct ``document``, where no name can clash."""
+    return docs.select(row_key(docs).alias("row_key"), F.struct("*").alias("document"))
+
+
 def join_listed(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
     """Semi- or anti-join the documents, with all their columns, with the ``row_key`` column of ``listed``.
 
-    The keys are counted. A short list is broadcast, so that the texts stay where they are; a long one is shuffled.
+    Documents that a sieve of the keys rules out stay where they are.
     """
-    keys = materialize(listed.select("row_key"))
-    keys = broadcast_if_short(keys, keys.count())
-    return docs.join(keys, row_key(docs) == keys["row_key"], how)
+    return sifted_join(keyed_documents(docs), materialize(listed.select("row_key")), how).select("document.*")

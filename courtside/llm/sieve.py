@@ -39,5 +39,14 @@ def sifted_join(rows: DataFrame, listed: DataFrame, how: str) -> DataFrame:
     The kinds that return unmatched rows scan ``rows`` twice, once for each side of the sieve.
     """
     candidates, others = sift(rows, listed)
-    joined = candidates.join(listed.hint("shuffle_hash"), "row_key", how)
-    return joined.unionByName(others, allowMissingColumns=True) if how in ("left", "left_anti") else joined
+
+    def joined(narrow: DataFrame, kind: str) -> DataFrame:
+        return candidates.join(narrow.hint("shuffle_hash"), "row_key", kind)
+
+    # The optimiser would move a true semi- or anti-join ahead of the sieve, where it shuffles every row.
+    if how == "left_semi":
+        return joined(listed.select("row_key").distinct(), "inner")
+    if how == "left_anti":
+        marked = joined(listed.select("row_key", F.lit(True).alias("_listed")), "left")
+        return marked.where(F.isnull("_listed")).drop("_listed").unionByName(others)
+    return joined(listed, how).unionByName(others, allowMissingColumns=True) if how == "left" else joined(listed, how)

@@ -5,6 +5,8 @@ import pytest
 from courtside.llm import sieve
 from tests.support import final_plan, values
 
+KINDS = ["inner", "left", "left_semi", "left_anti"]
+
 
 def keyed(spark, stop, step, name):
     return spark.range(0, stop, step).selectExpr("struct(nullif(id, 0) AS doc_id) AS row_key", f"id AS {name}")
@@ -17,7 +19,7 @@ def test_every_listed_row_passes_and_few_others_do(spark):
 
 
 @pytest.mark.parametrize("max_blocks", [1, sieve.MAX_BLOCKS])
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("how", KINDS)
 def test_the_join_is_exact_however_full_the_sieve_is(spark, monkeypatch, how, max_blocks):
     monkeypatch.setattr(sieve, "MAX_BLOCKS", max_blocks)
     rows, listed = keyed(spark, 500, 1, "number"), keyed(spark, 600, 3, "verdict")
@@ -25,6 +27,7 @@ def test_the_join_is_exact_however_full_the_sieve_is(spark, monkeypatch, how, ma
     assert values(sieve.sifted_join(rows, listed, how).drop("row_key")) == values(plain)
 
 
-def test_the_keys_themselves_are_never_broadcast(spark):
-    plan = final_plan(sieve.sifted_join(keyed(spark, 500, 1, "number"), keyed(spark, 600, 3, "verdict"), "inner"))
-    assert (plan.count("BroadcastHashJoin"), plan.count("ShuffledHashJoin")) == (1, 1)
+@pytest.mark.parametrize("how", KINDS)
+def test_rows_are_sifted_before_they_are_shuffled(spark, how):
+    plan = final_plan(sieve.sifted_join(keyed(spark, 500, 1, "number"), keyed(spark, 600, 3, "verdict"), how))
+    assert plan.index("ShuffledHashJoin") < plan.index("BroadcastHashJoin")
