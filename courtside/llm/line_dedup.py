@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from courtside.llm.batches import map_texts
-from courtside.llm.documents import keyed_texts, row_key, text_or_empty, with_value
+from courtside.llm.documents import keyed_documents, keyed_texts, text_or_empty, with_value
+from courtside.llm.sieve import sifted_join
 from courtside.llm.sorted_runs import SortedRuns
-from courtside.scaling.iteration import broadcast_if_short
 from courtside.scaling.joins import skew_safe_join
 from courtside.scaling.scratch import Workspace, materialize
 
@@ -38,9 +38,7 @@ def _line_hashes(docs: DataFrame) -> DataFrame:
 def _without_frequent(docs: DataFrame, lines: DataFrame, frequent: DataFrame) -> DataFrame:
     unwanted = skew_safe_join(lines, frequent, ["hash"], "left_semi").withColumn("line_no", F.explode("line_numbers"))
     edits = materialize(unwanted.groupBy("row_key").agg(F.collect_set("line_no").alias("dropped")))
-    edits = broadcast_if_short(edits, edits.agg(F.sum(F.size("dropped"))).first()[0] or 0)
-
-    rows = docs.select(row_key(docs).alias("row_key"), F.struct("*").alias("document")).join(edits, "row_key", "left")
+    rows = sifted_join(keyed_documents(docs), edits, "left")
     text, dropped = text_or_empty("document.text"), F.col("dropped")
 
     def kept_lines(all_lines: Column) -> Column:
