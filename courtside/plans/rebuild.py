@@ -3,12 +3,14 @@
 import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.operators.published import PUBLISHED_TABLES
 from courtside.scaling.groups import union_all
+from courtside.scaling.overlap import side_by_side
 from courtside.settings import PUBLISHED_RULES, Rules
 from courtside.sources.archive import Sources
 from courtside.sources.csv_files import read_csv_sources
@@ -79,8 +81,8 @@ class Rebuild:
         return ()
 
     def run(self, stages: Iterable[int] = STAGES) -> DataFrame:
-        """Run the stages in order, stopping at the first failure, and report on every table that is current."""
-        written = {name: self.build_table(name) for stage in sorted(stages) for name in _tables_of(stage)}
+        """Run the stages in order, stopping at the first that fails, and report on every table that is current."""
+        written = {name: table for stage in sorted(stages) for name, table in self._build_stage(stage).items()}
         stored = [name for name in PUBLISHED_TABLES if name in written or self.is_current(name)]
         return union_all(self._describe(name, written.get(name)) for name in stored)
 
@@ -88,6 +90,15 @@ class Rebuild:
         """Keep the finished stages as they are and run the rest."""
         return self.run(self.remaining_stages())
 
+    def _build_stage(self, stage: int) -> dict[str, DataFrame]:
+        """Build a stage's tables, those that do not wait for one another at the same time."""
+        built: dict[str, DataFrame] = {}
+        while waiting := [name for name in _tables_of(stage) if name not in built]:
+            ready = [name for name in waiting if PUBLISHED_TABLES[name].parent not in waiting]
+            builds = [partial(self.build_table, name) for name in ready]
+            built.update(zip(ready, side_by_side(self.warehouse.spark, builds)))
+        return built
+
     def _describe(self, name: str, written: DataFrame | None) -> DataFrame:
         table = self.warehouse.read_table(name) if written is None else written
         return table.select(

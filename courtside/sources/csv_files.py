@@ -5,12 +5,14 @@ extra pass that inference takes and keeps ids and clocks as they were written.
 """
 
 import csv
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.functions.parsing import blank_to_null, parse_exported_integer
 from courtside.scaling.iteration import broadcast_if_short
+from courtside.scaling.overlap import side_by_side
 from courtside.scaling.scratch import materialize
 from courtside.sources import schemas
 from courtside.sources.archive import Sources
@@ -119,11 +121,9 @@ def read_players(spark: SparkSession, path: str, multiline: bool = True) -> Data
 def read_csv_sources(spark: SparkSession, source_root: str, multiline: bool = True) -> Sources:
     """The three sources, from the folder that holds them at any depth below ``source_root``."""
     folder = discover_source(spark, source_root)
-    return Sources(
-        read_plays(spark, f"{folder}/{PLAYS_FILE}", multiline),
-        read_games(spark, f"{folder}/{GAMES_FILE}", multiline),
-        read_players(spark, f"{folder}/{PLAYERS_FILE}", multiline),
-    )
+    readers = {PLAYS_FILE: read_plays, GAMES_FILE: read_games, PLAYERS_FILE: read_players}
+    reads = [partial(read, spark, f"{folder}/{name}", multiline) for name, read in readers.items()]
+    return Sources(*side_by_side(spark, reads))
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

@@ -70,6 +70,21 @@ def test_stages_run_alone_and_make_later_ones_stale(spark, source_root, tmp_path
     assert job.remaining_stages() == (4,)
 
 
+def test_a_failed_table_lets_its_sibling_finish_and_starts_none_of_its_children(spark, empty_dir, tmp_path):
+    class FailingRankings(Warehouse):
+        def write_table(self, name, rows):
+            if name == "clutch_player_rankings":
+                raise OSError("failure made up for the test")
+            return super().write_table(name, rows)
+
+    job = Rebuild(read_sources(spark, empty_dir), FailingRankings(spark, str(tmp_path)))
+    with pytest.raises(StageFailed, match="stage 4 failed while building clutch_player_rankings"):
+        job.run()
+    assert job.is_current("era_bias_summary")
+    assert not (tmp_path / "top_clutch_scorers").exists()
+    assert job.remaining_stages() == (4,)
+
+
 def test_header_only_sources_give_ten_empty_tables(spark, empty_dir, tmp_path):
     report = rebuild_all(spark, export(spark, empty_dir, tmp_path / "in"), f"{tmp_path}/out")
     assert values(report) == sorted((name, 0, defined(name, empty_dir).num_columns) for name in PUBLISHED_TABLES)
