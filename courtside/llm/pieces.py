@@ -135,13 +135,16 @@ def encode_pieces(
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
-    """``doc_id`` and the ``text`` that the array ``ids`` of each row decodes to; empty for null or no ids."""
+    """``doc_id`` and the ``text`` that each row's ``ids``, packed or an array, decode to; empty for null or no ids."""
     ship_library(encoded.sparkSession)
     model = share_file(encoded.sparkSession, model_path)
+    packed = encoded.select("ids").dtypes[0][1] == "binary"
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
         codec = load_codec(model.value)
-        return pa.array([codec.decode(row.values.to_numpy()) for row in ids], pa.string())
+        rows = (np.frombuffer(row.as_py(), "<u4") if packed else row.values.to_numpy() for row in ids)
+        return pa.array(list(map(codec.decode, rows)), pa.string())
 
-    return encoded.select("doc_id", decode(F.coalesce(F.array_compact("ids"), F.array())).alias("text"))
+    present = F.coalesce("ids", F.lit(b"")) if packed else F.coalesce(F.array_compact("ids"), F.array())
+    return encoded.select("doc_id", decode(present).alias("text"))

@@ -70,6 +70,15 @@ def test_odd_rows_round_trip_and_their_spans_tile_the_text(spark):
     assert values(decode_pieces(encoded, path)) == in_order((row[0], library.decode(row[1])) for row in expected)
 
 
+def test_packed_ids_decode_as_the_library_decodes_them(spark):
+    library, path = variant()[0], tokenizer_path(PIECE_MODEL)
+    packed = encode_pieces(documents(spark, ODD_DOCUMENTS), path, packed=True)
+    expected = [(doc_id, library.decode(library.encode(text or ""))) for doc_id, text, _ in ODD_DOCUMENTS]
+    assert values(decode_pieces(packed, path)) == in_order(expected)
+    no_ids = spark.createDataFrame([(1, None), (2, b"")], "doc_id long, ids binary")
+    assert values(decode_pieces(no_ids, path)) == [(1, ""), (2, "")]
+
+
 def test_null_ids_broken_bytes_and_no_documents(spark):
     path = tokenizer_path(PIECE_MODEL)
     no_ids = spark.createDataFrame([(1, None), (2, [None])], "doc_id long, ids array<int>")
