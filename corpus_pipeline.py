@@ -19,6 +19,7 @@ from courtside.llm.pieces import encode_pieces
 from courtside.llm.queries import PIECE_MODEL, read_table, tokenizer_path
 from courtside.llm.simhash import drop_near_duplicates
 from courtside.llm.toxicity import drop_toxic
+from courtside.scaling.groups import union_all
 from courtside.scaling.scratch import Workspace, materialize
 from courtside.session import build_session
 from courtside.sources.warehouse import Warehouse
@@ -74,13 +75,27 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return materialize(last(spark, docs, sf_dir))
 
 
+def _record_inputs(spark: SparkSession, sf_dir: str, stored: Warehouse) -> int:
+    """Keep a table of the input files that hold rows, rewritten when they change, and return when it was written."""
+    state = "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
+    tables = (read_table(spark, sf_dir, name) for name in ("documents", "labels", "benchmark"))
+    files = union_all(table.select(*state) for table in tables).distinct()
+    if (recorded_at := stored.finished_at("inputs")) is not None:
+        changed = files.union(stored.read_table("inputs")).groupBy(files.columns).count().where("count = 1")
+        if changed.isEmpty():
+            return recorded_at
+    stored.write_table("inputs", files)
+    return stored.finished_at("inputs")
+
+
 def resume(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
     """As ``run``, but keep each stage's table below ``folder`` and continue after those that are finished.
 
-    A table counts only if its write completed after that of the stage before it. The folder belongs to one version
-    of the input: changes to the documents, labels or benchmark are not noticed.
+    A table counts only if its write completed after that of the stage before it. All stages run again once a file
+    of the documents, labels or benchmark has been added, changed or removed.
     """
-    docs, stored, previous = read_table(spark, sf_dir, "documents"), Warehouse(spark, folder), 0
+    docs, stored = read_table(spark, sf_dir, "documents"), Warehouse(spark, folder)
+    previous = _record_inputs(spark, sf_dir, stored)
     for name, stage in STAGES:
         finished = stored.finished_at(name)
         if finished is None or finished < previous:

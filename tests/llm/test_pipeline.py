@@ -60,5 +60,24 @@ def test_resuming_repeats_an_unfinished_stage_and_those_after_it(spark, data_dir
     assert ran == [299, 300, 301, 300, 301]
 
 
+def test_resuming_starts_over_when_an_input_has_changed(spark, tmp_path, monkeypatch):
+    ran = []
+
+    def keep_all(spark, docs, sf_dir):
+        ran.append(docs.count())
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("all", keep_all)])
+    data, stages = write_folder(spark, tmp_path / "data", CLEAN[:2], [], []), str(tmp_path / "stages")
+    corpus_pipeline.resume(spark, data, stages)
+    corpus_pipeline.resume(spark, data, stages)
+    assert ran == [2]
+
+    frame(spark, BENCHMARK, [(1, ITEM)]).write.parquet(f"{data}/benchmark.parquet", mode="append")
+    corpus_pipeline.resume(spark, data, stages).write.parquet(f"{data}/documents.parquet", mode="append")
+    assert corpus_pipeline.resume(spark, data, stages).count() == 4
+    assert ran == [2, 2, 4]
+
+
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, [], [], [])).count() == 0
