@@ -60,9 +60,14 @@ class SortedRuns:
 
     def unsettled(self, counts: DataFrame) -> DataFrame:
         """Merge-anti-join distinct hashes with the runs, dropping those that one run has at the threshold."""
+        is_settled = F.col("hash") == F.col("settled")
+        if "count" in counts.columns:
+            # Every count is positive. Asking keeps the optimiser from moving the join ahead of the counting, where
+            # all occurrences of a common line would be shuffled to one task.
+            is_settled &= F.col("count") > 0
         for run in self.live_runs():
-            settled = self._read(*run).where(F.col("count") >= self._threshold)
-            counts = counts.join(settled.hint("merge"), "hash", "left_anti")
+            settled = self._read(*run).where(F.col("count") >= self._threshold).selectExpr("hash AS settled")
+            counts = counts.join(settled.hint("merge"), is_settled, "left_anti")
         return counts
 
     def add(self, hashes: DataFrame) -> None:
