@@ -62,6 +62,17 @@ def training_labels(labels: DataFrame, column: str) -> DataFrame:
     return usable.groupBy("doc_id").agg(F.max("label").alias("label"))
 
 
+def _lowest_draws(labelled: DataFrame, count: int, rows: int) -> DataFrame:
+    """Of ``count`` distinct ids, the ``rows`` with the lowest hash, which is added as ``draw``.
+
+    Hashes are uniform, so a cut with eight standard deviations to spare leaves those ids in, and the one task that
+    picks them gets few others however many partitions there are.
+    """
+    share = min(1.0, (rows + 8 * math.sqrt(rows) + 64) / max(count, 1))
+    cut = F.lit(math.ceil(share * 2**64) - 2**63 - 1)
+    return labelled.withColumn("draw", F.xxhash64("doc_id")).where(F.col("draw") <= cut).orderBy("draw").limit(rows)
+
+
 def draw_sample(docs: DataFrame, labels: DataFrame, limits: SampleLimits) -> Sample:
     """Per label, the documents whose ids hash lowest, as far as the limits allow and without repeating a text.
 
@@ -70,9 +81,10 @@ def draw_sample(docs: DataFrame, labels: DataFrame, limits: SampleLimits) -> Sam
     """
     with Workspace(docs.sparkSession) as workspace:
         present = workspace.save(labels.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
-        prior = present.agg(F.avg("label")).first()[0] or 0.0
-        ranked = present.withColumn("draw", F.xxhash64("doc_id"))
-        ids = union_all(ranked.where(F.col("label") == label).orderBy("draw").limit(limits.rows) for label in (0, 1))
+        has_label = [F.col("label") == label for label in (0, 1)]
+        counts = present.agg(*map(F.count_if, has_label)).first()
+        prior = counts[1] / max(sum(counts), 1)
+        ids = union_all(_lowest_draws(present.where(has), count, limits.rows) for has, count in zip(has_label, counts))
         texts = docs.select("doc_id", text_or_empty().cast("binary").alias("text")).join(F.broadcast(ids), "doc_id")
         texts = workspace.save(texts.withColumn("text_hash", F.xxhash64("text")))
 
