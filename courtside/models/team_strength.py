@@ -76,9 +76,10 @@ def _linearize(pairings: DataFrame, teams: DataFrame) -> tuple[DataFrame, DataFr
     """The pairings with their ``weight``, and the teams with their surplus of wins as the ``target`` of a step."""
     own, games = F.col("log_strength"), F.col("games")
     chance, extra = logistic(own - F.col("opposing")), logistic(own)
+    # A broadcast would take all ratings through the driver at every step.
     matches = (
-        pairings.join(teams.select(*_TEAM, own), _TEAM)
-        .join(_as_opponents(teams, own.alias("opposing")), _OPPONENT)
+        pairings.join(teams.select(*_TEAM, own).hint("shuffle_hash"), _TEAM)
+        .join(_as_opponents(teams, own.alias("opposing")).hint("shuffle_hash"), _OPPONENT)
         .withColumns({"surplus": F.col("wins") - games * chance, "weight": games * chance * (1 - chance)})
     )
     return matches, matches.groupBy(*_TEAM, "log_strength").agg(
@@ -95,7 +96,7 @@ def _newton_step(matches: DataFrame, system: DataFrame) -> DataFrame:
         system.select(*_TEAM, "team_id", "diagonal")
     )
     part = F.pmod(F.hash(*_OPPONENT, F.pmod(F.hash("team_id"), F.lit(math.isqrt(parts)))), F.lit(parts))
-    with resident(entries.withColumn("part", part), "part", parts, _OPPONENT) as join:
+    with resident(entries.withColumn("part", part), "part", parts, _OPPONENT, may_broadcast=False) as join:
 
         def multiply(vector: DataFrame) -> DataFrame:
             return join(_as_opponents(vector, F.col("value"))).selectExpr(*_TEAM, "entry * value AS term")

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,22 +16,25 @@ _PLACED_BY_ONE_KEY = {"spark.sql.requireAllClusterKeysForCoPartition": False}
 
 
 @contextmanager
-def resident(rows: DataFrame, part: str, parts: int, keys: Sequence[str]) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def resident(
+    rows: DataFrame, part: str, parts: int, keys: Sequence[str], may_broadcast: bool = True
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Place the rows once by their ``part``, from 0 to ``parts - 1``, and give a function that joins a vector to them.
 
-    A vector that is counted to be short is broadcast. A long one is sent through the distinct pairs of part and key,
-    so that each entry goes only to the parts that have its key. The rows are not shuffled again either way, and the
-    result is still placed by ``part``.
+    Broadcasts pass through the driver, so vectors are broadcast only while all so far together count as short. The
+    others are sent through the distinct pairs of part and key, so that each entry goes only to the parts that have its
+    key. The rows are not shuffled again either way, and the result is still placed by ``part``. A loop that is
+    itself repeated turns ``may_broadcast`` off.
     """
     spark, placed = rows.sparkSession, rows.repartitionById(parts, part)
     with iteration.cached(placed), Workspace(spark) as workspace, temporary_settings(spark, _PLACED_BY_ONE_KEY):
         routes = workspace.save(placed.select(part, *keys).distinct())
-        is_short = routes.select(*keys).distinct().count() <= iteration.MAX_BROADCAST_ROWS
+        length, vectors = routes.select(*keys).distinct().count(), count(1)
 
         def join(vector: DataFrame) -> DataFrame:
-            if is_short:
+            if may_broadcast and next(vectors) * length <= iteration.MAX_BROADCAST_ROWS:
                 return placed.join(F.broadcast(vector), list(keys))
-            routed = routes.join(vector, list(keys)).repartitionById(parts, part)
+            routed = routes.join(vector.hint("shuffle_hash"), list(keys)).repartitionById(parts, part)
             return placed.join(routed.hint("shuffle_hash"), [part, *keys])
 
         yield join
