@@ -3,7 +3,8 @@
 Every team also wins and loses once against an imaginary team of strength 1, which fixes the scale and keeps the
 rating of an unbeaten team finite. The log-strengths are found by Newton's method. A step whose largest change
 to any game's log-odds is d is shortened by the factor log(1 + d) / d, which guarantees progress from any start.
-Steps cost passes over the cluster, so they start from a guess that tasks make for blocks of teams.
+Steps cost passes over the cluster, so they start from a guess that tasks make for blocks of teams, and a season takes
+part only until it is solved. One whose pairings fit in a single block usually needs no step.
 """
 
 import math
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from courtside.functions.arithmetic import logistic, safe_ratio, sum_where, sums
 from courtside.games.credits import possessions_used
 from courtside.quality.register import team_games
-from courtside.scaling.groups import group_limit
+from courtside.scaling.groups import group_limit, union_all
 from courtside.scaling.iteration import NotConverged, solve_linear_system
 from courtside.scaling.joins import skew_safe_join
 from courtside.scaling.resident import resident
@@ -33,29 +34,35 @@ _STEP_TOLERANCE = 1e-4
 _MAX_STEPS = 100
 _MAX_SWEEPS = 10_000
 
+# Two opponents that both took their whole step in a sweep would overshoot.
+_DAMPING = 2 / 3
+
 # A strong team is expected to win over 55% of its games against a team of strength 1.
 _STRONG = 0.55 / 0.45
 
 
 def _sweep_block(pairings: pd.DataFrame) -> pd.DataFrame:
-    """Zermelo's iteration among the teams of one block. A team's row against itself stands for all other blocks."""
+    """Damped Jacobi sweeps among the teams of one block. A team's row against itself stands for all other blocks."""
     teams = pairings.groupby(_TEAM, as_index=False)[["games", "wins"]].sum()
     team, opponent = (teams.team_id.searchsorted(pairings[column]) for column in ("team_id", "opponent_id"))
     games, wins, strength = pairings.games.to_numpy(), teams.wins.to_numpy() + 1, np.ones(len(teams))
+    tolerance = _SOLVED / 10 * teams.games.to_numpy()
     for _ in range(_MAX_SWEEPS):
-        opposing = np.where(team == opponent, 1, strength[opponent])
-        expected = strength * (np.bincount(team, games / (strength[team] + opposing)) + 2 / (strength + 1))
-        strength *= wins / expected
-        if np.abs(wins - expected).max() < _SOLVED / 10:
+        own, opposing = strength[team], np.where(team == opponent, 1, strength[opponent])
+        chance, extra = own / (own + opposing), strength / (strength + 1)
+        surplus = wins - np.bincount(team, games * chance) - 2 * extra
+        if (np.abs(surplus) < tolerance).all():
             break
+        diagonal = np.bincount(team, games * chance * (1 - chance)) + 2 * extra * (1 - extra)
+        strength *= np.exp(_DAMPING * np.clip(surplus / diagonal, -1, 1))
     return teams[_TEAM].assign(log_strength=np.log(strength))
 
 
 def _first_guess(pairings: DataFrame) -> DataFrame:
     """For each team, a ``log_strength`` from within a block of teams whose pairings fit in one task."""
     ship_library(pairings.sparkSession)
-    teams_per_block = math.isqrt(group_limit(pairings.sparkSession))
-    seasons = pairings.groupBy("season_year").agg(F.ceil(F.count_distinct("team_id") / teams_per_block).alias("blocks"))
+    blocks = F.ceil(F.count("*") / group_limit(pairings.sparkSession))
+    seasons = pairings.groupBy("season_year").agg(blocks.alias("blocks"))
     block, opposing_block = (F.pmod(F.hash(team), F.col("blocks")) for team in ("team_id", "opponent_id"))
     opponent = F.when(block == opposing_block, F.col("opponent_id")).otherwise(F.col("team_id"))
     # A season year has at most four digits, which bounds the broadcast.
@@ -111,13 +118,18 @@ def team_strengths(register: DataFrame) -> DataFrame:
     with Workspace(register.sparkSession) as workspace, Workspace(register.sparkSession, keep=1) as steps:
         results = team_games(register).groupBy(*_TEAM, "opponent_id")
         pairings = workspace.save(results.agg(F.count("*").alias("games"), F.count_if("won").alias("wins")))
-        teams = workspace.save(_first_guess(pairings))
+        teams, ratings = workspace.save(_first_guess(pairings)), []
         for _ in range(_MAX_STEPS):
             matches, system = _linearize(pairings, teams)
             system = steps.save(system)
-            if system.where(F.abs("target") > _SOLVED * F.col("games")).isEmpty():
-                return materialize(system.select(*_TEAM, "games", "wins", F.exp("log_strength").alias("strength")))
-            teams = _newton_step(matches, system)
+            unsolved = system.where(F.abs("target") > _SOLVED * F.col("games"))
+            seasons = [year for (year,) in unsolved.select("season_year").distinct().collect()]
+            is_open = F.col("season_year").isin(seasons)
+            rated = system.where(~is_open).select(*_TEAM, "games", "wins", F.exp("log_strength").alias("strength"))
+            ratings.append(materialize(rated))
+            if not seasons:
+                return union_all(ratings)
+            pairings, teams = pairings.where(is_open), _newton_step(matches.where(is_open), system.where(is_open))
     raise NotConverged(f"no ratings within {_MAX_STEPS} steps")
 
 
