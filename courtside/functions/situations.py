@@ -8,6 +8,8 @@ from courtside.functions.arithmetic import indicator
 from courtside.functions.reuse import built_once
 from courtside.settings import CLUTCH, FINAL_STRETCH_SECONDS, ClutchWindow
 
+STRETCH_LENGTH = 16
+
 
 @built_once
 def in_closing_time(window: ClutchWindow = CLUTCH) -> Column:
@@ -29,6 +31,11 @@ def play_order(number: str = "eventnum") -> list[Column]:
     return [F.col("period"), -F.col("seconds_left"), F.col(number)]
 
 
+def play_stretch() -> Column:
+    """Which run of ``STRETCH_LENGTH`` consecutive numbers of its game a play lies in; null without a number."""
+    return F.floor(F.col("eventnum") / STRETCH_LENGTH)
+
+
 def final_minutes_flag(seconds_left: Column, cutoff: int = FINAL_STRETCH_SECONDS) -> Column:
     """1 in the closing stretch of a period, 0 before it or without a clock."""
     return indicator(seconds_left <= cutoff)

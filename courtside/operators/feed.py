@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside.operators.cleaning import fill_margin, standardize_plays
-from courtside.scaling.joins import skew_safe_join
 from courtside.scaling.ranks import first_per_group
+from courtside.scaling.scratch import materialize
+from courtside.scaling.sieve import without_keys
 from courtside.sources.schemas import ENVELOPE, PLAY_KEY, Schema
 
 UPSERT = "upsert"
@@ -55,8 +56,8 @@ def upserted_plays(messages: DataFrame) -> DataFrame:
 
 def revise_plays(plays: DataFrame, feed: DataFrame) -> DataFrame:
     """Cleaned plays with a whole feed applied at once: a winning message replaces or removes all rows of its key."""
-    winners = winning_messages(feed)
-    untouched = skew_safe_join(plays, winners, PLAY_KEY, "left_anti")
+    winners = materialize(winning_messages(feed))
+    untouched = without_keys(plays, winners, PLAY_KEY)
     return untouched.unionByName(upserted_plays(winners).select(plays.columns))
 
 

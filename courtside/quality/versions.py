@@ -1,7 +1,8 @@
 """What a new version of the plays added, removed or changed, found from the two versions alone.
 
-Most games are the same in both. Each game is therefore first reduced to a checksum where it is read, and only the
-plays of games whose checksums differ are shuffled and compared value by value.
+Most plays are the same in both, even if most games have a correction somewhere. Each short stretch of a game is
+therefore first reduced to a checksum where it is read, and a sieve picks the plays of the stretches whose checksums
+differ. Only those are shuffled and compared value by value.
 """
 
 from pyspark.sql import DataFrame
@@ -9,25 +10,31 @@ from pyspark.sql import functions as F
 
 from courtside.functions.arithmetic import sum_where, sums
 from courtside.functions.parsing import clock_seconds
-from courtside.functions.situations import in_window
+from courtside.functions.situations import in_window, play_stretch
 from courtside.scaling.joins import skew_safe_join
 from courtside.scaling.scratch import materialize
+from courtside.scaling.sieve import SUSPECT, mark_suspects
 from courtside.settings import CLUTCH, ClutchWindow
 from courtside.sources.schemas import CLEAN_PLAYS, PLAY_KEY
 
 _VALUES = [name for name in CLEAN_PLAYS if name not in PLAY_KEY]
+_STRETCH = ("game_id", "stretch")
 _COPIES = ("old_rows", "new_rows")
 _IN_ONE_VERSION = "old_rows = 0 OR new_rows = 0"
 
 
-def _in_revised_games(both: DataFrame) -> DataFrame:
-    """The rows of the games in which the 64-bit hashes of the old rows do not add up to those of the new ones."""
+def _in_revised_stretches(both: DataFrame) -> DataFrame:
+    """Whole stretches, among them all in which the 64-bit hashes of the old rows do not add up to those of the new."""
+    rows = both.withColumn("stretch", play_stretch())
     # Spark's hashes pass over nulls, so where they stand is hashed too.
-    row_hash = F.xxhash64(*CLEAN_PLAYS, *map(F.isnull, CLEAN_PLAYS)).cast("decimal(20, 0)")
-    by_game = both.withColumn("game", F.struct("game_id"))
-    balances = by_game.groupBy("game").agg(F.sum(row_hash * (F.col("new_rows") - F.col("old_rows"))).alias("balance"))
-    revised = materialize(balances.where("balance != 0").select("game"))
-    return skew_safe_join(by_game, revised, ["game"], "left_semi")
+    hashed = rows.withColumn("hash", F.xxhash64(*CLEAN_PLAYS, *map(F.isnull, CLEAN_PLAYS)))
+    # The halves of the hashes are added up apart, which leaves the sums room in 64 bits.
+    balances = hashed.groupBy(*_STRETCH).agg(
+        F.expr("sum(shiftright(hash, 32) * (new_rows - old_rows)) AS high"),
+        F.expr("sum(shiftright(shiftleft(hash, 32), 32) * (new_rows - old_rows)) AS low"),
+    )
+    revised = materialize(balances.where("high != 0 OR low != 0").select(*_STRETCH))
+    return mark_suspects(rows, revised, _STRETCH).where(SUSPECT)
 
 
 def _changed_columns(rows: DataFrame) -> DataFrame:
@@ -49,7 +56,7 @@ def diff_versions(old: DataFrame, new: DataFrame, window: ClutchWindow = CLUTCH)
     both = old.selectExpr(*CLEAN_PLAYS, "1 AS old_rows", "0 AS new_rows").unionByName(
         new.selectExpr(*CLEAN_PLAYS, "0 AS old_rows", "1 AS new_rows")
     )
-    distinct = _in_revised_games(both).groupBy(F.struct(*PLAY_KEY).alias("key"), *_VALUES).agg(*sums(*_COPIES))
+    distinct = _in_revised_stretches(both).groupBy(F.struct(*PLAY_KEY).alias("key"), *_VALUES).agg(*sums(*_COPIES))
     rows = materialize(distinct).withColumn("seconds_left", clock_seconds(F.col("time_remaining")))
 
     is_clutch = in_window("score_margin", window)

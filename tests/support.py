@@ -131,6 +131,35 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """How many rows all the shuffles of the plan write when it is run."""
+
+    def below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(child)) for child in range(children.size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
+def scratch_sizes(monkeypatch, module) -> list[int]:
+    """A list that receives the number of rows of every scratch table that the module stores from now on."""
+    sizes, store = [], module.materialize
+
+    def counting(rows: DataFrame) -> DataFrame:
+        stored = store(rows)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(module, "materialize", counting)
+    return sizes
+
+
 def file_states(folder: Path) -> dict[Path, int]:
     """Every file below a folder with the time it was written."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}

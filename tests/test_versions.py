@@ -2,9 +2,12 @@
 
 from courtside.cli import main
 from courtside.operators.cleaning import clean_plays
+from courtside.operators.feed import revise_plays
+from courtside.quality import versions
 from courtside.quality.versions import diff_versions
-from courtside.sources.schemas import PLAYS
-from tests.support import frame, play, values
+from courtside.scaling import sieve
+from courtside.sources.schemas import FEED, PLAYS
+from tests.support import deletion, frame, play, scratch_sizes, shuffled_rows, values
 
 
 def version(spark, *plays):
@@ -46,3 +49,26 @@ def test_stored_versions_with_the_same_rows_in_another_order_do_not_differ(spark
     version(spark, *reversed(plays)).write.parquet(f"{tmp_path}/new")
     assert main(["diff", f"{tmp_path}/old", f"{tmp_path}/new", str(tmp_path)]) == 0
     assert spark.read.parquet(f"{tmp_path}/source_version_diff").count() == 0
+
+
+def test_a_correction_in_every_game_does_not_bring_whole_games_into_the_comparison(spark, monkeypatch):
+    plays = [play(number, game_id=game_id) for game_id in "123" for number in range(500)]
+    corrected = [row | {"player1_id": 2} if row["eventnum"] == 7 else row for row in plays]
+    stored = scratch_sizes(monkeypatch, versions)
+    changes = diff_versions(version(spark, *plays), version(spark, *corrected))
+    assert values(changes) == [(game_id, 7, "changed", "player1_id", 1, 1, 1, 1) for game_id in "123"]
+    assert max(stored) < 100
+
+
+def test_revising_plays_does_not_shuffle_the_untouched_ones(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    revised = revise_plays(version(spark, *map(play, range(1_000))), frame(spark, FEED, [deletion(1, 0, 0)]))
+    assert shuffled_rows(revised) < 20
+    assert values(revised, "eventnum") == [(number,) for number in range(1, 1_000)]
+
+
+def test_a_full_sieve_loses_no_play(spark, monkeypatch):
+    monkeypatch.setattr(sieve, "MAX_BLOCKS", 1)
+    feed = frame(spark, FEED, [deletion(number, 0, number) for number in range(2, 2_000)])
+    revised = revise_plays(version(spark, play(1), play(1), play(2), play(None), play(2, game_id=None)), feed)
+    assert values(revised, "game_id", "eventnum") == [(None, 2), ("1", None), ("1", 1), ("1", 1)]
