@@ -12,7 +12,7 @@ from courtside.games.credits import credit_plays, read_descriptions
 from courtside.operators.cleaning import standardize_plays
 from courtside.quality.register import game_register
 from courtside.quality.validation import sound_plays, with_clock_and_version
-from courtside.scaling.groups import GroupJob, SizedGroups, split_by_group_size, union_all
+from courtside.scaling.groups import GroupJob, SizedGroups, measure_groups, union_all
 from courtside.scaling.joins import skew_safe_join
 from courtside.scaling.scans import Scan, previous_known, running_count, scan_split_groups, scan_whole_groups
 
@@ -90,14 +90,14 @@ class ReplayedGameLog(GameLog):
         return self._replay(needed, lambda credited, _: credited.where("clutch").drop("seq"))
 
     @cached_property
-    def _sized_games(self) -> SizedGroups:
+    def _sized_games(self) -> tuple[SizedGroups, int]:
         """Counted once for all jobs. Each id as it is written has the size of its whole game, so no id is parsed."""
         same_game = Window.partitionBy(canonical_game_id(F.col("game_id")))
-        sizes = self._raw_plays.groupBy("game_id").count().withColumn("count", F.sum("count").over(same_game))
-        return split_by_group_size(self._raw_plays, "game_id", sizes)
+        sizes = self._raw_plays.groupBy("game_id").agg(F.count("*").alias("rows"))
+        return measure_groups(self._raw_plays, "game_id", sizes.withColumn("count", F.sum("rows").over(same_game)))
 
     def _replay(self, needed: Column, job: GroupJob) -> DataFrame:
-        ordinary, oversized = self._sized_games
+        (ordinary, oversized), _ = self._sized_games
         plays = sound_plays(_parse(ordinary).repartition("game_id")).where(needed)
         timeline = order_plays(plays, scan_whole_groups).join(self.register, "game_id")
         timelines: list[tuple[DataFrame, Scan]] = [(timeline, scan_whole_groups)]

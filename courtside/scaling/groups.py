@@ -1,5 +1,6 @@
 """Choosing, by measured size, how each group of rows is processed."""
 
+import math
 from collections.abc import Callable, Iterable
 from functools import reduce
 from typing import NamedTuple
@@ -15,6 +16,10 @@ from courtside.scaling.scratch import materialize
 GROUP_LIMIT_SETTING = "spark.courtside.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 100_000
 
+# The session setting for the rows that all its groups together should bring to one task.
+TASK_ROWS_SETTING = "spark.courtside.rowsPerTask"
+DEFAULT_TASK_ROWS = 500_000
+
 GroupJob = Callable[[DataFrame, Scan], DataFrame]
 
 
@@ -35,18 +40,39 @@ def group_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
 
 
-def split_by_group_size(rows: DataFrame, key: str, sizes: DataFrame | None = None) -> SizedGroups:
-    """Set the oversized groups apart, however many they are. Null is a key like any other.
+def measure_groups(rows: DataFrame, key: str, sizes: DataFrame | None = None) -> tuple[SizedGroups, int]:
+    """Set the oversized groups apart, however many they are, and count the rows of the ordinary ones.
+
+    ``sizes`` gives each key's number of ``rows`` and the ``count`` to judge it by, where these are not the same.
+    """
+    sizes = rows.groupBy(key).count().withColumn("rows", F.col("count")) if sizes is None else sizes
+    too_large = F.col("count") > group_limit(rows.sparkSession)
+    oversized_keys, ordinary_rows = sizes.agg(F.count_if(too_large), F.sum(F.when(~too_large, F.col("rows")))).first()
+    if not oversized_keys:
+        return SizedGroups(rows, None), ordinary_rows or 0
+    keys = materialize(sizes.where(too_large).select(F.col(key).alias("_oversized")))
+    keys, is_oversized = broadcast_if_short(keys, oversized_keys), F.col(key).eqNullSafe(F.col("_oversized"))
+    groups = SizedGroups(rows.join(keys, is_oversized, "left_anti"), rows.join(keys, is_oversized, "left_semi"))
+    return groups, ordinary_rows or 0
+
+
+def split_by_group_size(rows: DataFrame, key: str) -> SizedGroups:
+    """Set the oversized groups apart by their numbers of rows. Null is a key like any other."""
+    return measure_groups(rows, key)[0]
+
+
+def place_groups(rows: DataFrame, key: str, row_count: int) -> DataFrame:
+    """Shuffle ordinary groups by key, into so many partitions that a task's share does not grow with the table.
 
-    ``sizes`` gives the ``count`` to judge each key by, where that is not simply its number of rows.
+    Adaptive execution only merges partitions, by their compressed size, so it is left to decide for small tables only.
     """
-    sizes = rows.groupBy(key).count() if sizes is None else sizes
-    too_large = sizes.where(F.col("count") > group_limit(rows.sparkSession))
-    if too_large.isEmpty():
-        return SizedGroups(rows, None)
-    keys = materialize(too_large.select(F.col(key).alias("_oversized")))
-    keys, is_oversized = broadcast_if_short(keys, keys.count()), F.col(key).eqNullSafe(F.col("_oversized"))
-    return SizedGroups(rows.join(keys, is_oversized, "left_anti"), rows.join(keys, is_oversized, "left_semi"))
+    spark = rows.sparkSession
+    needed = math.ceil(row_count / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if needed <= min(usual, spark.sparkContext.defaultParallelism):
+        return rows.repartition(key)
+    # With fewer partitions than the other side has, a join on the key would shuffle the rows again.
+    return rows.repartition(max(needed, usual), key)
 
 
 def per_group(rows: DataFrame, key: str, job: GroupJob) -> DataFrame:
@@ -55,8 +81,8 @@ def per_group(rows: DataFrame, key: str, job: GroupJob) -> DataFrame:
     Ordinary groups are shuffled once, by key, and every window, aggregate and join of the job that includes
     the key reuses that placement. Oversized groups are never brought together.
     """
-    ordinary, oversized = split_by_group_size(rows, key)
-    results = [job(ordinary.repartition(key), scan_whole_groups)]
+    (ordinary, oversized), ordinary_rows = measure_groups(rows, key)
+    results = [job(place_groups(ordinary, key, ordinary_rows), scan_whole_groups)]
     if oversized is not None:
         results.append(job(oversized, scan_split_groups))
     return union_all(results)
