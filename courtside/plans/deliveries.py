@@ -15,7 +15,7 @@ from courtside.scaling.iteration import broadcast_if_short
 from courtside.scaling.scratch import materialize
 from courtside.sources import schemas
 from courtside.sources.csv_files import BYTE_ORDER_MARK, typed_field
-from courtside.sources.csv_records import QUOTED_FIELD, split_fields, unquoted
+from courtside.sources.csv_records import QUOTED_FIELD, field_values
 from courtside.sources.discovery import GAMES_FILE, PLAYERS_FILE, PLAYS_FILE, file_name, find_deliveries
 from courtside.sources.lines import number_lines, read_lines, without_carriage_return
 from courtside.sources.warehouse import Warehouse
@@ -36,8 +36,7 @@ _LINES_PER_CHUNK = 1_000
 
 def _fields(line: Column) -> Column:
     """The values of a line; null if the line is malformed."""
-    values = F.transform(split_fields(line), unquoted)
-    return F.when(~line.contains('"') | line.rlike(rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"), values)
+    return F.when(~line.contains('"') | line.rlike(rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"), field_values(line))
 
 
 def _column_positions(names: Column) -> Column:

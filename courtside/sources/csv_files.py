@@ -16,13 +16,7 @@ from courtside.scaling.overlap import side_by_side
 from courtside.scaling.scratch import materialize
 from courtside.sources import schemas
 from courtside.sources.archive import Sources
-from courtside.sources.csv_records import (
-    ends_inside_field,
-    join_continued_lines,
-    record_pattern,
-    split_fields,
-    unquoted,
-)
+from courtside.sources.csv_records import ends_inside_field, field_values, join_continued_lines, record_pattern
 from courtside.sources.discovery import GAMES_FILE, PLAYERS_FILE, PLAYS_FILE, discover_source
 from courtside.sources.lines import number_lines, read_lines, without_carriage_return
 
@@ -94,13 +88,13 @@ def read_csv(spark: SparkSession, path: str, schema: schemas.Schema, multiline:
 
     def text_of(name: str) -> Column:
         position = _by_layout([F.lit(names.index(name) if name in names else -1) for names in layouts])
-        return unquoted(F.get("fields", position)).alias(name)
+        return blank_to_null(F.get("fields", position)).alias(name)
 
     data = records.where(~_is_blank(line) & (line != _by_layout(list(map(F.lit, headers)))))
-    split = data.withColumn("fields", split_fields(without_carriage_return(line)))
+    split = data.withColumn("fields", field_values(without_carriage_return(line)))
     # Passing through a generator keeps later filters from being pushed down, where each would split the line again.
     texts = split.select(F.inline(F.array(F.struct(*map(text_of, schema)))))
-    return texts.select([typed_field(blank_to_null(texts[name]), schema[name]).alias(name) for name in schema])
+    return texts.select([typed_field(texts[name], schema[name]).alias(name) for name in schema])
 
 
 def read_plays(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:

@@ -37,19 +37,21 @@ def record_pattern(is_typed: Sequence[bool]) -> str:
     return rf"^(?={'|'.join(evidence) or '(?!)'}){fields}\r?\z"
 
 
-def split_fields(record: Column) -> Column:
-    """The fields of a record, still in their quotes. Most records have no quote and need no pattern."""
-    ended = F.concat(record, F.when(ends_inside_field(record), '",').otherwise(","))
-    fields = F.regexp_extract_all(ended, F.lit(f"({QUOTED_FIELD}|[^,]*+),"))
-    return F.when(record.contains('"'), fields).otherwise(F.split(record, ","))
-
-
-def unquoted(field: Column) -> Column:
-    """The value of a field."""
+def _unquoted(field: Column) -> Column:
     inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
 
 
+def field_values(record: Column) -> Column:
+    """The values of a record's fields. Most records have no quote and need no pattern.
+
+    Quotes are removed in one loop. Code for each column would add up to a method too long for the JVM to compile.
+    """
+    ended = F.concat(record, F.when(ends_inside_field(record), '",').otherwise(","))
+    fields = F.regexp_extract_all(ended, F.lit(f"({QUOTED_FIELD}|[^,]*+),"))
+    return F.when(record.contains('"'), F.transform(fields, _unquoted)).otherwise(F.split(record, ","))
+
+
 def _gather_records(doubtful: DataFrame, scan: Scan) -> DataFrame:
     """Join the consecutive lines that make one record; those of a field that is never closed stay apart.
 
