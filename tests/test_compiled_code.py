@@ -46,3 +46,11 @@ def test_every_table_of_a_rebuild_is_made_by_compiled_code(spark, source_root, t
     rebuild.rebuild_all(spark, source_root, str(tmp_path))
     assert len(method_sizes) == 10
     assert 0 < max(method_sizes.values()) <= LONGEST_COMPILED
+
+
+def test_a_resumed_rebuild_is_made_by_compiled_code(spark, source_root, tmp_path, method_sizes):
+    warehouse = Warehouse(spark, str(tmp_path))
+    rebuild.Rebuild(source_root, warehouse).run([1, 2])
+    rebuild.Rebuild(None, warehouse).resume()
+    assert len(method_sizes) == 10
+    assert 0 < max(method_sizes.values()) <= LONGEST_COMPILED
