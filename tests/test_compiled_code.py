@@ -54,3 +54,9 @@ def test_a_resumed_rebuild_is_made_by_compiled_code(spark, source_root, tmp_path
     rebuild.Rebuild(None, warehouse).resume()
     assert len(method_sizes) == 10
     assert 0 < max(method_sizes.values()) <= LONGEST_COMPILED
+
+
+def test_plays_are_cleaned_by_compiled_code_without_broadcasts(spark, source_root, tmp_path, method_sizes, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    rebuild.Rebuild(source_root, Warehouse(spark, str(tmp_path))).build_table("cleaned_plays")
+    assert 0 < method_sizes["cleaned_plays"] <= LONGEST_COMPILED
