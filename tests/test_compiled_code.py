@@ -60,3 +60,7 @@ def test_plays_are_cleaned_by_compiled_code_without_broadcasts(spark, source_roo
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     rebuild.Rebuild(source_root, Warehouse(spark, str(tmp_path))).build_table("cleaned_plays")
     assert 0 < method_sizes["cleaned_plays"] <= LONGEST_COMPILED
+
+
+def test_the_play_file_is_read_by_compiled_code(spark, source_root):
+    assert 0 < longest_method(csv_files.read_plays(spark, f"{source_root}/{PLAYS_FILE}")) <= LONGEST_COMPILED
