@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from courtside.operators import feed
+from courtside.scaling.scratch import Workspace
 from courtside.sources.batches import BatchFolders, KeyedTable
 from courtside.sources.schemas import CLEAN_PLAYS, ENVELOPE, PLAY_KEY
 
@@ -23,8 +24,9 @@ class PlayTable:
 
     def apply(self, messages: DataFrame, batch: int) -> None:
         """Merge one batch of raw messages, and set aside those that name no play or no known operation."""
-        winners = feed.winning_messages(messages)
-        self._plays.replace(batch, winners, feed.upserted_plays(winners))
+        with Workspace(messages.sparkSession) as workspace:
+            winners = workspace.save(feed.winning_messages(messages))
+            self._plays.replace(batch, winners, feed.upserted_plays(winners))
         self._unusable.write(batch, feed.standardize_messages(messages).where(~feed.is_usable()))
 
     def read(self) -> DataFrame:

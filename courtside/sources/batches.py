@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from courtside.filesystem import committed_at, committed_children, escape_glob, glob
 from courtside.scaling.groups import union_all
 from courtside.scaling.joins import skew_safe_join
+from courtside.scaling.sieve import without_keys
 from courtside.sources.schemas import Schema, ddl, empty_table
 from courtside.sources.snapshots import Snapshot, Snapshots
 
@@ -130,7 +131,7 @@ class KeyedTable:
         changed = buckets & {bucket for _, bucket in state.log}
         parts = self._open(state, buckets - changed, within) if buckets != changed or not changed else ()
         if changed:
-            parts += self._merge(*self._open(state, changed, within))
+            parts += self._merge(state, changed, within)
         return union_all(parts).where("NOT _removal").select(self._columns)
 
     def compare(self, batch: int) -> DataFrame:
@@ -208,14 +209,17 @@ class KeyedTable:
         stamp = F.when(F.col("_batch") <= through, F.struct(*self._version, "_batch"))
         return (stamp == F.max(stamp).over(Window.partitionBy(*self._key))).eqNullSafe(True)
 
-    def _merge(self, initial: DataFrame, log: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def _merge(self, state: Snapshot, buckets: set[int], within: DataFrame | None = None) -> tuple[DataFrame, ...]:
         """The starting rows of keys that were never changed, and the change that counts for each other key."""
+        initial, log = self._open(state, buckets, within)
         current = log.withColumn("_newest", self._is_newest()).where("_newest").drop("_newest")
+        if within is None:
+            return without_keys(initial, log.where("_removal"), self._key), current
         return skew_safe_join(initial, log.where("_removal"), self._key, "left_anti"), current
 
     def _compact(self, state: Snapshot) -> Snapshot:
         changed = {bucket for _, bucket in state.log}
-        initial, current = self._merge(*self._open(state, changed))
+        initial, current = self._merge(state, changed)
 
         def rewritten(kind: str, rows: DataFrame) -> list[Sequence[int]]:
             untouched = [(batch, bucket) for batch, bucket in getattr(state, kind) if bucket not in changed]
