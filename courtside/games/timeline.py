@@ -12,7 +12,7 @@ from courtside.games.credits import credit_plays, read_descriptions
 from courtside.operators.cleaning import standardize_plays
 from courtside.quality.register import game_register
 from courtside.quality.validation import sound_plays, with_clock_and_version
-from courtside.scaling.groups import GroupJob, SizedGroups, measure_groups, union_all
+from courtside.scaling.groups import GroupJob, SizedGroups, measure_groups, place_groups, union_all
 from courtside.scaling.joins import skew_safe_join
 from courtside.scaling.scans import Scan, previous_known, running_count, scan_split_groups, scan_whole_groups
 
@@ -97,8 +97,8 @@ class ReplayedGameLog(GameLog):
         return measure_groups(self._raw_plays, "game_id", sizes.withColumn("count", F.sum("rows").over(same_game)))
 
     def _replay(self, needed: Column, job: GroupJob) -> DataFrame:
-        (ordinary, oversized), _ = self._sized_games
-        plays = sound_plays(_parse(ordinary).repartition("game_id")).where(needed)
+        (ordinary, oversized), ordinary_rows = self._sized_games
+        plays = sound_plays(place_groups(_parse(ordinary), "game_id", ordinary_rows)).where(needed)
         timeline = order_plays(plays, scan_whole_groups).join(self.register, "game_id")
         timelines: list[tuple[DataFrame, Scan]] = [(timeline, scan_whole_groups)]
         if oversized is not None:
