@@ -16,6 +16,7 @@ from courtside.games.lineups import final_periods, player_stints, stint_ends
 from courtside.games.possessions import team_possessions
 from courtside.scaling.groups import per_group, split_by_group_size, union_all
 from courtside.scaling.iteration import solve_linear_system
+from courtside.scaling.joins import skew_safe_join
 from courtside.scaling.resident import resident
 from courtside.scaling.scans import BLOCK, Scan, cut_into_blocks, running_sum, scan_blocks, scan_whole_groups
 from courtside.scaling.scratch import materialize
@@ -24,7 +25,14 @@ from courtside.scaling.scratch import materialize
 POSSESSIONS_PER_RATING = 100
 
 # The stint ends of a game in order. ``position`` is the number of clutch possessions begun by then.
-_END_ORDER = ("seq", "sign", "side", "player_id")
+_END_ORDER = ("position", "player_id")
+
+
+def _close_finishes(credited: DataFrame) -> DataFrame:
+    """The whole fourth periods of the games that reached the clutch. The others have no possession to explain."""
+    plays = final_periods(credited)
+    close_games = plays.where("clutch").select("game_id").distinct()
+    return materialize(skew_safe_join(plays, close_games, ["game_id"], "left_semi"))
 
 
 def _clutch_possessions(plays: DataFrame, scan: Scan) -> DataFrame:
@@ -40,8 +48,9 @@ def _clutch_possessions(plays: DataFrame, scan: Scan) -> DataFrame:
 def _ends(plays: DataFrame, scan: Scan) -> DataFrame:
     """Stint ends with running totals of the possessions: their number, and home less away in number and outcome.
 
-    ``weight`` is the sign of the end, reversed for the away side. ``sole`` is 0 for an end that lies within
-    another stint of the same player, logged for the other side.
+    A player's ends between the same two possessions are added up, so stints that cover none, as most do, cancel out
+    and are dropped. ``weight`` is the sum of their signs, reversed for the away side. ``cover`` is the sum of the
+    signs without those of ends that lie within another stint of the same player, logged for the other side.
     """
     events = _clutch_possessions(plays, scan).withColumns(
         {"position": F.lit(1), "outcome": F.col("attack") * F.col("outcome")}
@@ -50,14 +59,17 @@ def _ends(plays: DataFrame, scan: Scan) -> DataFrame:
     sign = F.col("sign")
     nested = scan(ends, ["game_id", "player_id"], ["seq", "sign", "side"], open_stints=running_sum(-sign))
     sole = F.col("open_stints") == indicator(sign < 0)
-    return nested.withColumns({"sole": indicator(sole), "weight": sign * side_sign(F.col("side"))})
+    merged = nested.groupBy("game_id", *_END_ORDER, "attack", "outcome").agg(
+        F.sum(sign * indicator(sole)).alias("cover"), F.sum(sign * side_sign(F.col("side"))).alias("weight")
+    )
+    return merged.where("cover != 0 OR weight != 0")
 
 
 def _normal_equations(ends: DataFrame, mean: float, penalty: float) -> DataFrame:
     """Per player who covers a possession: how many, and the surplus over the mean that is to be explained."""
     surplus = F.col("weight") * (F.col("outcome") - mean * F.col("attack"))
     players = ends.groupBy("player_id").agg(
-        F.expr("sum(sole * sign * position)").alias("possessions"), F.sum(surplus).alias("target")
+        F.expr("sum(cover * position)").alias("possessions"), F.sum(surplus).alias("target")
     )
     return players.where(F.col("possessions") > 0).withColumn("diagonal", F.col("possessions") + penalty)
 
@@ -80,13 +92,13 @@ def _shared_court_terms(ends: DataFrame, scan: Scan, keys: list[str]) -> DataFra
 
 def adjusted_plus_minus(credited: DataFrame, penalty: float = 500.0) -> DataFrame:
     """Per player, the points per 100 clutch possessions of an otherwise average side with them on court."""
-    plays = final_periods(credited)
+    plays = _close_finishes(credited)
     mean = per_group(plays, "game_id", _clutch_possessions).agg(F.avg("outcome")).first()[0] or 0.0
     ends = materialize(per_group(plays, "game_id", _ends))
     system = materialize(_normal_equations(ends, mean, penalty))
 
     parts = int(credited.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordinary, oversized = split_by_group_size(ends.select("game_id", "position", "weight", *_END_ORDER), "game_id")
+    ordinary, oversized = split_by_group_size(ends.select("game_id", "weight", *_END_ORDER), "game_id")
     whole_games = ordinary.withColumn(BLOCK, F.pmod(F.hash("game_id"), F.lit(parts)))
     layouts = [(whole_games, scan_whole_groups, [BLOCK, "game_id"])]
     if oversized is not None:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from courtside.games.timeline import ReplayedGameLog
-from courtside.models import assist_network, queries
+from courtside.models import adjusted_plus_minus, assist_network, queries
 from courtside.models.neighbours import grid_cells, nearest_players
 from courtside.models.profiles import PROFILE
 from courtside.models.team_strength import opposition_faced, team_strengths
@@ -16,7 +16,7 @@ from courtside.quality.register import game_register
 from courtside.scaling import iteration
 from courtside.scaling.groups import GROUP_LIMIT_SETTING
 from courtside.sources import schemas
-from tests.support import defined, final_plan, frame, game, make_sources, play, values
+from tests.support import defined, final_plan, frame, game, make_sources, play, scratch_sizes, values
 
 
 def table(name: str, data_dir: str) -> pd.DataFrame:
@@ -89,6 +89,16 @@ def test_adjusted_plus_minus_with_an_oversized_game_and_no_broadcast(spark, mess
     assert_close(queries.adjusted_clutch_plus_minus(spark, messy_dir), ridge_by_hand(messy_dir), rtol=1e-8)
 
 
+def test_stints_that_cover_no_clutch_possession_stay_out_of_the_steps(spark, monkeypatch):
+    early = [play(number, 8, "10:00", number, player2_id=number + 1) for number in range(1, 50)]
+    lopsided = [play(1, clock="9:00", margin="30", game_id="2"), play(2, game_id="2")]
+    sources = make_sources(spark, [*early, play(50, player=50), *lopsided], [game("1"), game("2")])
+    stored = scratch_sizes(monkeypatch, adjusted_plus_minus)
+    ratings = adjusted_plus_minus.adjusted_plus_minus(ReplayedGameLog(sources.plays, sources.games).credited())
+    assert values(ratings) == [(50, 1, 200.0)]
+    assert dict(zip(["plays", "ends", "players"], stored)) == {"plays": 50, "ends": 2, "players": 1}
+
+
 @pytest.mark.parametrize(
     ("query", "module"),
     [(queries.adjusted_clutch_plus_minus, iteration), (queries.assist_network_rank, assist_network)],
