@@ -11,6 +11,9 @@ from courtside import codes
 from courtside.functions.situations import shot_value
 from courtside.functions.text import KEYWORDS, mentions
 
+_SCORING_FEATURES = ("is_miss", "is_three", "fg_make", "fg_miss", "ft_make", "ft_miss", "points")
+_FEATURES = (*_SCORING_FEATURES, "rebound", "assist", "steal", "block", "turnover", "foul")
+
 
 def _has_code(code: int) -> Column:
     return F.col("eventmsgtype") == code
@@ -55,12 +58,16 @@ def turnover_foul_flags(plays: DataFrame) -> DataFrame:
 
 
 def event_features(plays: DataFrame, null_safe_text: bool = False) -> DataFrame:
-    """Add all 13 features. Spark fuses the steps into one projection."""
+    """Add all 13 features, in their published order.
+
+    The two steps that search the descriptions follow one another, so that Spark lower-cases each text only once.
+    """
     return (
-        plays.transform(shot_text_flags, null_safe_text)
+        plays.withColumns(dict.fromkeys(_FEATURES, F.lit(None)))
+        .transform(shot_text_flags, null_safe_text)
+        .transform(box_score_flags, null_safe_text)
         .transform(field_goal_flags)
         .transform(free_throw_flags)
         .transform(event_points)
-        .transform(box_score_flags, null_safe_text)
         .transform(turnover_foul_flags)
     )

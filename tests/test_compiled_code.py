@@ -3,11 +3,12 @@
 import pytest
 from pyspark.sql import DataFrame
 
+from courtside.functions.text import DESCRIPTIONS, KEYWORDS
 from courtside.plans import rebuild
 from courtside.sources import csv_files
 from courtside.sources.discovery import GAMES_FILE, PLAYERS_FILE, PLAYS_FILE
 from courtside.sources.warehouse import Warehouse
-from tests.support import make_sources, person, play
+from tests.support import final_plan, make_sources, person, play
 
 # The JVM interprets any method with more bytes of code than this, several times more slowly.
 LONGEST_COMPILED = 8_000
@@ -64,3 +65,16 @@ def test_plays_are_cleaned_by_compiled_code_without_broadcasts(spark, source_roo
 
 def test_the_play_file_is_read_by_compiled_code(spark, source_root):
     assert 0 < longest_method(csv_files.read_plays(spark, f"{source_root}/{PLAYS_FILE}")) <= LONGEST_COMPILED
+
+
+def test_a_rebuild_lower_cases_the_descriptions_in_one_step(spark, source_root, tmp_path):
+    plans = {}
+
+    class Recording(Warehouse):
+        def write_table(self, name: str, rows: DataFrame) -> DataFrame:
+            plans[name] = final_plan(rows)
+            return super().write_table(name, rows)
+
+    rebuild.Rebuild(source_root, Recording(spark, str(tmp_path))).run([1])
+    searches = [step.count("lower(") for step in plans["classified_events"].splitlines() if "lower(" in step]
+    assert searches == [len(KEYWORDS) * len(DESCRIPTIONS)]
