@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from courtside.operators.published import PUBLISHED_TABLES
 from courtside.scaling.groups import union_all
+from courtside.scaling.joins import broadcast_if_light
 from courtside.scaling.overlap import side_by_side
 from courtside.settings import PUBLISHED_RULES, Rules
+from courtside.sources import schemas
 from courtside.sources.archive import Sources
 from courtside.sources.csv_files import read_csv_sources
 from courtside.sources.warehouse import Warehouse
@@ -36,6 +38,13 @@ def _tables_of(stage: int) -> list[str]:
     return [name for name, recipe in PUBLISHED_TABLES.items() if recipe.stage == stage]
 
 
+def _with_weighed_lookups(sources: Sources) -> Sources:
+    """Send games and players to the plays where they fit. Otherwise each join shuffles every play with its text."""
+    needed = [(sources.games, schemas.required(schemas.GAMES)), (sources.players, schemas.required(schemas.PLAYERS))]
+    weighings = [partial(broadcast_if_light, rows.select(*columns)) for rows, columns in needed]
+    return Sources(sources.plays, *side_by_side(sources.plays.sparkSession, weighings))
+
+
 @dataclass(frozen=True)
 class Rebuild:
     """Builds the published tables into a warehouse, each from the stored table before it.
@@ -59,7 +68,7 @@ class Rebuild:
             elif isinstance(self.source, Sources):
                 material = self.source
             else:
-                material = read_csv_sources(self.warehouse.spark, self.source, self.multiline)
+                material = _with_weighed_lookups(read_csv_sources(self.warehouse.spark, self.source, self.multiline))
             rows = recipe.make(material, self.rules)
             stored = rows.sortWithinPartitions(recipe.clustered_by) if recipe.clustered_by else rows
             return self.warehouse.write_table(name, stored)

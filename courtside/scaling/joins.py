@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The most that the rows of a lookup table may weigh to be sent to every executor. Its hash table is larger.
+MAX_LOOKUP_BYTES = 128 * 2**20
+
 
 def skew_safe_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join that Spark broadcasts while it measures ``other`` as small, and splits by size beyond that.
@@ -15,3 +18,17 @@ def skew_safe_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how:
     """
     tag = F.isnull(keys[0])
     return rows.withColumn("_tag", tag).join(other.withColumn("_tag", tag), [*keys, "_tag"], how).drop("_tag")
+
+
+def broadcast_if_light(lookup: DataFrame) -> DataFrame:
+    """Spare the large side of a join its shuffle if the lookup table, which is read once to weigh it, is light enough.
+
+    A table that would strain the driver's heap is left to Spark, and so is any in a session that forbids broadcasts.
+    """
+    spark = lookup.sparkSession
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return lookup
+    texts = [F.coalesce(F.octet_length(name) + 8, F.lit(0)) for name, kind in lookup.dtypes if kind == "string"]
+    weight = lookup.agg(F.sum(sum(texts, F.lit(8 + 8 * len(lookup.columns))))).first()[0] or 0
+    heap = getattr(spark._jvm, "java.lang.Runtime").getRuntime().maxMemory()
+    return F.broadcast(lookup) if weight <= min(MAX_LOOKUP_BYTES, heap // 16) else lookup
