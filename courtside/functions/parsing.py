@@ -31,9 +31,18 @@ def parse_integer(text: Column) -> Column:
     return F.when(text.rlike(_INTEGER), text.try_cast("int"))
 
 
-def parse_exported_integer(text: Column, data_type: str) -> Column:
-    """An integer that may have been exported through a floating-point column, as ``4.0``."""
-    return F.when(text.rlike(_INTEGER_WITH_POINT), F.substring_index(text, ".", 1).try_cast(data_type))
+def only_digits(*texts: Column) -> Column:
+    """Whether none of the texts holds anything but ASCII digits. A null text holds nothing."""
+    return F.concat_ws("", F.lit("0"), *texts).rlike(_DIGITS)
+
+
+def parse_exported_integer(text: Column, data_type: str, is_bare: Column | bool = False) -> Column:
+    """An integer that may have been exported through a floating-point column, as ``4.0``.
+
+    Where ``is_bare`` tells that the text has only digits, it is spared the pattern, which costs more than the cast.
+    """
+    number = F.when(F.lit(is_bare), text).when(text.rlike(_INTEGER_WITH_POINT), F.substring_index(text, ".", 1))
+    return number.try_cast(data_type)
 
 
 def parse_date(text: Column) -> Column:

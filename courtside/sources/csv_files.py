@@ -5,18 +5,25 @@ extra pass that inference takes and keeps ids and clocks as they were written.
 """
 
 import csv
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.functions.parsing import blank_to_null, parse_exported_integer
+from courtside.functions.parsing import blank_to_null, only_digits, parse_exported_integer
 from courtside.scaling.iteration import broadcast_if_short
 from courtside.scaling.overlap import side_by_side
 from courtside.scaling.scratch import materialize
 from courtside.sources import schemas
 from courtside.sources.archive import Sources
-from courtside.sources.csv_records import ends_inside_field, field_values, join_continued_lines, record_pattern
+from courtside.sources.csv_records import (
+    ends_inside_field,
+    field_values,
+    join_continued_lines,
+    line_values,
+    record_pattern,
+)
 from courtside.sources.discovery import GAMES_FILE, PLAYERS_FILE, PLAYS_FILE, discover_source
 from courtside.sources.lines import number_lines, read_lines, without_carriage_return
 
@@ -25,25 +32,29 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 # RFC 4180: a quote inside a quoted field is doubled, and white space is part of the value.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+_INTEGER_TYPES = ("int", "bigint")
+
 
 class MissingColumns(ValueError):
     """The header of a source file lacks columns that the jobs need."""
 
 
-def typed_field(text: Column, data_type: str) -> Column:
-    """The value of a CSV field in its declared type; null if it cannot be read."""
-    if data_type in ("int", "bigint"):
-        return parse_exported_integer(text, data_type)
+def typed_field(text: Column, data_type: str, is_bare: Column | bool = False) -> Column:
+    """The value of a CSV field in its declared type; null if it cannot be read. A bare integer has only digits."""
+    if data_type in _INTEGER_TYPES:
+        return parse_exported_integer(text, data_type, is_bare)
     return text.try_cast(data_type)
 
 
 def _describe_files(lines: DataFrame, multiline: bool) -> DataFrame:
     """Per file, its ``header`` and whether some line leaves a quoted field ``open``."""
     line = F.col("line")
-    header = F.min_by(line, F.when((F.col("split_start") == 0) & ~_is_blank(line), F.col("serial")))
+    may_be_header, opens = (F.col("split_start") == 0) & ~_is_blank(line), ends_inside_field(line) & multiline
+    marks = {"serial": F.when(may_be_header, F.col("serial")), "opens": F.when(opens, True)}
+    telling = lines.where(may_be_header | opens).withColumns(marks)
     # With a set among the aggregates Spark groups by hashing; for the header alone it would sort all lines.
-    is_open = F.array_contains(F.collect_set(ends_inside_field(line) & multiline), True)
-    return lines.groupBy("file_path").agg(header.alias("header"), is_open.alias("open")).dropna(subset="header")
+    header, is_open = F.min_by(line, "serial"), F.array_contains(F.collect_set("opens"), True)
+    return telling.groupBy("file_path").agg(header.alias("header"), is_open.alias("open")).dropna(subset="header")
 
 
 def _is_blank(line: Column) -> Column:
@@ -65,6 +76,15 @@ def _by_layout(choices: list[Column]) -> Column:
     return chosen
 
 
+def _typed_rows(texts: DataFrame, schema: schemas.Schema) -> DataFrame:
+    """The texts in their declared types. One look at all its integers spares most rows a pattern for each."""
+    integers = [texts[name] for name, data_type in schema.items() if data_type in _INTEGER_TYPES]
+    checked = texts.withColumn("_bare", only_digits(*integers))
+    typed = checked.select([typed_field(texts[name], schema[name], F.col("_bare")).alias(name) for name in schema])
+    # Passing through a generator keeps later filters from being pushed down, where each would split the line again.
+    return typed.select(F.inline(F.array(F.struct(*schema))))
+
+
 def read_csv(spark: SparkSession, path: str, schema: schemas.Schema, multiline: bool = True) -> DataFrame:
     """The declared columns of a CSV file or of a folder of part files, each of which has a header of its own.
 
@@ -76,25 +96,29 @@ def read_csv(spark: SparkSession, path: str, schema: schemas.Schema, multiline:
     kinds = files.groupBy("header").agg(F.count("*").alias("files"), F.bool_or("open").alias("open")).collect()
     headers = [kind.header for kind in kinds] or [""]
     layouts = [_column_names(header, schema, path) for header in headers]
-    files = files.withColumn("layout", F.array_position(F.lit(headers), F.col("header")))
-    records = lines.join(broadcast_if_short(files, sum(kind.files for kind in kinds)), "file_path")
+    any_open = any(kind.open for kind in kinds)
+    if any_open or len(layouts) > 1:
+        files = files.withColumn("layout", F.array_position(F.lit(headers), F.col("header")))
+        lines = lines.join(broadcast_if_short(files, sum(kind.files for kind in kinds)), "file_path")
 
     line = F.col("line")
-    if any(kind.open for kind in kinds):
-        patterns = [record_pattern([schema.get(name, "string") != "string" for name in names]) for names in layouts]
-        is_record = _by_layout([line.rlike(pattern) for pattern in patterns])
-        joined = join_continued_lines(number_lines(records.where("open").drop("header")), is_record)
-        records = records.where("NOT open").select(joined.columns).unionByName(joined)
 
     def text_of(name: str) -> Column:
         position = _by_layout([F.lit(names.index(name) if name in names else -1) for names in layouts])
         return blank_to_null(F.get("fields", position)).alias(name)
 
-    data = records.where(~_is_blank(line) & (line != _by_layout(list(map(F.lit, headers)))))
-    split = data.withColumn("fields", field_values(without_carriage_return(line)))
-    # Passing through a generator keeps later filters from being pushed down, where each would split the line again.
-    texts = split.select(F.inline(F.array(F.struct(*map(text_of, schema)))))
-    return texts.select([typed_field(texts[name], schema[name]).alias(name) for name in schema])
+    def texts_of(records: DataFrame, values: Callable[[Column], Column]) -> DataFrame:
+        data = records.where(~_is_blank(line) & (line != _by_layout(list(map(F.lit, headers)))))
+        split = data.withColumn("line", without_carriage_return(line)).withColumn("fields", values(line))
+        return split.select(*map(text_of, schema))
+
+    if not any_open:
+        return _typed_rows(texts_of(lines, line_values), schema)
+    patterns = [record_pattern([schema.get(name, "string") != "string" for name in names]) for names in layouts]
+    is_record = _by_layout([line.rlike(pattern) for pattern in patterns])
+    joined = join_continued_lines(number_lines(lines.where("open").drop("header")), is_record)
+    texts = texts_of(lines.where("NOT open"), line_values).unionByName(texts_of(joined, field_values))
+    return _typed_rows(texts, schema)
 
 
 def read_plays(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:

@@ -20,9 +20,19 @@ QUOTED_FIELD = f'{_OPEN_FIELD}"'
 # A quote that does not begin a field is an ordinary character.
 _FIELD = f'(?:{QUOTED_FIELD}|(?!")[^,]*+)'
 
+# A damaged field reaches to the next comma.
+_FIELD_AND_COMMA = f"({QUOTED_FIELD}|[^,]*+),"
+
 # What a number or a date can be made of.
 _TYPED_FIELD = r'"?[-+.:0-9\s]*+"?'
 
+# Among fields that each end in a line feed, a piece of a field in quotes. Its three groups are what it stands for.
+_QUOTED_PIECE = (
+    r'(?:(?<![^\n])"(?=[^\n]*+(?<=")\n)|\G(?<=[^\n]))'  # from the opening quote, or from the piece before,
+    r'([^"\n]*+)'
+    r'(?:"?(\n)|(")(?:"(?!\n))?)'  # to the closing quote, or to an inner quote and its double
+)
+
 
 def ends_inside_field(line: Column) -> Column:
     """Whether a line that begins a record leaves a quoted field open."""
@@ -42,16 +52,29 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
 
 
+def _with_last_comma(record: Column) -> Column:
+    return F.concat(record, F.when(ends_inside_field(record), '",').otherwise(","))
+
+
 def field_values(record: Column) -> Column:
     """The values of a record's fields. Most records have no quote and need no pattern.
 
     Quotes are removed in one loop. Code for each column would add up to a method too long for the JVM to compile.
     """
-    ended = F.concat(record, F.when(ends_inside_field(record), '",').otherwise(","))
-    fields = F.regexp_extract_all(ended, F.lit(f"({QUOTED_FIELD}|[^,]*+),"))
+    fields = F.regexp_extract_all(_with_last_comma(record), F.lit(_FIELD_AND_COMMA))
     return F.when(record.contains('"'), F.transform(fields, _unquoted)).otherwise(F.split(record, ","))
 
 
+def line_values(line: Column) -> Column:
+    """As ``field_values`` for a record without a line feed, but an empty value may follow the last field.
+
+    It needs no lambda, so Spark can fuse it with the scan and the casts instead of copying the fields in between.
+    """
+    apart = F.regexp_replace(_with_last_comma(line), _FIELD_AND_COMMA, "$1\n")
+    unquoted = F.regexp_replace(apart, _QUOTED_PIECE, "$1$2$3")
+    return F.when(line.contains('"'), F.split(unquoted, "\n")).otherwise(F.split(line, ","))
+
+
 def _gather_records(doubtful: DataFrame, scan: Scan) -> DataFrame:
     """Join the consecutive lines that make one record; those of a field that is never closed stay apart.
 
