@@ -67,7 +67,8 @@ def test_the_play_file_is_read_by_compiled_code(spark, source_root):
     assert 0 < longest_method(csv_files.read_plays(spark, f"{source_root}/{PLAYS_FILE}")) <= LONGEST_COMPILED
 
 
-def test_a_rebuild_lower_cases_the_descriptions_in_one_step(spark, source_root, tmp_path):
+def test_a_rebuild_lower_cases_the_descriptions_in_one_step(spark, source_root, tmp_path, configure):
+    configure({"spark.sql.debug.maxToStringFields": 100})
     plans = {}
 
     class Recording(Warehouse):
